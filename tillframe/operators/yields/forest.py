@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +48,12 @@ class ForestModel:
 
     @property
     def forest(self) -> RandomForestRegressionModel:
-        """The MLlib model."""
-        return self.pipeline.stages[-1]
+        """The MLlib model, which predicts the ``deviation`` from a central yield."""
+        return self.pipeline.stages[1]
+
+    def from_deviation(self, rows: DataFrame) -> DataFrame:
+        """Add the ``tch_pred`` that each row's ``deviation`` stands for."""
+        return self.pipeline.stages[2].transform(rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``tch_pred``, which is null where a feature is null, NaN or infinite."""
@@ -85,13 +89,13 @@ def forest_fit(
     """
     columns = [*features, label]
     usable = train.where(all_finite(columns)).select(*columns)
-    row_count = usable.count()
+    row_count, low, high = usable.agg(F.count("*"), F.min(label), F.max(label)).first()
     if not row_count:
         return NoModel(tuple(features))
     tasks = max(MIN_TRAINING_TASKS, math.ceil(row_count / ROWS_PER_TRAINING_TASK))
     regressor = RandomForestRegressor(
         labelCol=label,
-        predictionCol=PREDICTION,
+        predictionCol="deviation",
         numTrees=settings.trees,
         seed=settings.seed,
         maxDepth=settings.max_depth,
@@ -101,7 +105,13 @@ def forest_fit(
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol=regressor.getFeaturesCol())
     laid_out = usable.repartition(tasks, *columns).sortWithinPartitions(*columns)
-    return ForestModel(Pipeline(stages=[assembler, regressor]).fit(laid_out))
+
+    # A tree whose sample is empty predicts 0, so the trees learn deviations from a central label.
+    centre = (low + high) / 2
+    prediction = f"least(greatest(deviation + {centre}D, {low}D), {high}D)"
+    restorer = SQLTransformer(statement=f"SELECT *, {prediction} AS {PREDICTION} FROM __THIS__")
+    centred = laid_out.withColumn(label, F.col(label) - centre)
+    return ForestModel(Pipeline(stages=[assembler, regressor, restorer]).fit(centred))
 
 
 def feature_importance(

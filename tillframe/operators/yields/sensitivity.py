@@ -1,6 +1,7 @@
 """How predicted yield responds to a feature: at typical conditions, or averaged over all plots."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -127,9 +128,10 @@ def _totals_by_leaves(
     """
     leaves = _leaves(rows.sparkSession, model)
     axes = [{model.features.index(f): grids[f] for f in sweep} for sweep in sweeps]
-    return rows.mapInArrow(
-        lambda batches: leaf_boxes.grid_totals(leaves, axes, batches), _POINT_TOTALS
-    )
+    deviations = rows.mapInArrow(partial(leaf_boxes.grid_totals, leaves, axes), _POINT_TOTALS)
+    plot_count = F.col("plot_count")
+    means = model.from_deviation(deviations.withColumn("deviation", F.col("total") / plot_count))
+    return means.withColumn("total", F.col(PREDICTION) * plot_count)
 
 
 def _leaves(spark: SparkSession, model: ForestModel) -> leaf_boxes.LeafBoxes:
