@@ -104,7 +104,8 @@ def sales():
         )
     rows += [sale(1000 + n, 1205 + n, "unpriced", nan, "Nowhere") for n in range(6)]
     rows += [sale(1010 + n, 300 * n + (n > 2) / 1e6, "punctual") for n in range(5)]
-    rows.append((1020, datetime(1969, 12, 31, 23, 59, 58, 500000), "hot", "p", 5.0, "North", at(50)))
+    before_1970 = datetime(1969, 12, 31, 23, 59, 58, 500000)
+    rows.append((1020, before_1970, "hot", "p", 5.0, "North", at(50)))
     rows += rng.sample(rows, 60) + [rows[7]] * 40
     rng.shuffle(rows)
     return rows
@@ -165,7 +166,8 @@ def messages():
             "client": {"region": "edge", "amount": 0},
         }
         kept = rng.sample(sorted(fields.items()), _mostly(rng, 6, [5], 0.3))
-        payloads.append(json.dumps(dict(kept), indent=rng.choice([None, 2]), ensure_ascii=number % 2))
+        indent = rng.choice([None, 2])
+        payloads.append(json.dumps(dict(kept), indent=indent, ensure_ascii=number % 2))
     rows = [(n // 3, n % 3, at(n * 700), "key", payload) for n, payload in enumerate(payloads)]
     rows += rng.sample(rows, 50)
     rng.shuffle(rows)
@@ -272,4 +274,4 @@ def uploads():
         ("bad.tif", 5, b"upload failed", None),
         ("last strip.tif", 6, deflated[:700] + bytes(20) + deflated[720:], None),
     ]
-    return [(n, path, at(time), data, samples) for n, (path, time, data, samples) in enumerate(contents)]
+    return [(n, path, at(time), *content) for n, (path, time, *content) in enumerate(contents)]

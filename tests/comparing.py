@@ -1,12 +1,14 @@
 """Compare Spark results with DuckDB's, or with rows worked out in the test."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillframe.sources.schemas import TABLES
@@ -18,7 +20,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(name)
         return pa.table(connection.sql(sql))
 
 
@@ -29,6 +32,12 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    sizes = Counter(row[0] for row in rows_of(frame.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same column names and types, and the same rows in any order."""
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
@@ -38,7 +47,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 def assert_same_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with numbers equal but for rounding."""
-    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (rows_of(actual), expected))
+    found = sorted(rows_of(actual), key=_sort_key)
+    wanted = sorted(map(tuple, expected), key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         assert _same(found_row, wanted_row), f"found {found_row}, wanted {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
+from tillframe.operators.slicing import MIN_SLICE_ROWS
 from tillframe.session import build_session
 from tillframe.sources.schemas import TABLES
 from tillframe.sources.tables import small_table
@@ -11,14 +12,15 @@ from tillframe.sources.tables import small_table
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone whose clocks skip an hour in the middle of the test data."""
+    """A session that slices even tiny groups, in a zone that skips an hour of the test data."""
     session = build_session(
         "tests",
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Madrid",
             "spark.driver.memory": "6g",
+            MIN_SLICE_ROWS: "1",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -49,7 +49,8 @@ def geotiff(samples, order="<", deflate=False, rows_per_strip=4, georeferenced=T
     for tag, ((type_no, code), values) in sorted(fields.items()):
         value = struct.pack(f"{order}{len(values)}{code}", *values)
         if len(value) > 4:
-            value, overflow = struct.pack(f"{order}I", overflow_at + len(overflow)), overflow + value
+            pointer = struct.pack(f"{order}I", overflow_at + len(overflow))
+            value, overflow = pointer, overflow + value
         directory += struct.pack(f"{order}HHI4s", tag, type_no, len(values), value)
     header = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HI", 42, directory_at)
     return header + b"".join(strips) + directory + bytes(4) + overflow

@@ -1,7 +1,7 @@
 """The skew-proof operators against brute force, and the helpers that everything else rests on."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, largest_task_share, rows_of
 from tillframe import workspace
 from tillframe.functions import clock
 from tillframe.kernels.labelling import least_connected
@@ -19,7 +19,15 @@ from tillframe.operators.components import connected_components
 from tillframe.operators.joins import attach
 from tillframe.operators.quantiles import exact_quantiles
 from tillframe.operators.ranking import descending, ranked
-from tillframe.operators.running import group_sum, min_so_far, previous, running, sum_so_far
+from tillframe.operators.running import (
+    group_sum,
+    max_before,
+    min_so_far,
+    previous,
+    running,
+    sum_so_far,
+)
+from tillframe.operators.slicing import IS_CUT, MIN_SLICE_ROWS, SLICE, find_cuts, has_hot_group
 from tillframe.session import concurrently, temporary_settings
 from tillframe.sources.tables import small_table
 
@@ -31,9 +39,12 @@ def many_partitions(spark):
         yield
 
 
-def largest_task_share(frame):
-    sizes = Counter(row[0] for row in rows_of(frame.select(F.spark_partition_id(), "*")))
-    return max(sizes.values()) / sizes.total()
+@pytest.fixture(params=["sliced", "whole"])
+def either_way(request, spark, many_partitions):
+    """Runs a test once with large groups cut into slices, and once with every group left whole."""
+    least = "1" if request.param == "sliced" else "1000000"
+    with temporary_settings(spark, {MIN_SLICE_ROWS: least}):
+        yield
 
 
 def brute_force_components(edges):
@@ -45,7 +56,7 @@ def brute_force_components(edges):
 
 
 @pytest.mark.parametrize("by", [["key"], []])
-def test_running_measures_match_a_loop(spark, many_partitions, by):
+def test_running_measures_match_a_loop(spark, either_way, by):
     rng = random.Random(0)
     keys = ["hot"] * 6 + [None] * 3 + list("abc")
     rows = [
@@ -56,6 +67,7 @@ def test_running_measures_match_a_loop(spark, many_partitions, by):
     measures = {
         "sum": sum_so_far("value"),
         "least": min_so_far("value"),
+        "greatest": max_before("value"),
         "previous": previous("id"),
         "total": group_sum("value"),
     }
@@ -69,8 +81,10 @@ def test_running_measures_match_a_loop(spark, many_partitions, by):
         values, seen, before = [row[3] for row in members if row[3] is not None], [], None
         total = sum(values) if values else None
         for row in members:
+            greatest = max(seen, default=None)
             seen += [] if row[3] is None else [row[3]]
-            expected.append((*row, sum(seen) if seen else None, min(seen, default=None), before, total))
+            so_far = (sum(seen), min(seen)) if seen else (None, None)
+            expected.append((*row, *so_far, greatest, before, total))
             before = row[2]
     assert_same_rows(running(frame, by, ["time", "id"], measures), expected)
 
@@ -82,6 +96,16 @@ def test_running_spreads_one_key_and_one_instant_over_all_tasks(spark, many_part
     assert largest_task_share(counted) < 0.3
 
 
+def test_only_large_groups_are_cut_and_their_slices_are_in_order(spark):
+    rows = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    sliced = find_cuts(rows, ["key"], ["id"]).apply(rows)
+    hot = rows_of(sliced.where(IS_CUT).orderBy("id").select("key", SLICE))
+    assert len(hot) == 10_000 and hot == sorted(hot) and hot[-1][0] == 0
+    assert len(set(hot)) > 4
+    assert has_hot_group(rows.withColumn("key", F.col("id") * 0), ["key"])
+    assert not has_hot_group(rows, ["id"])
+
+
 def test_ranks_run_on_across_partitions(spark, many_partitions):
     rows = [(n, None if n % 50 == 0 else n * 37 % 11) for n in range(2000)]
     numbered = ranked(small_table(spark, rows, "id long, score long"), descending("score", "id"))
@@ -90,7 +114,7 @@ def test_ranks_run_on_across_partitions(spark, many_partitions):
     assert largest_task_share(numbered) < 0.3
 
 
-def test_exact_quantiles_match_numpy(spark, many_partitions):
+def test_exact_quantiles_match_numpy(spark, either_way):
     rng = np.random.default_rng(0)
     groups = {
         "distinct": rng.normal(size=3001).tolist(),
@@ -99,7 +123,7 @@ def test_exact_quantiles_match_numpy(spark, many_partitions):
         "one": [7.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    values = small_table(spark, [*rows, ("none", None)], "name string, value double")
+    values = small_table(spark, rows + [("none", None)] * 900, "name string, value double")
     fractions = {"low": 0.25, "mid": 0.5, "high": 0.999}
     expected = [
         (name, len(members), *np.quantile(members, [0, *fractions.values(), 1]).tolist())
@@ -129,7 +153,8 @@ def test_components_of_chains_stars_and_loops(spark, max_edges_per_task):
     members = defaultdict(list)
     for node, component in rows_of(connected_components(graph, max_edges_per_task)):
         members[component].append(node)
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, brute_force_components(edges)))
+    expected = brute_force_components(edges)
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
 @settings(database=None, deadline=None)

@@ -90,11 +90,13 @@ def test_the_most_correlated_features_matter_most(spark, forest, yardstick):
 
 
 def test_what_if_curves_rise_from_typical_conditions(forest, split, yardstick):
-    curves = sensitivity.what_if(forest, split, ["fertilizer", "rain_mm", "soil_moisture"]).toPandas()
+    swept = ["fertilizer", "rain_mm", "soil_moisture"]
+    curves = sensitivity.what_if(forest, split, swept).toPandas()
     assert len(curves) == 120
     for feature, curve in curves.sort_values("step_no").groupby("feature"):
         observed = yardstick.usable[feature]
-        assert list(curve[feature]) == pytest.approx(np.linspace(observed.min(), observed.max(), 40))
+        steps = np.linspace(observed.min(), observed.max(), 40)
+        assert list(curve[feature]) == pytest.approx(steps)
         for other in set(FEATURES) - {feature}:
             assert list(curve[other]) == pytest.approx([yardstick.usable[other].median()] * 40)
         assert curve.tch_pred.iloc[-1] > curve.tch_pred.iloc[0]
@@ -123,7 +125,8 @@ def test_plan_scores_and_recommendations_follow_least_squares(spark, sample_dir,
     assert yardstick.distance(scores[scores.scored]) < 0.35
 
     contexts = scenarios.plan_contexts(planned, forest, own=["budget"])
-    best = scenarios.best_scenario(scenarios.all_scenarios(contexts, forest), ["plot_id"]).toPandas()
+    options = scenarios.all_scenarios(contexts, forest)
+    best = scenarios.best_scenario(options, ["plot_id"]).toPandas()
     chosen = best.dropna().merge(plans.drop(columns=["fertilizer", "sun_hours"]), on="plot_id")
     assert yardstick.distance(chosen) < 0.6
 
@@ -131,7 +134,8 @@ def test_plan_scores_and_recommendations_follow_least_squares(spark, sample_dir,
 def test_counting_plots_per_leaf_equals_scoring_every_point(small_forest, awkward_plots):
     sweeps = [["rain_mm"], ["labor_cost"], ["fertilizer", "rain_mm"]]
     opaque_model = SimpleNamespace(features=FEATURES, predict=small_forest.predict)
-    by_leaves = sensitivity.partial_dependence(small_forest, awkward_plots.repartition(3), sweeps, 7)
+    scattered = awkward_plots.repartition(3)
+    by_leaves = sensitivity.partial_dependence(small_forest, scattered, sweeps, 7)
     by_scoring = sensitivity.partial_dependence(opaque_model, awkward_plots, sweeps, 7)
     assert by_scoring.count() == 7 + 7 + 49
     assert_same_rows(by_leaves, rows_of(by_scoring))
@@ -159,7 +163,8 @@ def test_row_order_and_test_labels_do_not_change_the_forest(small_forest, awkwar
 
 def test_a_saved_forest_scores_as_before(spark, awkward_dir, small_forest, tmp_path):
     model, planned = str(tmp_path / "model"), load_table(spark, awkward_dir, "planned_plots")
-    assert jobs.train_forest(spark, f"{awkward_dir}/plots.parquet", model, SMALL)
+    trained = jobs.train_forest(spark, f"{awkward_dir}/plots.parquet", str(tmp_path), SMALL)
+    assert trained.row_counts == {"feature_importance": len(FEATURES)}
     scores = jobs.score_plans(spark, model, f"{awkward_dir}/planned_plots.parquet", str(tmp_path))
     before_saving = scenarios.plan_scores(planned, small_forest)
     assert sorted(rows_of(scores.read("plan_scores"))) == sorted(rows_of(before_saving))

@@ -38,15 +38,17 @@ def flood_fill(pixels):
             scene, y, x = place = frontier.pop()
             if place in unvisited:
                 patch[place] = unvisited.pop(place)
-                frontier += [(scene, y + 1, x), (scene, y - 1, x), (scene, y, x + 1), (scene, y, x - 1)]
+                frontier += [(scene, y + 1, x), (scene, y - 1, x)]
+                frontier += [(scene, y, x + 1), (scene, y, x - 1)]
         if patch:
             _, ys, xs = zip(*patch)
             yield *first, len(patch), max(ys), min(xs), max(xs), sum(patch.values()) / len(patch)
 
 
 def test_the_threshold_is_strict_and_classes_include_their_upper_edge(eight, table):
-    assert [row.is_vegetation for row in vegetation.vegetation_mask(eight).collect()] == [False] * 5 + [True] * 3
-    assert [row.pixel_count for row in vegetation.ndvi_classes(eight).collect()] == [1, 1, 2, 1, 1, 1]
+    mask, classes = vegetation.vegetation_mask(eight), vegetation.ndvi_classes(eight)
+    assert [row.is_vegetation for row in mask.collect()] == [False] * 5 + [True] * 3
+    assert [row.pixel_count for row in classes.collect()] == [1, 1, 2, 1, 1, 1]
     assert vegetation.ndvi_stats(eight).first().ndvi_mean == pytest.approx(1.65 / 7)
     cover = vegetation.vegetation_cover(eight, table("scenes", awkward.scenes()))
     assert_same_rows(cover, [(1, 8, 3, 37.5, 7, 300 / 7, 3 / 16)])
@@ -95,12 +97,14 @@ def test_clusters_have_settled_and_beat_a_split_on_one_band(spark, sample_dir, t
     assigned = delivery.read("assignments").toPandas().merge(usable)
     assert len(assigned) == len(usable) == delivery.row_counts["assignments"]
 
-    bands, labels = assigned[list(clusters.SPECTRAL_BANDS)].to_numpy(), assigned.cluster_no.to_numpy()
+    bands = assigned[list(clusters.SPECTRAL_BANDS)].to_numpy()
+    labels = assigned.cluster_no.to_numpy()
     means = np.array([bands[labels == label].mean(axis=0) for label in range(6)])
     distances = ((bands[:, None] - means) ** 2).sum(axis=2)
     by_infrared = np.array_split(bands[np.argsort(bands[:, 3])], 6)
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.95
-    assert ((bands - means[labels]) ** 2).sum() < sum(len(g) * g.var(axis=0).sum() for g in by_infrared)
+    split_error = sum(len(group) * group.var(axis=0).sum() for group in by_infrared)
+    assert ((bands - means[labels]) ** 2).sum() < split_error
     assert_same_rows(
         delivery.read("clusters"), [(n, int(np.sum(labels == n)), *means[n]) for n in range(6)]
     )

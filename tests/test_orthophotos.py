@@ -15,6 +15,7 @@ from tillframe.functions.spectral import VegetationIndex
 from tillframe.jobs import imagery as jobs
 from tillframe.kernels import geotiff
 from tillframe.operators.imagery import display
+from tillframe.operators.imagery.scenes import summary_by_band
 from tillframe.plans import imagery, streams
 
 SAMPLES = random_samples(0, 5, 3)
@@ -90,8 +91,9 @@ def test_other_kinds_of_tiff_are_refused_with_a_reason(tags, reason):
 
 
 def test_loaded_pixels_equal_the_stored_samples(spark, awkward_dir, tmp_path):
+    source = f"{awkward_dir}/orthophoto_files.parquet"
     for _ in range(2):
-        loaded = jobs.orthophoto_to_pixels(spark, f"{awkward_dir}/orthophoto_files.parquet", str(tmp_path))
+        loaded = jobs.orthophoto_to_pixels(spark, source, str(tmp_path))
     assert_same_rows(
         loaded.read("pixels"),
         [
@@ -100,10 +102,24 @@ def test_loaded_pixels_equal_the_stored_samples(spark, awkward_dir, tmp_path):
             for y, x in np.ndindex(samples.shape[:2])
         ],
     )
-    scenes = loaded.read("scenes").select("file_id", "height", "width", "band_count")
+    scenes = loaded.read("scenes").select("scene_id", "height", "width", "band_count")
     assert_same_rows(scenes, [(file_id, *samples.shape) for file_id, samples in INTACT.items()])
     reasons = ["cut off", "empty file", "empty file", "not a classic TIFF", "damaged strip"]
-    assert_same_rows(loaded.read("unreadable").select("file_id", "reason"), zip(UNREADABLE, reasons))
+    unreadable = loaded.read("unreadable").select("file_id", "reason")
+    assert_same_rows(unreadable, zip(UNREADABLE, reasons))
+
+
+def test_loaded_scenes_get_the_same_summaries_as_their_files(spark, awkward_dir, tmp_path):
+    source = f"{awkward_dir}/orthophoto_files.parquet"
+    loaded = jobs.orthophoto_to_pixels(spark, source, str(tmp_path))
+    tables = loaded.path("pixels"), loaded.path("scenes")
+    of_scenes = jobs.scene_summary(spark, *tables, str(tmp_path / "a")).read("summaries")
+    of_files = jobs.orthophoto_analysis(spark, source, str(tmp_path / "b")).read("summaries")
+    six_bands = [file_id for file_id, samples in INTACT.items() if samples.shape[2] == 6]
+    assert_same_rows(
+        summary_by_band(of_scenes.where(of_scenes.scene_id.isin(six_bands)), "scene_id"),
+        rows_of(summary_by_band(of_files.where("bands = 6"), "file_id")),
+    )
 
 
 def test_the_analysis_matches_numpy(spark, awkward_dir):
@@ -112,10 +128,10 @@ def test_the_analysis_matches_numpy(spark, awkward_dir):
         height, width, bands = samples.shape
         ndvi = ndvi_values(samples)
         place = ("EPSG:32617", GEO_TRANSFORM) if samples.any() else (None, None)
-        vegetation = (len(ndvi) > 0, *statistics(ndvi), 100 * int(sum(ndvi > 0.3)) / (width * height))
+        cover = 100 * int(sum(ndvi > 0.3)) / (width * height)
         for band in range(bands):
-            figures = statistics(samples[..., band])
-            expected.append((file_id, band + 1, True, width, height, bands, *place, *figures, *vegetation))
+            figures = (*statistics(samples[..., band]), len(ndvi) > 0, *statistics(ndvi), cover)
+            expected.append((file_id, band + 1, True, width, height, bands, *place, *figures))
     assert_same_rows(imagery.orthophoto_analysis(spark, awkward_dir), expected)
 
 
@@ -123,7 +139,8 @@ def test_a_rerun_with_other_bands_replaces_the_nested_summaries(spark, awkward_d
     source = f"{awkward_dir}/orthophoto_files.parquet"
     for index in (VegetationIndex(), VegetationIndex(red=2, nir=3, threshold=0.1)):
         jobs.orthophoto_analysis(spark, source, str(tmp_path), index)
-    lines = [line for part in tmp_path.glob("summaries/*.json") for line in part.read_text().splitlines()]
+    parts = tmp_path.glob("summaries/*.json")
+    lines = [line for part in parts for line in part.read_text().splitlines()]
     documents = {document["file_id"]: document for document in map(json.loads, lines)}
     assert len(lines) == len(INTACT)
     assert documents[3]["input"] == "A.tif"
@@ -152,11 +169,12 @@ def test_cover_follows_each_paths_latest_good_upload(spark, awkward_dir):
 
 def test_an_image_of_many_blocks_is_shared_among_tasks(spark, tmp_path):
     samples = random_samples(2, 701, 500)
-    upload = (1, "large.tif", awkward.START, images.geotiff(samples, deflate=True, rows_per_strip=300))
+    content = images.geotiff(samples, deflate=True, rows_per_strip=300)
+    upload = (1, "large.tif", awkward.START, content)
     source = awkward.write_rows(tmp_path / "files.parquet", "orthophoto_files", [upload])
     pixels = jobs.orthophoto_to_pixels(spark, source, str(tmp_path)).read("pixels")
     assert len(pixels.inputFiles()) > 1
-    stored = pixels.orderBy("y", "x").drop("file_id", "y", "x").toArrow()
+    stored = pixels.orderBy("y", "x").drop("scene_id", "y", "x").toArrow()
     assert np.array_equal(np.column_stack(stored.columns).reshape(samples.shape), samples)
 
     jobs.scene_report_bundle(spark, source, str(tmp_path))
@@ -177,11 +195,13 @@ def test_every_intact_image_gets_a_complete_report_folder(spark, table, awkward_
         assert name == "index.txt" or f"{name}\t{size} bytes" in (folder / "index.txt").read_text()
         if name.endswith(".png"):
             panels = 3 if name == "comparison.png" else 1
-            assert images.read_png((folder / name).read_bytes()).shape == (height, panels * width, 4)
+            picture = images.read_png((folder / name).read_bytes())
+            assert picture.shape == (height, panels * width, 4)
             assert f'src="{name}"' in (folder / "report.html").read_text()
     assert "año &lt;1&gt; &amp; 2.tif" in (output / "reports/5/report.html").read_text()
     summary = json.loads((output / "reports/0/summary.json").read_text())
-    assert f"{summary['ndvi']['vegetation_percent']:.2f}" in (output / "reports/0/report.html").read_text()
+    page = (output / "reports/0/report.html").read_text()
+    assert f"{summary['ndvi']['vegetation_percent']:.2f}" in page
 
     pixels = [(0, y, x, *INTACT[0][y, x].tolist()) for y, x in np.ndindex(INTACT[0].shape[:2])]
     picture = images.read_png((output / "reports/0/true_colour.png").read_bytes())

@@ -91,10 +91,18 @@ SPECIFIED = [
     (imagery.ground_cell_ndvi, imagery_sql.GROUND_CELL_NDVI),
     (imagery.ndvi_change, imagery_sql.NDVI_CHANGE),
 ]
+every_query = pytest.mark.parametrize(
+    ("query", "sql"), SPECIFIED, ids=[query.__name__ for query, _ in SPECIFIED]
+)
 
 
-@pytest.mark.parametrize(("query", "sql"), SPECIFIED, ids=[q.__name__ for q, _ in SPECIFIED])
+@every_query
 def test_query_matches_its_sql(spark, awkward_dir, query, sql):
     expected = run_sql(sql, awkward_dir)
     assert expected.num_rows > 0
     assert_same_table(query(spark, awkward_dir), expected)
+
+
+@every_query
+def test_query_matches_its_sql_without_any_rows(spark, empty_dir, query, sql):
+    assert_same_table(query(spark, empty_dir), run_sql(sql, empty_dir))

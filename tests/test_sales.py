@@ -7,9 +7,15 @@ import pytest
 
 from tests import awkward
 from tests.awkward import at, sale
-from tests.comparing import assert_estimates_quantiles, assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.comparing import (
+    assert_estimates_quantiles,
+    assert_same_rows,
+    assert_same_table,
+    rows_of,
+    run_sql,
+)
 from tillframe.jobs import sales as jobs
-from tillframe.operators.sales import activity, arrivals, summaries, uploads, windows
+from tillframe.operators.sales import activity, arrivals, bursts, summaries, uploads, windows
 from tillframe.plans import sales_sql
 from tillframe.sources.tables import FORMATS, load_table, write_table
 
@@ -33,6 +39,11 @@ def eight(sales):
     )
 
 
+@pytest.fixture(params=["by block", "by sweep"])
+def either_method(request, monkeypatch):
+    monkeypatch.setattr(bursts, "has_hot_group", lambda *_: request.param == "by sweep")
+
+
 def column(frame, name):
     return [value for (value,) in rows_of(frame.select(name))]
 
@@ -46,8 +57,9 @@ def test_thresholds_are_strict(eight):
 
 def test_rankings_come_in_order_with_ties_by_key(eight):
     assert column(summaries.largest_sales(eight), "txn_id") == [4, 7, 6, 5, 2]
-    assert column(summaries.region_sales_ranked(eight), "total_amount") == [800.01, 510, 500, 400.01, 50]
-    assert column(summaries.top_products(eight, 3), "product_id") == ["prod_100", "prod_101", "prod_102"]
+    regions, products = summaries.region_sales_ranked(eight), summaries.top_products(eight, 3)
+    assert column(regions, "total_amount") == [800.01, 510, 500, 400.01, 50]
+    assert column(products, "product_id") == ["prod_100", "prod_101", "prod_102"]
 
 
 def test_windows_exclude_their_end(eight):
@@ -76,21 +88,35 @@ def test_a_gap_of_exactly_five_minutes_continues_a_session(sales):
     )
 
 
-def test_a_rolling_span_holds_ties_but_not_its_start(sales):
+def test_a_rolling_span_holds_ties_but_not_its_start(sales, either_method):
     history = sales(*(sale(n, time) for n, time in enumerate([15, 15.000001, 44, 45, 45])))
     assert_same_rows(
-        activity.rolling_fraud_flags(history),
+        bursts.rolling_fraud_flags(history),
         [(txn_id, "u", at(45), 4, 4.0, at(15.000001)) for txn_id in (3, 4)],
     )
 
 
-def test_a_huge_amount_does_not_disturb_other_spans(sales):
+def test_a_huge_amount_does_not_disturb_other_spans(sales, either_method):
     burst = [sale(n, 100 + n, amount=0.01) for n in range(4)]
     huge = [sale(10, 0, amount=1e20), sale(11, 110, amount=1e20)]
-    flags = activity.rolling_fraud_flags(sales(*burst, *huge))
+    flags = bursts.rolling_fraud_flags(sales(*burst, *huge))
     assert_same_rows(flags.select("txn_id", "span_total"), [(3, 0.04), (11, 1e20)])
 
 
+def test_both_ways_of_finding_bursts_match_the_sql(spark, awkward_dir, either_method):
+    flags = bursts.rolling_fraud_flags(load_table(spark, awkward_dir, "shop_transactions"))
+    assert_same_table(flags, run_sql(sales_sql.ROLLING_FRAUD_FLAGS, awkward_dir))
+
+
+def test_a_burst_may_straddle_two_blocks(sales, either_method):
+    history = sales(*(sale(n, time) for n, time in enumerate([270, 270.000001, 280, 299, 300])))
+    flags = bursts.rolling_fraud_flags(history.union(history))
+    assert_same_rows(
+        flags.select("txn_id", "span_count", "span_first_ts"),
+        [(3, 4, at(270)), (4, 4, at(270.000001))],
+    )
+
+
 def test_a_sale_is_late_once_the_delay_has_fully_passed(sales):
     history = sales(sale(1, 15, arrived=20), sale(2, 9, arrived=20), sale(3, 9, arrived=19))
     loss = arrivals.watermark_loss(history, delays=[5, 6])
@@ -100,7 +126,7 @@ def test_a_sale_is_late_once_the_delay_has_fully_passed(sales):
 def test_arrival_delay_estimates_keep_their_bounds(spark, sample_dir):
     groups = defaultdict(list)
     table = load_table(spark, sample_dir, "shop_transactions")
-    for ts, arrived, region in rows_of(table.select("ts", "arrived_at", "region").dropna(subset="ts")):
+    for _, ts, _, _, _, region, arrived in rows_of(table.dropna(subset="ts")):
         hour = arrived.replace(minute=0, second=0, microsecond=0)
         groups[hour, region].append((arrived - ts).total_seconds())
     for hour, region, count, longest, *estimates in rows_of(arrivals.approx_arrival_delays(table)):
@@ -132,8 +158,14 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark, request, folder)
 
 def test_a_record_gets_the_first_status_that_applies(table):
     good_time = "2025-03-30T01:40:00.5"
-    cases = [(None, "x", "1"), (1, "2025-02-30T00:00:00", "x"), (1, good_time, "1,5"), (1, good_time, "-1.5")]
-    records = table("txn_records", [(0, txn, time, "", "", amount, "", "") for txn, time, amount in cases])
+    cases = [
+        (None, "x", "1"),
+        (1, "2025-02-30T00:00:00", "x"),
+        (1, good_time, "1,5"),
+        (1, good_time, "-1.5"),
+    ]
+    rows = [(0, txn, time, "", "", amount, "", "") for txn, time, amount in cases]
+    records = table("txn_records", rows)
     assert rows_of(uploads.parse_records(records).select("status", "ts", "amount")) == [
         ("missing_id", None, 1.0),
         ("bad_time", None, None),
@@ -150,7 +182,12 @@ def test_a_payload_must_be_exactly_one_object_with_a_numeric_amount(table):
         f"{good} {good}": "bad_json",
         f"{good},0]": "bad_json",
         f"[{good}]": "bad_json",
+        f'{good},{{"end_mark": 0}}]': "bad_json",
+        good.replace("5}", '5, "note": [1,]}'): "bad_json",
+        good.replace("5}", '5, "note": "a\tb"}'): "bad_json",
+        good.replace("5}", '5, "end_mark": {}}'): "ok",
         "{}": "bad_time",
+        '{"timestamp": [1], "amount": 5}': "bad_time",
         good.replace("5}", '"5"}'): "bad_amount",
         good.replace("5}", "1e999}"): "bad_amount",
     }
@@ -171,7 +208,10 @@ def test_the_dashboard_names_its_table_and_delivers_the_details(spark, awkward_d
     source = f"{awkward_dir}/shop_transactions.parquet"
     dashboard = jobs.sales_dashboard(spark, source, str(tmp_path), view="shop")
     assert spark.sql("SELECT count(*) FROM shop").first()[0] == len(awkward.sales())
-    details = {"high_value": sales_sql.HIGH_VALUE_TRANSACTIONS, "per_second": sales_sql.SALES_PER_SECOND}
+    details = {
+        "high_value": sales_sql.HIGH_VALUE_TRANSACTIONS,
+        "per_second": sales_sql.SALES_PER_SECOND,
+    }
     for name, sql in details.items():
         assert_same_table(dashboard.read(name), run_sql(sql, awkward_dir))
 
@@ -185,7 +225,8 @@ def test_loading_twice_stores_each_record_once(spark, table, awkward_dir, tmp_pa
     valid = f"SELECT * EXCLUDE (status) FROM ({sales_sql.LOADED_RECORDS}) WHERE status = 'ok'"
     assert_same_table(loaded.read("transactions").drop("source_file"), run_sql(valid, awkward_dir))
     raw = f"""SELECT record_id, status, event_time, txn_records.amount AS amount_text
-              FROM txn_records JOIN ({sales_sql.LOADED_RECORDS}) USING (record_id) WHERE status <> 'ok'"""
+              FROM txn_records JOIN ({sales_sql.LOADED_RECORDS}) USING (record_id)
+              WHERE status <> 'ok'"""
     expected = run_sql(raw, awkward_dir)
     assert_same_table(loaded.read("quarantine").select(expected.column_names), expected)
 

@@ -24,7 +24,8 @@ def pairs(spark):
 @pytest.fixture
 def keyed(spark, tmp_path, pairs):
     """Opens the same table anew each time, as a restarted job would."""
-    return lambda: KeyedTable(spark, str(tmp_path / "table"), pairs().schema, ["key"], merge_every=2)
+    location = str(tmp_path / "table")
+    return lambda: KeyedTable(spark, location, pairs().schema, ["key"], merge_every=2)
 
 
 @pytest.mark.parametrize("fmt", FORMATS)
@@ -57,7 +58,8 @@ def test_a_rerun_replaces_its_own_run_only(pairs, tmp_path):
 
     assert re.fullmatch(r"\d{8}_\d{6}", Path(other.folder).name)
     assert rerun.row_counts == {"result": 1}
-    assert [part.read_text() for part in tmp_path.glob("nightly/result/*.csv")] == ["key,value\nc,3\n"]
+    parts = tmp_path.glob("nightly/result/*.csv")
+    assert [part.read_text() for part in parts] == ["key,value\nc,3\n"]
     assert rows_of(other.read("result")) == [("other", 0)]
 
 
@@ -104,6 +106,8 @@ def test_keyed_table_follows_a_dict_through_retries_removals_and_merges(keyed, p
         for _ in range(2 if batch_id % 4 == 0 else 1):
             table.upsert(pairs(*changed.items()), batch_id, pairs(*((key, 0) for key in removed)))
         assert_same_rows(table.read(before=batch_id), expected.items())
+        found = table.lookup(pairs(("key 0", 0)).select("key"), before=batch_id)
+        assert_same_rows(found, [row for row in expected.items() if row[0] == "key 0"])
         expected = {key: value for key, value in expected.items() if key not in removed} | changed
     assert_same_rows(keyed().read(), expected.items())
     folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
@@ -121,7 +125,7 @@ def test_keyed_table_deletes_only_what_the_same_run_wrote(keyed, pairs, tmp_path
 
 def test_a_failed_upsert_leaves_the_previous_rows(spark, keyed, pairs):
     keyed().upsert(pairs(("a", 1)), 0)
-    failing = spark.range(8).select(F.lit("a").alias("key"), (9 / F.col("id")).cast("int").alias("value"))
+    failing = spark.range(8).selectExpr("'a' AS key", "int(9 / id) AS value")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         keyed().upsert(failing, 1)
     assert rows_of(keyed().read()) == [("a", 1)]

@@ -93,10 +93,10 @@ def test_ordered_input_with_a_restart_and_a_crash(spark, tmp_path, awkward_dir,
 
 
 def test_batches_are_slots_of_arrival_however_the_stream_is_cut(spark, tmp_path, awkward_dir):
-    finished = Feed(spark, tmp_path, windows.BatchTotals).run_in_thirds(awkward.sales())
+    finished = Feed(spark, tmp_path, windows.BatchProgress).run_in_thirds(awkward.sales())
     progress = run_sql(streams_sql.BATCH_PROGRESS, awkward_dir)
-    assert_same_table(finished.result(), run_sql(streams_sql.BATCH_TOTALS, awkward_dir))
-    assert_same_table(finished.progress(), progress)
+    assert_same_table(finished.table.read(), run_sql(streams_sql.BATCH_TOTALS, awkward_dir))
+    assert_same_table(finished.result(), progress)
     assert finished.report() == {"batches": progress.num_rows}
 
 
@@ -158,6 +158,14 @@ def test_closed_windows_are_published_once_and_late_sales_counted(spark, tmp_pat
     assert report == {"published_sales": 5, "dropped_as_late": 3}
 
 
+@pytest.mark.parametrize("job", [windows.TumblingSales, windows.FraudBursts])
+def test_a_delay_makes_a_job_forget_old_windows(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job)
+    feed.land([sale(n, time) for n, time in enumerate([0, 900] * 4)]).run(delay_seconds=60)
+    stored = feed.land([sale(8, 0), sale(9, 900)]).run(delay_seconds=60).result()
+    assert set(rows_of(stored.select("window_start", "txn_count"))) == {(at(0), 4), (at(900), 5)}
+
+
 def test_replayed_windows_lose_only_late_sales(spark, awkward_dir):
     start = sales_sql.window_start("ts", 10)
     bounds = run_sql(

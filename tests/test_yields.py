@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.comparing import assert_estimates_quantiles, assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.comparing import (
+    assert_estimates_quantiles,
+    assert_same_rows,
+    assert_same_table,
+    rows_of,
+    run_sql,
+)
 from tillframe.jobs import yields as jobs
 from tillframe.operators.yields import linear, profiling, scenarios, sensitivity, training
 from tillframe.operators.yields.allocation import farm_budget_allocation
@@ -46,7 +52,8 @@ def test_estimated_quartiles_keep_their_bounds(spark, request, folder):
     described = rows_of(yields.approx_describe_columns(spark, data_dir))
     assert [row[0] for row in described] == PLOTS.names[2:]
     for name, count, mean, low, *quartiles, high in described:
-        values = run_sql(f"SELECT {name} FROM plots WHERE isfinite({name})", data_dir)[0].to_pylist()
+        finite = run_sql(f"SELECT {name} FROM plots WHERE isfinite({name})", data_dir)
+        values = finite[name].to_pylist()
         assert (count, low, high) == (len(values), min(values), max(values))
         assert mean == pytest.approx(np.mean(values))
         assert_estimates_quantiles(quartiles, values, [0.25, 0.5, 0.75])
@@ -69,7 +76,8 @@ def test_the_fit_matches_numpy_wherever_the_features_lie(plots, offset):
 
 
 @pytest.mark.parametrize(
-    "fertilizer", ["plot_id * 0 + 180.1d", "rain_mm / 7 - 3 * sun_hours", "if(plot_id < -17, fertilizer, null)"]
+    "fertilizer",
+    ["plot_id * 0 + 180.1d", "rain_mm / 7 - 3 * sun_hours", "if(plot_id < -17, fertilizer, null)"],
 )
 def test_constant_collinear_or_too_few_plots_give_no_model(spark, plots, fertilizer):
     model = linear.linear_fit(plots.withColumn("fertilizer", F.expr(fertilizer)).repartition(7))
@@ -90,15 +98,18 @@ def test_prediction_needs_the_models_features(plots):
 
 
 def test_a_what_if_curve_can_have_its_own_range(spark):
-    plots = small_table(spark, [(1000, 0, 6), (2000, 50, 10)], ", ".join(f"{f} double" for f in LINEAR_FEATURES))
-    curve = sensitivity.what_if(KNOWN_MODEL, plots, ["fertilizer"], 3, ranges={"fertilizer": (100, 200)})
+    schema = ", ".join(f"{feature} double" for feature in LINEAR_FEATURES)
+    plots = small_table(spark, [(1000, 0, 6), (2000, 50, 10)], schema)
+    ranges = {"fertilizer": (100, 200)}
+    curve = sensitivity.what_if(KNOWN_MODEL, plots, ["fertilizer"], 3, ranges=ranges)
     assert_same_rows(
         curve.select("feature_value", "tch_pred"), [(100.0, 44.6), (150.0, 50.6), (200.0, 56.6)]
     )
 
 
 def test_the_best_scenario_under_loose_tight_and_impossible_budgets(spark):
-    budgets = small_table(spark, [(1350, b) for b in (1100, 700, 420, 419)], "rain_mm double, budget double")
+    rows = [(1350, budget) for budget in (1100, 700, 420, 419)]
+    budgets = small_table(spark, rows, "rain_mm double, budget double")
     options = scenarios.all_scenarios(scenarios.with_terms(budgets, own=["budget"]), KNOWN_MODEL)
     assert_same_rows(
         scenarios.best_scenario(options, by=["budget"]),
@@ -168,12 +179,13 @@ def test_the_prescription_delivers_its_workings(spark, awkward_dir, tmp_path):
     counts = delivery.read("plot_counts").first()
     assert sum(counts) == len(awkward.plots()) and counts.unusable_rows > 0
     assert delivery.read("top_scenarios").first()[1:] == delivery.read("prescription").first()[-5:]
-    assert_same_table(delivery.read("yield_histogram"), run_sql(yields_sql.YIELD_HISTOGRAM, awkward_dir))
+    histogram = run_sql(yields_sql.YIELD_HISTOGRAM, awkward_dir)
+    assert_same_table(delivery.read("yield_histogram"), histogram)
 
 
 def test_the_prescription_says_when_nothing_is_affordable(spark, awkward_dir, tmp_path, caplog):
-    terms = scenarios.Terms(budget=419)
+    source, terms = f"{awkward_dir}/plots.parquet", scenarios.Terms(budget=419)
     with caplog.at_level(logging.WARNING, "tillframe"):
-        delivery = jobs.yield_prescription(spark, f"{awkward_dir}/plots.parquet", str(tmp_path), terms)
+        delivery = jobs.yield_prescription(spark, source, str(tmp_path), terms)
     assert "No scenario fits a budget of 419" in caplog.text
     assert delivery.read("prescription").first()[-6:] == (0, None, None, None, None, None)

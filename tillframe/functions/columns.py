@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where some condition holds, and so false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, sent to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

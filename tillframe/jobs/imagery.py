@@ -9,12 +9,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillframe.functions.spectral import STANDARD_INDEX, VegetationIndex
 from tillframe.kernels import geotiff, pictures
 from tillframe.operators.imagery import clusters, orthophotos, vegetation
-from tillframe.operators.imagery.reports import report_contents
+from tillframe.operators.imagery.display import CLIP_PERCENTS
+from tillframe.operators.imagery.reports import report_files
 from tillframe.operators.imagery.scenes import scene_summaries
 from tillframe.session import send_with_tasks
 from tillframe.sources import paths
 from tillframe.sources.exports import Delivery, deliver
-from tillframe.sources.schemas import BANDS, ORTHOPHOTO_FILES, PIXELS, SCENES
+from tillframe.sources.schemas import ORTHOPHOTO_FILES, PIXELS, SCENES
 from tillframe.sources.tables import read_table
 from tillframe.workspace import checkpoint
 
@@ -34,11 +35,14 @@ def orthophoto_analysis(
 
 
 def orthophoto_to_pixels(spark: SparkSession, source: str, output: str) -> Delivery:
-    """Load uploaded images into a pixel table and a scene table, and list unreadable files."""
+    """Load uploaded images into a pixel table and a scene table, and list unreadable files.
+
+    Each upload becomes the scene of the same number, in the form that the jobs below read.
+    """
     _, catalog, pixels = _open_uploads(spark, source)
     results = {
-        "pixels": pixels.select("file_id", "y", "x", *BANDS),
-        "scenes": orthophotos.intact_files(catalog),
+        "pixels": pixels.withColumnRenamed("file_id", "scene_id").select(*PIXELS.names),
+        "scenes": orthophotos.as_scenes(catalog),
         "unreadable": orthophotos.unreadable_files(catalog),
     }
     return deliver(results, output)
@@ -49,14 +53,19 @@ def scene_report_bundle(
 ) -> Delivery:
     """Write ``reports/<file_id>`` for every intact image: pictures, page, summary and index.
 
-    Executors write the folders. ``manifest`` lists their files, and ``unreadable`` the uploads that
-    got none.
+    Pictures are painted by the task that reads the image, so no image is shuffled. ``manifest``
+    lists the files written, and ``unreadable`` the uploads that got no folder.
     """
     files, catalog, pixels = _open_uploads(spark, source)
     reports = paths.arrow_uri(spark, paths.join(output, "reports"))
-    manifest = files.join(report_contents(catalog, pixels, index), "file_id").mapInArrow(
-        partial(pictures.write_reports, base_uri=reports, **asdict(index)),
-        from_arrow_schema(pictures.MANIFEST_SCHEMA),
+    style = pictures.Style(**asdict(index), clip=CLIP_PERCENTS)
+    painted = files.select("file_id", "file_bytes").mapInArrow(
+        partial(pictures.write_pictures, base_uri=reports, style=style),
+        from_arrow_schema(pictures.PAINTED_SCHEMA),
+    )
+    contents = report_files(orthophotos.image_summaries(catalog, pixels, index), painted)
+    manifest = contents.mapInArrow(
+        partial(pictures.write_texts, base_uri=reports), contents.drop("text").schema
     )
     results = {"manifest": manifest, "unreadable": orthophotos.unreadable_files(catalog)}
     return deliver(results, output)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.operators.joins import stack
@@ -14,19 +14,21 @@ from tillframe.operators.yields.forest import (
     feature_importance,
     forest_fit,
 )
-from tillframe.operators.yields.linear import LINEAR_FEATURES, linear_fit
+from tillframe.operators.yields.linear import LINEAR_FEATURES, LinearModel, linear_fit
 from tillframe.operators.yields.scenarios import Terms
-from tillframe.operators.yields.sensitivity import what_if
+from tillframe.operators.yields.sensitivity import response_curves
 from tillframe.operators.yields.training import (
     PREDICTION,
+    NoModel,
     held_out_rows,
     split_sizes,
     train_test_split,
     training_rows,
 )
 from tillframe.session import concurrently
+from tillframe.sources import paths
 from tillframe.sources.exports import Delivery, deliver
-from tillframe.sources.schemas import LABEL, PLANNED_PLOTS, PLOTS
+from tillframe.sources.schemas import FEATURES, LABEL, PLANNED_PLOTS, PLOTS
 from tillframe.sources.tables import read_table
 from tillframe.workspace import checkpoint
 
@@ -52,21 +54,9 @@ def yield_prescription(
     )
     model = found["model"]
     options = scenarios.all_scenarios(scenarios.with_terms(found["typical"], terms), model)
-
-    sizes = found["sizes"].first()
-    metrics = regression_metrics(model.predict(held_out_rows(split))).first()
-    weights = (model.intercept, *model.coefficients) if model else [None] * (len(LINEAR_FEATURES) + 1)
-    figures = dict(zip(["intercept", *(f"coef_{feature}" for feature in LINEAR_FEATURES)], weights))
-    figures |= {"r2": metrics.r2, "mae": metrics.mae}
-    best = scenarios.best_scenario(options, by=["rain_mm"])
-    prescription = best.withColumnRenamed("rain_mm", "rain_median").select(
-        *(F.lit(sizes[side]).cast("bigint").alias(side) for side in ("train_rows", "test_rows")),
-        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
-        "*",
-    )
-
+    metrics = regression_metrics(model.predict(held_out_rows(split)))
     results = {
-        "prescription": prescription,
+        "prescription": _prescription(model, found["sizes"].first(), metrics.first(), options),
         "plot_counts": found["sizes"],
         "yield_statistics": found["statistics"],
         "yield_histogram": found["histogram"],
@@ -84,45 +74,74 @@ def yield_prescription(
     return delivery
 
 
+def _prescription(
+    model: LinearModel | NoModel, sizes: Row, metrics: Row, options: DataFrame
+) -> DataFrame:
+    """The best of the scenarios in ``options``, on one row with the model behind it."""
+    terms = ["intercept", *(f"coef_{feature}" for feature in model.features)]
+    weights = (model.intercept, *model.coefficients) if model else [None] * len(terms)
+    figures = {**dict(zip(terms, weights)), "r2": metrics.r2, "mae": metrics.mae}
+    best = scenarios.best_scenario(options, by=["rain_mm"])
+    return best.withColumnRenamed("rain_mm", "rain_median").select(
+        *(F.lit(sizes[side]).cast("bigint").alias(side) for side in ("train_rows", "test_rows")),
+        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
+        "*",
+    )
+
+
 def forest_yield_study(
     spark: SparkSession, source: str, output: str, settings: ForestSettings = ForestSettings()
 ) -> Delivery:
     """Train and test one forest, rank the features and trace yield against fertilizer."""
     plots = read_table(spark, source, PLOTS)
     split = train_test_split(plots)
-    model = forest_fit(training_rows(split), settings=settings)
-    predictions = checkpoint(model.predict(held_out_rows(split)).select("plot_id", LABEL, PREDICTION))
+    found = concurrently(
+        spark,
+        model=lambda: forest_fit(training_rows(split), settings=settings),
+        sizes=lambda: _logged(checkpoint(split_sizes(plots))),
+        typical=lambda: checkpoint(profiling.typical_conditions(split, FEATURES)),
+        density=lambda: profiling.feature_target_density(plots, "fertilizer", LABEL),
+    )
+    model = found["model"]
+    scored = model.predict(held_out_rows(split))
+    predictions = checkpoint(scored.select("plot_id", LABEL, PREDICTION))
+    results = {
+        "study": _study(model, predictions, found["typical"]),
+        "plot_counts": found["sizes"],
+        "test_predictions": predictions,
+        "fertilizer_yield_density": found["density"],
+    }
+    return deliver(results, output)
 
+
+def _study(model: ForestModel | NoModel, predictions: DataFrame, typical: DataFrame) -> DataFrame:
+    """Accuracy, feature importance and the fertilizer curve as numbered rows of three sections."""
     metrics = regression_metrics(predictions).unpivot([], ["r2", "mae"], "name", "value")
-    curve = what_if(model, split, ["fertilizer"])
+    importance = feature_importance(predictions.sparkSession, model)
+    curve = response_curves(model, typical, ["fertilizer"])
+    points = curve.select(F.col("step_no") + 1, "feature", "feature_value", PREDICTION)
     sections = {
         "metric": metrics.withColumn("row_no", F.when(F.col("name") == "r2", 1).otherwise(2)),
-        "importance": feature_importance(spark, model).toDF("row_no", "name", "value"),
-        "what_if": curve.select(F.col("step_no") + 1, "feature", "feature_value", PREDICTION).toDF(
-            "row_no", "name", "x", "value"
-        ),
+        "importance": importance.toDF("row_no", "name", "value"),
+        "what_if": points.toDF("row_no", "name", "x", "value"),
     }
     study = stack(sections, "section").select("section", "row_no", "name", "x", "value")
-    results = {
-        "study": study if model else study.limit(0),
-        "plot_counts": _logged(checkpoint(split_sizes(plots))),
-        "test_predictions": predictions,
-        "fertilizer_yield_density": profiling.feature_target_density(plots, "fertilizer", LABEL),
-    }
-    return deliver(results, output)
+    return study if model else study.limit(0)
 
 
 def train_forest(
     spark: SparkSession, source: str, output: str, settings: ForestSettings = ForestSettings()
-) -> bool:
-    """Train the forest and save it as the new folder ``output``. False if no plot can train."""
+) -> Delivery:
+    """Train the forest and save it as the new folder ``output/model``, with its feature ranking.
+
+    If no plot can train, the ranking is empty and no model is saved.
+    """
     train = training_rows(train_test_split(read_table(spark, source, PLOTS)))
-    model = forest_fit(train, settings=settings)
-    if not model:
+    if model := forest_fit(train, settings=settings):
+        model.save(paths.join(output, "model"))
+    else:
         log.warning("%s has no usable training plots, so no model is saved", source)
-        return False
-    model.save(output)
-    return True
+    return deliver({"feature_importance": feature_importance(spark, model)}, output)
 
 
 def score_plans(spark: SparkSession, model: str, source: str, output: str) -> Delivery:

@@ -132,6 +132,16 @@ def row_blocks(image: Image) -> Iterator[tuple[int, np.ndarray]]:
             first_row += len(samples) // row_samples
 
 
+def intact_images(batch: pa.RecordBatch) -> Iterator[tuple[int, Image]]:
+    """The ``file_id`` and image of each intact upload in a batch."""
+    for file_id, cell in zip(batch["file_id"].to_pylist(), batch["file_bytes"]):
+        try:
+            image = open_image(cell)
+        except Unreadable:
+            continue
+        yield file_id, image
+
+
 def describe_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: one catalog row per upload, with its description or why it has none."""
     for batch in batches:
@@ -152,11 +162,7 @@ def split_into_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """For ``mapInArrow``: the blocks of rows of every intact image, and nothing of other files."""
     blocks, sample_count = [], 0
     for batch in batches:
-        for file_id, cell in zip(batch["file_id"].to_pylist(), batch["file_bytes"]):
-            try:
-                image = open_image(cell)
-            except Unreadable:
-                continue
+        for file_id, image in intact_images(batch):
             for first_row, samples in row_blocks(image):
                 flat = samples.astype(np.int32).ravel()
                 blocks.append((file_id, image.width, image.band_count, first_row, flat))

@@ -26,9 +26,8 @@ class LeafBoxes(NamedTuple):
 def from_nodes(nodes: pa.Table, feature_count: int) -> LeafBoxes:
     """Boxes from a table of tree nodes, numbered from 0 per tree; a leaf has no ``left`` child."""
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    node, left, right, feature, threshold, value = (
-        nodes[name].to_numpy() for name in ("node", "left", "right", "feature", "threshold", "value")
-    )
+    names = ("node", "left", "right", "feature", "threshold", "value")
+    node, left, right, feature, threshold, value = (nodes[name].to_numpy() for name in names)
     root_row = np.arange(len(node)) - node
     low = np.full((len(node), feature_count), -np.inf)
     high = np.full((len(node), feature_count), np.inf)
@@ -92,7 +91,9 @@ def _rows_in_reach(
     counts = np.empty((len(sweeps), len(boxes.weight)))
     for start in range(0, len(boxes.weight), LEAVES_PER_STEP):
         leaves = slice(start, start + LEAVES_PER_STEP)
-        inside = [rows[high[leaves]] ^ rows[low[leaves]] for rows, (low, high) in zip(up_to, edge_numbers)]
+        inside = [
+            rows[high[leaves]] ^ rows[low[leaves]] for rows, (low, high) in zip(up_to, edge_numbers)
+        ]
         for sweep_no, sweep in enumerate(sweeps):
             reaching = every_row
             for feature in set(range(len(columns))).difference(sweep):

@@ -1,9 +1,13 @@
-"""Paint an image's pictures as PNG, a block of rows at a time, and write its report folder."""
+"""Write the files of report folders from inside tasks: PNG pictures of an image, and texts.
+
+A retried task writes the same bytes to the same names.
+"""
 
 import struct
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +21,21 @@ CAPTIONS = {
     "vegetation_mask.png": "Vegetation mask",
     "comparison.png": "Side by side",
 }
-PAGE, SUMMARY, INDEX = "report.html", "summary.json", "index.txt"
 
 # RGBA colours: the NDVI scale at -1, 0 and 1, and the mask's bare and vegetated pixels.
 NDVI_COLOURS = np.array([(165, 0, 38, 255), (255, 255, 191, 255), (0, 104, 55, 255)])
 MASK_COLOURS = np.array([(240, 240, 240, 255), (0, 104, 55, 255)], np.uint8)
 
-MANIFEST_SCHEMA = pa.schema(
-    {"file_id": pa.int64(), "artifact": pa.string(), "byte_count": pa.int64()}
-)
+PAINTED_SCHEMA = pa.schema({"file_id": pa.int64(), "byte_counts": pa.list_(pa.int64())})
+
+
+class Style(NamedTuple):
+    """The NDVI's bands, counted from 1, and threshold, and the percentiles that bound colours."""
+
+    red: int
+    nir: int
+    threshold: float
+    clip: tuple[int, int]
 
 
 class PngWriter:
@@ -53,76 +63,78 @@ class PngWriter:
         self.stream.write(struct.pack(">I", len(body)) + kind + body + struct.pack(">I", checksum))
 
 
-def paint(
-    samples: np.ndarray, limits: Sequence[Sequence[int]] | None, red: int, nir: int, threshold: float
-) -> list[np.ndarray]:
-    """The pictures of ``CAPTIONS`` for one block. Padding and undefined NDVI are transparent."""
-    bands = np.moveaxis(samples.astype(np.int64), 2, 0)
-    colour = np.zeros((*bands[0].shape, 4), np.uint8)
-    if limits:
-        for channel, (low, high) in enumerate(limits):
-            if high > low:
-                colour[..., channel] = (255 * (bands[channel] - low) // (high - low)).clip(0, 255)
-        colour[..., 3] = 255
-        if len(bands) >= 6:
-            colour[bands[5] == 0] = 0
-
-    ndvi = np.full(bands[0].shape, np.nan)
-    if len(bands) >= max(red, nir):
-        total = bands[nir - 1] + bands[red - 1]
-        np.divide(bands[nir - 1] - bands[red - 1], total, out=ndvi, where=total > 0)
-    shades = np.stack([np.interp(ndvi, (-1, 0, 1), channel) for channel in NDVI_COLOURS.T], axis=2)
-    ndvi_map = np.nan_to_num(shades).astype(np.uint8)
-    mask = MASK_COLOURS[(ndvi > threshold).astype(int)]
-    return [colour, ndvi_map, mask, np.hstack([colour, ndvi_map, mask])]
-
-
-def write_reports(
-    batches: Iterable[pa.RecordBatch], base_uri: str, red: int, nir: int, threshold: float
+def write_pictures(
+    batches: Iterable[pa.RecordBatch], base_uri: str, style: Style
 ) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: write a folder per intact image and list the files written.
+    """For ``mapInArrow``: write each intact image's ``CAPTIONS`` pictures; give their sizes."""
+    filesystem, base = FileSystem.from_uri(base_uri)
+    for batch in batches:
+        painted = []
+        for file_id, image in geotiff.intact_images(batch):
+            sizes = _write_image(filesystem, f"{base}/{file_id}", image, style)
+            painted.append({"file_id": file_id, "byte_counts": sizes})
+        yield pa.RecordBatch.from_pylist(painted, PAINTED_SCHEMA)
+
 
-    A retried task writes the same bytes to the same names. The index comes last, so a folder that
-    has one is complete.
-    """
+def write_texts(batches: Iterable[pa.RecordBatch], base_uri: str) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: write each ``text`` to ``<file_id>/<artifact>``; pass the rest on."""
     filesystem, base = FileSystem.from_uri(base_uri)
     for batch in batches:
-        manifest = []
-        for report, cell in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"]):
-            folder = f"{base}/{report['file_id']}"
-            filesystem.create_dir(folder)
-            image = geotiff.open_image(cell)
-            blocks = (
-                paint(samples, report["limits"], red, nir, threshold)
-                for _, samples in geotiff.row_blocks(image)
-            )
-            sizes = _write_pictures(filesystem, folder, blocks, image.height)
-            sizes[PAGE] = _write_text(filesystem, f"{folder}/{PAGE}", report["page"])
-            sizes[SUMMARY] = _write_text(filesystem, f"{folder}/{SUMMARY}", report["summary"])
-            listing = "".join(f"{name}\t{size} bytes\n" for name, size in sizes.items())
-            index = f"Files generated for {report['file_path']}\n\n{listing}"
-            sizes[INDEX] = _write_text(filesystem, f"{folder}/{INDEX}", index)
-            manifest += [
-                {"file_id": report["file_id"], "artifact": name, "byte_count": size}
-                for name, size in sizes.items()
-            ]
-        yield pa.RecordBatch.from_pylist(manifest, MANIFEST_SCHEMA)
-
-
-def _write_pictures(
-    filesystem: FileSystem, folder: str, blocks: Iterable[Sequence[np.ndarray]], height: int
-) -> dict[str, int]:
+        for row in batch.filter(batch["text"].is_valid()).to_pylist():
+            with filesystem.open_output_stream(f"{base}/{row['file_id']}/{row['artifact']}") as out:
+                out.write(row["text"].encode())
+        yield batch.drop_columns("text")
+
+
+def _write_image(
+    filesystem: FileSystem, folder: str, image: geotiff.Image, style: Style
+) -> list[int]:
+    """Paint a block of rows at a time, so that no picture is ever whole in memory."""
+    limits = _colour_limits(image, style.clip)
+    filesystem.create_dir(folder)
     with ExitStack() as open_files:
         writers = {}
-        for block in blocks:
-            for name, rgba in zip(CAPTIONS, block):
+        for _, samples in geotiff.row_blocks(image):
+            for name, rgba in zip(CAPTIONS, _paint(samples.astype(np.int32), limits, style)):
                 if name not in writers:
-                    stream = open_files.enter_context(filesystem.open_output_stream(f"{folder}/{name}"))
-                    writers[name] = PngWriter(stream, rgba.shape[1], height)
+                    stream = filesystem.open_output_stream(f"{folder}/{name}")
+                    open_files.enter_context(stream)
+                    writers[name] = PngWriter(stream, rgba.shape[1], image.height)
                 writers[name].add_rows(rgba)
-        return {name: writer.finish() for name, writer in writers.items()}
+        return [writer.finish() for writer in writers.values()]
+
+
+def _is_visible(samples: np.ndarray) -> np.ndarray:
+    """An image without an opacity band is opaque everywhere; one without colours shows nothing."""
+    band_count = samples.shape[2]
+    return samples[..., 5] > 0 if band_count >= 6 else np.full(samples.shape[:2], band_count >= 3)
+
 
+def _colour_limits(image: geotiff.Image, clip: tuple[int, int]) -> np.ndarray:
+    """The low and high percentile of each colour's visible samples, from their histogram."""
+    counts = np.zeros((min(image.band_count, 3), 2**16), np.int64)
+    for _, samples in geotiff.row_blocks(image):
+        for histogram, channel in zip(counts, samples[_is_visible(samples)].T):
+            np.add.at(histogram, channel, 1)
+    running = counts.cumsum(axis=1)
+    ranks = [-(-percent * running[0, -1] // 100) for percent in clip]
+    return np.array([np.searchsorted(so_far, ranks) for so_far in running])
 
-def _write_text(filesystem: FileSystem, path: str, text: str) -> int:
-    with filesystem.open_output_stream(path) as stream:
-        return stream.write(text.encode())
+
+def _paint(samples: np.ndarray, limits: np.ndarray, style: Style) -> list[np.ndarray]:
+    """The pictures of ``CAPTIONS`` for one block. Padding and undefined NDVI are transparent."""
+    colour = np.full((*samples.shape[:2], 4), (0, 0, 0, 255), np.uint8)
+    for channel, (low, high) in enumerate(limits):
+        if high > low:
+            stretched = 255 * (samples[..., channel] - low) // (high - low)
+            colour[..., channel] = stretched.clip(0, 255)
+    colour[~_is_visible(samples)] = 0
+
+    ndvi = np.full(samples.shape[:2], np.nan)
+    if samples.shape[2] >= max(style.red, style.nir):
+        red, nir = samples[..., style.red - 1], samples[..., style.nir - 1]
+        np.divide(nir - red, nir + red, out=ndvi, where=nir + red > 0)
+    shades = np.stack([np.interp(ndvi, (-1, 0, 1), channel) for channel in NDVI_COLOURS.T], axis=2)
+    ndvi_map = np.nan_to_num(shades).astype(np.uint8)
+    mask = MASK_COLOURS[(ndvi > style.threshold).astype(int)]
+    return [colour, ndvi_map, mask, np.hstack([colour, ndvi_map, mask])]

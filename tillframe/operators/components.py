@@ -52,6 +52,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _neighbourhood_leaders(edges: DataFrame, salt: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the least salted hash."""
-    draws = [F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("id")) for end in "ab"]
+    draws = [
+        F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    ]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("winner"))
     return ends.groupBy("node").agg(F.min_by("winner.id", "winner.draw").alias("leader"))

@@ -17,21 +17,20 @@ CLIP_PERCENTS = (2, 98)
 
 def stretch_limits(
     pixels: DataFrame,
-    key: str = "scene_id",
     bands: tuple[str, str, str] = TRUE_COLOUR_BANDS,
     clip: tuple[int, int] = CLIP_PERCENTS,
 ) -> DataFrame:
-    """Per image with visible pixels, ``limits``: each channel's exact [low, high] percentiles.
+    """Per scene with visible pixels, ``limits``: each channel's exact [low, high] percentiles.
 
-    They come from a histogram, which 16-bit samples bound at 65,536 rows per image and channel.
+    They come from a histogram, which 16-bit samples bound at 65,536 rows per scene and channel.
     """
     histogram = (
         pixels.where(_is_visible(bands))
-        .select(key, F.posexplode(F.array(*bands)).alias("channel", "value"))
-        .groupBy(key, "channel", "value")
+        .select("scene_id", F.posexplode(F.array(*bands)).alias("channel", "value"))
+        .groupBy("scene_id", "channel", "value")
         .count()
     )
-    one_channel = Window.partitionBy(key, "channel")
+    one_channel = Window.partitionBy("scene_id", "channel")
     cumulative = histogram.withColumns(
         {
             "so_far": F.sum("count").over(one_channel.orderBy("value")),
@@ -40,11 +39,11 @@ def stretch_limits(
     )
 
     def limit(channel: int, percent: int) -> Column:
-        reached = (F.col("channel") == channel) & (100 * F.col("so_far") >= percent * F.col("total"))
-        return F.min(F.when(reached, F.col("value")))
+        reached = 100 * F.col("so_far") >= percent * F.col("total")
+        return F.min(F.when((F.col("channel") == channel) & reached, F.col("value")))
 
     limits = [F.array(*(limit(channel, p) for p in clip)) for channel in range(len(bands))]
-    return cumulative.groupBy(key).agg(F.array(*limits).alias("limits"))
+    return cumulative.groupBy("scene_id").agg(F.array(*limits).alias("limits"))
 
 
 def rgb_composite(
@@ -53,7 +52,7 @@ def rgb_composite(
     clip: tuple[int, int] = CLIP_PERCENTS,
 ) -> DataFrame:
     """Red, green and blue from 0 to 255 for every pixel; 0 where it is not ``visible``."""
-    limits = checkpoint(stretch_limits(pixels, bands=bands, clip=clip))
+    limits = checkpoint(stretch_limits(pixels, bands, clip))
     visible = F.coalesce(_is_visible(bands), F.lit(False))
     channels = []
     for channel, (name, band) in enumerate(zip(CHANNELS, bands)):

@@ -34,6 +34,13 @@ def intact_files(described: DataFrame) -> DataFrame:
     return described.where(_is_intact()).drop("reason")
 
 
+def as_scenes(described: DataFrame) -> DataFrame:
+    """The catalog's intact images as a scene register. A file does not say when it was flown."""
+    names = {"file_id": "scene_id", "file_path": "input_file"}
+    scenes = intact_files(described).withColumnsRenamed(names)
+    return scenes.withColumn("captured_at", F.lit(None).cast("timestamp_ntz"))
+
+
 def unreadable_files(described: DataFrame) -> DataFrame:
     """The catalog's other files, with the reason."""
     return described.where(~_is_intact()).select("file_id", "file_path", "uploaded_at", "reason")
@@ -58,14 +65,15 @@ def decode_pixels(files: DataFrame, described: DataFrame) -> DataFrame:
 
     pixel, band_count = F.col("pixel"), F.col("band_count")
     last_pixel = (F.size("samples") / band_count).cast("int") - 1
+    samples = [
+        F.when(band_count > band, F.get("samples", pixel * band_count + band))
+        for band in range(max(most_bands, len(BANDS)))
+    ]
     return blocks.withColumn("pixel", F.explode(F.sequence(F.lit(0), last_pixel))).select(
         "file_id",
         (F.col("first_row") + (pixel / F.col("width")).cast("int")).alias("y"),
         (pixel % F.col("width")).alias("x"),
-        *(
-            F.when(band_count > band, F.get("samples", pixel * band_count + band)).alias(f"b{band + 1}")
-            for band in range(max(most_bands, len(BANDS)))
-        ),
+        *(sample.alias(f"b{number}") for number, sample in enumerate(samples, 1)),
     )
 
 
@@ -83,7 +91,7 @@ def image_summaries(
 def upload_cover(
     described: DataFrame, pixels: DataFrame, index: VegetationIndex = STANDARD_INDEX
 ) -> DataFrame:
-    """One row per upload with its vegetation cover, in the form that :func:`cover_by_path` takes."""
+    """One row per upload with its vegetation cover, as :func:`cover_by_path` takes it."""
     vegetated = F.count_if(index.is_vegetation())
     cover = pixels.groupBy("file_id").agg(
         F.count("*").alias("pixel_count"),

@@ -50,7 +50,7 @@ def vegetation_patches(
 
 
 def _stitch(fragments: DataFrame) -> DataFrame:
-    """Merge the fragments that meet at seams. A seam has two sides, so it makes one edge at most."""
+    """Merge the fragments that meet at seams. A seam has two sides, so one edge at most."""
     edges = (
         fragments.select("scene_id", "node", F.explode("seams").alias("seam"))
         .groupBy("scene_id", "seam")

@@ -1,16 +1,16 @@
-"""The text of each image's report: an HTML page and the JSON summary."""
+"""The texts of each image's report: an HTML page, the JSON summary and an index of the files."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.columns import label_by_upper_edge
-from tillframe.functions.spectral import OPACITY, STANDARD_INDEX, VegetationIndex, metres_per_pixel
+from tillframe.functions.spectral import metres_per_pixel
 from tillframe.kernels.pictures import CAPTIONS
-from tillframe.operators.imagery.display import stretch_limits
-from tillframe.operators.imagery.orthophotos import image_summaries
 from tillframe.operators.imagery.scenes import STATISTICS
 from tillframe.operators.imagery.vegetation import LAND_COVER, VARIABILITY_LABELS, VEGETATION_LABELS
 
+PAGE, SUMMARY, INDEX = "report.html", "summary.json", "index.txt"
+
 _PAGE = """<!DOCTYPE html>
 <html lang="en">
 <meta charset="utf-8">
@@ -35,26 +35,47 @@ img { width: 100%%; image-rendering: pixelated }
 </html>
 """
 _BAND_ROW = "\n<tr><th>%d</th><td>%.0f</td><td>%.0f</td><td>%.2f</td><td>%.2f</td></tr>"
+_INDEX_LINE = "%s\t%d bytes\n"
 _FIGURE = '\n<figure><img src="{0}" alt="{1}"><figcaption>{1}</figcaption></figure>'
 
 
-def report_contents(
-    described: DataFrame, pixels: DataFrame, index: VegetationIndex = STANDARD_INDEX
-) -> DataFrame:
-    """Per intact image: its ``page``, its JSON ``summary`` and the ``limits`` of its colours."""
-    summaries = image_summaries(described, pixels, index)
-    texts = summaries.withColumn("geo_transform", F.col("transform")).select(
-        "file_id",
-        _page().alias("page"),
-        F.to_json(F.struct(*summaries.columns), {"ignoreNullFields": "false"}).alias("summary"),
+def report_files(summaries: DataFrame, painted: DataFrame) -> DataFrame:
+    """One row per file of each report, with its size and, unless it is a picture, its ``text``.
+
+    ``painted`` gives the ``byte_counts`` of each image's pictures. The index comes last, so a
+    folder that has one is complete.
+    """
+    pictures = [
+        _file(name, F.col("byte_counts")[position], F.lit(None))
+        for position, name in enumerate(CAPTIONS)
+    ]
+    document = F.to_json(F.struct(*summaries.columns), {"ignoreNullFields": "false"})
+    files = F.array(*pictures, _text_file(PAGE, _page()), _text_file(SUMMARY, document))
+    lines = F.transform("files", lambda f: F.format_string(_INDEX_LINE, f.artifact, f.byte_count))
+    index = F.format_string("Files generated for %s\n\n%s", "input", F.array_join(lines, ""))
+    return (
+        summaries.join(painted, "file_id")
+        .withColumn("geo_transform", F.col("transform"))
+        .withColumn("files", files)
+        .select("file_id", F.inline(F.array_append("files", _text_file(INDEX, index))))
     )
-    # An image without an opacity band is opaque everywhere.
-    limits = stretch_limits(pixels.fillna({OPACITY: 255}), "file_id")
-    return texts.join(limits, "file_id", "left")
+
+
+def _file(name: str, byte_count: Column, text: Column) -> Column:
+    return F.struct(
+        F.lit(name).alias("artifact"),
+        byte_count.cast("bigint").alias("byte_count"),
+        text.cast("string").alias("text"),
+    )
+
+
+def _text_file(name: str, text: Column) -> Column:
+    return _file(name, F.octet_length(text), text)
 
 
 def _page() -> Column:
     pixel_count = F.col("width").cast("bigint") * F.col("height")
+    vegetated = F.col("ndvi.vegetation_percent") * pixel_count / 100
     image = {
         "Size": F.format_string("%d × %d pixels", "width", "height"),
         "Pixels": F.format_number(pixel_count, 0),
@@ -65,7 +86,7 @@ def _page() -> Column:
     vegetation = {
         "NDVI threshold": F.format_number("ndvi.veg_threshold", 2),
         "Cover, percent": F.format_number("ndvi.vegetation_percent", 2),
-        "Vegetated pixels": F.format_number(F.col("ndvi.vegetation_percent") * pixel_count / 100, 0),
+        "Vegetated pixels": F.format_number(vegetated, 0),
         "Mean NDVI": F.format_number("ndvi.mean", 3),
         "NDVI deviation": F.format_number("ndvi.std", 3),
         "Vegetation": label_by_upper_edge(F.col("ndvi.mean"), VEGETATION_LABELS),
@@ -76,7 +97,8 @@ def _page() -> Column:
         lambda band, no: F.format_string(_BAND_ROW, no + 1, *(band[name] for name in STATISTICS)),
     )
     legend = {
-        f"Up to {min(edge, 1):g}": F.lit(name.replace("_", " ")) for name, edge in LAND_COVER.items()
+        f"Up to {min(edge, 1):g}": F.lit(name.replace("_", " "))
+        for name, edge in LAND_COVER.items()
     }
     return F.format_string(
         _PAGE,

@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.numbers import percent, varies
-from tillframe.functions.spectral import STANDARD_INDEX, VegetationIndex, is_opaque, metres_per_pixel
+from tillframe.functions.spectral import (
+    STANDARD_INDEX,
+    VegetationIndex,
+    is_opaque,
+    metres_per_pixel,
+)
 from tillframe.sources.schemas import BANDS
 
 REGISTER_COLUMNS = ("input_file", "crs", "geo_transform")

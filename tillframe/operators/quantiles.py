@@ -1,12 +1,13 @@
 """Exact and estimated quantiles for groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillframe.functions.columns import ColumnOrName
-from tillframe.operators.running import group_sum, running, sum_so_far
+from tillframe.functions.columns import ColumnOrName, any_of
+from tillframe.operators.joins import join_null_safe
+from tillframe.operators.slicing import IS_CUT, SLICE, Cuts, find_cuts
 
 # An estimate's rank is off by at most one part in this many of the group's size.
 SKETCH_ACCURACY = 1000
@@ -26,31 +27,65 @@ def exact_quantiles(
     With a group's n values sorted and numbered from 0, the quantile for fraction p lies at position
     p * (n - 1), interpolated linearly. Groups with only nulls get a count of 0.
 
-    Spark's ``percentile`` holds all of a group's distinct values in one task's memory. This counts
-    equal values, then finds the wanted positions in a running count that is spread over tasks.
+    Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here a large
+    group is only counted, slice by slice, and just the slices that hold a wanted position are
+    shuffled and sorted.
     """
-    sort_key = F.coalesce("value", F.lit(0.0))
-    counted = values.groupBy(*by, "value").agg(F.count("value").alias("copies"))
-    placed = running(
-        counted.withColumn("sort_key", sort_key),
-        by=by,
-        order=["sort_key"],
-        measures={"count_so_far": sum_so_far("copies"), "group_count": group_sum("copies")},
-        sample_from=values.withColumn("sort_key", sort_key),
-    )
+    wanted = {"min_value": 0.0, **fractions, "max_value": 1.0}
+    keyed = values.withColumn("sort_key", F.coalesce("value", F.lit(0.0)))
+    if cuts := find_cuts(keyed, by, ["sort_key"]):
+        placed = _placed_in_slices(keyed, cuts, wanted.values())
+    else:
+        placed = _tally(values, by, "value")
     return placed.groupBy(*by).agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("value_count"),
-        F.min("value").alias("min_value"),
-        *(_interpolated(fraction).alias(name) for name, fraction in fractions.items()),
-        F.max("value").alias("max_value"),
+        F.max("total").alias("value_count"),
+        *(_interpolated(fraction).alias(name) for name, fraction in wanted.items()),
+    )
+
+
+def _tally(values: DataFrame, by: Sequence[str], step: str) -> DataFrame:
+    """Count values per group and ``step``: its ``size``, the group's ``so_far`` and ``total``."""
+    sizes = values.groupBy(*by, step).agg(F.count("value").alias("size"))
+    in_order = Window.partitionBy(*by).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = F.sum("size")
+    return sizes.withColumns({"so_far": counted.over(in_order), "total": counted.over(whole)})
+
+
+def _placed_in_slices(values: DataFrame, cuts: Cuts, fractions: Iterable[float]) -> DataFrame:
+    """The :func:`_tally` by value, for uncut groups and for the slices that hold a quantile."""
+    sliced = cuts.apply(values)
+    start = F.col("so_far") - F.col("size")
+    holds_quantile = any_of(
+        (start <= F.ceil(position)) & (F.floor(position) < F.col("so_far"))
+        for position in map(_position, fractions)
     )
+    key = [*cuts.by, SLICE]
+    opened = (
+        _tally(sliced.where(IS_CUT), cuts.by, SLICE)
+        .where(holds_quantile)
+        .select(*key, start.alias("skipped"), F.col("total").alias("group_total"))
+    )
+    candidates = join_null_safe(sliced, F.broadcast(opened), key, "left").where(
+        ~F.col(IS_CUT) | F.col("skipped").isNotNull()
+    )
+    return _tally(candidates, [*key, "skipped", "group_total"], "value").withColumns(
+        {
+            "so_far": F.col("so_far") + F.coalesce("skipped", F.lit(0)),
+            "total": F.coalesce("group_total", "total"),
+        }
+    )
+
+
+def _position(fraction: float) -> Column:
+    return fraction * (F.col("total") - 1)
 
 
 def _interpolated(fraction: float) -> Column:
     def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("count_so_far") > position, F.col("value")))
+        return F.min(F.when(F.col("so_far") > position, F.col("value")))
 
-    position = fraction * (F.col("group_count") - 1)
+    position = _position(fraction)
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     weight = F.max(position % 1)
     return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)

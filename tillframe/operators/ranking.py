@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.functions.columns import constant
+from tillframe.operators.joins import join_null_safe
 from tillframe.workspace import checkpoint
 
 
@@ -55,3 +56,21 @@ def top_per_group(
         return top(rows, order, k, name).withColumn(name, F.col(name).cast("int"))
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(name) <= k)
+
+
+def updated_leaders(
+    leaders: DataFrame,
+    challengers: DataFrame,
+    key: str,
+    count: str,
+    k: int,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Each group's ``k`` keys with the greatest ``count``, after some counts have grown.
+
+    ``challengers`` holds the new figures of at least the best ``k`` changed keys per group. As
+    counts never fall, no other key can overtake the former ``leaders``, so none has to be read.
+    """
+    holders = join_null_safe(leaders, challengers, [*by, key], "left_anti")
+    candidates = challengers.union(holders.select(*challengers.columns))
+    return top_per_group(candidates, by, descending(count, key), k)

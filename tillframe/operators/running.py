@@ -1,35 +1,29 @@
 """Running aggregates over ordered groups of any size.
 
-A window function sorts each group in one task, which stalls when one user or farm holds a third
-of the table. Here large groups are cut into consecutive slices. The window runs per slice, and
-each slice is then corrected by a one-row summary of the slices before it: a parallel prefix scan
-(Blelloch, 1990). The cuts come from a sample, but results do not depend on where they fall.
+Large groups are cut into slices. The window runs per slice, and each slice is then corrected by a
+one-row summary of the slices before it: a parallel prefix scan (Blelloch, 1990).
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillframe.functions.columns import ColumnOrName, as_column, constant
+from tillframe.functions.columns import ColumnOrName, as_column
 from tillframe.functions.numbers import add_present
 from tillframe.operators.joins import join_null_safe
-from tillframe.session import task_count
-
-CUTS_PER_TASK = 8
-ROWS_PER_SLICE = 5_000_000
-# Bounds the collected sample and the broadcast summaries, of which there are under two per cut.
-MAX_CUTS = 100_000
-
-_GROUP = "_group_hash"
-_SLICE = "_slice"
+from tillframe.operators.slicing import IS_CUT, SLICE, find_cuts
 
 
 @dataclass(frozen=True)
 class RunningMeasure:
-    """How to compute one output column slice by slice."""
+    """How to compute one output column slice by slice.
+
+    ``within_slice`` is the window function over one slice's rows. ``slice_summary`` aggregates a
+    slice, given each row's position, and ``across_slices`` is the window function over those
+    summaries. ``combine`` makes the final value out of the two windows' results.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: Callable[[Column], Column]
@@ -47,6 +41,11 @@ def min_so_far(value: ColumnOrName) -> RunningMeasure:
     return _so_far(value, F.min, F.least)
 
 
+def max_before(value: ColumnOrName) -> RunningMeasure:
+    """The greatest non-null value before each row."""
+    return _so_far(value, F.max, F.greatest, last_row=-1)
+
+
 def previous(value: ColumnOrName) -> RunningMeasure:
     """The preceding row's value, which must not be null; null on a group's first row."""
     return RunningMeasure(
@@ -72,10 +71,11 @@ def _so_far(
     value: ColumnOrName,
     aggregate: Callable[[ColumnOrName], Column],
     combine: Callable[[Column, Column], Column],
+    last_row: int = Window.currentRow,
 ) -> RunningMeasure:
     start = Window.unboundedPreceding
     return RunningMeasure(
-        within_slice=lambda window: aggregate(value).over(window.rowsBetween(start, 0)),
+        within_slice=lambda w: aggregate(value).over(w.rowsBetween(start, last_row)),
         slice_summary=lambda _: aggregate(value),
         across_slices=lambda summary, w: aggregate(summary).over(w.rowsBetween(start, -1)),
         combine=combine,
@@ -95,61 +95,27 @@ def running(
     ``sample_from`` a cheaper frame with the same ``by`` and ``order`` columns and about the same
     distribution, such as the rows before deduplication.
     """
-    cuts = _sample_cuts(rows if sample_from is None else sample_from, by, order)
+    cuts = find_cuts(rows if sample_from is None else sample_from, by, order)
     if not cuts:
         whole_group = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumns({n: m.within_slice(whole_group) for n, m in measures.items()})
 
-    hashed = rows.withColumn(_GROUP, _group_hash(by))
-    is_cut = F.expr(f"{_GROUP} IN ({', '.join(sorted({str(cut[0]) for cut in cuts}))})")
-    slice_no = _cuts_at_or_before(hashed, [_GROUP, *order], cuts)
-    sliced = hashed.withColumn(_SLICE, F.when(is_cut, slice_no).otherwise(0))
-
+    sliced = cuts.apply(rows)
     summaries = (
-        sliced.where(is_cut)
-        .groupBy(*by, _SLICE)
+        sliced.where(IS_CUT)
+        .groupBy(*by, SLICE)
         .agg(*(m.slice_summary(F.struct(*order)).alias(n) for n, m in measures.items()))
     )
-    slices = Window.partitionBy(*by).orderBy(_SLICE)
+    slices = Window.partitionBy(*by).orderBy(SLICE)
     carried = summaries.select(
         *by,
-        _SLICE,
+        SLICE,
         *(m.across_slices(F.col(n), slices).alias(f"_carried_{n}") for n, m in measures.items()),
     )
 
-    one_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
+    one_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
     partial = sliced.withColumns({n: m.within_slice(one_slice) for n, m in measures.items()})
-    return join_null_safe(partial, F.broadcast(carried), [*by, _SLICE], "left").select(
+    return join_null_safe(partial, F.broadcast(carried), [*by, SLICE], "left").select(
         *rows.columns,
         *(m.combine(F.col(n), F.col(f"_carried_{n}")).alias(n) for n, m in measures.items()),
     )
-
-
-def _group_hash(by: Sequence[str]) -> Column:
-    """Stands in for the group in a cut, which keeps cuts small. Collisions only add cuts."""
-    return F.xxhash64(*by) if by else F.lit(0).cast("bigint")
-
-
-def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[tuple]:
-    """Sorted (group hash, *order) positions, drawn evenly from the groups that are large."""
-    row_count = rows.count()
-    if not row_count:
-        return []
-    wanted = max(CUTS_PER_TASK * task_count(rows.sparkSession), row_count // ROWS_PER_SLICE)
-    fraction = min(wanted, MAX_CUTS, row_count) / row_count
-    sample = rows.sample(fraction=fraction, seed=0).select(_group_hash(by), *order).collect()
-    hits = Counter(position[0] for position in sample)
-    return sorted({tuple(position) for position in sample if hits[position[0]] > 1})
-
-
-def _cuts_at_or_before(rows: DataFrame, columns: Sequence[str], cuts: Sequence[tuple]) -> Column:
-    """Binary search for each row's place among the sorted cuts."""
-    cut_type = rows.select(*columns).schema.simpleString()
-    sorted_cuts = constant([dict(zip(columns, cut)) for cut in cuts], f"array<{cut_type}>")
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.get(sorted_cuts, passed + stride - 1) <= F.struct(*columns)
-        return F.when(is_passed, passed + stride).otherwise(passed)
-
-    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)

@@ -1,30 +1,25 @@
-"""What each user does over time: sessions, running totals, bursts and region hops.
+"""What each user does over time: sessions, running totals, risk profile and region hops.
 
 One user may own a third of all sales, so no operator here sorts a user's sales in one task. They
 either condense the sales into fixed cells of time first, or go through :func:`running`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillframe.functions.clock import (
-    MICROS_PER_SECOND,
-    MINUTE,
-    epoch_micros,
-    floor_to,
-    seconds,
-    seconds_between,
-)
-from tillframe.functions.numbers import cents, decimal_cents, from_cents, money_sum
-from tillframe.operators.running import min_so_far, previous, running, sum_so_far
+from tillframe.functions.clock import MINUTE, epoch_micros, floor_to, seconds, seconds_between
+from tillframe.functions.numbers import cents, from_cents, money_sum
+from tillframe.operators.running import max_before, previous, running, sum_so_far
 from tillframe.operators.sales.summaries import OUTLIER, TIME_RANGE, TOTALS, amount_above, summarise
 from tillframe.operators.sales.windows import BURST_LIMIT, BURST_SECONDS
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 HOP_SECONDS = 30
 
-# The order in which the steps of the rolling sweep apply when they fall on the same moment.
-_ADD, _READ, _SUBTRACT = range(3)
+
+def timed_user_sales(sales: DataFrame) -> DataFrame:
+    """The sales that have both a user and a time, and so a place in someone's history."""
+    return sales.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
 
 
 def user_sessions(sales: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -40,7 +35,7 @@ def session_pieces(sales: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     ``session_window`` would instead shuffle all of a user's sales to one task.
     """
     cell = floor_to("ts", gap_seconds)
-    return summarise(_timed_user_sales(sales), ["user_id", cell], (*TOTALS, *TIME_RANGE)).select(
+    return summarise(timed_user_sales(sales), ["user_id", cell], (*TOTALS, *TIME_RANGE)).select(
         "user_id",
         F.col("first_ts").alias("session_start"),
         (F.col("last_ts") + seconds(gap_seconds)).alias("session_end"),
@@ -69,7 +64,7 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
 
 def user_running_totals(sales: DataFrame) -> DataFrame:
     """Each user's count, spend and pause after every sale, by event time. Repeats count once."""
-    timed = _timed_user_sales(sales).select("txn_id", "user_id", "ts", "amount")
+    timed = timed_user_sales(sales).select("txn_id", "user_id", "ts", "amount")
     totals = running(
         timed.distinct().withColumn("micros", epoch_micros("ts")),
         by=["user_id"],
@@ -77,7 +72,7 @@ def user_running_totals(sales: DataFrame) -> DataFrame:
         measures={
             "running_count": sum_so_far(F.lit(1)),
             "running_cents": sum_so_far(cents("amount")),
-            "previous_ts": previous("ts"),
+            "previous_ts": max_before("ts"),
         },
         sample_from=timed.withColumn("micros", epoch_micros("ts")),
     )
@@ -91,64 +86,6 @@ def user_running_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def rolling_fraud_flags(
-    sales: DataFrame, span_seconds: int = BURST_SECONDS, more_than: int = BURST_LIMIT
-) -> DataFrame:
-    """Sales that make more than so many by one user in the span ending with them.
-
-    A sliding window frame adds up its whole span again for every row, which is quadratic for a
-    busy user. This sweeps over time instead: each sale is added to running sums once, read once
-    and subtracted once. Repeats count once.
-    """
-    timed = _timed_user_sales(sales).select("txn_id", "user_id", "ts", "amount")
-    is_priced = F.col("cents_change").isNotNull()
-    swept = running(
-        _sweep_steps(timed.distinct(), span_seconds),
-        by=["user_id"],
-        order=["moment", "phase", "txn_id"],
-        measures={
-            "span_count": sum_so_far("count_change"),
-            "priced_count": sum_so_far(F.when(is_priced, F.col("count_change"))),
-            "span_cents": sum_so_far("cents_change"),
-            "span_first_ts": min_so_far("ts"),
-        },
-        sample_from=_sweep_steps(timed, span_seconds),
-    )
-    return swept.where((F.col("phase") == _READ) & (F.col("span_count") > more_than)).select(
-        "txn_id",
-        "user_id",
-        "ts",
-        "span_count",
-        F.when(F.col("priced_count") > 0, from_cents("span_cents")).alias("span_total"),
-        "span_first_ts",
-    )
-
-
-def _sweep_steps(sales: DataFrame, span_seconds: int) -> DataFrame:
-    """Three steps per sale, for a sweep from the latest moment to the earliest.
-
-    Going backwards, the sale added last is the span's earliest, so a running minimum finds it.
-    """
-
-    def step(at: Column, phase: int, count_change: int, cents_change: Column) -> Column:
-        return F.struct(
-            (-at).alias("moment"),
-            F.lit(phase).alias("phase"),
-            F.lit(count_change).alias("count_change"),
-            cents_change.alias("cents_change"),
-        )
-
-    micros, sale_cents = F.col("micros"), F.col("cents")
-    last_span_end = micros + (span_seconds * MICROS_PER_SECOND - 1)
-    steps = F.array(
-        step(last_span_end, _ADD, 1, sale_cents),
-        step(micros, _READ, 0, F.lit(None)),
-        step(micros, _SUBTRACT, -1, -sale_cents),
-    )
-    prepared = sales.withColumns({"micros": epoch_micros("ts"), "cents": decimal_cents("amount")})
-    return prepared.select("txn_id", "user_id", "ts", F.inline(steps))
-
-
 def user_risk_profile(
     sales: DataFrame,
     outlier_amount: float = OUTLIER,
@@ -196,7 +133,7 @@ def user_risk_profile(
 
 def located_purchases(sales: DataFrame) -> DataFrame:
     """The sales with a user, a region and a time, and a number for their time of arrival."""
-    located = _timed_user_sales(sales).where(F.col("region").isNotNull())
+    located = timed_user_sales(sales).where(F.col("region").isNotNull())
     arrival = epoch_micros("arrived_at").alias("arrival")
     return located.select("user_id", arrival, "txn_id", "region", "ts")
 
@@ -218,7 +155,3 @@ def region_hops(purchases: DataFrame, within_seconds: int = HOP_SECONDS) -> Data
     )
     moved = F.col("region") != F.col("previous_region")
     return pairs.where(moved & (F.abs("gap_seconds") <= within_seconds))
-
-
-def _timed_user_sales(sales: DataFrame) -> DataFrame:
-    return sales.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())

@@ -1,5 +1,6 @@
 """How late sales arrive, and what a stream's tolerance for lateness would cost."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,12 +42,16 @@ def approx_arrival_delays(sales: DataFrame) -> DataFrame:
     )
 
 
-def slot_progress(slot_totals: DataFrame) -> DataFrame:
-    """A log of the arrival slots that had sales: number, events, regions and time since the first."""
-    slots = slot_totals.groupBy("batch_start").agg(
+def slot_activity(slot_totals: DataFrame) -> DataFrame:
+    """The number of events and of active regions in each slot of arrival time."""
+    return slot_totals.groupBy("batch_start").agg(
         F.sum("txn_count").alias("event_count"), F.count("*").alias("active_regions")
     )
-    numbered = ranked(slots, [F.col("batch_start")])
+
+
+def numbered_slots(activity: DataFrame) -> DataFrame:
+    """:func:`slot_activity` as a log: numbered from 0, with the time since the first slot."""
+    numbered = ranked(activity, [F.col("batch_start")])
     first_start = numbered.agg(F.min("batch_start")).scalar()
     return numbered.select(
         (F.col("rank_no") - 1).alias("batch_no"),
@@ -92,16 +97,16 @@ def watermark_loss(
 
 def _closing_times(timed: DataFrame, delays: Sequence[int], window_seconds: int) -> DataFrame:
     """Per window, the arrival time that closes it under each delay, or null if none does."""
-    first_arrivals = checkpoint(
-        timed.groupBy(floor_to("ts", 1).alias("second")).agg(F.min("arrived_at").alias("arrived"))
-    )
-    windows = first_arrivals.select(floor_to("second", window_seconds).alias("window_start"))
+    # Every deadline falls on the start of a tick, so only each tick's first arrival matters.
+    tick = floor_to("ts", math.gcd(window_seconds, *delays)).alias("tick")
+    first_arrivals = checkpoint(timed.groupBy(tick).agg(F.min("arrived_at").alias("arrived")))
+    windows = first_arrivals.select(floor_to("tick", window_seconds).alias("window_start"))
     deadlines = windows.distinct().withColumn("delay", F.explode(F.lit(list(delays))))
     wait_micros = (F.col("delay").cast("bigint") + window_seconds) * MICROS_PER_SECOND
 
-    # Walking back through event time, a deadline comes after all the seconds that reach it.
+    # Walking back through event time, a deadline comes after all the ticks that reach it.
     timeline = first_arrivals.select(
-        (-epoch_micros("second")).alias("moment"), F.lit(0).alias("is_deadline"), "arrived"
+        (-epoch_micros("tick")).alias("moment"), F.lit(0).alias("is_deadline"), "arrived"
     ).unionByName(
         deadlines.withColumns(
             {"moment": -(epoch_micros("window_start") + wait_micros), "is_deadline": F.lit(1)}

@@ -53,7 +53,7 @@ _MEASURES: dict[str, Callable[[], Column]] = {
 def summarise(
     sales: DataFrame, by: Sequence[ColumnOrName], measures: Sequence[str] = BASICS
 ) -> DataFrame:
-    """The named measures per group. All of them combine before the shuffle, so hot keys are free."""
+    """The named measures per group. They combine before the shuffle, so hot keys are free."""
     return sales.groupBy(*by).agg(*(_MEASURES[name]().alias(name) for name in measures))
 
 

@@ -1,7 +1,8 @@
 """Event-time windows over sales. Each function takes a table or a stream.
 
 Windows are aligned to the clock, include their start and exclude their end. Sales without a time
-are ignored; all others count, however late they arrive.
+are ignored. By default all others count, however late they arrive, so a stream remembers every
+window. With ``delay_seconds`` it forgets a window once it has seen a sale that long past its end.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, seconds
+from tillframe.functions.clock import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    from_instant,
+    seconds,
+    to_instant,
+)
 from tillframe.operators.sales.summaries import BASICS, TIME_RANGE, TOTALS, summarise
 
 TUMBLING_SIZES = (10, 20, 30, 60)
+SLIDING_SECONDS = 30
+SLIDE_SECONDS = 10
 BURST_SECONDS = 30
 BURST_LIMIT = 3
 SLOT_SECONDS = 2
@@ -23,35 +32,46 @@ def windowed(
     size_seconds: int,
     by: Sequence[str],
     measures: Sequence[str] = BASICS,
+    delay_seconds: int | None = None,
     slide_seconds: int | None = None,
     time: str = "ts",
 ) -> DataFrame:
     """Measures per window of ``time`` and group. Windows overlap if they slide by under a size."""
-    window = F.window(time, f"{size_seconds} seconds", f"{slide_seconds or size_seconds} seconds")
-    return summarise(sales, [window, *by], measures).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+    timed = sales.where(F.col(time).isNotNull()).withColumn("instant", to_instant(time))
+    if delay_seconds is not None:
+        timed = timed.withWatermark("instant", f"{delay_seconds} seconds")
+    slide_seconds = slide_seconds or size_seconds
+    window = F.window("instant", f"{size_seconds} seconds", f"{slide_seconds} seconds")
+    return summarise(timed, [window, *by], measures).select(
+        from_instant("window.start").alias("window_start"),
+        from_instant("window.end").alias("window_end"),
         *by,
         *measures,
     )
 
 
 def tumbling_sales(
-    sales: DataFrame, sizes: Sequence[int] = TUMBLING_SIZES, by: Sequence[str] = ("region",)
+    sales: DataFrame,
+    sizes: Sequence[int] = TUMBLING_SIZES,
+    by: Sequence[str] = ("region",),
+    delay_seconds: int | None = None,
 ) -> DataFrame:
     """Sales in back-to-back windows of several sizes, in seconds, from one aggregation."""
+    size_micros = F.col("size_seconds").cast("bigint") * MICROS_PER_SECOND
+    end_micros = F.col("micros") - F.pmod("micros", size_micros) + size_micros
     sized = (
         sales.where(F.col("ts").isNotNull())
         .withColumn("micros", epoch_micros("ts"))
         .withColumn("size_seconds", F.explode(F.lit(list(sizes))))
+        .withColumn("end", F.timestamp_micros(end_micros))
     )
-    size_micros = F.col("size_seconds").cast("bigint") * MICROS_PER_SECOND
-    start_micros = (F.col("micros") - F.pmod("micros", size_micros)).alias("start_micros")
-    start = from_epoch_micros("start_micros")
-    return summarise(sized, ["size_seconds", start_micros, *by]).select(
+    if delay_seconds is not None:
+        # Window ends run ahead of the sales by up to the greatest size.
+        sized = sized.withWatermark("end", f"{delay_seconds + max(sizes)} seconds")
+    return summarise(sized, ["size_seconds", "end", *by]).select(
         "size_seconds",
-        start.alias("window_start"),
-        (start + seconds(F.col("size_seconds"))).alias("window_end"),
+        (from_instant("end") - seconds(F.col("size_seconds"))).alias("window_start"),
+        from_instant("end").alias("window_end"),
         *by,
         *BASICS,
     )
@@ -59,24 +79,30 @@ def tumbling_sales(
 
 def sliding_sales(
     sales: DataFrame,
-    size_seconds: int = 30,
-    slide_seconds: int = 10,
+    size_seconds: int = SLIDING_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
     by: Sequence[str] = ("region",),
+    delay_seconds: int | None = None,
 ) -> DataFrame:
     """Sales in overlapping windows."""
-    return windowed(sales, size_seconds, by, slide_seconds=slide_seconds)
+    return windowed(sales, size_seconds, by, BASICS, delay_seconds, slide_seconds)
 
 
 def fraud_bursts(
-    sales: DataFrame, size_seconds: int = BURST_SECONDS, more_than: int = BURST_LIMIT
+    sales: DataFrame,
+    size_seconds: int = BURST_SECONDS,
+    more_than: int = BURST_LIMIT,
+    delay_seconds: int | None = None,
 ) -> DataFrame:
     """Known users with strictly more than so many sales in one fixed window."""
     known = sales.where(F.col("user_id").isNotNull())
-    per_user = windowed(known, size_seconds, ["user_id"], (*BASICS, *TIME_RANGE))
+    per_user = windowed(known, size_seconds, ["user_id"], (*BASICS, *TIME_RANGE), delay_seconds)
     return per_user.where(F.col("txn_count") > more_than)
 
 
-def arrival_slot_totals(sales: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+def arrival_slot_totals(
+    sales: DataFrame, slot_seconds: int = SLOT_SECONDS, delay_seconds: int | None = None
+) -> DataFrame:
     """Count and total per region within each slot of arrival time; nothing carries over."""
-    slots = windowed(sales, slot_seconds, ["region"], TOTALS, time="arrived_at")
+    slots = windowed(sales, slot_seconds, ["region"], TOTALS, delay_seconds, time="arrived_at")
     return slots.select(F.col("window_start").alias("batch_start"), "region", *TOTALS)

@@ -29,7 +29,9 @@ def farm_budget_allocation(
     """
     plans = checkpoint(contexts.where(F.col("farm_id").isNotNull()))
     slopes = dict(zip(model.features, model.coefficients)) if model else {}
-    options = [_upgrade(no, lever, slopes.get(lever.feature, 0.0)) for no, lever in enumerate(levers)]
+    options = [
+        _upgrade(no, lever, slopes.get(lever.feature, 0.0)) for no, lever in enumerate(levers)
+    ]
     upgrades = plans.select("farm_id", "plot_id", F.inline(F.array(*options)))
 
     full_price = F.col("steps") * F.col("step_cost")

@@ -117,9 +117,9 @@ def forest_fit(
 def feature_importance(
     spark: SparkSession, model: ForestModel | NoModel, k: int | None = None
 ) -> DataFrame:
-    """Each feature's share of the forest's error reduction, greatest first; the first ``k`` if given.
+    """Each feature's share of the forest's error reduction, greatest first.
 
-    If no tree found a split, the features share equally.
+    Only the first ``k`` are listed, if given. If no tree found a split, the features share equally.
     """
     shares = model.forest.featureImportances.toArray().tolist() if model else []
     if not any(shares):

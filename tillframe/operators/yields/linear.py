@@ -76,7 +76,9 @@ def linear_fit(
 
 def coefficient_table(spark: SparkSession, model: LinearModel | NoModel) -> DataFrame:
     """One row for the intercept and each feature, or none without a model."""
-    terms = [("intercept", model.intercept), *zip(model.features, model.coefficients)] if model else []
+    if not model:
+        return small_table(spark, [], _TERMS)
+    terms = [("intercept", model.intercept), *zip(model.features, model.coefficients)]
     return small_table(spark, [(term, value, model.train_rows) for term, value in terms], _TERMS)
 
 

@@ -6,6 +6,7 @@ Each column is taken with its own finite values; null, NaN and infinite ones are
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,8 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     values = _column_values(rows, columns, "column_name")
     quartiles = exact_quantiles(values, ["column_name"], QUARTILES)
-    return moments.join(quartiles, "column_name").select(
-        "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
+    figures = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    return moments.join(quartiles, "column_name").select("column_name", *figures)
 
 
 def approx_describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,6 +80,11 @@ class Bins:
     high: float
     count: int
 
+    @classmethod
+    def spanning(cls, low: float, high: float, count: int) -> Self:
+        """Bins over a range, which is widened by a half each way if it has no width."""
+        return cls(low, high, count) if low < high else cls(low - 0.5, high + 0.5, count)
+
     def of(self, value: ColumnOrName) -> Column:
         """The number, from 0, of the bin that holds the value."""
         position = self.count * (as_column(value) - self.low) / (self.high - self.low)
@@ -91,10 +96,9 @@ class Bins:
 
 
 def _spanning_bins(rows: DataFrame, columns: Sequence[str], count: int) -> list[Bins]:
-    """Bins over each column's range. A range of zero width is widened by a half each way."""
+    """Bins over each column's range."""
     ranges = rows.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
-    bounds = [(low or 0.0, high or 0.0) for low, high in ranges]
-    return [Bins(lo, hi, count) if lo < hi else Bins(lo - 0.5, hi + 0.5, count) for lo, hi in bounds]
+    return [Bins.spanning(low or 0.0, high or 0.0, count) for low, high in ranges]
 
 
 def histogram(rows: DataFrame, column: str, bins: int = BINS) -> DataFrame:

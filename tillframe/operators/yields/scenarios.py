@@ -92,7 +92,8 @@ def plan_contexts(
     given = [feature for feature in model.features if feature not in chosen]
     plans = current_plans(planned.select("plot_id", "revision", "farm_id", *given, *own))
     contexts = with_terms(plans.where(all_finite(given)), terms, own)
-    return contexts.repartition(task_count(planned.sparkSession), "plot_id")
+    # By range, because Spark drops a hash shuffle that repeats the aggregation's.
+    return contexts.repartitionByRange(task_count(planned.sparkSession), "plot_id")
 
 
 def scenario_grid(contexts: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame:
@@ -104,7 +105,8 @@ def scenario_grid(contexts: DataFrame, levers: Sequence[Lever] = LEVERS) -> Data
 
 def at_levels(contexts: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame:
     """Set each lever's feature from its level column."""
-    return contexts.withColumns({lever.feature: lever.value(lever.level_column) for lever in levers})
+    values = {lever.feature: lever.value(lever.level_column) for lever in levers}
+    return contexts.withColumns(values)
 
 
 def scenario_profit(

@@ -39,15 +39,27 @@ def what_if(
     A feature runs over its entry in ``ranges``, or else from the group's minimum to its maximum.
     Rows hold ``feature``, ``step_no``, ``feature_value``, the model's inputs and its prediction.
     """
+    typical = typical_conditions(plots, model.features, by)
+    return response_curves(model, typical, swept, steps, by, ranges)
+
+
+def response_curves(
+    model: YieldModel,
+    typical: DataFrame,
+    swept: Sequence[str],
+    steps: int = WHAT_IF_STEPS,
+    by: Sequence[str] = (),
+    ranges: Mapping[str, tuple[float, float]] | None = None,
+) -> DataFrame:
+    """:func:`what_if` around :func:`typical_conditions` that have been worked out already."""
     sweeps = []
-    for feature in swept:
-        observed = (F.col(f"{feature}_min"), F.col(f"{feature}_max"))
-        low, high = (F.lit(end).cast("double") for end in (ranges or {}).get(feature, observed))
-        sweeps.append(F.struct(F.lit(feature).alias("feature"), low.alias("low"), high.alias("high")))
+    for name in swept:
+        observed = (F.col(f"{name}_min"), F.col(f"{name}_max"))
+        low, high = (F.lit(end).cast("double") for end in (ranges or {}).get(name, observed))
+        sweeps.append(F.struct(F.lit(name).alias("feature"), low.alias("low"), high.alias("high")))
     value = F.col("feature_value")
     curves = (
-        typical_conditions(plots, model.features, by)
-        .select(*by, *model.features, F.inline(F.array(*sweeps)))
+        typical.select(*by, *model.features, F.inline(F.array(*sweeps)))
         .withColumn("step_no", each_step(steps))
         .withColumn("feature_value", value_at_step(F.col("low"), F.col("high"), "step_no", steps))
         .withColumns({f: F.when(F.col("feature") == f, value).otherwise(F.col(f)) for f in swept})

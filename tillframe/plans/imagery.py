@@ -31,14 +31,16 @@ def orthophoto_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def orthophoto_to_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel of every intact uploaded image, as read back from the loaded table."""
     source = table_path(data_dir, "orthophoto_files")
-    return jobs.orthophoto_to_pixels(spark, source, scratch_folder(spark, "pixels")).read("pixels")
+    loaded = jobs.orthophoto_to_pixels(spark, source, scratch_folder(spark, "pixels"))
+    return loaded.read("pixels").withColumnRenamed("scene_id", "file_id")
 
 
 def scene_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files written to each uploaded image's report folder, or the reason why it has none."""
     source = table_path(data_dir, "orthophoto_files")
     bundle = jobs.scene_report_bundle(spark, source, scratch_folder(spark, "bundle"))
-    return union_all([bundle.read("manifest"), bundle.read("unreadable").select("file_id", "reason")])
+    unreadable = bundle.read("unreadable").select("file_id", "reason")
+    return union_all([bundle.read("manifest"), unreadable])
 
 
 def scene_summary(spark: SparkSession, data_dir: str) -> DataFrame:

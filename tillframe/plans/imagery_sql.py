@@ -21,7 +21,8 @@ _EXTENT = f"""
     max(x) + 1 AS width, max(y) + 1 AS height
 """
 _NDVI_STATISTICS = """
-    min(ndvi) AS ndvi_min, max(ndvi) AS ndvi_max, avg(ndvi) AS ndvi_mean, stddev_pop(ndvi) AS ndvi_std
+    min(ndvi) AS ndvi_min, max(ndvi) AS ndvi_max, avg(ndvi) AS ndvi_mean,
+    stddev_pop(ndvi) AS ndvi_std
 """
 _COVER = "100 * count(*) FILTER (is_vegetation) / count(*) AS vegetation_percent"
 
@@ -95,7 +96,8 @@ SELECT scene_id, level_no, y >> level_no AS block_y, x >> level_no AS block_x,
        count(*) AS pixel_count, count(ndvi) AS ndvi_count,
        count(*) FILTER (is_vegetation) AS vegetated_pixels, avg(ndvi) AS ndvi_mean
 FROM (SELECT *, max(greatest(x, y)) OVER (PARTITION BY scene_id) AS reach FROM {_PIXELS})
-JOIN (SELECT range::INT AS level_no FROM range(1, 32)) ON level_no = 1 OR reach >> (level_no - 1) > 0
+JOIN (SELECT range::INT AS level_no FROM range(1, 32))
+  ON level_no = 1 OR reach >> (level_no - 1) > 0
 GROUP BY ALL
 """
 

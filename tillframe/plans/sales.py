@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillframe.jobs import sales as jobs
 from tillframe.operators.joins import union_all
-from tillframe.operators.sales import activity, arrivals, summaries, uploads
+from tillframe.operators.sales import activity, arrivals, bursts, summaries, uploads
 from tillframe.sources import exports, tables
 from tillframe.sources.tables import load_table, table_path
 from tillframe.workspace import scratch_folder
@@ -148,7 +148,7 @@ def user_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that make more than three by one user within any 30 seconds."""
-    return activity.rolling_fraud_flags(_sales(spark, data_dir))
+    return bursts.rolling_fraud_flags(_sales(spark, data_dir))
 
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Queries that run a streaming job over a stored table until it is used up."""
 
-import logging
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillframe.operators.sales.summaries import stack_report
+from tillframe.operators.sales.summaries import SALE_COLUMNS, stack_report
 from tillframe.sources import paths
 from tillframe.sources.streams import replay_in_arrival_order, stream_table
 from tillframe.sources.tables import load_table
@@ -14,10 +13,10 @@ from tillframe.streaming import fields, ingest, totals, users, windows
 from tillframe.streaming.job import StreamJob
 from tillframe.workspace import scratch_folder
 
-log = logging.getLogger(__name__)
-
 Job = TypeVar("Job", bound=StreamJob)
 
+REPLAY_STEPS = 2
+
 
 def _drained(
     spark: SparkSession,
@@ -31,17 +30,17 @@ def _drained(
     return job(stream, scratch_folder(spark, "stream"), **options).catch_up()
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., Job], steps: int) -> Job:
+def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., Job], *columns: str) -> Job:
     """Feed a job the sales in order of arrival, restarting it from its checkpoint at each step."""
     folder = scratch_folder(spark, "replay")
-    sales = load_table(spark, data_dir, "shop_transactions")
-    for stream in replay_in_arrival_order(sales, paths.join(folder, "landing"), steps):
+    sales = load_table(spark, data_dir, "shop_transactions").select(*columns, "arrived_at")
+    for stream in replay_in_arrival_order(sales, paths.join(folder, "landing"), REPLAY_STEPS):
         finished = job(stream, paths.join(folder, "output")).catch_up()
     return finished
 
 
-def _reported(job: Job) -> Job:
-    log.info("%s finished: %s", type(job).__name__, job.report())
+def _concluded(job: Job) -> Job:
+    job.conclude()
     return job
 
 
@@ -73,7 +72,7 @@ def stream_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, events and active regions of each two-second batch of arrivals."""
-    return _reported(_drained(spark, data_dir, windows.BatchTotals)).progress()
+    return _concluded(_drained(spark, data_dir, windows.BatchProgress)).result()
 
 
 def tumbling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,8 @@ def fraud_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second windows published once, tolerating five seconds of disorder."""
-    return _reported(_replayed(spark, data_dir, windows.ClosedWindows, steps=2)).result()
+    job = _replayed(spark, data_dir, windows.ClosedWindows, "ts", "amount", "region")
+    return _concluded(job).result()
 
 
 def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,17 +108,18 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's counter and spend, with the alert raised by their fourth sale."""
-    return _replayed(spark, data_dir, users.UserCounters, steps=2).result()
+    return _replayed(spark, data_dir, users.UserCounters, "txn_id", "user_id", "amount").result()
 
 
 def stream_region_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive purchases by one user in different regions within 30 seconds."""
-    return _replayed(spark, data_dir, users.RegionHops, steps=2).result()
+    job = _replayed(spark, data_dir, users.RegionHops, "txn_id", "ts", "user_id", "region")
+    return job.result()
 
 
 def stream_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of sales, after its job was stopped half way and resumed."""
-    return _replayed(spark, data_dir, ingest.SalesArchive, steps=2).result()
+    return _replayed(spark, data_dir, ingest.SalesArchive, *SALE_COLUMNS).result()
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per minute and region from broker messages, without redeliveries."""
-    return _reported(_drained(spark, data_dir, ingest.MessageSales, "txn_messages")).result()
+    return _concluded(_drained(spark, data_dir, ingest.MessageSales, "txn_messages")).result()
 
 
 def stream_plan_scores(spark: SparkSession, data_dir: str) -> DataFrame:

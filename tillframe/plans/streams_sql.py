@@ -50,7 +50,8 @@ GROUP BY window_start, user_id HAVING txn_count > 3
 """
 
 LIVE_DASHBOARD = f"""
-SELECT window_start, (row_number() OVER (minute ORDER BY count(*) DESC, product_id))::INT AS rank_no,
+SELECT window_start,
+       (row_number() OVER (minute ORDER BY count(*) DESC, product_id))::INT AS rank_no,
        product_id, count(*) AS product_count, sum(money)::DOUBLE AS product_total,
        (sum(count(*)) OVER minute)::BIGINT AS window_count,
        (sum(sum(money)) OVER minute)::DOUBLE / sum(count(money)) OVER minute AS window_mean

@@ -58,14 +58,14 @@ def _plan_contexts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Yield
 
 def yield_prescription(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model, its accuracy, and the most profitable inputs for a plot of median rain."""
-    output = scratch_folder(spark, "prescription")
-    return jobs.yield_prescription(spark, table_path(data_dir, "plots"), output).read("prescription")
+    source, output = table_path(data_dir, "plots"), scratch_folder(spark, "prescription")
+    return jobs.yield_prescription(spark, source, output).read("prescription")
 
 
 def forest_yield_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's accuracy, its ranking of the features and its response to fertilizer."""
-    output = scratch_folder(spark, "study")
-    return jobs.forest_yield_study(spark, table_path(data_dir, "plots"), output).read("study")
+    source, output = table_path(data_dir, "plots"), scratch_folder(spark, "study")
+    return jobs.forest_yield_study(spark, source, output).read("study")
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,9 +206,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current plan's yield, from a forest that was saved and loaded again."""
-    saved = paths.join(scratch_folder(spark, "forest"), "model")
-    trained = jobs.train_forest(spark, table_path(data_dir, "plots"), saved)
-    model = forest.ForestModel.load(saved) if trained else NoModel(FEATURES)
+    model, _ = _forest(_plots(spark, data_dir))
+    if model:
+        saved = paths.join(scratch_folder(spark, "forest"), "model")
+        model.save(saved)
+        model = forest.ForestModel.load(saved)
     return scenarios.plan_scores(_planned(spark, data_dir), model)
 
 

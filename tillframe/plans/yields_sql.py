@@ -27,7 +27,7 @@ def _for_each_column(columns: Sequence[str], select: str, tail: str = "") -> str
 
 
 def _least_squares(rows: str, features: Sequence[str], key: str = "0") -> str:
-    """Per ``key`` with a unique fit: ``intercept``, ``coef_<feature>``, ``fit_rows`` and ``fit_r2``.
+    """Per ``key`` with a unique fit: ``intercept``, ``coef_<feature>``, ``fit_rows``, ``fit_r2``.
 
     Each feature in turn is regressed out of the later columns (modified Gram-Schmidt), and the
     coefficients follow from those slopes by back substitution.
@@ -54,7 +54,8 @@ def _least_squares(rows: str, features: Sequence[str], key: str = "0") -> str:
     ]
     at_means = "".join(f" - coef_{name} * any_value(mean_{i})" for i, name in enumerate(features))
     independent = [
-        f"min({name}) < max({name}) AND var_pop(nullif(rest_{i}_{i}, 'nan')) > 1e-10 * var_pop({name})"
+        f"min({name}) < max({name}) "
+        f"AND var_pop(nullif(rest_{i}_{i}, 'nan')) > 1e-10 * var_pop({name})"
         for i, name in enumerate(features)
     ]
     return f"""
@@ -74,7 +75,8 @@ WITH usable AS (
 """
 PREDICTION = " + ".join(["intercept", *(f"coef_{f} * {_finite(f)}" for f in _LINEAR_FEATURES)])
 CURRENT_PLANS = """(
-    SELECT DISTINCT * FROM planned_plots QUALIFY revision = max(revision) OVER (PARTITION BY plot_id)
+    SELECT DISTINCT * FROM planned_plots
+    QUALIFY revision = max(revision) OVER (PARTITION BY plot_id)
 )"""
 
 _METRICS = f"""
@@ -88,14 +90,16 @@ _GRID = """(
     FROM range(17 * 17)
 )"""
 _STANDARD_OUTCOME = f"""
-    {PREDICTION} AS tch_pred, 2 * fertilizer + 30 * sun_hours AS cost, 35 * tch_pred - cost AS profit
+    {PREDICTION} AS tch_pred, 2 * fertilizer + 30 * sun_hours AS cost,
+    35 * tch_pred - cost AS profit
 """
 _BEST_FIRST = "ORDER BY profit DESC, fertilizer, sun_hours"
 _CHOICE = "fertilizer, sun_hours, tch_pred, cost, profit"
 _FARM_RAIN = "(SELECT farm_id, median(rain_mm) AS rain_mm FROM usable GROUP BY farm_id)"
 
 _TYPICAL_SCENARIOS = f"""{LINEAR_MODEL}, scenarios AS (
-    SELECT *, {_STANDARD_OUTCOME} FROM (SELECT median(rain_mm) AS rain_mm FROM usable), {_GRID}, model
+    SELECT *, {_STANDARD_OUTCOME}
+    FROM (SELECT median(rain_mm) AS rain_mm FROM usable), {_GRID}, model
 )"""
 _PLAN_SCENARIOS = f"""{LINEAR_MODEL}, plans AS (
     SELECT plot_id, rain_mm, coalesce({_finite("budget")}, 1100) AS own_budget,
@@ -142,7 +146,8 @@ def _edge(column: str, bin_no: str) -> str:
 YIELD_HISTOGRAM = f"""
 WITH known AS (SELECT tch FROM plots WHERE isfinite(tch))
 SELECT range::INT AS bin_no, {_edge("tch", "range")} AS bin_low,
-       {_edge("tch", "range + 1")} AS bin_high, count(*) FILTER ({_bin("tch")} = range) AS plot_count
+       {_edge("tch", "range + 1")} AS bin_high,
+       count(*) FILTER ({_bin("tch")} = range) AS plot_count
 FROM known, (SELECT {_bounds("tch")} FROM known), range(18) GROUP BY range, tch_lo, tch_hi
 """
 

@@ -42,6 +42,10 @@ class Delivery:
         """Every result by name, read back from its files."""
         return {name: self.read(name) for name in self.schemas}
 
+    def report(self) -> dict[str, object]:
+        """Where the results went, and how many rows each has."""
+        return {"folder": self.folder, "rows": self.row_counts}
+
 
 def deliver(
     results: Mapping[str, DataFrame],

@@ -59,6 +59,10 @@ MESSAGES = _schema(
     msg_key=StringType(),
     payload=StringType(),
 )
+# The JSON object in a payload. The amount keeps its JSON type, so that "12" differs from 12.
+PAYLOAD_FIELDS = (
+    "timestamp string, user_id string, product_id string, amount variant, region string"
+)
 
 PLOTS = _schema(
     plot_id=LongType(),
@@ -111,6 +115,11 @@ TABLES = {
 }
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """The schema itself, or the one that DDL text describes."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def check_schema(found: StructType, declared: StructType, source: str) -> None:
     """Raise :class:`SchemaError` naming every missing or mistyped column. Extra ones are fine."""
     stored_types = {field.name: field.dataType.simpleString() for field in found}

@@ -1,7 +1,8 @@
 """Parquet tables that take numbered batches and store each one once, however often it is retried.
 
 A batch always goes to a folder of its own, so a retry replaces its earlier attempt and a failed
-write leaves the previous contents readable. Each table has one writer at a time.
+write leaves the previous contents readable. Each table has one writer at a time. They need no table
+format beyond plain Parquet; a deployment that has ``MERGE INTO`` can swap them for it here.
 """
 
 from collections.abc import Sequence
@@ -56,10 +57,11 @@ class DistinctTable:
         )
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the rows whose key is new. ``rows`` is read twice, so cache it."""
-        dated = rows.select(*self.schema.names, F.col("arrived_at").cast("date").alias("arrived_on"))
+        """Store and return the rows whose key is new. Cache ``rows`` if it is costly to compute."""
+        day = F.col("arrived_at").cast("date").alias("arrived_on")
+        dated = rows.select(*self.schema.names, day)
         days, first, last = dated.agg(
-            F.collect_set(F.col("arrived_on").cast("string")),
+            F.collect_set("arrived_on").cast("array<string>"),
             epoch_micros(F.min("arrived_at")),
             epoch_micros(F.max("arrived_at")),
         ).first()
@@ -99,7 +101,7 @@ class KeyedTable:
     """A table with one current row per key, changed by upserts.
 
     A batch writes only the rows it changes, to a subfolder named ``<first batch>-<last batch>``,
-    and :meth:`read` picks each key's newest row. Every ``merge_every`` subfolders of one size are
+    and reading picks each key's newest row. Every ``merge_every`` subfolders of one size are
     merged into one of the next size, so a read opens a logarithmic number of them and a row is
     rewritten a logarithmic number of times. Batches are numbered 0, 1, 2 and so on.
     """
@@ -118,14 +120,14 @@ class KeyedTable:
         self.key = list(key)
         self.merge_every = merge_every
         self._stored_schema = StructType([*schema, StructField(_REMOVED, BooleanType())])
-        self._written_in_this_run: set[range] = set()
+        self._made_in_this_run: set[range] = set()
 
     def next_batch_id(self) -> int:
         """The number that follows the last stored batch."""
         return max((batches.stop for batches in self._stored_ranges()), default=0)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> None:
-        """Take out the keys of the ``remove`` rows, then insert or replace ``rows``, in one step."""
+        """In one step, take out the keys of the ``remove`` rows and insert or replace ``rows``."""
         if self.next_batch_id() > batch_id + 1:
             raise ValueError(
                 f"{self.location} is already past batch {batch_id}; "
@@ -141,10 +143,20 @@ class KeyedTable:
         """The current rows, or the rows as they stood before the batch being written.
 
         A batch that builds on the table passes its own id, so that a retry does not see its
-        earlier attempt. Filters and semi joins on key columns reach the files.
+        earlier attempt.
         """
-        newest = self._newest_changes(self._covering(before))
-        return newest.where(~F.col(_REMOVED)).drop(_REMOVED)
+        return _without_removed(self._combined(self._covering(before)))
+
+    def lookup(self, wanted: DataFrame, before: int, where: Column | None = None) -> DataFrame:
+        """The rows of :meth:`read` that match a ``wanted`` row of non-null key columns.
+
+        ``where`` is a further condition on key columns, by which whole files can be skipped.
+        """
+        parts = self._parts(self._covering(before))
+        rows = _without_removed(self._newest(parts))
+        if where is not None:
+            rows = rows.where(where)
+        return rows.join(wanted.distinct(), wanted.columns, "left_semi")
 
     def _merge_finished(self, batch_id: int) -> None:
         """Merge batches before ``batch_id``, which can no longer be retried, when they are due."""
@@ -156,31 +168,40 @@ class KeyedTable:
             return
         in_use = self._covering(batch_id)
         self._discard_own_folders(keep=in_use)
-        changes = self._newest_changes([batches for batches in in_use if batches.start in merged])
+        changes = self._combined([batches for batches in in_use if batches.start in merged])
         if merged.start == 0:
             changes = changes.where(~F.col(_REMOVED))
         self._write(changes, merged)
 
     def _discard_own_folders(self, keep: Sequence[range]) -> None:
-        """Delete what this run wrote and an earlier merge replaced; readers have moved on since."""
-        for batches in self._written_in_this_run.difference(keep):
+        """Delete what this run made and an earlier merge replaced; readers have moved on since."""
+        for batches in self._made_in_this_run.difference(keep):
             filesystem, path = paths.locate(self.spark, self._folder(batches))
             filesystem.delete(path, True)
-            self._written_in_this_run.remove(batches)
-
-    def _newest_changes(self, ranges: Sequence[range]) -> DataFrame:
-        parts = [
-            self.spark.read.schema(self._stored_schema).parquet(self._folder(batches))
-            for batches in ranges
-        ]
-        if len(parts) <= 1:
-            return parts[0] if parts else empty_table(self.spark, self._stored_schema)
+            self._made_in_this_run.remove(batches)
+
+    def _combined(self, ranges: Sequence[range]) -> DataFrame:
+        """Each key's newest change. The oldest part is the bulk, so it is filtered, not sorted."""
+        *recent, oldest = self._parts(ranges)
+        if not recent:
+            return oldest
+        changed = reduce(DataFrame.union, recent).alias("changed")
+        same_key = [oldest[name].eqNullSafe(F.col(f"changed.{name}")) for name in self.key]
+        return oldest.join(changed, same_key, "left_anti").union(self._newest(recent))
+
+    def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """Each key's newest change. Filters and semi joins on key columns reach the files."""
+        if len(parts) == 1:
+            return parts[0]
         aged = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)]
-        changes = reduce(DataFrame.union, aged).withColumn("_is_newest", self._is_newest())
-        return changes.where("_is_newest").drop("_age", "_is_newest")
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age", _REMOVED))
+        placed = reduce(DataFrame.union, aged).withColumn("_place", place)
+        return placed.where(F.col("_place") == 1).drop("_age", "_place")
 
-    def _is_newest(self) -> Column:
-        return F.row_number().over(Window.partitionBy(*self.key).orderBy("_age", _REMOVED)) == 1
+    def _parts(self, ranges: Sequence[range]) -> list[DataFrame]:
+        reader = self.spark.read.schema(self._stored_schema)
+        parts = [reader.parquet(self._folder(batches)) for batches in ranges]
+        return parts or [empty_table(self.spark, self._stored_schema)]
 
     def _covering(self, before: int | None) -> list[range]:
         """The fewest stored ranges that hold every batch before the given one, newest first."""
@@ -199,6 +220,19 @@ class KeyedTable:
         return paths.join(self.location, f"{batches[0]:09d}-{batches[-1]:09d}")
 
     def _write(self, changes: DataFrame, batches: range) -> None:
+        folder = self._folder(batches)
+        if not paths.exists(self.spark, folder):
+            self._made_in_this_run.add(batches)
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(batches))
-        self._written_in_this_run.add(batches)
+        writer.mode("overwrite").parquet(folder)
+
+
+def in_period_of(rows: DataFrame, start: str, end: str | None = None) -> Column:
+    """A filter for times, or spans from ``start`` to ``end``, that touch the period of ``rows``."""
+    end = end or start
+    first, last = rows.agg(F.min(start)).scalar(), rows.agg(F.max(end)).scalar()
+    return (F.col(end) >= first) & (F.col(start) <= last)
+
+
+def _without_removed(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(_REMOVED)).drop(_REMOVED)

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillframe.sources import paths
-from tillframe.sources.schemas import TABLES, check_schema
+from tillframe.sources.schemas import TABLES, as_schema, check_schema
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -84,8 +84,7 @@ def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A handful of rows, such as model parameters, as a table that needs no Python worker."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_schema(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

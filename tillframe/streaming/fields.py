@@ -1,8 +1,6 @@
 """Streaming jobs over planting plans and uploaded drone images."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillframe.functions.spectral import STANDARD_INDEX, VegetationIndex
 from tillframe.operators.imagery import orthophotos
@@ -45,15 +43,15 @@ class OrthophotoCover(StreamJob):
     def __init__(self, files: DataFrame, output: str, index: VegetationIndex = STANDARD_INDEX):
         super().__init__(files, output)
         self.index = index
-        self.cover = self.keyed_table("cover", StructType.fromDDL(self.COVER_SCHEMA), ["file_path"])
-        self.unreadable = self.append_table("unreadable", StructType.fromDDL(self.UNREADABLE_SCHEMA))
+        self.cover = self.keyed_table("cover", self.COVER_SCHEMA, ["file_path"])
+        self.unreadable = self.append_table("unreadable", self.UNREADABLE_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(orthophotos.catalog(batch)) as catalog:
             self.unreadable.append(orthophotos.unreadable_files(catalog), batch_id)
             pixels = orthophotos.decode_pixels(batch, catalog)
             uploads = orthophotos.upload_cover(catalog, pixels, self.index)
-            stored = self.cover.read(before=batch_id).join(catalog, "file_path", "left_semi")
+            stored = self.cover.lookup(catalog.select("file_path"), batch_id)
             self.cover.upsert(orthophotos.cover_by_path(uploads.unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillframe.functions.clock import MINUTE, floor_to
 from tillframe.functions.numbers import finite
 from tillframe.operators.joins import union_all
 from tillframe.operators.sales.summaries import OUTLIER, SALE_COLUMNS, amount_above
 from tillframe.operators.sales.uploads import MESSAGE_FIELDS, MESSAGE_KEY, OK, is_ok, parse_messages
+from tillframe.session import concurrently
+from tillframe.sources.sinks import in_period_of
 from tillframe.streaming.job import StreamJob
 from tillframe.workspace import cached
 
@@ -24,8 +25,7 @@ class SalesArchive(StreamJob):
         self.sales = self.distinct_table("sales", cleaned.schema, ["txn_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.sales.add(batch, batch_id)
+        self.sales.add(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.sales.read()
@@ -63,8 +63,12 @@ class MessageIngest(StreamJob):
     def ingest(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch of parsed messages and return the valid ones not seen before."""
         with cached(batch):
-            self.quarantine.add(batch.where(~is_ok()), batch_id)
-            return self.sales.add(batch.where(is_ok()), batch_id)
+            added = concurrently(
+                self.spark,
+                accepted=lambda: self.sales.add(batch.where(is_ok()), batch_id),
+                rejected=lambda: self.quarantine.add(batch.where(~is_ok()), batch_id),
+            )
+        return added["accepted"]
 
     def result(self) -> DataFrame:
         accepted = self.sales.read().withColumn("status", F.lit(OK))
@@ -86,8 +90,7 @@ class MessageSales(MessageIngest):
     def __init__(self, messages: DataFrame, output: str, size_seconds: int = MINUTE):
         super().__init__(messages, output)
         self.size_seconds = size_seconds
-        schema = StructType.fromDDL(self.WINDOW_SCHEMA)
-        self.windows = self.keyed_table("windows", schema, self.WINDOW_KEY)
+        self.windows = self.keyed_table("windows", self.WINDOW_SCHEMA, self.WINDOW_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A message's amount may be any JSON number, so it is not rounded to cents.
@@ -97,10 +100,11 @@ class MessageSales(MessageIngest):
             F.lit(1).alias("txn_count"),
             F.col("amount").alias("total_amount"),
         )
-        touched = added.select("window_start").distinct()
-        stored = self.windows.read(before=batch_id).join(touched, "window_start", "left_semi")
+        touched = added.select("window_start")
+        stored = self.windows.lookup(touched, batch_id, in_period_of(touched, "window_start"))
         sums = [F.sum(figure).alias(figure) for figure in ("txn_count", "total_amount")]
-        self.windows.upsert(stored.unionByName(added).groupBy(*self.WINDOW_KEY).agg(*sums), batch_id)
+        totals = stored.unionByName(added).groupBy(*self.WINDOW_KEY).agg(*sums)
+        self.windows.upsert(totals, batch_id)
 
     def result(self) -> DataFrame:
         mean = F.col("total_amount") / F.col("txn_count")

@@ -13,12 +13,15 @@ from pyspark.sql.types import StructType
 from tillframe.operators.joins import union_all
 from tillframe.session import SHUFFLE_PARTITIONS, task_count, temporary_settings
 from tillframe.sources import paths
+from tillframe.sources.schemas import as_schema
 from tillframe.sources.sinks import AppendTable, DistinctTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
-# Late sales always count, so state is not evicted. RocksDB keeps it on disk instead of the heap,
-# and the changelog uploads only what a batch changed.
+RUN_SECONDS = 300
+
+# Most jobs count sales however late they come, so their state grows. RocksDB keeps it on disk
+# instead of the heap, and the changelog uploads only what a batch changed.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,9 +60,12 @@ class StreamJob(ABC):
         return self._start(checkpoint, processingTime=interval or self.interval)
 
     def run_for(
-        self, seconds: float = 300, checkpoint: str | None = None, interval: str | None = None
+        self,
+        seconds: float | None = RUN_SECONDS,
+        checkpoint: str | None = None,
+        interval: str | None = None,
     ) -> Self:
-        """Follow the source for the given time, then stop."""
+        """Follow the source for the given time, or for good, and stop between micro-batches."""
         return self._finish(self.start(checkpoint, interval), seconds)
 
     def catch_up(self, checkpoint: str | None = None) -> Self:
@@ -70,13 +76,19 @@ class StreamJob(ABC):
         """Figures that an operator wants to see at the end of a run."""
         return {"rows": self.result().count()}
 
-    def keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+    def conclude(self) -> dict[str, object]:
+        """Do what is due after a run, and log and return its figures."""
+        figures = self.report()
+        log.info("%s finished: %s", type(self).__name__, figures)
+        return figures
+
+    def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
         """A table of this job with one current row per key."""
-        return KeyedTable(self.spark, paths.join(self.output, name), schema, key)
+        return KeyedTable(self.spark, paths.join(self.output, name), as_schema(schema), key)
 
-    def append_table(self, name: str, schema: StructType) -> AppendTable:
+    def append_table(self, name: str, schema: StructType | str) -> AppendTable:
         """A table of this job that only grows."""
-        return AppendTable(self.spark, paths.join(self.output, name), schema)
+        return AppendTable(self.spark, paths.join(self.output, name), as_schema(schema))
 
     def distinct_table(self, name: str, schema: StructType, key: Sequence[str]) -> DistinctTable:
         """A table of this job that stores each key once."""
@@ -103,6 +115,7 @@ class StreamJob(ABC):
     def _finish(self, query: StreamingQuery, seconds: float | None) -> Self:
         try:
             query.awaitTermination(seconds)
+            _await_batch_in_hand(query)
         finally:
             query.stop()
         return self
@@ -132,6 +145,19 @@ def stream_part(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
+def _await_batch_in_hand(query: StreamingQuery) -> None:
+    """Stopping between batches leaves all of a job's tables at the same point of the input."""
+
+    def last_finished() -> str | None:
+        return query.lastProgress and query.lastProgress["timestamp"]
+
+    finished = last_finished()
+    while query.isActive and last_finished() == finished:
+        if query.status["message"].startswith("Waiting"):
+            return
+        query.awaitTermination(0.05)
+
+
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:
     """Our streaming defaults, for the settings that the session has not chosen itself."""
     defaults = {**STATE_STORE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}

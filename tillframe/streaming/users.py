@@ -7,12 +7,12 @@ or in keyed tables, where a batch is condensed before it is shuffled.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillframe.functions.clock import epoch_micros, from_epoch_micros
 from tillframe.functions.numbers import decimal_cents, from_cents
-from tillframe.operators.sales import activity
 from tillframe.operators.ranking import top_per_group
+from tillframe.operators.sales import activity
+from tillframe.session import concurrently
+from tillframe.sources.sinks import in_period_of
 from tillframe.streaming.job import StreamJob, combine_streams, stream_part
 from tillframe.workspace import cached
 
@@ -35,21 +35,14 @@ class UserSessions(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(activity.session_pieces(batch, self.gap_seconds)) as pieces:
-            nearby = self._stored_near(pieces, batch_id)
+            period = in_period_of(pieces, "session_start", "session_end")
+            nearby = self.sessions.lookup(pieces.select("user_id"), batch_id, period)
             merged = activity.merge_sessions(pieces.unionByName(nearby))
             self.sessions.upsert(merged, batch_id, remove=nearby)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _stored_near(self, pieces: DataFrame, batch_id: int) -> DataFrame:
-        """The stored sessions of the batch's users and period; files of other periods are skipped."""
-        period = pieces.agg(epoch_micros(F.min("session_start")), epoch_micros(F.max("session_end")))
-        start, end = (from_epoch_micros(F.lit(micros).cast("bigint")) for micros in period.first())
-        overlaps = (F.col("session_end") >= start) & (F.col("session_start") <= end)
-        stored = self.sessions.read(before=batch_id).where(overlaps)
-        return stored.join(pieces.select("user_id"), "user_id", "left_semi")
-
 
 class UserCounters(StreamJob):
     """Keeps a count and a total per user, and alerts once when the count passes a limit.
@@ -69,13 +62,17 @@ class UserCounters(StreamJob):
         super().__init__(combine_streams(counters=counters, sales=known), output)
         self.more_than = more_than
         self.counters = self.keyed_table("counters", counters.schema, ["user_id"])
-        self.alerts = self.append_table("alerts", StructType.fromDDL(self.ALERT_SCHEMA))
+        self.alerts = self.append_table("alerts", self.ALERT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             counters = stream_part(batch, "counters")
-            self.counters.upsert(counters, batch_id)
-            self.alerts.append(self._new_alerts(counters, stream_part(batch, "sales")), batch_id)
+            alerts = self._new_alerts(counters, stream_part(batch, "sales"))
+            concurrently(
+                self.spark,
+                counters=lambda: self.counters.upsert(counters, batch_id),
+                alerts=lambda: self.alerts.append(alerts, batch_id),
+            )
 
     def result(self) -> DataFrame:
         total = F.when(F.col("priced_count") > 0, from_cents("total_cents")).alias("total_amount")
@@ -83,12 +80,15 @@ class UserCounters(StreamJob):
         return users.join(self.alerts.read(), "user_id", "left")
 
     def _new_alerts(self, counters: DataFrame, sales: DataFrame) -> DataFrame:
-        figures = ("txn_count", "priced_count", "total_cents")
+        earlier = [
+            (F.col(f"after.{figure}") - F.col(f"share.{figure}")).alias(figure)
+            for figure in ("txn_count", "priced_count", "total_cents")
+        ]
         before = (
             counters.where(F.col("txn_count") > self.more_than)
             .alias("after")
             .join(_count_per_user(sales).alias("share"), "user_id")
-            .select("user_id", *((F.col(f"after.{f}") - F.col(f"share.{f}")).alias(f) for f in figures))
+            .select("user_id", *earlier)
         )
         arrival = [F.col("arrived_at"), F.col("txn_id")]
         firsts = top_per_group(sales, ["user_id"], arrival, self.more_than + 1)
@@ -129,16 +129,18 @@ class RegionHops(StreamJob):
         super().__init__(activity.located_purchases(sales), output)
         self.within_seconds = within_seconds
         self.last_purchases = self.keyed_table("last_purchases", self.stream.schema, ["user_id"])
-        self.alerts = self.append_table("alerts", StructType.fromDDL(self.ALERT_SCHEMA))
+        self.alerts = self.append_table("alerts", self.ALERT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        users = batch.select("user_id").distinct()
-        carried = self.last_purchases.read(before=batch_id).join(users, "user_id", "left_semi")
+        carried = self.last_purchases.lookup(batch.select("user_id"), batch_id)
         with cached(batch.unionByName(carried)) as purchases:
-            self.alerts.append(activity.region_hops(purchases, self.within_seconds), batch_id)
-            latest_first = [F.desc("arrival"), F.desc("txn_id")]
-            latest = top_per_group(purchases, ["user_id"], latest_first, 1)
-            self.last_purchases.upsert(latest, batch_id)
+            hops = activity.region_hops(purchases, self.within_seconds)
+            latest = top_per_group(purchases, ["user_id"], [F.desc("arrival"), F.desc("txn_id")], 1)
+            concurrently(
+                self.spark,
+                alerts=lambda: self.alerts.append(hops, batch_id),
+                last_purchases=lambda: self.last_purchases.upsert(latest, batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,17 +1,20 @@
-"""Streaming jobs over windows of event time and slots of arrival time."""
+"""Streaming jobs over windows of event time and slots of arrival time.
+
+All but :class:`ClosedWindows` revise a window whenever a sale for it arrives, however late. Give
+them ``delay_seconds`` to bound their state instead; sales later than that may then be dropped.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tillframe.functions.clock import MINUTE, floor_to, from_instant, seconds, to_instant
-from tillframe.operators.sales import windows
-from tillframe.operators.sales.arrivals import slot_progress
-from tillframe.operators.joins import join_null_safe
-from tillframe.operators.ranking import descending, top_per_group
-from tillframe.operators.sales.summaries import TOTALS, summarise
+
+from tillframe.functions.clock import MINUTE, floor_to, seconds
+from tillframe.operators.ranking import descending, top_per_group, updated_leaders
+from tillframe.operators.sales import arrivals, windows
+from tillframe.operators.sales.summaries import BASICS, TOTALS, summarise
+from tillframe.session import concurrently
+from tillframe.sources.sinks import in_period_of
 from tillframe.streaming.job import AggregateTable, StreamJob, combine_streams, stream_part
 from tillframe.workspace import cached
 
@@ -20,20 +23,30 @@ class TumblingSales(AggregateTable):
     """Keeps sales per region in fixed windows of several sizes current."""
 
     def __init__(
-        self, sales: DataFrame, output: str, sizes: Sequence[int] = windows.TUMBLING_SIZES
+        self,
+        sales: DataFrame,
+        output: str,
+        sizes: Sequence[int] = windows.TUMBLING_SIZES,
+        delay_seconds: int | None = None,
     ):
-        key = ["size_seconds", "window_start", "region"]
-        super().__init__(windows.tumbling_sales(sales, sizes), output, key)
+        tumbling = windows.tumbling_sales(sales, sizes, delay_seconds=delay_seconds)
+        super().__init__(tumbling, output, ["size_seconds", "window_start", "region"])
 
 
 class SlidingSales(AggregateTable):
     """Keeps sales per region in overlapping windows current."""
 
     def __init__(
-        self, sales: DataFrame, output: str, size_seconds: int = 30, slide_seconds: int = 10
+        self,
+        sales: DataFrame,
+        output: str,
+        size_seconds: int = windows.SLIDING_SECONDS,
+        slide_seconds: int = windows.SLIDE_SECONDS,
+        delay_seconds: int | None = None,
     ):
-        sliding = windows.sliding_sales(sales, size_seconds, slide_seconds)
-        super().__init__(sliding, output, ["window_start", "region"])
+        by = ["region"]
+        sliding = windows.sliding_sales(sales, size_seconds, slide_seconds, by, delay_seconds)
+        super().__init__(sliding, output, ["window_start", *by])
 
 
 class FraudBursts(AggregateTable):
@@ -45,8 +58,9 @@ class FraudBursts(AggregateTable):
         output: str,
         size_seconds: int = windows.BURST_SECONDS,
         more_than: int = windows.BURST_LIMIT,
+        delay_seconds: int | None = None,
     ):
-        bursts = windows.fraud_bursts(sales, size_seconds, more_than)
+        bursts = windows.fraud_bursts(sales, size_seconds, more_than, delay_seconds)
         super().__init__(bursts, output, ["window_start", "user_id"])
 
 
@@ -59,16 +73,44 @@ class BatchTotals(AggregateTable):
 
     interval = f"{windows.SLOT_SECONDS} seconds"
 
-    def __init__(self, sales: DataFrame, output: str, slot_seconds: int = windows.SLOT_SECONDS):
-        totals = windows.arrival_slot_totals(sales, slot_seconds)
+    def __init__(
+        self,
+        sales: DataFrame,
+        output: str,
+        size_seconds: int = windows.SLOT_SECONDS,
+        delay_seconds: int | None = None,
+    ):
+        totals = windows.arrival_slot_totals(sales, size_seconds, delay_seconds)
         super().__init__(totals, output, ["batch_start", "region"])
 
-    def progress(self) -> DataFrame:
-        """The progress log. It is numbered when read, as a late file can add an earlier batch."""
-        return slot_progress(self.result())
+
+class BatchProgress(BatchTotals):
+    """Keeps the totals of each batch of arrivals, and a log of its events and active regions."""
+
+    def __init__(
+        self,
+        sales: DataFrame,
+        output: str,
+        size_seconds: int = windows.SLOT_SECONDS,
+        delay_seconds: int | None = None,
+    ):
+        super().__init__(sales, output, size_seconds, delay_seconds)
+        schema = arrivals.slot_activity(self.stream).schema
+        self.progress = self.keyed_table("progress", schema, ["batch_start"])
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.table.upsert(batch, batch_id)
+            slots = batch.select("batch_start")
+            totals = self.table.lookup(slots, batch_id + 1, in_period_of(slots, "batch_start"))
+            self.progress.upsert(arrivals.slot_activity(totals), batch_id)
+
+    def result(self) -> DataFrame:
+        """The log. It is numbered when read, as a late file can add an earlier batch."""
+        return arrivals.numbered_slots(self.progress.read())
 
     def report(self) -> dict[str, int]:
-        return {"batches": self.result().select("batch_start").distinct().count()}
+        return {"batches": self.progress.read().count()}
 
 
 class ClosedWindows(StreamJob):
@@ -79,38 +121,35 @@ class ClosedWindows(StreamJob):
     """
 
     output_mode = "append"
+    RECEIPT_SCHEMA = "window_start timestamp_ntz, txn_count bigint, last_ts timestamp_ntz"
 
     def __init__(
         self, sales: DataFrame, output: str, size_seconds: int = 10, delay_seconds: int = 5
     ):
-        timed = sales.where(F.col("ts").isNotNull())
-        watermarked = timed.withColumn("instant", to_instant("ts")).withWatermark(
-            "instant", f"{delay_seconds} seconds"
-        )
-        closed = windows.windowed(watermarked, size_seconds, ["region"], TOTALS, time="instant")
-        closed = closed.withColumns({e: from_instant(e) for e in ("window_start", "window_end")})
-        super().__init__(combine_streams(closed=closed, received=timed.select("ts")), output)
+        closed = windows.windowed(sales, size_seconds, ["region"], TOTALS, delay_seconds)
+        received = sales.select("ts").dropna()
+        super().__init__(combine_streams(closed=closed, received=received), output)
         self.size_seconds = size_seconds
         self.delay_seconds = delay_seconds
         self.published = self.append_table("windows", closed.schema)
-        self.receipts = self.append_table(
-            "receipts",
-            StructType.fromDDL("window_start timestamp_ntz, txn_count long, last_ts timestamp_ntz"),
-        )
+        self.receipts = self.append_table("receipts", self.RECEIPT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        window_start = floor_to("ts", self.size_seconds).alias("window_start")
+        start = floor_to("ts", self.size_seconds).alias("window_start")
         with cached(batch):
-            self.published.append(stream_part(batch, "closed").hint("rebalance"), batch_id)
-            received = stream_part(batch, "received")
-            receipts = summarise(received, [window_start], ("txn_count", "last_ts"))
-            self.receipts.append(receipts, batch_id)
+            closed = stream_part(batch, "closed").hint("rebalance")
+            receipts = summarise(stream_part(batch, "received"), [start], ("txn_count", "last_ts"))
+            concurrently(
+                self.spark,
+                windows=lambda: self.published.append(closed, batch_id),
+                receipts=lambda: self.receipts.append(receipts, batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self.published.read()
 
     def report(self) -> dict[str, int]:
-        """Sales published and dropped, by comparing closed windows with what was received for them.
+        """Sales published and dropped, by comparing closed windows with what came in for them.
 
         Spark's own counter of dropped rows sees partial aggregates, not sales, and so runs low.
         """
@@ -123,51 +162,49 @@ class ClosedWindows(StreamJob):
 
 
 class LiveDashboard(StreamJob):
-    """Keeps each minute's number of sales, mean amount and most sold products current.
-
-    Counts only grow, so a minute's new leaders are among its stored leaders and the products that
-    the batch changed. No other product is read.
-    """
+    """Keeps each minute's number of sales, mean amount and most sold products current."""
 
     SCHEMA = (
         "window_start timestamp_ntz, rank_no int, product_id string, product_count bigint, "
         "product_total double, window_count bigint, window_mean double"
     )
 
-    def __init__(self, sales: DataFrame, output: str, k: int = 3, size_seconds: int = MINUTE):
+    def __init__(
+        self,
+        sales: DataFrame,
+        output: str,
+        k: int = 3,
+        size_seconds: int = MINUTE,
+        delay_seconds: int | None = None,
+    ):
         # Every sale counts once for its product and once for the window as a whole.
-        doubled = (
-            sales.where(F.col("ts").isNotNull())
-            .withColumn("window_start", floor_to("ts", size_seconds))
-            .withColumn("is_whole", F.explode(F.lit([False, True])))
-            .withColumn("product_id", F.when(~F.col("is_whole"), F.col("product_id")))
-        )
-        super().__init__(summarise(doubled, ["window_start", "is_whole", "product_id"]), output)
+        doubled = sales.withColumn("is_whole", F.explode(F.lit([False, True])))
+        keyed = doubled.withColumn("product_id", F.when(~F.col("is_whole"), F.col("product_id")))
+        by = ["is_whole", "product_id"]
+        super().__init__(windows.windowed(keyed, size_seconds, by, BASICS, delay_seconds), output)
         self.k = k
-        self.rankings = self.keyed_table(
-            "rankings", StructType.fromDDL(self.SCHEMA), ["window_start", "rank_no"]
-        )
+        self.rankings = self.keyed_table("rankings", self.SCHEMA, ["window_start", "rank_no"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            touched = batch.where("is_whole").select(
+        most_sold = descending("txn_count", "product_id")
+        with cached(top_per_group(batch, ["window_start", "is_whole"], most_sold, self.k)) as best:
+            whole = best.where("is_whole").select(
                 "window_start",
                 F.col("txn_count").alias("window_count"),
                 F.col("mean_amount").alias("window_mean"),
             )
-            changed = batch.where(~F.col("is_whole")).select(
+            challengers = best.where(~F.col("is_whole")).select(
                 "window_start",
                 "product_id",
                 F.col("txn_count").alias("product_count"),
                 F.col("total_amount").alias("product_total"),
             )
-            stored = self.rankings.read(before=batch_id).join(touched, "window_start", "left_semi")
-            unchanged = join_null_safe(
-                stored.select(*changed.columns), changed, ["window_start", "product_id"], "left_anti"
+            touched = whole.select("window_start")
+            stored = self.rankings.lookup(touched, batch_id, in_period_of(touched, "window_start"))
+            leaders = updated_leaders(
+                stored, challengers, "product_id", "product_count", self.k, by=["window_start"]
             )
-            order = descending("product_count", "product_id")
-            leaders = top_per_group(changed.union(unchanged), ["window_start"], order, self.k)
-            self.rankings.upsert(leaders.join(touched, "window_start"), batch_id)
+            self.rankings.upsert(leaders.join(whole, "window_start"), batch_id)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
