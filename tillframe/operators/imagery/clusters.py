@@ -6,21 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.spectral import OPACITY, is_opaque
+from tillframe.session import task_count
 from tillframe.sources.schemas import BANDS
 
 SPECTRAL_BANDS = tuple(band for band in BANDS if band != OPACITY)
-MAX_PASSES = 30
-# Training ends once no centre moves further than this, on the sensor's scale of 0 to 65535.
-SETTLED_DISTANCE = 32.0
+MAX_PASSES = 40
+# The grid that pools similar spectra has this many cells per standard deviation of the widest band.
+CELLS_PER_DEVIATION = 5
+# Training ends once no centre moves further than this share of a cell's width.
+SETTLED_SHARE = 0.02
 
 
 def spectral_clusters(pixels: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
-    """Add ``cluster_no`` to every opaque pixel that has all five bands, by k-means over them all."""
+    """Add ``cluster_no`` to every opaque pixel that has all five bands, by k-means over them all.
+
+    K-means reads its input dozens of times. So the pixels are first pooled in a fine grid of
+    spectra, and it learns from each cell's mean, weighted by its number of pixels. Each pixel then
+    joins the centre nearest to its own bands.
+    """
     usable = pixels.where(is_opaque()).dropna(subset=SPECTRAL_BANDS)
-    if usable.isEmpty():
+    deviation = usable.agg(F.greatest(*map(F.stddev_pop, SPECTRAL_BANDS))).first()[0]
+    if not deviation:
         return usable.withColumn("cluster_no", F.lit(0))
-    spectra = usable.select(array_to_vector(F.array(*SPECTRAL_BANDS)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_PASSES, tol=SETTLED_DISTANCE).fit(spectra)
+    cell_width = deviation / CELLS_PER_DEVIATION
+    # The block solver fails when there are fewer distinct spectra than clusters.
+    learner = KMeans(
+        k=k,
+        seed=seed,
+        maxIter=MAX_PASSES,
+        tol=SETTLED_SHARE * cell_width,
+        weightCol="pixel_count",
+        solver="row",
+    )
+    model = learner.fit(_pooled_spectra(usable, cell_width))
 
     # The nearest centre as plain arithmetic, which is faster than building a vector per pixel.
     distances = []
@@ -36,3 +54,15 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of pixels and mean bands."""
     means = [F.avg(band).alias(f"mean_{band}") for band in SPECTRAL_BANDS]
     return clustered.groupBy("cluster_no").agg(F.count("*").alias("pixel_count"), *means)
+
+
+def _pooled_spectra(pixels: DataFrame, cell_width: float) -> DataFrame:
+    """Each cell's mean spectrum and size, laid out by value so that seeding is repeatable."""
+    cells = pixels.groupBy(*(F.floor(F.col(band) / cell_width) for band in SPECTRAL_BANDS)).agg(
+        F.array(*map(F.avg, SPECTRAL_BANDS)).alias("spectrum"), F.count("*").alias("pixel_count")
+    )
+    return (
+        cells.repartition(task_count(pixels.sparkSession), "spectrum")
+        .sortWithinPartitions("spectrum")
+        .select(array_to_vector("spectrum").alias("features"), "pixel_count")
+    )

@@ -18,6 +18,8 @@ from tillframe.sources.tables import small_table
 # Every task sends histograms for all open tree nodes, so a task should be worth that overhead.
 MIN_TRAINING_TASKS = 8
 ROWS_PER_TRAINING_TASK = 1_000_000
+# Those histograms cannot spill. This bounds them per task, at the price of a few more passes.
+HISTOGRAM_MEGABYTES = 32
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,7 @@ def forest_fit(
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="all",
+        maxMemoryInMB=HISTOGRAM_MEGABYTES,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol=regressor.getFeaturesCol())
     laid_out = usable.repartition(tasks, *columns).sortWithinPartitions(*columns)
