@@ -141,6 +141,14 @@ def test_counting_plots_per_leaf_equals_scoring_every_point(small_forest, awkwar
     assert_same_rows(by_leaves, rows_of(by_scoring))
 
 
+def test_predicting_a_whole_grid_at_once_equals_predicting_each_point(table, small_forest):
+    contexts = scenarios.with_terms(table("planned_plots", awkward.planned_plots())).repartition(2)
+    one_by_one = scenarios.scenario_profit(scenarios.scenario_grid(contexts), small_forest)
+    at_once = scenarios.all_scenarios(contexts, small_forest)
+    assert not one_by_one.where("tch_pred IS NULL").isEmpty()
+    assert_same_rows(at_once, rows_of(one_by_one))
+
+
 def test_the_recommendation_is_the_best_of_all_scenarios(table, small_forest):
     planned = table("planned_plots", awkward.planned_plots())
     contexts = scenarios.plan_contexts(planned, small_forest, own=["budget"])

@@ -12,7 +12,7 @@ from tillframe.operators.imagery import clusters, orthophotos, vegetation
 from tillframe.operators.imagery.display import CLIP_PERCENTS
 from tillframe.operators.imagery.reports import report_files
 from tillframe.operators.imagery.scenes import scene_summaries
-from tillframe.session import send_with_tasks
+from tillframe.session import send_with_tasks, task_count
 from tillframe.sources import paths
 from tillframe.sources.exports import Delivery, deliver
 from tillframe.sources.schemas import ORTHOPHOTO_FILES, PIXELS, SCENES
@@ -53,16 +53,17 @@ def scene_report_bundle(
 ) -> Delivery:
     """Write ``reports/<file_id>`` for every intact image: pictures, page, summary and index.
 
-    Pictures are painted by the task that reads the image, so no image is shuffled. ``manifest``
-    lists the files written, and ``unreadable`` the uploads that got no folder.
+    Executors write the folders. ``manifest`` lists their files, and ``unreadable`` the uploads that
+    got none.
     """
     files, catalog, pixels = _open_uploads(spark, source)
     reports = paths.arrow_uri(spark, paths.join(output, "reports"))
     style = pictures.Style(**asdict(index), clip=CLIP_PERCENTS)
-    painted = files.select("file_id", "file_bytes").mapInArrow(
-        partial(pictures.write_pictures, base_uri=reports, style=style),
-        from_arrow_schema(pictures.PAINTED_SCHEMA),
-    )
+    images = files.select("file_id", "file_bytes")
+    if orthophotos.workload(catalog).is_lopsided:
+        images = images.repartition(task_count(spark), "file_id")
+    paint = partial(pictures.write_pictures, base_uri=reports, style=style)
+    painted = checkpoint(images.mapInArrow(paint, from_arrow_schema(pictures.PAINTED_SCHEMA)))
     contents = report_files(orthophotos.image_summaries(catalog, pixels, index), painted)
     manifest = contents.mapInArrow(
         partial(pictures.write_texts, base_uri=reports), contents.drop("text").schema

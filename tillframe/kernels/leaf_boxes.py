@@ -1,18 +1,23 @@
-"""A forest as weighted boxes, for summing its predictions over many rows and grid points.
+"""A fitted forest as weighted boxes, for predicting many rows at every point of a grid.
 
 A leaf is a box with one interval per feature. With some features set to a grid point, a row
 reaches the leaf if the point lies in those features' intervals and the row in all the others. The
-second half does not depend on the point, so the rows are counted once per leaf.
+second half does not depend on the point, so each row is placed once instead of once per point.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Keeps the bit sets of the leaves at hand in the processor's cache.
+# These keep the rows and leaves at hand in the processor's cache.
 LEAVES_PER_STEP = 256
+ROWS_PER_STEP = 1024
+
+# The ascending grid values of each swept feature, by the feature's position in the model.
+Sweep = Mapping[int, np.ndarray]
 
 
 class LeafBoxes(NamedTuple):
@@ -45,61 +50,79 @@ def from_nodes(nodes: pa.Table, feature_count: int) -> LeafBoxes:
 
 
 def grid_totals(
-    boxes: LeafBoxes, sweeps: Sequence[Mapping[int, np.ndarray]], batches: Iterable[pa.RecordBatch]
+    boxes: LeafBoxes, sweeps: Sequence[Sweep], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The rows' summed predictions at each point of each sweep, a grid per feature position."""
-    reach = np.zeros((len(sweeps), len(boxes.weight)))
+    """For ``mapInArrow``: all rows' summed predictions at each point of each sweep."""
+    reached = np.zeros((len(sweeps), len(boxes.weight)))
     row_count = 0
     for batch in batches:
-        reach += _rows_in_reach(boxes, sweeps, [column.to_numpy() for column in batch.columns])
+        for sweep_no, leaves, bits in _reach(boxes, sweeps, np.column_stack(batch.columns)):
+            reached[sweep_no, leaves] += np.bitwise_count(bits).sum(axis=1)
         row_count += batch.num_rows
     if not row_count:
         return
     for sweep_no, sweep in enumerate(sweeps):
-        holds = [
-            (boxes.low[:, feature] < grid[:, None]) & (grid[:, None] <= boxes.high[:, feature])
-            for feature, grid in sweep.items()
-        ]
-        worth = reach[sweep_no] * boxes.weight
-        points = list(np.ndindex(*(len(grid) for grid in sweep.values())))
-        totals = [
-            worth[np.logical_and.reduce([axis[step] for axis, step in zip(holds, point)])].sum()
-            for point in points
-        ]
+        points, footprints, footprint_of = _footprints(boxes, sweep)
         yield pa.record_batch(
             {
                 "sweep_no": pa.array([sweep_no] * len(points), pa.int32()),
-                "steps": pa.array(points, pa.list_(pa.int32())),
+                "steps": pa.array(points.tolist(), pa.list_(pa.int32())),
                 "plot_count": pa.array([row_count] * len(points), pa.int64()),
-                "total": pa.array(totals, pa.float64()),
+                "total": np.bincount(footprint_of, reached[sweep_no] * boxes.weight) @ footprints,
             }
         )
 
 
-def _rows_in_reach(
-    boxes: LeafBoxes, sweeps: Sequence[Mapping[int, np.ndarray]], columns: Sequence[np.ndarray]
-) -> np.ndarray:
-    """Per sweep and leaf, the number of rows inside the box on all features that are not swept."""
+def grid_predictions(boxes: LeafBoxes, sweep: Sweep, features: pa.ListArray) -> pa.ListArray:
+    """For each list of features, the prediction at every point; the last axis varies fastest."""
+    points, footprints, footprint_of = _footprints(boxes, sweep)
+    rows = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, boxes.low.shape[1])
+    predictions = np.empty((len(rows), len(points)))
+    for start in range(0, len(rows), ROWS_PER_STEP):
+        some = rows[start : start + ROWS_PER_STEP]
+        worth = np.zeros((len(some), len(footprints)))
+        for _, leaves, bits in _reach(boxes, [sweep], some):
+            members = np.unpackbits(bits.view(np.uint8)).view(bool)
+            leaf, row = np.divmod(np.flatnonzero(members), 64 * bits.shape[1])
+            cell = row * len(footprints) + footprint_of[leaves][leaf]
+            np.add.at(worth.ravel(), cell, boxes.weight[leaves][leaf])
+        predictions[start : start + ROWS_PER_STEP] = worth @ footprints
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(points)
+    return pa.ListArray.from_arrays(offsets, predictions.ravel())
+
+
+def _footprints(boxes: LeafBoxes, sweep: Sweep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The points as step numbers, the distinct sets of them that leaves cover, and each leaf's."""
+    ends = [
+        [np.searchsorted(grid, edges[:, feature], "right") for feature, grid in sweep.items()]
+        for edges in (boxes.low, boxes.high)
+    ]
+    spans, footprint_of = np.unique(np.moveaxis(ends, 2, 0), axis=0, return_inverse=True)
+    points = np.array(list(np.ndindex(*map(len, sweep.values()))))
+    covered = (spans[:, None, 0] <= points) & (points < spans[:, None, 1])
+    return points, covered.all(axis=2).astype(float), footprint_of.ravel()
+
+
+def _reach(
+    boxes: LeafBoxes, sweeps: Sequence[Sweep], rows: np.ndarray
+) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Per sweep and run of leaves: bit sets of the rows inside each box on all unswept features."""
     up_to, edge_numbers = [], []
-    for feature, column in enumerate(columns):
+    for feature, column in enumerate(rows.T):
         bounds = np.stack([boxes.low[:, feature], boxes.high[:, feature]])
-        edges, numbers = np.unique(bounds, return_inverse=True)
+        edges = np.unique(bounds)
         up_to.append(_bit_sets(column <= edges[:, None]))
-        edge_numbers.append(numbers.reshape(bounds.shape))
-    every_row = _bit_sets(np.ones((1, len(columns[0])), bool))
+        edge_numbers.append(np.searchsorted(edges, bounds))
+    every_row = _bit_sets(np.ones((LEAVES_PER_STEP, len(rows)), bool))
 
-    counts = np.empty((len(sweeps), len(boxes.weight)))
     for start in range(0, len(boxes.weight), LEAVES_PER_STEP):
         leaves = slice(start, start + LEAVES_PER_STEP)
         inside = [
-            rows[high[leaves]] ^ rows[low[leaves]] for rows, (low, high) in zip(up_to, edge_numbers)
+            bits[high[leaves]] ^ bits[low[leaves]] for bits, (low, high) in zip(up_to, edge_numbers)
         ]
         for sweep_no, sweep in enumerate(sweeps):
-            reaching = every_row
-            for feature in set(range(len(columns))).difference(sweep):
-                reaching = reaching & inside[feature]
-            counts[sweep_no, leaves] = np.bitwise_count(reaching).sum(axis=1)
-    return counts
+            unswept = (bits for feature, bits in enumerate(inside) if feature not in sweep)
+            yield sweep_no, leaves, reduce(np.bitwise_and, unswept, every_row[: len(inside[0])])
 
 
 def _bit_sets(members: np.ndarray) -> np.ndarray:

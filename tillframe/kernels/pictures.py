@@ -3,6 +3,7 @@
 A retried task writes the same bytes to the same names.
 """
 
+import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -111,14 +112,13 @@ def _is_visible(samples: np.ndarray) -> np.ndarray:
 
 
 def _colour_limits(image: geotiff.Image, clip: tuple[int, int]) -> np.ndarray:
-    """The low and high percentile of each colour's visible samples, from their histogram."""
-    counts = np.zeros((min(image.band_count, 3), 2**16), np.int64)
-    for _, samples in geotiff.row_blocks(image):
-        for histogram, channel in zip(counts, samples[_is_visible(samples)].T):
-            np.add.at(histogram, channel, 1)
-    running = counts.cumsum(axis=1)
-    ranks = [-(-percent * running[0, -1] // 100) for percent in clip]
-    return np.array([np.searchsorted(so_far, ranks) for so_far in running])
+    """The low and high percentile of each colour's visible samples; none if there are none."""
+    blocks = geotiff.row_blocks(image)
+    visible = np.concatenate([samples[_is_visible(samples), :3] for _, samples in blocks])
+    if not len(visible):
+        return np.empty((0, 2))
+    places = [max(math.ceil(percent * len(visible) / 100) - 1, 0) for percent in clip]
+    return np.partition(visible, places, axis=0)[places].T.astype(np.int32)
 
 
 def _paint(samples: np.ndarray, limits: np.ndarray, style: Style) -> list[np.ndarray]:

@@ -4,6 +4,8 @@ Python only checks and inflates the files. Their pixels then stream through the
 as the pixel table, inside the task that read them, and only per-file results are shuffled.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,6 +20,8 @@ from tillframe.sources.schemas import BANDS, ORTHOPHOTO_FILES
 send_with_tasks(geotiff)
 
 _POSITION = ("file_id", "y", "x")
+_READER = "_reading_task"
+_MAX_SHARES = 3
 
 
 def catalog(files: DataFrame) -> DataFrame:
@@ -26,12 +30,33 @@ def catalog(files: DataFrame) -> DataFrame:
     This reads every file, so cache or checkpoint it before passing it to the functions below.
     """
     described = from_arrow_schema(geotiff.CATALOG_SCHEMA, prefer_timestamp_ntz=True)
-    return files.select(*ORTHOPHOTO_FILES.names).mapInArrow(geotiff.describe_files, described)
+    listed = files.select(*ORTHOPHOTO_FILES.names).mapInArrow(geotiff.describe_files, described)
+    return listed.withColumn(_READER, F.spark_partition_id())
+
+
+class Workload(NamedTuple):
+    """What a catalog says about the work of decoding its images."""
+
+    most_bands: int
+    # Whether one reading task has far more pixels than its share, and would finish long after.
+    is_lopsided: bool
+
+
+def workload(described: DataFrame) -> Workload:
+    """Measure the images of a catalog."""
+    samples = F.col("width").cast("bigint") * F.col("height") * F.col("band_count")
+    readers = described.groupBy(_READER).agg(
+        F.max("band_count").alias("bands"), F.sum(samples).alias("samples")
+    )
+    figures = readers.agg(F.max("bands"), F.max("samples"), F.sum("samples")).first()
+    most_bands, largest, total = (figure or 0 for figure in figures)
+    fair_share = max(geotiff.SAMPLES_PER_BLOCK, total / task_count(described.sparkSession))
+    return Workload(most_bands, largest > _MAX_SHARES * fair_share)
 
 
 def intact_files(described: DataFrame) -> DataFrame:
     """The catalog's intact images."""
-    return described.where(_is_intact()).drop("reason")
+    return described.where(_is_intact()).drop("reason", _READER)
 
 
 def as_scenes(described: DataFrame) -> DataFrame:
@@ -49,19 +74,15 @@ def unreadable_files(described: DataFrame) -> DataFrame:
 def decode_pixels(files: DataFrame, described: DataFrame) -> DataFrame:
     """One row per pixel of each intact image, with at least six bands; null where it has fewer.
 
-    If one image would keep a task busy long after the rest, blocks of rows are first dealt out
-    evenly. Otherwise the pixels are not shuffled at all.
+    If the reading tasks are unevenly loaded, as by one huge image, blocks of rows are first dealt
+    out evenly. Otherwise the pixels are not shuffled at all.
     """
-    size = F.col("width").cast("bigint") * F.col("height") * F.col("band_count")
-    figures = described.agg(F.max("band_count"), F.max(size), F.sum(size)).first()
-    most_bands, largest, total = (figure or 0 for figure in figures)
-
+    most_bands, is_lopsided = workload(described)
     blocks = files.select("file_id", "file_bytes").mapInArrow(
         geotiff.split_into_blocks, from_arrow_schema(geotiff.BLOCK_SCHEMA)
     )
-    tasks = task_count(files.sparkSession)
-    if largest > max(geotiff.SAMPLES_PER_BLOCK, total / tasks):
-        blocks = blocks.repartition(tasks, "file_id", "first_row")
+    if is_lopsided:
+        blocks = blocks.repartition(task_count(files.sparkSession), "file_id", "first_row")
 
     pixel, band_count = F.col("pixel"), F.col("band_count")
     last_pixel = (F.size("samples") / band_count).cast("int") - 1

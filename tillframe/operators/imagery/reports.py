@@ -49,7 +49,8 @@ def report_files(summaries: DataFrame, painted: DataFrame) -> DataFrame:
         _file(name, F.col("byte_counts")[position], F.lit(None))
         for position, name in enumerate(CAPTIONS)
     ]
-    document = F.to_json(F.struct(*summaries.columns), {"ignoreNullFields": "false"})
+    fields = F.struct(*summaries.columns, F.lit(list(CAPTIONS)).alias("pictures"))
+    document = F.to_json(fields, {"ignoreNullFields": "false"})
     files = F.array(*pictures, _text_file(PAGE, _page()), _text_file(SUMMARY, document))
     lines = F.transform("files", lambda f: F.format_string(_INDEX_LINE, f.artifact, f.byte_count))
     index = F.format_string("Files generated for %s\n\n%s", "input", F.array_join(lines, ""))

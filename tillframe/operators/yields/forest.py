@@ -1,9 +1,11 @@
 """Random-forest yield models, trained and applied by MLlib."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -11,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.functions.numbers import all_finite, finite
+from tillframe.kernels import leaf_boxes
 from tillframe.operators.yields.training import PREDICTION, SEED, NoModel, require_features
+from tillframe.session import send_with_tasks
+from tillframe.sources import paths
 from tillframe.sources.schemas import FEATURES, LABEL
 from tillframe.sources.tables import small_table
+from tillframe.workspace import scratch_folder
 
-# Every task sends histograms for all open tree nodes, so a task should be worth that overhead.
-MIN_TRAINING_TASKS = 8
-ROWS_PER_TRAINING_TASK = 1_000_000
-# Those histograms cannot spill. This bounds them per task, at the price of a few more passes.
+send_with_tasks(leaf_boxes)
+
+MAX_ROWS_PER_TRAINING_TASK = 1_000_000
+# A task's histograms of the open tree nodes cannot spill. Bounding them costs a few more passes.
 HISTOGRAM_MEGABYTES = 32
 
 
@@ -67,6 +73,41 @@ class ForestModel:
         is_complete = all_finite(F.col("_row")[feature] for feature in features)
         return scored.select("_row.*", F.when(is_complete, F.col(PREDICTION)).alias(PREDICTION))
 
+    def with_grid_deviations(self, rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
+        """Add ``deviations``: one for each combination of the ``grids`` of some features.
+
+        The last grid varies fastest. This is many times quicker than predicting each on its own.
+        """
+        given = [feature for feature in self.features if feature not in grids]
+        require_features(rows, given)
+        leaves = self.leaves(rows.sparkSession)
+        sweep = {self.features.index(feature): grid for feature, grid in grids.items()}
+
+        @F.arrow_udf("array<double>")
+        def on_grid(features: pa.Array) -> pa.Array:
+            return leaf_boxes.grid_predictions(leaves, sweep, features)
+
+        inputs = F.array(*(F.col(f) if f in given else F.lit(0.0) for f in self.features))
+        return rows.withColumn("deviations", F.when(all_finite(given), on_grid(inputs)))
+
+    def leaves(self, spark: SparkSession) -> leaf_boxes.LeafBoxes:
+        """The trees' leaves, whose number the forest's size and depth bound.
+
+        Python can see a forest's structure only in its saved form.
+        """
+        saved = paths.join(scratch_folder(spark, "forest"), "model")
+        self.forest.save(saved)
+        nodes = spark.read.parquet(paths.join(saved, "data")).select(
+            F.col("treeID").alias("tree"),
+            F.col("nodeData.id").alias("node"),
+            F.col("nodeData.leftChild").alias("left"),
+            F.col("nodeData.rightChild").alias("right"),
+            F.col("nodeData.split.featureIndex").alias("feature"),
+            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.col("nodeData.prediction").alias("value"),
+        )
+        return leaf_boxes.from_nodes(nodes.toArrow(), len(self.features))
+
     def save(self, location: str) -> None:
         """Store the model in a new folder."""
         self.pipeline.save(location)
@@ -82,19 +123,19 @@ def forest_fit(
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
     settings: ForestSettings = ForestSettings(),
+    key: str = "plot_id",
 ) -> ForestModel | NoModel:
     """Grow a forest on all usable rows; ``NoModel`` if there are none.
 
-    MLlib draws its bootstrap samples by position. The rows are therefore laid out by their values
-    and their number alone, so that the same data gives the same forest however it is stored, and a
-    partition recomputed after a lost executor gets the same samples.
+    MLlib draws its bootstrap samples by position. The rows are therefore laid out by their unique
+    ``key`` and their number alone, so that the same data gives the same forest however it is
+    stored, and a partition recomputed after a lost executor gets the same samples.
     """
     columns = [*features, label]
-    usable = train.where(all_finite(columns)).select(*columns)
+    usable = train.where(all_finite(columns)).select(key, *columns)
     row_count, low, high = usable.agg(F.count("*"), F.min(label), F.max(label)).first()
     if not row_count:
         return NoModel(tuple(features))
-    tasks = max(MIN_TRAINING_TASKS, math.ceil(row_count / ROWS_PER_TRAINING_TASK))
     regressor = RandomForestRegressor(
         labelCol=label,
         predictionCol="deviation",
@@ -107,16 +148,23 @@ def forest_fit(
         maxMemoryInMB=HISTOGRAM_MEGABYTES,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol=regressor.getFeaturesCol())
-    laid_out = usable.repartition(tasks, *columns).sortWithinPartitions(*columns)
+    laid_out = usable.repartition(_training_tasks(row_count), key).sortWithinPartitions(key)
 
     # A tree whose sample is empty predicts 0, so the trees learn deviations from a central label.
     centre = (low + high) / 2
-    prediction = f"least(greatest(deviation + {centre}D, {low}D), {high}D)"
+    in_range = f"least(greatest(deviation + {centre}D, {low}D), {high}D)"
+    prediction = f"if(deviation IS NULL, NULL, {in_range})"
     restorer = SQLTransformer(statement=f"SELECT *, {prediction} AS {PREDICTION} FROM __THIS__")
     centred = laid_out.withColumn(label, F.col(label) - centre)
     return ForestModel(Pipeline(stages=[assembler, regressor, restorer]).fit(centred))
 
 
+def _training_tasks(row_count: int) -> int:
+    """Tasks share the rows, but each sends whole histograms. A square root balances the two."""
+    balanced = 2 ** max(1, math.isqrt(row_count // 500).bit_length() - 1)
+    return max(balanced, math.ceil(row_count / MAX_ROWS_PER_TRAINING_TASK))
+
+
 def feature_importance(
     spark: SparkSession, model: ForestModel | NoModel, k: int | None = None
 ) -> DataFrame:

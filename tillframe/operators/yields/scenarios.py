@@ -8,12 +8,14 @@ is never joined and the scenarios of one context are never shuffled apart.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.functions.columns import ColumnOrName, all_of
 from tillframe.functions.numbers import all_finite, each_step, finite, value_at_step
 from tillframe.operators.ranking import descending, top_per_group
+from tillframe.operators.yields.forest import ForestModel
 from tillframe.operators.yields.training import PREDICTION, YieldModel, require_features
 from tillframe.session import task_count
 from tillframe.sources.tables import small_table
@@ -112,17 +114,30 @@ def at_levels(contexts: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFram
 def scenario_profit(
     grid: DataFrame, model: YieldModel, levers: Sequence[Lever] = LEVERS
 ) -> DataFrame:
-    """Add the predicted yield, cost and profit. A later filter on cost runs before the model."""
-    cost = sum(F.col(lever.price_column) * F.col(lever.feature) for lever in levers)
-    profit = F.col("price_per_ton") * F.col(PREDICTION) - F.col("cost")
-    return model.predict(grid.withColumn("cost", cost)).withColumn("profit", profit)
+    """Add the predicted yield, cost and profit."""
+    return _priced(model.predict(grid), levers)
 
 
 def all_scenarios(
     contexts: DataFrame, model: YieldModel, levers: Sequence[Lever] = LEVERS
 ) -> DataFrame:
     """Every scenario of every context, with its yield, cost and profit."""
-    return scenario_profit(scenario_grid(contexts, levers), model, levers)
+    grids = {lever.feature: np.linspace(lever.low, lever.high, lever.levels) for lever in levers}
+    if not (isinstance(model, ForestModel) and set(grids) <= set(model.features)):
+        return scenario_profit(scenario_grid(contexts, levers), model, levers)
+
+    point_no = F.lit(0)
+    for lever in levers:
+        point_no = point_no * lever.levels + F.col(lever.level_column)
+    grid = scenario_grid(model.with_grid_deviations(contexts, grids), levers)
+    predicted = model.from_deviation(grid.withColumn("deviation", F.get("deviations", point_no)))
+    return _priced(predicted.drop("deviations", "deviation"), levers)
+
+
+def _priced(predicted: DataFrame, levers: Sequence[Lever]) -> DataFrame:
+    cost = sum(F.col(lever.price_column) * F.col(lever.feature) for lever in levers)
+    profit = F.col("price_per_ton") * F.col(PREDICTION) - F.col("cost")
+    return predicted.withColumn("cost", cost).withColumn("profit", profit)
 
 
 def feasible_scenarios(scenarios: DataFrame) -> DataFrame:

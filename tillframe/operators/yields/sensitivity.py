@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.columns import constant
@@ -15,8 +15,6 @@ from tillframe.operators.yields.forest import ForestModel
 from tillframe.operators.yields.profiling import typical_conditions
 from tillframe.operators.yields.training import PREDICTION, YieldModel
 from tillframe.session import send_with_tasks
-from tillframe.sources import paths
-from tillframe.workspace import scratch_folder
 
 send_with_tasks(leaf_boxes)
 
@@ -135,28 +133,11 @@ def _totals_by_leaves(
 ) -> DataFrame:
     """The same totals for a forest, at a cost per plot that does not grow with the grid.
 
-    Each task counts its plots per leaf and emits one row per grid point. The leaves sent to it are
-    bounded by the forest's number of trees and depth.
+    Each task counts its plots per leaf and emits one row per grid point.
     """
-    leaves = _leaves(rows.sparkSession, model)
+    leaves = model.leaves(rows.sparkSession)
     axes = [{model.features.index(f): grids[f] for f in sweep} for sweep in sweeps]
     deviations = rows.mapInArrow(partial(leaf_boxes.grid_totals, leaves, axes), _POINT_TOTALS)
     plot_count = F.col("plot_count")
     means = model.from_deviation(deviations.withColumn("deviation", F.col("total") / plot_count))
     return means.withColumn("total", F.col(PREDICTION) * plot_count)
-
-
-def _leaves(spark: SparkSession, model: ForestModel) -> leaf_boxes.LeafBoxes:
-    """Read a forest's structure, which Python can see only in the model's saved form."""
-    saved = paths.join(scratch_folder(spark, "forest"), "model")
-    model.forest.save(saved)
-    nodes = spark.read.parquet(paths.join(saved, "data")).select(
-        F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("node"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.col("nodeData.prediction").alias("value"),
-    )
-    return leaf_boxes.from_nodes(nodes.toArrow(), len(model.features))

@@ -35,9 +35,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether every task runs inside this one process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    """Whether every task runs on this one machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def task_count(spark: SparkSession) -> int:
