@@ -13,10 +13,13 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.images import GEO_TRANSFORM, SHORT, random_samples
 from tillframe.functions.spectral import VegetationIndex
 from tillframe.jobs import imagery as jobs
-from tillframe.kernels import geotiff
+from tillframe.kernels import catalog, geotiff
 from tillframe.operators.imagery import display
-from tillframe.operators.imagery.scenes import summary_by_band
+from tillframe.operators.imagery.scenes import STATISTICS, summary_by_band
 from tillframe.plans import imagery, streams
+from tillframe.sources.schemas import ORTHOPHOTO_FILES
+from tillframe.sources.streams import file_stream
+from tillframe.streaming.fields import OrthophotoCover
 
 SAMPLES = random_samples(0, 5, 3)
 INTACT = {file_id: samples for file_id, *_, samples in awkward.uploads() if samples is not None}
@@ -68,8 +71,8 @@ def test_no_damaged_byte_crashes_the_catalog(deflate):
         for place in range(len(whole))
         for value in (0, 1, 5, 9, 11, 12, 128, 255)
     ]
-    (catalog,) = geotiff.describe_files([pa.record_batch({"file_bytes": damaged})])
-    assert catalog["reason"].null_count + catalog["width"].null_count == len(damaged)
+    (found,) = catalog.describe_files([pa.record_batch({"file_bytes": damaged})], 1, 4, 0.3)
+    assert found["reason"].null_count + found["width"].null_count == len(damaged)
 
 
 @pytest.mark.parametrize(
@@ -167,8 +170,28 @@ def test_cover_follows_each_paths_latest_good_upload(spark, awkward_dir):
     )
 
 
+def test_a_folder_of_files_is_read_like_the_table_of_uploads(spark, tmp_path):
+    flights = tmp_path / "flights"
+    (flights / "may").mkdir(parents=True)
+    (flights / "may" / "field.TIF").write_bytes(images.geotiff(SAMPLES))
+    (flights / "cut.tiff").write_bytes(images.geotiff(SAMPLES)[:50])
+    (flights / "notes.txt").write_text("no image")
+
+    analysis = jobs.orthophoto_analysis(spark, str(flights), str(tmp_path / "out"), fmt="tiff")
+    summary = analysis.read("summaries").first()
+    assert analysis.row_counts == {"summaries": 1, "unreadable": 1}
+    assert summary.input.endswith("may/field.TIF")
+    assert summary.ndvi.mean == pytest.approx(ndvi_values(SAMPLES).mean())
+
+    stream = file_stream(spark, str(flights), ORTHOPHOTO_FILES, "tiff")
+    job = OrthophotoCover(stream, str(tmp_path / "cover")).catch_up()
+    assert job.report() == {"paths": 2, "unreadable": 1}
+    assert job.result().dropna().first().file_id == summary.file_id
+
+
 def test_an_image_of_many_blocks_is_shared_among_tasks(spark, tmp_path):
     samples = random_samples(2, 701, 500)
+    samples[..., 4], samples[700, 9, 4] = 65535, 65534
     content = images.geotiff(samples, deflate=True, rows_per_strip=300)
     upload = (1, "large.tif", awkward.START, content)
     source = awkward.write_rows(tmp_path / "files.parquet", "orthophoto_files", [upload])
@@ -178,6 +201,10 @@ def test_an_image_of_many_blocks_is_shared_among_tasks(spark, tmp_path):
     assert np.array_equal(np.column_stack(stored.columns).reshape(samples.shape), samples)
 
     jobs.scene_report_bundle(spark, source, str(tmp_path))
+    summary = json.loads((tmp_path / "reports/1/summary.json").read_text())
+    pooled = [*summary["band_stats"].values(), summary["ndvi"]]
+    for figures, values in zip(pooled, [*samples.T, ndvi_values(samples)], strict=True):
+        assert [figures[name] for name in STATISTICS] == pytest.approx(statistics(values), rel=1e-9)
     mask = images.read_png((tmp_path / "reports/1/vegetation_mask.png").read_bytes())
     red, nir = samples[..., 0], samples[..., 3]
     assert np.array_equal(mask[..., 0] == 0, 10 * (nir - red) > 3 * (nir + red))

@@ -1,6 +1,7 @@
 """Reading, exporting and the tables that take numbered batches."""
 
 import re
+from itertools import chain, pairwise
 from pathlib import Path
 
 import pytest
@@ -69,6 +70,13 @@ def test_a_run_id_cannot_leave_the_output_folder(pairs, tmp_path, run_id):
         export_results({"result": pairs()}, str(tmp_path), run_id)
 
 
+def test_a_folder_from_another_source_is_not_written_over(pairs, tmp_path):
+    write_table(pairs(("theirs", 1)), str(tmp_path / "nightly" / "result"))
+    with pytest.raises(FileExistsError):
+        export_results({"result": pairs()}, str(tmp_path), "nightly")
+    assert list(tmp_path.glob("nightly/result/*.parquet"))
+
+
 def test_a_failed_export_raises(pairs, tmp_path):
     failing = pairs(("a", 0)).withColumn("value", 1 / F.col("value"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
@@ -139,17 +147,15 @@ def test_a_table_refuses_a_stream_that_starts_over(keyed, pairs):
         keyed().upsert(pairs(), 0)
 
 
-def test_a_replay_lands_every_row_once_in_order_of_arrival(spark, table, tmp_path):
-    rows, landing = awkward.sales(), str(tmp_path / "landing")
-    arrivals = sorted(row[-1] for row in rows)
-    sizes = []
-    for stream in replay_in_arrival_order(table("shop_transactions", rows), landing, steps=3):
-        landed = sorted(row[-1] for row in rows_of(spark.read.parquet(landing)))
-        assert stream.isStreaming
-        assert landed == [arrival for arrival in arrivals if arrival <= landed[-1]]
-        sizes.append(len(landed))
-    assert sizes == pytest.approx([len(rows) / 3, len(rows) * 2 / 3, len(rows)], rel=0.2)
-    assert_same_rows(spark.read.parquet(landing), rows)
+def test_a_replay_lands_every_row_once_in_order_of_arrival(table, tmp_path):
+    rows, batches = awkward.sales(), []
+    for stream in replay_in_arrival_order(table("shop_transactions", rows), min_steps=3):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    for earlier, later in pairwise(batches):
+        assert max(row[-1] for row in earlier) < min(row[-1] for row in later)
+    assert [len(batch) for batch in batches] == pytest.approx([len(rows) / 3] * 3, rel=0.2)
+    assert_same_rows(table("shop_transactions", rows), chain(*batches))
 
 
 def test_kafka_records_become_broker_messages(spark):

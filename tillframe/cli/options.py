@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.sources.schemas import TABLES
 from tillframe.sources.tables import FORMATS, read_table
+from tillframe.sources.tiffs import TIFF
 
 NewCommand = Callable[..., ArgumentParser]
 
 HELP = {
     "source": "input file or folder",
     "output": "folder to write to",
-    "fmt": f"format of the input: {', '.join(FORMATS)}",
+    "fmt": f"format of the input: {', '.join(FORMATS)}, or {TIFF} for a folder of images",
     "run_id": "name of the run folder, if not the current time",
     "view": "name of the session view over the input",
     "landed": "the sales that a new ledger starts with",

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from tillframe.cli.options import HELP, NewCommand, add_command, job_arguments
 from tillframe.sources.schemas import MESSAGES, ORTHOPHOTO_FILES, PLANNED_PLOTS, TRANSACTIONS
 from tillframe.sources.streams import file_stream, kafka_stream
-from tillframe.sources.tables import FORMATS
 from tillframe.streaming import fields, ingest, totals, users, windows
 from tillframe.streaming.job import RUN_SECONDS, StreamJob
 
@@ -51,7 +50,7 @@ def add_commands(new_command: NewCommand) -> None:
 
 def _add_source_options(parser: ArgumentParser, schema: StructType) -> None:
     parser.add_argument("--source", required=True, help="folder in which input files land")
-    parser.add_argument("--fmt", choices=FORMATS, default="parquet", help=HELP["fmt"])
+    parser.add_argument("--fmt", default="parquet", help=HELP["fmt"])
     parser.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
     if schema is MESSAGES:
         parser.add_argument("--kafka", metavar="SERVERS", help="read the source as a Kafka topic")

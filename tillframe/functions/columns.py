@@ -31,6 +31,6 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
-def label_by_upper_edge(value: Column, upper_edges: Mapping[str, float]) -> Column:
+def label_by_upper_edge(value: Column, upper_edges: Mapping[str | int, float]) -> Column:
     """The first label whose edge ``value`` does not exceed, or null for a null value."""
     return F.coalesce(*(F.when(value <= edge, label) for label, edge in upper_edges.items()))

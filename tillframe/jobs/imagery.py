@@ -3,72 +3,83 @@
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillframe.functions.spectral import STANDARD_INDEX, VegetationIndex
-from tillframe.kernels import geotiff, pictures
+from tillframe.kernels import pictures
 from tillframe.operators.imagery import clusters, orthophotos, vegetation
 from tillframe.operators.imagery.display import CLIP_PERCENTS
 from tillframe.operators.imagery.reports import report_files
 from tillframe.operators.imagery.scenes import scene_summaries
-from tillframe.session import send_with_tasks, task_count
+from tillframe.session import task_count
 from tillframe.sources import paths
 from tillframe.sources.exports import Delivery, deliver
 from tillframe.sources.schemas import ORTHOPHOTO_FILES, PIXELS, SCENES
 from tillframe.sources.tables import read_table
 from tillframe.workspace import checkpoint
 
-send_with_tasks(geotiff, pictures)
-
 
 def orthophoto_analysis(
-    spark: SparkSession, source: str, output: str, index: VegetationIndex = STANDARD_INDEX
+    spark: SparkSession,
+    source: str,
+    output: str,
+    index: VegetationIndex = STANDARD_INDEX,
+    fmt: str = "parquet",
 ) -> Delivery:
     """Write a JSON summary of every uploaded image, one per line, and list unreadable files."""
-    _, catalog, pixels = _open_uploads(spark, source)
+    files = read_table(spark, source, ORTHOPHOTO_FILES, fmt)
+    described = checkpoint(orthophotos.describe(files, index))
     results = {
-        "summaries": orthophotos.image_summaries(catalog, pixels, index),
-        "unreadable": orthophotos.unreadable_files(catalog),
+        "summaries": orthophotos.image_summaries(described),
+        "unreadable": orthophotos.unreadable_files(described),
     }
     return deliver(results, output, "json")
 
 
-def orthophoto_to_pixels(spark: SparkSession, source: str, output: str) -> Delivery:
+def orthophoto_to_pixels(
+    spark: SparkSession, source: str, output: str, fmt: str = "parquet"
+) -> Delivery:
     """Load uploaded images into a pixel table and a scene table, and list unreadable files.
 
     Each upload becomes the scene of the same number, in the form that the jobs below read.
     """
-    _, catalog, pixels = _open_uploads(spark, source)
+    files = read_table(spark, source, ORTHOPHOTO_FILES, fmt)
+    described = checkpoint(orthophotos.describe(files).drop("parts"))
     results = {
-        "pixels": pixels.withColumnRenamed("file_id", "scene_id").select(*PIXELS.names),
-        "scenes": orthophotos.as_scenes(catalog),
-        "unreadable": orthophotos.unreadable_files(catalog),
+        "pixels": orthophotos.decode_pixels(files, deal_out=orthophotos.is_lopsided(described)),
+        "scenes": orthophotos.as_scenes(described),
+        "unreadable": orthophotos.unreadable_files(described),
     }
     return deliver(results, output)
 
 
 def scene_report_bundle(
-    spark: SparkSession, source: str, output: str, index: VegetationIndex = STANDARD_INDEX
+    spark: SparkSession,
+    source: str,
+    output: str,
+    index: VegetationIndex = STANDARD_INDEX,
+    fmt: str = "parquet",
 ) -> Delivery:
     """Write ``reports/<file_id>`` for every intact image: pictures, page, summary and index.
 
     Executors write the folders. ``manifest`` lists their files, and ``unreadable`` the uploads that
     got none.
     """
-    files, catalog, pixels = _open_uploads(spark, source)
+    files = read_table(spark, source, ORTHOPHOTO_FILES, fmt)
+    described = checkpoint(orthophotos.describe(files, index))
     reports = paths.arrow_uri(spark, paths.join(output, "reports"))
     style = pictures.Style(**asdict(index), clip=CLIP_PERCENTS)
     images = files.select("file_id", "file_bytes")
-    if orthophotos.workload(catalog).is_lopsided:
+    if orthophotos.is_lopsided(described):
         images = images.repartition(task_count(spark), "file_id")
     paint = partial(pictures.write_pictures, base_uri=reports, style=style)
     painted = checkpoint(images.mapInArrow(paint, from_arrow_schema(pictures.PAINTED_SCHEMA)))
-    contents = report_files(orthophotos.image_summaries(catalog, pixels, index), painted)
+    contents = report_files(orthophotos.image_summaries(described), painted)
     manifest = contents.mapInArrow(
         partial(pictures.write_texts, base_uri=reports), contents.drop("text").schema
     )
-    results = {"manifest": manifest, "unreadable": orthophotos.unreadable_files(catalog)}
+    results = {"manifest": manifest, "unreadable": orthophotos.unreadable_files(described)}
     return deliver(results, output)
 
 
@@ -100,10 +111,3 @@ def spectral_clusters(spark: SparkSession, source: str, output: str, k: int = 6)
         "clusters": clusters.cluster_profiles(clustered),
     }
     return deliver(results, output)
-
-
-def _open_uploads(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The uploaded files, their catalog and their pixels."""
-    files = read_table(spark, source, ORTHOPHOTO_FILES)
-    catalog = checkpoint(orthophotos.catalog(files))
-    return files, catalog, orthophotos.decode_pixels(files, catalog)

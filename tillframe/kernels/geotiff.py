@@ -38,19 +38,6 @@ FIELD_TYPES = dict(enumerate("u1 u1 u2 u4 u8 i1 u1 i2 i4 i8 f4 f8".split(), star
 
 SAMPLES_PER_BLOCK = 400_000
 
-CATALOG_SCHEMA = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "file_path": pa.string(),
-        "uploaded_at": pa.timestamp("us"),
-        "reason": pa.string(),
-        "width": pa.int32(),
-        "height": pa.int32(),
-        "band_count": pa.int32(),
-        "crs": pa.string(),
-        "geo_transform": pa.list_(pa.float64()),
-    }
-)
 BLOCK_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -82,6 +69,14 @@ class Image(NamedTuple):
 
 def open_image(cell: pa.BinaryScalar) -> Image:
     """Describe a file after checking it from end to end, or raise :class:`Unreadable`."""
+    image = read_header(cell)
+    for _ in row_blocks(image):
+        pass
+    return image
+
+
+def read_header(cell: pa.BinaryScalar) -> Image:
+    """Describe a file. Damage within its strips shows only when :func:`row_blocks` gets there."""
     data = memoryview(cell.as_buffer() or b"").cast("B")
     if not data:
         raise Unreadable("empty file")
@@ -110,10 +105,7 @@ def open_image(cell: pa.BinaryScalar) -> Image:
 
     strips = [_part(data, offset, size) for offset, size in zip(offsets, sizes)]
     encoding = (order, compression in DEFLATE, rows_per_strip, strips)
-    image = Image(width, height, band_count, _crs(tags), _geo_transform(tags), *encoding)
-    for _ in row_blocks(image):
-        pass
-    return image
+    return Image(width, height, band_count, _crs(tags), _geo_transform(tags), *encoding)
 
 
 def row_blocks(image: Image) -> Iterator[tuple[int, np.ndarray]]:
@@ -142,22 +134,6 @@ def intact_images(batch: pa.RecordBatch) -> Iterator[tuple[int, Image]]:
         yield file_id, image
 
 
-def describe_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: one catalog row per upload, with its description or why it has none."""
-    for batch in batches:
-        findings = []
-        for cell in batch["file_bytes"]:
-            try:
-                findings.append(open_image(cell)._asdict())
-            except Unreadable as problem:
-                findings.append({"reason": str(problem)})
-        columns = [
-            batch[name] if name in batch.column_names else [found.get(name) for found in findings]
-            for name in CATALOG_SCHEMA.names
-        ]
-        yield pa.record_batch(columns, schema=CATALOG_SCHEMA)
-
-
 def split_into_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: the blocks of rows of every intact image, and nothing of other files."""
     blocks, sample_count = [], 0

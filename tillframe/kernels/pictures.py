@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from tillframe.kernels import geotiff
+from tillframe.kernels import catalog, geotiff
 
 CAPTIONS = {
     "true_colour.png": "True colour",
@@ -130,10 +130,7 @@ def _paint(samples: np.ndarray, limits: np.ndarray, style: Style) -> list[np.nda
             colour[..., channel] = stretched.clip(0, 255)
     colour[~_is_visible(samples)] = 0
 
-    ndvi = np.full(samples.shape[:2], np.nan)
-    if samples.shape[2] >= max(style.red, style.nir):
-        red, nir = samples[..., style.red - 1], samples[..., style.nir - 1]
-        np.divide(nir - red, nir + red, out=ndvi, where=nir + red > 0)
+    ndvi = catalog.ndvi(samples, style.red, style.nir)
     shades = np.stack([np.interp(ndvi, (-1, 0, 1), channel) for channel in NDVI_COLOURS.T], axis=2)
     ndvi_map = np.nan_to_num(shades).astype(np.uint8)
     mask = MASK_COLOURS[(ndvi > style.threshold).astype(int)]

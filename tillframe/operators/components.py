@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.kernels import labelling
-from tillframe.session import send_with_tasks
 from tillframe.workspace import checkpoint
 
-send_with_tasks(labelling)
-
 # About 16 MB of edges, which one task labels in under a second.
 MAX_EDGES_PER_TASK = 1_000_000
 

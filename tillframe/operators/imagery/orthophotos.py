@@ -1,10 +1,11 @@
-"""Uploaded GeoTIFF files as a catalog and as pixel rows.
+"""Uploaded GeoTIFF files as a catalog, as summaries and as pixel rows.
 
-Python only checks and inflates the files. Their pixels then stream through the same aggregations
-as the pixel table, inside the task that read them, and only per-file results are shuffled.
+Cataloguing reads each file once and condenses every block of its rows to a few moments. Summaries
+and cover are aggregated from those, so neither files nor pixels are shuffled for them.
 """
 
-from typing import NamedTuple
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,58 +13,42 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillframe.functions.numbers import percent
 from tillframe.functions.spectral import STANDARD_INDEX, VegetationIndex
-from tillframe.kernels import geotiff
-from tillframe.operators.imagery.scenes import as_summary, spectral_measures
-from tillframe.session import send_with_tasks, task_count
+from tillframe.kernels import catalog, geotiff
+from tillframe.operators.imagery.scenes import STATISTICS, as_summary, ndvi_section, pooled
+from tillframe.session import task_count
 from tillframe.sources.schemas import BANDS, ORTHOPHOTO_FILES
 
-send_with_tasks(geotiff)
-
-_POSITION = ("file_id", "y", "x")
 _READER = "_reading_task"
+# A reading task may hold this many times its fair share of the pixels before they are dealt out.
 _MAX_SHARES = 3
 
 
-def catalog(files: DataFrame) -> DataFrame:
-    """One row per upload: its size and georeference, or the ``reason`` why it is unreadable.
+def describe(files: DataFrame, index: VegetationIndex = STANDARD_INDEX) -> DataFrame:
+    """The catalog: each upload's size, georeference and moments, or the ``reason`` it has none.
 
     This reads every file, so cache or checkpoint it before passing it to the functions below.
     """
-    described = from_arrow_schema(geotiff.CATALOG_SCHEMA, prefer_timestamp_ntz=True)
-    listed = files.select(*ORTHOPHOTO_FILES.names).mapInArrow(geotiff.describe_files, described)
-    return listed.withColumn(_READER, F.spark_partition_id())
-
-
-class Workload(NamedTuple):
-    """What a catalog says about the work of decoding its images."""
-
-    most_bands: int
-    # Whether one reading task has far more pixels than its share, and would finish long after.
-    is_lopsided: bool
-
-
-def workload(described: DataFrame) -> Workload:
-    """Measure the images of a catalog."""
-    samples = F.col("width").cast("bigint") * F.col("height") * F.col("band_count")
-    readers = described.groupBy(_READER).agg(
-        F.max("band_count").alias("bands"), F.sum(samples).alias("samples")
+    described = files.select(*ORTHOPHOTO_FILES.names).mapInArrow(
+        partial(catalog.describe_files, **asdict(index)),
+        from_arrow_schema(catalog.SCHEMA, prefer_timestamp_ntz=True),
     )
-    figures = readers.agg(F.max("bands"), F.max("samples"), F.sum("samples")).first()
-    most_bands, largest, total = (figure or 0 for figure in figures)
-    fair_share = max(geotiff.SAMPLES_PER_BLOCK, total / task_count(described.sparkSession))
-    return Workload(most_bands, largest > _MAX_SHARES * fair_share)
-
-
-def intact_files(described: DataFrame) -> DataFrame:
-    """The catalog's intact images."""
-    return described.where(_is_intact()).drop("reason", _READER)
+    threshold = F.lit(float(index.threshold))
+    return described.withColumns({"veg_threshold": threshold, _READER: F.spark_partition_id()})
 
 
 def as_scenes(described: DataFrame) -> DataFrame:
     """The catalog's intact images as a scene register. A file does not say when it was flown."""
-    names = {"file_id": "scene_id", "file_path": "input_file"}
-    scenes = intact_files(described).withColumnsRenamed(names)
-    return scenes.withColumn("captured_at", F.lit(None).cast("timestamp_ntz"))
+    return described.where(_is_intact()).select(
+        F.col("file_id").alias("scene_id"),
+        F.col("file_path").alias("input_file"),
+        "crs",
+        "geo_transform",
+        F.lit(None).cast("timestamp_ntz").alias("captured_at"),
+        "uploaded_at",
+        "width",
+        "height",
+        "band_count",
+    )
 
 
 def unreadable_files(described: DataFrame) -> DataFrame:
@@ -71,63 +56,70 @@ def unreadable_files(described: DataFrame) -> DataFrame:
     return described.where(~_is_intact()).select("file_id", "file_path", "uploaded_at", "reason")
 
 
-def decode_pixels(files: DataFrame, described: DataFrame) -> DataFrame:
-    """One row per pixel of each intact image, with at least six bands; null where it has fewer.
+def is_lopsided(described: DataFrame) -> bool:
+    """Whether one reading task has so many of the pixels that it would finish long after others."""
+    readers = described.groupBy(_READER).agg(F.sum(_pixel_count()).alias("pixels"))
+    largest, total = readers.agg(F.max("pixels"), F.sum("pixels")).fillna(0).first()
+    one_block = geotiff.SAMPLES_PER_BLOCK / len(BANDS)
+    return largest > _MAX_SHARES * max(one_block, total / task_count(described.sparkSession))
+
 
-    If the reading tasks are unevenly loaded, as by one huge image, blocks of rows are first dealt
-    out evenly. Otherwise the pixels are not shuffled at all.
+def decode_pixels(files: DataFrame, deal_out: bool = False) -> DataFrame:
+    """One row per pixel of each intact image, with its first six bands; null where it has fewer.
+
+    Pixels stay in the task that read their file, unless blocks of rows are first dealt out evenly.
     """
-    most_bands, is_lopsided = workload(described)
     blocks = files.select("file_id", "file_bytes").mapInArrow(
         geotiff.split_into_blocks, from_arrow_schema(geotiff.BLOCK_SCHEMA)
     )
-    if is_lopsided:
+    if deal_out:
         blocks = blocks.repartition(task_count(files.sparkSession), "file_id", "first_row")
 
     pixel, band_count = F.col("pixel"), F.col("band_count")
     last_pixel = (F.size("samples") / band_count).cast("int") - 1
-    samples = [
-        F.when(band_count > band, F.get("samples", pixel * band_count + band))
-        for band in range(max(most_bands, len(BANDS)))
-    ]
     return blocks.withColumn("pixel", F.explode(F.sequence(F.lit(0), last_pixel))).select(
-        "file_id",
+        F.col("file_id").alias("scene_id"),
         (F.col("first_row") + (pixel / F.col("width")).cast("int")).alias("y"),
         (pixel % F.col("width")).alias("x"),
-        *(sample.alias(f"b{number}") for number, sample in enumerate(samples, 1)),
+        *(
+            F.when(band_count > offset, F.get("samples", pixel * band_count + offset)).alias(band)
+            for offset, band in enumerate(BANDS)
+        ),
     )
 
 
-def image_summaries(
-    described: DataFrame, pixels: DataFrame, index: VegetationIndex = STANDARD_INDEX
-) -> DataFrame:
+def image_summaries(described: DataFrame) -> DataFrame:
     """One nested summary per intact image. Transparent pixels count throughout."""
-    bands = [name for name in pixels.columns if name not in _POSITION]
-    measured = pixels.groupBy("file_id").agg(*spectral_measures(index, bands))
-    own_bands = F.slice("per_band", 1, F.col("band_count"))
-    images = intact_files(described).join(measured, "file_id").withColumn("per_band", own_bands)
+    is_ndvi = F.col("band") == catalog.NDVI
+    numbered = F.struct("band", F.struct(*STATISTICS).alias("figures"))
+    measured = (
+        pooled(_parts(described).repartition("file_id"), ["file_id", "band"])
+        .groupBy("file_id")
+        .agg(
+            F.sort_array(F.collect_list(F.when(~is_ndvi, numbered)))["figures"].alias("per_band"),
+            *(F.max(F.when(is_ndvi, F.col(name))).alias(name) for name in STATISTICS),
+        )
+    )
+    figures = {name: F.col(name) for name in STATISTICS}
+    ndvi = ndvi_section(figures, F.col("veg_threshold"), _vegetation_percent())
+    images = described.join(measured, "file_id").withColumn("ndvi", ndvi)
     return as_summary(images, "file_id", "file_path")
 
 
-def upload_cover(
-    described: DataFrame, pixels: DataFrame, index: VegetationIndex = STANDARD_INDEX
-) -> DataFrame:
+def upload_cover(described: DataFrame) -> DataFrame:
     """One row per upload with its vegetation cover, as :func:`cover_by_path` takes it."""
-    vegetated = F.count_if(index.is_vegetation())
-    cover = pixels.groupBy("file_id").agg(
-        F.count("*").alias("pixel_count"),
-        vegetated.alias("vegetated_pixels"),
-        percent(vegetated, F.count("*")).alias("vegetation_percent"),
-        F.avg(index.ndvi()).alias("ndvi_mean"),
-    )
-    uploads = described.select(
+    ndvi = pooled(_parts(described).where(F.col("band") == catalog.NDVI), ["file_id"])
+    return described.join(ndvi, "file_id", "left").select(
         "file_path",
         F.lit(1).alias("upload_count"),
         (~_is_intact()).cast("int").alias("unreadable_count"),
         "uploaded_at",
         "file_id",
+        _pixel_count().alias("pixel_count"),
+        "vegetated_pixels",
+        _vegetation_percent().alias("vegetation_percent"),
+        F.col("mean").alias("ndvi_mean"),
     )
-    return uploads.join(cover, "file_id", "left")
 
 
 def cover_by_path(uploads: DataFrame) -> DataFrame:
@@ -142,5 +134,17 @@ def cover_by_path(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _parts(described: DataFrame) -> DataFrame:
+    return described.select("file_id", F.inline("parts"))
+
+
 def _is_intact() -> Column:
     return F.col("reason").isNull()
+
+
+def _pixel_count() -> Column:
+    return F.col("width").cast("bigint") * F.col("height")
+
+
+def _vegetation_percent() -> Column:
+    return percent("vegetated_pixels", _pixel_count())

@@ -8,11 +8,8 @@ from tillframe.functions.spectral import STANDARD_INDEX, VegetationIndex
 from tillframe.kernels import labelling
 from tillframe.operators.components import connected_components
 from tillframe.operators.imagery.vegetation import ndvi_map
-from tillframe.session import send_with_tasks
 from tillframe.workspace import checkpoint
 
-send_with_tasks(labelling)
-
 TILE_SIZE = 512
 
 

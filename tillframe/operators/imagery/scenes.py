@@ -4,9 +4,9 @@ Each is one aggregation that combines before the shuffle, so a huge scene costs
 share of the scan. Standard deviations are population ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.functions.numbers import percent, varies
@@ -20,6 +20,8 @@ from tillframe.sources.schemas import BANDS
 
 REGISTER_COLUMNS = ("input_file", "crs", "geo_transform")
 STATISTICS = ("min", "max", "mean", "std")
+# The aggregates from which the statistics of several parts can be pooled.
+MOMENTS = {"count": F.count, "min": F.min, "max": F.max, "mean": F.avg, "variance": F.var_pop}
 
 
 def statistics(value: Column) -> dict[str, Column]:
@@ -29,6 +31,28 @@ def statistics(value: Column) -> dict[str, Column]:
     return {name: aggregate.cast("double") for name, aggregate in zip(STATISTICS, aggregates)}
 
 
+def pooled(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``count`` and ``STATISTICS`` of each group, from the ``MOMENTS`` of its few parts.
+
+    Variance is pooled about the group's own mean, which keeps it accurate for near-constant bands.
+    """
+    size, mean, group = F.col("count"), F.col("mean"), Window.partitionBy(*by)
+    group_mean = F.try_divide(F.sum(size * mean).over(group), F.sum(size).over(group))
+    squares = size * (F.col("variance") + F.pow(mean - group_mean, 2))
+    deviation = F.sqrt(F.try_divide(F.sum("squares"), F.sum(size)))
+    return (
+        parts.withColumn("squares", squares)
+        .groupBy(*by)
+        .agg(
+            F.coalesce(F.sum(size), F.lit(0)).alias("count"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
+            F.try_divide(F.sum(size * mean), F.sum(size)).alias("mean"),
+            F.when(F.min("min") == F.max("max"), 0.0).otherwise(deviation).alias("std"),
+        )
+    )
+
+
 def scene_metadata(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     """Size, band count, coordinate system and resolution of every scene, registered or not."""
     extents = pixels.groupBy("scene_id").agg(F.count("*").alias("pixel_count"), *_extent())
@@ -46,62 +70,33 @@ def band_stats(pixels: DataFrame) -> DataFrame:
     Each pixel is aggregated once, as opaque or not, and the two parts are pooled afterwards.
     """
     per_band = [
-        F.struct(
-            F.lit(number).alias("band"),
-            F.count(band).alias("count"),
-            F.min(band).alias("min"),
-            F.max(band).alias("max"),
-            F.avg(band).alias("mean"),
-            F.var_pop(band).alias("variance"),
-        )
+        F.struct(F.lit(number).alias("band"), *(of(band).alias(n) for n, of in MOMENTS.items()))
         for number, band in enumerate(BANDS, 1)
     ]
-    opaque = F.coalesce(is_opaque(), F.lit(False)).alias("opaque")
-    scopes = F.when(F.col("opaque"), F.lit(["all", "opaque"])).otherwise(F.lit(["all"]))
+    in_scope = (F.col("scope") == "all") | F.col("opaque")
     parts = (
-        pixels.groupBy("scene_id", opaque)
+        pixels.groupBy("scene_id", is_opaque().alias("opaque"))
         .agg(F.array(*per_band).alias("bands"))
-        .select("scene_id", scopes.alias("scopes"), F.explode("bands").alias("part"))
         .withColumn("scope", F.explode(F.lit(["all", "opaque"])))
-        .select(
-            "scene_id",
-            "part.band",
-            "scope",
-            F.when(F.array_contains("scopes", F.col("scope")), F.col("part")).alias("part"),
-        )
-    )
-    size, mean = F.col("part.count"), F.col("part.mean")
-    total, low, high = F.sum(size), F.min("part.min"), F.max("part.max")
-    larger_share = F.try_divide(F.max(size), total)
-    between_parts = larger_share * (1 - larger_share) * F.pow(F.max(mean) - F.min(mean), 2)
-    within_parts = F.try_divide(F.sum(size * F.col("part.variance")), total)
-    return parts.groupBy("scene_id", "band", "scope").agg(
-        F.coalesce(total, F.lit(0)).alias("value_count"),
-        low.alias("min_value"),
-        high.alias("max_value"),
-        F.try_divide(F.sum(size * mean), total).alias("mean_value"),
-        F.when(low == high, 0.0).otherwise(F.sqrt(within_parts + between_parts)).alias("std_value"),
+        .select("scene_id", "opaque", "scope", F.inline("bands"))
+        .withColumns({name: F.when(in_scope, F.col(name)) for name in MOMENTS})
     )
+    names = {"count": "value_count", **{name: f"{name}_value" for name in STATISTICS}}
+    return pooled(parts, ["scene_id", "band", "scope"]).withColumnsRenamed(names)
 
 
-def spectral_measures(index: VegetationIndex, bands: Sequence[str] = BANDS) -> list[Column]:
-    """Aggregates: the ``per_band`` statistics and the ``ndvi`` section of a summary."""
-
-    def fields(value: Column) -> list[Column]:
-        return [aggregate.alias(name) for name, aggregate in statistics(value).items()]
-
-    ndvi = F.struct(
-        (F.count(index.ndvi()) > 0).alias("computed"),
-        *fields(index.ndvi()),
-        F.lit(float(index.threshold)).alias("veg_threshold"),
-        percent(F.count_if(index.is_vegetation()), F.count("*")).alias("vegetation_percent"),
+def ndvi_section(figures: Mapping[str, Column], threshold: Column, cover: Column) -> Column:
+    """The ``ndvi`` section of a summary, from the index's ``STATISTICS`` and the percent cover."""
+    return F.struct(
+        figures["mean"].isNotNull().alias("computed"),
+        *_named(figures),
+        threshold.alias("veg_threshold"),
+        cover.alias("vegetation_percent"),
     )
-    per_band = F.array(*(F.struct(*fields(F.col(band))) for band in bands))
-    return [per_band.alias("per_band"), ndvi.alias("ndvi")]
 
 
 def as_summary(measured: DataFrame, key: str, source: str) -> DataFrame:
-    """Lay out an image's metadata and :func:`spectral_measures` as the summary document."""
+    """Lay out an image's metadata, ``per_band`` statistics and ``ndvi`` as its summary."""
     names = F.transform("per_band", lambda _, position: F.concat(F.lit("band_"), position + 1))
     return measured.select(
         key,
@@ -120,7 +115,12 @@ def scene_summaries(
     pixels: DataFrame, scenes: DataFrame, index: VegetationIndex = STANDARD_INDEX
 ) -> DataFrame:
     """One nested summary per scene that has pixels. Transparent pixels count throughout."""
-    measured = pixels.groupBy("scene_id").agg(*_extent(), *spectral_measures(index))
+    cover = percent(F.count_if(index.is_vegetation()), F.count("*"))
+    measured = pixels.groupBy("scene_id").agg(
+        *_extent(),
+        F.array(*(F.struct(*_named(statistics(F.col(band)))) for band in BANDS)).alias("per_band"),
+        ndvi_section(statistics(index.ndvi()), F.lit(float(index.threshold)), cover).alias("ndvi"),
+    )
     described = measured.join(scenes.select("scene_id", *REGISTER_COLUMNS), "scene_id", "left")
     return as_summary(described, "scene_id", "input_file")
 
@@ -142,6 +142,10 @@ def summary_by_band(summaries: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def _extent() -> list[Column]:
     """Aggregates: how many bands hold any value, and the width and height that the pixels span."""
     return [

@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from tillframe.functions.numbers import all_finite, finite
 from tillframe.kernels import leaf_boxes
 from tillframe.operators.yields.training import PREDICTION, SEED, NoModel, require_features
-from tillframe.session import send_with_tasks
 from tillframe.sources import paths
 from tillframe.sources.schemas import FEATURES, LABEL
 from tillframe.sources.tables import small_table
 from tillframe.workspace import scratch_folder
 
-send_with_tasks(leaf_boxes)
-
 MAX_ROWS_PER_TRAINING_TASK = 1_000_000
 # A task's histograms of the open tree nodes cannot spill. Bounding them costs a few more passes.
 HISTOGRAM_MEGABYTES = 32

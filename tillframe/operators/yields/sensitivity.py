@@ -14,9 +14,6 @@ from tillframe.operators.joins import union_all
 from tillframe.operators.yields.forest import ForestModel
 from tillframe.operators.yields.profiling import typical_conditions
 from tillframe.operators.yields.training import PREDICTION, YieldModel
-from tillframe.session import send_with_tasks
-
-send_with_tasks(leaf_boxes)
 
 WHAT_IF_STEPS = 40
 DEPENDENCE_STEPS = 30

@@ -6,7 +6,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.operators.sales.summaries import SALE_COLUMNS, stack_report
-from tillframe.sources import paths
 from tillframe.sources.streams import replay_in_arrival_order, stream_table
 from tillframe.sources.tables import load_table
 from tillframe.streaming import fields, ingest, totals, users, windows
@@ -15,8 +14,6 @@ from tillframe.workspace import scratch_folder
 
 Job = TypeVar("Job", bound=StreamJob)
 
-REPLAY_STEPS = 2
-
 
 def _drained(
     spark: SparkSession,
@@ -32,10 +29,10 @@ def _drained(
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., Job], *columns: str) -> Job:
     """Feed a job the sales in order of arrival, restarting it from its checkpoint at each step."""
-    folder = scratch_folder(spark, "replay")
+    output = scratch_folder(spark, "stream")
     sales = load_table(spark, data_dir, "shop_transactions").select(*columns, "arrived_at")
-    for stream in replay_in_arrival_order(sales, paths.join(folder, "landing"), REPLAY_STEPS):
-        finished = job(stream, paths.join(folder, "output")).catch_up()
+    for stream in replay_in_arrival_order(sales):
+        finished = job(stream, output).catch_up()
     return finished
 
 

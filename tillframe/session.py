@@ -3,10 +3,9 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from types import ModuleType
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -61,15 +60,6 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-def send_with_tasks(*modules: ModuleType) -> None:
-    """Pickle these modules' functions by value, so executors need not have this package.
-
-    The modules may import only one another, the standard library, NumPy and PyArrow.
-    """
-    for module in modules:
-        cloudpickle.register_pickle_by_value(module)
-
-
 def concurrently(spark: SparkSession, /, **actions: Callable[[], Result]) -> dict[str, Result]:
     """Run independent Spark actions side by side and return their results by name.
 

@@ -55,14 +55,15 @@ def deliver(
 ) -> Delivery:
     """Write each result to the subfolder of its name, in place of an earlier edition.
 
-    Nothing else in ``folder`` is touched. A failed write raises.
+    Nothing else in ``folder`` is touched, not even a subfolder of that name from another source.
+    A failed write raises.
     """
     spark = next(iter(results.values())).sparkSession
+    locations = {name: _claim(spark, folder, _folder_name(name)) for name in results}
 
     def write(name: str) -> int:
-        location = paths.join(folder, _folder_name(name))
-        rows = write_table(results[name], location, fmt, partition_by)
-        log.info("Wrote %d rows to %s", rows, location)
+        rows = write_table(results[name], locations[name], fmt, partition_by, replace=True)
+        log.info("Wrote %d rows to %s", rows, locations[name])
         return rows
 
     row_counts = concurrently(spark, **{name: partial(write, name) for name in results})
@@ -81,6 +82,15 @@ def export_results(
     return deliver(results, paths.join(base, _folder_name(run_id)), "csv")
 
 
+def _claim(spark: SparkSession, folder: str, name: str) -> str:
+    """A result's location, marked as ours. A rerun may replace only what bears that mark."""
+    location, mark = paths.join(folder, name), paths.join(folder, f"_{name}.delivered")
+    if paths.exists(spark, location) and not paths.exists(spark, mark):
+        raise FileExistsError(f"{location} exists and is not an earlier edition of this result")
+    paths.touch(spark, mark)
+    return location
+
+
 def _folder_name(name: str) -> str:
     """Refuse names that would lead outside the output folder or hide from Spark's readers."""
     if not re.fullmatch(r"[^\W_][\w.-]*", name):

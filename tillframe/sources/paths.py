@@ -1,4 +1,4 @@
-"""File system look-ups through Hadoop, so that they work wherever Spark can read."""
+"""File system operations through Hadoop, so that they work wherever Spark can read."""
 
 import re
 
@@ -29,6 +29,19 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file, unless there is a file already."""
+    filesystem, path = locate(spark, location)
+    filesystem.createNewFile(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new location on the same file system."""
+    (filesystem, old), (_, new) = locate(spark, source), locate(spark, target)
+    if not filesystem.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def escape_glob(location: str) -> str:
     """A Hadoop glob pattern that matches this location and no other."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -1,18 +1,23 @@
 """Unbounded sources: files landing in a folder, a message broker, and replays of stored tables."""
 
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillframe.functions.clock import epoch_micros, from_epoch_micros, from_instant
+from tillframe.functions.clock import epoch_micros, from_instant
+from tillframe.functions.columns import label_by_upper_edge
 from tillframe.sources import paths
-from tillframe.sources.schemas import TABLES
+from tillframe.sources.schemas import ORTHOPHOTO_FILES, TABLES
 from tillframe.sources.tables import read_options, table_path
+from tillframe.sources.tiffs import TIFF, tiff_uploads
+from tillframe.workspace import scratch_folder
 
 # A backlog is worked off in micro-batches of about this size, so that a failure loses little.
 BYTES_PER_BATCH = 512 * 2**30
+ROWS_PER_REPLAY_STEP = 10_000_000_000
 
 
 def file_stream(
@@ -23,15 +28,16 @@ def file_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the files that land in a folder, or one existing file, with a declared schema."""
-    reader = spark.readStream.schema(schema).options(**read_options(fmt)).format(fmt)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if paths.is_file(spark, location):
         # The file source takes only folders and patterns, so the name is spelled as a pattern.
         location = f"{paths.escape_glob(location[:-1])}[{location[-1]}]"
-    return reader.load(location)
+    if fmt == TIFF and schema == ORTHOPHOTO_FILES:
+        return tiff_uploads(reader, location)
+    return reader.schema(schema).options(**read_options(fmt)).format(fmt).load(location)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,24 +62,24 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def replay_in_arrival_order(table: DataFrame, landing: str, steps: int) -> Iterator[DataFrame]:
+def replay_in_arrival_order(table: DataFrame, min_steps: int = 2) -> Iterator[DataFrame]:
     """Feed a stored table to a job that depends on the order of arrival.
 
-    The table's history is cut into up to ``steps`` periods with about equally many rows. Each
-    iteration adds the next period to the ``landing`` folder and yields the stream over that
-    folder; the caller lets its job catch up before asking for more. Rows that arrived at the same
-    instant stay together.
+    The table is copied once to scratch storage, cut into periods with about equally many rows. Each
+    iteration lands the next period and yields the stream over all that has landed; the caller lets
+    its job catch up before asking for more. Rows that arrived at the same instant stay together.
     """
-    fractions = [step / steps for step in range(steps)]
-    starts = table.agg(F.percentile_approx(epoch_micros("arrived_at"), fractions, 100)).first()[0]
-    cuts = [from_epoch_micros(F.lit(start)) for start in sorted(set(starts or []))[1:]]
-    for start, end in zip([None, *cuts], [*cuts, None]):
-        table.where(_arrived_between(start, end)).write.mode("append").parquet(landing)
-        stream = table.sparkSession.readStream.schema(table.schema)
-        yield stream.parquet(landing)
-
-
-def _arrived_between(start: Column | None, end: Column | None) -> Column:
-    arrived = F.col("arrived_at")
-    after_start = F.lit(True) if start is None else arrived >= start
-    return after_start if end is None else after_start & (arrived < end)
+    spark = table.sparkSession
+    folder, landing = scratch_folder(spark, "history"), scratch_folder(spark, "landing")
+    timed = table.withColumn("_arrival", epoch_micros("arrived_at"))
+    steps = max(min_steps, math.ceil(table.count() / ROWS_PER_REPLAY_STEP))
+    fractions = [(step + 1) / steps for step in range(steps)]
+    ends = timed.agg(F.percentile_approx("_arrival", fractions, 50 * steps)).first()[0]
+    periods = dict(enumerate([*sorted(set(ends or []))[:-1], math.inf]))
+    period = label_by_upper_edge(F.col("_arrival"), periods).alias("period")
+    timed.select(*table.columns, period).write.parquet(folder, "append", partitionBy="period")
+
+    for number in periods:
+        if paths.exists(spark, waiting := paths.join(folder, f"period={number}")):
+            paths.move(spark, waiting, paths.join(landing, str(number)))
+        yield spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True)

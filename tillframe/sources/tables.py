@@ -10,7 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillframe.sources import paths
-from tillframe.sources.schemas import TABLES, as_schema, check_schema
+from tillframe.sources.schemas import ORTHOPHOTO_FILES, TABLES, as_schema, check_schema
+from tillframe.sources.tiffs import TIFF, tiff_uploads
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -51,8 +52,11 @@ def read_table(
 ) -> DataFrame:
     """Read a file or folder with a declared schema.
 
-    Parquet is checked against the schema at once, and CSV headers as the files are read.
+    Parquet is checked against the schema at once, and CSV headers as the files are read. Uploaded
+    images can also be read straight from a folder, with the format ``tiff``.
     """
+    if fmt == TIFF and schema == ORTHOPHOTO_FILES:
+        return tiff_uploads(spark.read, location)
     options = read_options(fmt)
     if fmt == "parquet":
         check_schema(spark.read.parquet(location).schema, schema, location)
@@ -60,13 +64,17 @@ def read_table(
 
 
 def write_table(
-    frame: DataFrame, location: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    location: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    replace: bool = False,
 ) -> int:
     """Write ``frame`` as the table at ``location`` and return its number of rows."""
     written = Observation()
     counted = frame.observe(written, F.count("*").alias("rows"))
     writer = counted.write.options(**_WRITE_OPTIONS[fmt], partitionOverwriteMode="static")
-    writer.save(location, format=fmt, mode="overwrite", partitionBy=list(partition_by))
+    writer.save(location, fmt, "overwrite" if replace else "error", list(partition_by))
     return written.get["rows"]
 
 

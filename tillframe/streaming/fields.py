@@ -47,11 +47,10 @@ class OrthophotoCover(StreamJob):
         self.unreadable = self.append_table("unreadable", self.UNREADABLE_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(orthophotos.catalog(batch)) as catalog:
-            self.unreadable.append(orthophotos.unreadable_files(catalog), batch_id)
-            pixels = orthophotos.decode_pixels(batch, catalog)
-            uploads = orthophotos.upload_cover(catalog, pixels, self.index)
-            stored = self.cover.lookup(catalog.select("file_path"), batch_id)
+        with cached(orthophotos.describe(batch, self.index)) as described:
+            self.unreadable.append(orthophotos.unreadable_files(described), batch_id)
+            uploads = orthophotos.upload_cover(described)
+            stored = self.cover.lookup(described.select("file_path"), batch_id)
             self.cover.upsert(orthophotos.cover_by_path(uploads.unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillframe-")
+        folder = _new_folder(spark, tempfile.gettempdir(), "local")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -31,7 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
-    folder = paths.join(shared_folder(spark), f"tillframe-{label}-{uuid.uuid4().hex}")
+    return _new_folder(spark, shared_folder(spark), label)
+
+
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = paths.join(parent, f"tillframe-{label}-{uuid.uuid4().hex}")
     filesystem, path = paths.locate(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
