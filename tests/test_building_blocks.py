@@ -96,6 +96,14 @@ def test_running_spreads_one_key_and_one_instant_over_all_tasks(spark, many_part
     assert largest_task_share(counted) < 0.3
 
 
+@pytest.mark.parametrize("pile", [0, 20_000])
+def test_copies_count_once_however_many_there_are(spark, either_way, pile):
+    twice_each = F.greatest(F.floor(F.col("id") / 2), F.lit(0)).alias("id")
+    rows = spark.range(-pile, 20_000).select(twice_each).withColumn("key", F.col("id") * 0)
+    counted = running(rows, ["key"], ["id"], {"place": sum_so_far(F.lit(1))}, distinct=True)
+    assert_same_rows(counted, [(n, 0, n + 1) for n in range(10_000)])
+
+
 def test_only_large_groups_are_cut_and_their_slices_are_in_order(spark):
     rows = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     sliced = find_cuts(rows, ["key"], ["id"]).apply(rows)
@@ -104,6 +112,7 @@ def test_only_large_groups_are_cut_and_their_slices_are_in_order(spark):
     assert len(set(hot)) > 4
     assert has_hot_group(rows.withColumn("key", F.col("id") * 0), ["key"])
     assert not has_hot_group(rows, ["id"])
+    assert find_cuts(rows, [], ["key"]).has_pile and not find_cuts(rows, [], ["id"]).has_pile
 
 
 def test_ranks_run_on_across_partitions(spark, many_partitions):

@@ -46,6 +46,7 @@ SPECIFIED = [
     (streams.stream_batch_progress, streams_sql.BATCH_PROGRESS),
     (streams.tumbling_sales, streams_sql.TUMBLING_SALES),
     (streams.sliding_sales, streams_sql.SLIDING_SALES),
+    (streams.stream_trailing_metrics, streams_sql.TRAILING_MINUTES),
     (streams.fraud_bursts, streams_sql.FRAUD_BURSTS),
     (streams.stream_live_dashboard, streams_sql.LIVE_DASHBOARD),
     (streams.stream_user_sessions, sales_sql.USER_SESSIONS),

@@ -22,6 +22,7 @@ JOBS = {
     "batch-progress": (windows.BatchProgress, TRANSACTIONS),
     "tumbling-sales": (windows.TumblingSales, TRANSACTIONS),
     "sliding-sales": (windows.SlidingSales, TRANSACTIONS),
+    "trailing-metrics": (windows.TrailingMetrics, TRANSACTIONS),
     "fraud-bursts": (windows.FraudBursts, TRANSACTIONS),
     "closed-windows": (windows.ClosedWindows, TRANSACTIONS),
     "live-dashboard": (windows.LiveDashboard, TRANSACTIONS),

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillframe.functions.columns import ColumnOrName, as_column
+from tillframe.functions.columns import ColumnOrName, all_of, as_column
 from tillframe.functions.numbers import add_present
 from tillframe.operators.joins import join_null_safe
 from tillframe.operators.slicing import IS_CUT, SLICE, find_cuts
@@ -87,20 +87,24 @@ def running(
     by: Sequence[str],
     order: Sequence[str],
     measures: Mapping[str, RunningMeasure],
-    sample_from: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add a column per measure, taking each ``by`` group in ascending ``order``.
 
-    ``order`` names numeric columns without nulls or NaN. If ``rows`` is costly to compute, pass as
-    ``sample_from`` a cheaper frame with the same ``by`` and ``order`` columns and about the same
-    distribution, such as the rows before deduplication.
+    ``order`` names numeric columns without nulls or NaN, and only copies of a row may tie in it.
+    With ``distinct``, copies count once. They are dropped as each slice is sorted, which needs no
+    shuffle of its own unless one row has so many that they must be merged beforehand.
     """
-    cuts = find_cuts(rows if sample_from is None else sample_from, by, order)
+    cuts = find_cuts(rows, by, order)
     if not cuts:
         whole_group = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumns({n: m.within_slice(whole_group) for n, m in measures.items()})
+        kept = _without_copies(rows, whole_group, order) if distinct else rows
+        return kept.withColumns({n: m.within_slice(whole_group) for n, m in measures.items()})
 
-    sliced = cuts.apply(rows)
+    sliced = cuts.apply(rows.distinct() if distinct and cuts.has_pile else rows)
+    one_slice = Window.partitionBy(*by, IS_CUT, SLICE).orderBy(*order)
+    if distinct:
+        sliced = _without_copies(sliced, one_slice, order)
     summaries = (
         sliced.where(IS_CUT)
         .groupBy(*by, SLICE)
@@ -113,9 +117,13 @@ def running(
         *(m.across_slices(F.col(n), slices).alias(f"_carried_{n}") for n, m in measures.items()),
     )
 
-    one_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
     partial = sliced.withColumns({n: m.within_slice(one_slice) for n, m in measures.items()})
     return join_null_safe(partial, F.broadcast(carried), [*by, SLICE], "left").select(
         *rows.columns,
         *(m.combine(F.col(n), F.col(f"_carried_{n}")).alias(n) for n, m in measures.items()),
     )
+
+
+def _without_copies(rows: DataFrame, window: WindowSpec, order: Sequence[str]) -> DataFrame:
+    is_copy = all_of(F.lag(column).over(window).eqNullSafe(F.col(column)) for column in order)
+    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")

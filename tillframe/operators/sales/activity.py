@@ -66,7 +66,7 @@ def user_running_totals(sales: DataFrame) -> DataFrame:
     """Each user's count, spend and pause after every sale, by event time. Repeats count once."""
     timed = timed_user_sales(sales).select("txn_id", "user_id", "ts", "amount")
     totals = running(
-        timed.distinct().withColumn("micros", epoch_micros("ts")),
+        timed.withColumn("micros", epoch_micros("ts")),
         by=["user_id"],
         order=["micros", "txn_id"],
         measures={
@@ -74,7 +74,7 @@ def user_running_totals(sales: DataFrame) -> DataFrame:
             "running_cents": sum_so_far(cents("amount")),
             "previous_ts": max_before("ts"),
         },
-        sample_from=timed.withColumn("micros", epoch_micros("ts")),
+        distinct=True,
     )
     return totals.select(
         "txn_id",
@@ -141,11 +141,10 @@ def located_purchases(sales: DataFrame) -> DataFrame:
 def region_hops(purchases: DataFrame, within_seconds: int = HOP_SECONDS) -> DataFrame:
     """Purchases made close in time to the user's previous one, but in another region.
 
-    Takes :func:`located_purchases` and follows the order of arrival. A repeated row comes right
-    after its original, in the same region, so it raises nothing and needs no deduplication.
+    Takes :func:`located_purchases` and follows the order of arrival. Repeats count once.
     """
     before = {"before": previous(F.struct("txn_id", "region", "ts"))}
-    pairs = running(purchases, ["user_id"], ["arrival", "txn_id"], before).select(
+    pairs = running(purchases, ["user_id"], ["arrival", "txn_id"], before, distinct=True).select(
         "txn_id",
         "user_id",
         "region",

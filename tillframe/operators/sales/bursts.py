@@ -87,7 +87,7 @@ def _spans_by_sweep(sales: DataFrame, span_seconds: int) -> DataFrame:
     """Every sale's span, from running sums that it is added to once and subtracted from once."""
     is_priced = F.col("cents_change").isNotNull()
     swept = running(
-        _sweep_steps(sales.distinct(), span_seconds),
+        _sweep_steps(sales, span_seconds),
         by=["user_id"],
         order=["moment", "phase", "txn_id"],
         measures={
@@ -96,7 +96,7 @@ def _spans_by_sweep(sales: DataFrame, span_seconds: int) -> DataFrame:
             "span_cents": sum_so_far("cents_change"),
             "span_first_ts": min_so_far("ts"),
         },
-        sample_from=_sweep_steps(sales, span_seconds),
+        distinct=True,
     )
     return swept.where(F.col("phase") == _READ)
 

@@ -8,6 +8,8 @@ work is shared: every row is processed, and results are the same wherever the cu
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,9 @@ MIN_SLICE_ROWS = "spark.tillframe.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 5_000_000
 SLICES_PER_TASK = 8
+DRAWS_PER_SLICE = 8
 # Bounds the collected sample, and with it any table of one row per slice that is broadcast.
-MAX_CUTS = 100_000
+MAX_CUTS = 64_000
 
 _GROUP = "_group_hash"
 _POSITION = "_position"
@@ -34,12 +37,14 @@ _POSITION = "_position"
 class Cuts:
     """Where the large ``by`` groups are cut, as sorted (group hash, *order) positions.
 
-    It is false if no group needs cutting.
+    It is false if no group needs cutting. ``has_pile`` says that very many rows share one position,
+    so that no cut can part them.
     """
 
     by: Sequence[str]
     order: Sequence[str]
     positions: Sequence[tuple]
+    has_pile: bool
 
     def __bool__(self) -> bool:
         return bool(self.positions)
@@ -67,31 +72,36 @@ class Cuts:
 
 def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts:
     """Cuts for the large groups. ``order`` names numeric columns without nulls or NaN."""
-    sample = _one_row_per_slice(rows, by, order)
-    hits = Counter(position[0] for position in sample)
-    return Cuts(by, order, sorted({position for position in sample if hits[position[0]] > 1}))
+    sample = sorted(_sample(rows, by, order))
+    positions = set()
+    for _, members in groupby(sample, key=itemgetter(0)):
+        draws = list(members)
+        slices = len(draws) // DRAWS_PER_SLICE
+        positions.update(draws[len(draws) * number // slices] for number in range(1, slices))
+    return Cuts(by, order, sorted(positions), has_pile=_most_hits(sample) > DRAWS_PER_SLICE)
 
 
 def has_hot_group(rows: DataFrame, by: Sequence[ColumnOrName]) -> bool:
     """Whether some group is more than one task's fair share of the work."""
-    hits = Counter(_one_row_per_slice(rows, by, []))
-    return max(hits.values(), default=0) > SLICES_PER_TASK
+    return _most_hits(_sample(rows, by, [])) > DRAWS_PER_SLICE * SLICES_PER_TASK
 
 
-def _one_row_per_slice(
-    rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[str]
-) -> list[tuple]:
-    """The (group hash, *order) of randomly drawn rows; none if the table is too small to slice."""
+def _sample(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[str]) -> list[tuple]:
+    """The (group hash, *order) of a few rows per slice; none if the table is too small to slice."""
     spark, row_count = rows.sparkSession, rows.count()
     even_share = row_count / (SLICES_PER_TASK * task_count(spark))
     least = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min(even_share, MAX_SLICE_ROWS), row_count / MAX_CUTS, least)
+    slice_rows = max(min(even_share, MAX_SLICE_ROWS), row_count / MAX_CUTS, least, DRAWS_PER_SLICE)
     if row_count < 3 * slice_rows:
         return []
-    drawn = _with_group_hash(rows.sample(fraction=1 / slice_rows, seed=0), by)
+    drawn = _with_group_hash(rows.sample(fraction=DRAWS_PER_SLICE / slice_rows, seed=0), by)
     return [tuple(row) for row in drawn.select(_GROUP, *order).collect()]
 
 
+def _most_hits(sample: Sequence[tuple]) -> int:
+    return max(Counter(sample).values(), default=0)
+
+
 def _with_group_hash(rows: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """The hash stands in for the group, which keeps cuts small. A collision only adds cuts."""
     return rows.withColumn(_GROUP, F.xxhash64(F.lit(0), *by))

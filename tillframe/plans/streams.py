@@ -82,6 +82,11 @@ def sliding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, data_dir, windows.SlidingSales).result()
 
 
+def stream_trailing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics over the last 60 seconds of sales, as of every ten seconds."""
+    return _drained(spark, data_dir, windows.TrailingMetrics).result()
+
+
 def fraud_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with more than three sales in one 30-second window."""
     return _drained(spark, data_dir, windows.FraudBursts).result()

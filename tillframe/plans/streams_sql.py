@@ -42,6 +42,13 @@ FROM (SELECT *, {window_start("ts", 10)} - to_seconds(unnest([0, 10, 20])) AS wi
 GROUP BY window_start, region
 """
 
+TRAILING_MINUTES = f"""
+SELECT window_end - INTERVAL 60 SECOND AS window_start, window_end, {BASICS}, {AMOUNT_RANGE}
+FROM (SELECT *, {window_start("ts", 10)} + to_seconds(unnest(range(10, 70, 10))) AS window_end
+      FROM {SALES} WHERE ts IS NOT NULL)
+GROUP BY window_end
+"""
+
 FRAUD_BURSTS = f"""
 SELECT {window_start("ts", 30)} AS window_start, window_start + INTERVAL 30 SECOND AS window_end,
        user_id, {BASICS}, {TIME_RANGE}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillframe.functions.clock import MINUTE, floor_to, seconds
 from tillframe.operators.ranking import descending, top_per_group, updated_leaders
 from tillframe.operators.sales import arrivals, windows
-from tillframe.operators.sales.summaries import BASICS, TOTALS, summarise
+from tillframe.operators.sales.summaries import AMOUNT_RANGE, BASICS, TOTALS, summarise
 from tillframe.session import concurrently
 from tillframe.sources.sinks import in_period_of
 from tillframe.streaming.job import AggregateTable, StreamJob, combine_streams, stream_part
@@ -49,6 +49,22 @@ class SlidingSales(AggregateTable):
         super().__init__(sliding, output, ["window_start", *by])
 
 
+class TrailingMetrics(AggregateTable):
+    """Keeps count, total, mean and extremes of the last minute's sales, as of every ten seconds."""
+
+    def __init__(
+        self,
+        sales: DataFrame,
+        output: str,
+        size_seconds: int = MINUTE,
+        slide_seconds: int = windows.SLIDE_SECONDS,
+        delay_seconds: int | None = None,
+    ):
+        measures = (*BASICS, *AMOUNT_RANGE)
+        metrics = windows.windowed(sales, size_seconds, [], measures, delay_seconds, slide_seconds)
+        super().__init__(metrics, output, ["window_end"])
+
+
 class FraudBursts(AggregateTable):
     """Stores one alert per user and window with too many sales, and keeps its figures current."""
 
