@@ -17,7 +17,8 @@ from tests.comparing import (
 from tillframe.jobs import sales as jobs
 from tillframe.operators.sales import activity, arrivals, bursts, summaries, uploads, windows
 from tillframe.plans import sales_sql
-from tillframe.sources.tables import FORMATS, load_table, write_table
+from tillframe.sources.schemas import RECORDS
+from tillframe.sources.tables import FORMATS, load_table, read_table, write_table
 
 
 @pytest.fixture
@@ -231,6 +232,24 @@ def test_loading_twice_stores_each_record_once(spark, table, awkward_dir, tmp_pa
     assert_same_table(loaded.read("quarantine").select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("fmt", "line"),
+    [("csv", "7,seven,2025-03-30T01:40:00,u,p,1,r,f"), ("json", '{"record_id": 7,')],
+)
+def test_a_broken_line_is_quarantined_as_it_was_written(spark, table, tmp_path, fmt, line):
+    # The broken lines are made up for the test.
+    good = (1, 1, "2025-03-30T01:40:00", "u", "p", "1", "r", "f")
+    write_table(table("txn_records", [good]), str(tmp_path / "good"), fmt)
+    upload = tmp_path / f"upload.{fmt}"
+    upload.write_text(next(tmp_path.glob(f"good/*.{fmt}")).read_text() + line + "\n")
+
+    loaded = jobs.load_transactions(spark, str(upload), str(tmp_path / "out"), fmt)
+    assert loaded.row_counts == {"transactions": 1, "quarantine": 1}
+    assert rows_of(loaded.read("quarantine").select("status", "raw_line")) == [("bad_line", line)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_table(spark, str(upload), RECORDS, fmt).collect()
+
+
 def test_merging_again_or_out_of_order_changes_nothing(spark, table, awkward_dir, tmp_path):
     ledger = jobs.Ledger(spark, str(tmp_path))
     records = table("txn_records", awkward.records())

@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tillframe.sources.exports import export_results
 from tillframe.sources.schemas import MESSAGES, TRANSACTIONS, SchemaError
 from tillframe.sources.sinks import AppendTable, DistinctTable, KeyedTable
-from tillframe.sources.streams import kafka_messages, replay_in_arrival_order
+from tillframe.sources.streams import file_stream, kafka_messages, replay_in_arrival_order
 from tillframe.sources.tables import FORMATS, read_table, small_table, write_table
 
 
@@ -39,11 +39,12 @@ def test_every_value_survives_a_round_trip(spark, table, tmp_path, fmt):
     assert_same_rows(read_table(spark, location, TRANSACTIONS, fmt), rows)
 
 
-def test_a_schema_error_names_every_problem(spark, table, tmp_path):
+@pytest.mark.parametrize("read", [read_table, file_stream])
+def test_a_schema_error_names_every_problem(spark, table, tmp_path, read):
     wrong = table("shop_transactions", [sale(1, 0)]).drop("region").withColumn("amount", F.lit("1"))
     write_table(wrong, str(tmp_path / "table"))
     with pytest.raises(SchemaError, match="amount is string, not double; region is missing"):
-        read_table(spark, str(tmp_path / "table"), TRANSACTIONS)
+        read(spark, str(tmp_path / "table"), TRANSACTIONS)
 
 
 def test_csv_with_other_headers_is_refused(spark, pairs, tmp_path):

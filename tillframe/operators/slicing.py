@@ -72,34 +72,34 @@ class Cuts:
 
 def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts:
     """Cuts for the large groups. ``order`` names numeric columns without nulls or NaN."""
-    sample = sorted(_sample(rows, by, order))
+    hits = _sample(rows, by, order)
     positions = set()
-    for _, members in groupby(sample, key=itemgetter(0)):
+    for _, members in groupby(sorted(hits.elements()), key=itemgetter(0)):
         draws = list(members)
         slices = len(draws) // DRAWS_PER_SLICE
         positions.update(draws[len(draws) * number // slices] for number in range(1, slices))
-    return Cuts(by, order, sorted(positions), has_pile=_most_hits(sample) > DRAWS_PER_SLICE)
+    return Cuts(by, order, sorted(positions), has_pile=_most(hits) > DRAWS_PER_SLICE)
 
 
 def has_hot_group(rows: DataFrame, by: Sequence[ColumnOrName]) -> bool:
     """Whether some group is more than one task's fair share of the work."""
-    return _most_hits(_sample(rows, by, [])) > DRAWS_PER_SLICE * SLICES_PER_TASK
+    return _most(_sample(rows, by, [])) > DRAWS_PER_SLICE * SLICES_PER_TASK
 
 
-def _sample(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[str]) -> list[tuple]:
-    """The (group hash, *order) of a few rows per slice; none if the table is too small to slice."""
+def _sample(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[str]) -> Counter[tuple]:
+    """Hits per (group hash, *order) of a few draws per slice; none if the table is too small."""
     spark, row_count = rows.sparkSession, rows.count()
     even_share = row_count / (SLICES_PER_TASK * task_count(spark))
     least = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min(even_share, MAX_SLICE_ROWS), row_count / MAX_CUTS, least, DRAWS_PER_SLICE)
     if row_count < 3 * slice_rows:
-        return []
+        return Counter()
     drawn = _with_group_hash(rows.sample(fraction=DRAWS_PER_SLICE / slice_rows, seed=0), by)
-    return [tuple(row) for row in drawn.select(_GROUP, *order).collect()]
+    return Counter({row[:-1]: row[-1] for row in drawn.groupBy(_GROUP, *order).count().collect()})
 
 
-def _most_hits(sample: Sequence[tuple]) -> int:
-    return max(Counter(sample).values(), default=0)
+def _most(hits: Counter[tuple]) -> int:
+    return max(hits.values(), default=0)
 
 
 def _with_group_hash(rows: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:

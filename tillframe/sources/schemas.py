@@ -18,6 +18,8 @@ FEATURES = ("rain_mm", "soil_moisture", "fertilizer", "sun_hours", "input_cost",
 LABEL = "tch"
 # Red, green, blue, near infrared, red edge and opacity.
 BANDS = ("b1", "b2", "b3", "b4", "b5", "b6")
+# Holds a line of CSV or JSON that does not fit its schema; null on other rows.
+RAW_LINE = "raw_line"
 
 # (stored, declared) types that Spark's Parquet reader converts without loss.
 _READABLE_AS = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillframe.functions.clock import epoch_micros, from_instant
 from tillframe.functions.columns import label_by_upper_edge
 from tillframe.sources import paths
-from tillframe.sources.schemas import ORTHOPHOTO_FILES, TABLES
+from tillframe.sources.schemas import ORTHOPHOTO_FILES, TABLES, check_schema
 from tillframe.sources.tables import read_options, table_path
 from tillframe.sources.tiffs import TIFF, tiff_uploads
 from tillframe.workspace import scratch_folder
@@ -27,7 +28,12 @@ def file_stream(
     fmt: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the files that land in a folder, or one existing file, with a declared schema."""
+    """Stream the files that land in a folder, or one existing file, with a declared schema.
+
+    Parquet files that have landed already are checked against the schema.
+    """
+    if fmt == "parquet":
+        _check_landed(spark, location, schema)
     if files_per_batch:
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -40,6 +46,15 @@ def file_stream(
     return reader.schema(schema).options(**read_options(fmt)).format(fmt).load(location)
 
 
+def _check_landed(spark: SparkSession, location: str, schema: StructType) -> None:
+    try:
+        check_schema(spark.read.parquet(location).schema, schema, location)
+    except AnalysisException as error:
+        is_still_empty = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not is_still_empty:
+            raise
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the declared tables of a data folder, as a stream of its files in any order."""
     return file_stream(spark, table_path(data_dir, name), TABLES[name])

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillframe.sources import paths
-from tillframe.sources.schemas import ORTHOPHOTO_FILES, TABLES, as_schema, check_schema
+from tillframe.sources.schemas import ORTHOPHOTO_FILES, RAW_LINE, TABLES, as_schema, check_schema
 from tillframe.sources.tiffs import TIFF, tiff_uploads
 
 FORMATS = ("parquet", "csv", "json")
@@ -32,15 +32,16 @@ _WRITE_OPTIONS = {
 
 
 def read_options(fmt: str) -> dict[str, str]:
-    """Reader options that undo what :func:`write_table` does."""
+    """Reader options that undo what :func:`write_table` does, and fail on a malformed line."""
     if fmt not in FORMATS:
         raise ValueError(f"Unknown format {fmt!r}; choose from {', '.join(FORMATS)}")
     if fmt != "csv":
-        return {}
+        return {"mode": "FAILFAST"}
     # A bare empty field is null and a quoted one is empty text. Spark tells them apart only if
     # its null marker is some other text, so it gets one that no data holds.
     return {
         **_CSV_DIALECT,
+        "mode": "FAILFAST",
         "multiLine": "true",
         "enforceSchema": "false",
         "nullValue": uuid.uuid4().hex,
@@ -52,7 +53,7 @@ def read_table(
 ) -> DataFrame:
     """Read a file or folder with a declared schema.
 
-    Parquet is checked against the schema at once, and CSV headers as the files are read. Uploaded
+    Parquet is checked against the schema at once, and text as the files are read. Uploaded
     images can also be read straight from a folder, with the format ``tiff``.
     """
     if fmt == TIFF and schema == ORTHOPHOTO_FILES:
@@ -63,6 +64,17 @@ def read_table(
     return spark.read.schema(schema).options(**options).format(fmt).load(location)
 
 
+def read_leniently(
+    spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet"
+) -> DataFrame:
+    """Like :func:`read_table`, but a malformed line of text gives a row with its ``raw_line``."""
+    if fmt == "parquet":
+        return read_table(spark, location, schema)
+    options = read_options(fmt) | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_LINE}
+    reader = spark.read.schema(StructType([*schema, StructField(RAW_LINE, StringType())]))
+    return reader.options(**options).format(fmt).load(location)
+
+
 def write_table(
     frame: DataFrame,
     location: str,
