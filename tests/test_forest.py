@@ -17,7 +17,7 @@ from tillframe.plans import yields_sql
 from tillframe.sources.schemas import FEATURES, SchemaError
 from tillframe.sources.tables import load_table
 
-SMALL = ForestSettings(trees=5, max_depth=4)
+SMALL = ForestSettings(trees=5, max_depth=4, min_grove_rows=100)
 
 
 class Yardstick:
@@ -161,6 +161,19 @@ def test_the_recommendation_is_the_best_of_all_scenarios(table, small_forest):
     assert_same_rows(scenarios.best_scenario(options, ["plot_id"]), expected)
 
 
+def test_groves_share_the_trees_and_are_about_as_accurate(split, yardstick):
+    model = forest_fit(training_rows(split), settings=ForestSettings(trees=50, min_grove_rows=400))
+    scored = model.predict(held_out_rows(split)).toPandas()
+    assert [grove.getNumTrees for grove in model.groves] == [16, 17, 17]
+    assert accuracy(scored.tch, scored.tch_pred)[0] > yardstick.accuracy()[0] - 0.1
+
+
+@pytest.mark.parametrize(("rows", "groves"), [(1, 1), (59_999, 1), (130_000, 4), (10**12, 120)])
+def test_only_large_tables_are_dealt_among_groves(rows, groves):
+    sizes = ForestSettings().grove_sizes(rows)
+    assert (len(sizes), sum(sizes)) == (groves, 120)
+
+
 def test_row_order_and_test_labels_do_not_change_the_forest(small_forest, awkward_plots):
     split = train_test_split(awkward_plots.orderBy(F.rand(1)).repartition(5))
     spoilt = split.withColumn("tch", F.when(F.col("is_test"), 0.0).otherwise(F.col("tch")))

@@ -13,6 +13,7 @@ from tillframe.plans import (
     yields,
     yields_sql,
 )
+from tillframe.plans.catalog import named_queries
 
 SPECIFIED = [
     (sales.transaction_report, sales_sql.TRANSACTION_REPORT),
@@ -107,3 +108,12 @@ def test_query_matches_its_sql(spark, awkward_dir, query, sql):
 @every_query
 def test_query_matches_its_sql_without_any_rows(spark, empty_dir, query, sql):
     assert_same_table(query(spark, empty_dir), run_sql(sql, empty_dir))
+
+
+@pytest.mark.parametrize("name", sorted(set(named_queries()) - {q.__name__ for q, _ in SPECIFIED}))
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    result = named_queries()[name](spark, empty_dir)
+    if name == "approx_describe_columns":
+        assert [row[1:] for row in result.collect()] == [(0, *[None] * 6)] * 7
+    else:
+        assert result.isEmpty()

@@ -35,6 +35,7 @@ HELP = {
     "max_depth": "greatest depth of a tree",
     "max_bins": "candidate thresholds per feature",
     "min_leaf_rows": "fewest plots in a leaf",
+    "min_grove_rows": "fewest plots that a group of trees learns from, if there are more",
     "red": "red band, counted from 1",
     "nir": "near infrared band, counted from 1",
     "threshold": "only values strictly above this count",

@@ -22,7 +22,7 @@ IS_CUT = "_is_cut"
 
 # A session setting: slices of fewer rows than this are not worth a second pass over the data.
 MIN_SLICE_ROWS = "spark.tillframe.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_SLICE_ROWS = 5_000_000
 SLICES_PER_TASK = 8
 DRAWS_PER_SLICE = 8
