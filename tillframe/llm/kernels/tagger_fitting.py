@@ -1,0 +1,112 @@
+"""Fit the toxicity tagger to a bounded sample of labelled texts."""
+
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tillframe.llm.kernels.arrays import changes, ranges
+from tillframe.llm.kernels.hashing import gram_hashes
+from tillframe.llm.kernels.tagger import Tagger, Tokens, forward_backward, peak_mass
+
+ITERATIONS = 40
+L2_PENALTY = 0.1
+# A cue is at least this much commoner in toxic texts, and has at least this log-likelihood ratio.
+MIN_LIFT = 8.0
+MIN_EVIDENCE = 6.0
+# A word is tagged if its evidence is at least this share of the strongest in its text.
+MIN_SHARE_OF_STRONGEST = 0.3
+
+
+def fit_tagger(sample: pa.RecordBatch) -> Tagger:
+    """Fit to rows of ``text``, ``is_toxic`` and ``toxic_spans``, which may be null."""
+    sample = sample.filter(_originals(Tokens(sample["text"])))
+    tokens, is_toxic = Tokens(sample["text"]), sample["is_toxic"].to_numpy(zero_copy_only=False)
+    numbered = pc.dictionary_encode(tokens.features.ravel())
+    columns = numbered.indices.to_numpy().astype(np.intp).reshape(tokens.features.shape)
+
+    annotated = sample["toxic_spans"].is_valid().to_numpy(zero_copy_only=False)
+    tags = _inferred_tags(tokens, columns, is_toxic) & ~annotated[tokens.rows]
+    tags[_words_under(tokens, sample["toxic_spans"])] = True
+
+    # Features that no toxic word has could only be pushed below a bias that is low already.
+    used = np.unique(columns[tokens.kinds[tags]])
+    renumbered = np.full(len(numbered.dictionary), len(used))
+    renumbered[used] = np.arange(len(used))
+    weights = _maximise_likelihood(tokens, renumbered[columns], tags, len(used))
+    tagger = Tagger(numbered.dictionary.to_numpy()[used], weights[: len(used)], *weights[-2:])
+    masses = peak_mass(tokens, tagger.marginals(tokens))
+    return replace(tagger, half_score_mass=_best_threshold(masses, is_toxic))
+
+
+def _originals(tokens: Tokens) -> np.ndarray:
+    """False for texts that mostly repeat earlier ones, whose rare words would pass for cues."""
+    starts = tokens.window_starts(3)
+    numbers, rows = pc.dictionary_encode(gram_hashes(tokens.hashes, 3)[starts]), tokens.rows[starts]
+    first_row = np.full(len(numbers.dictionary), len(tokens.counts))
+    np.minimum.at(first_row, numbers.indices.to_numpy(), rows)
+    repeated = rows[first_row[numbers.indices.to_numpy()] < rows]
+    return np.bincount(repeated, minlength=len(tokens.counts)) <= 0.7 * tokens.counts
+
+
+def _inferred_tags(tokens: Tokens, columns: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Tag the words that best explain why their text is labelled toxic."""
+    n_texts, n_features = len(is_toxic), columns.max(initial=0) + 1
+    toxic, clean = np.zeros((2, n_features))
+    for features in columns.T:
+        pairs = np.sort(features[tokens.kinds] * n_texts + tokens.rows)
+        feature, row = np.divmod(pairs[changes(pairs)], n_texts)
+        toxic += np.bincount(feature[is_toxic[row]], minlength=n_features)
+        clean += np.bincount(feature[~is_toxic[row]], minlength=n_features)
+
+    prior, rate = (is_toxic.sum() + 1) / (n_texts + 2), (toxic + 0.01) / (toxic + clean + 0.02)
+    evidence = toxic * np.log(rate / prior) + clean * np.log((1 - rate) / (1 - prior))
+    is_cue = (evidence >= MIN_EVIDENCE) & (toxic / prior >= MIN_LIFT * clean / (1 - prior))
+    strength = (evidence * is_cue)[columns].max(axis=1)[tokens.kinds] * is_toxic[tokens.rows]
+    strongest = np.zeros(n_texts)
+    np.maximum.at(strongest, tokens.rows, strength)
+    return strength > MIN_SHARE_OF_STRONGEST * strongest[tokens.rows]
+
+
+def _words_under(tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
+    """The words that overlap their text's spans of characters."""
+    flat, owners = spans.flatten(), pc.list_parent_indices(spans).to_numpy() << 32
+    starts, ends = (
+        (tokens.rows << 32) + tokens.character_offsets(edge, tokens.rows)
+        for edge in (tokens.starts, tokens.ends)
+    )
+    first = np.searchsorted(ends, owners + flat.field("start").to_numpy(), "right")
+    stop = np.searchsorted(starts, owners + flat.field("end").to_numpy())
+    return ranges(first, (stop - first).clip(0))
+
+
+def _maximise_likelihood(
+    tokens: Tokens, columns: np.ndarray, tags: np.ndarray, n_features: int
+) -> np.ndarray:
+    """The feature weights, a zero for unused features, the bias and the stickiness, by Rprop."""
+    weights = np.zeros(n_features + 3)
+    weights[-2] = np.log((tags.sum() + 1e-3) / (len(tags) + 1e3))
+    tagged_pairs = (tags[1:] & tags[:-1] & (tokens.rows[1:] == tokens.rows[:-1])).sum()
+    steps, previous = np.full(len(weights), 0.2), np.zeros(len(weights))
+    for _ in range(ITERATIONS if tags.any() else 0):
+        scores = weights[-2] + weights[columns].sum(axis=1)
+        marginals, expected_pairs = forward_backward(tokens, scores, weights[-1])
+        errors = np.bincount(tokens.kinds, tags - marginals)
+        gradient = np.bincount(columns.ravel(), errors.repeat(columns.shape[1]), len(weights))
+        gradient[-1] = tagged_pairs - expected_pairs
+        gradient -= L2_PENALTY * weights
+        gradient[-3:-1] = 0.0, errors.sum()
+
+        agreement = gradient * previous
+        steps = np.select([agreement > 0, agreement < 0], [steps * 1.2, steps / 2], steps)
+        previous = np.where(agreement < 0, 0.0, gradient)
+        weights += np.sign(previous) * steps
+    return weights
+
+
+def _best_threshold(masses: np.ndarray, is_toxic: np.ndarray) -> float:
+    """The middle one of the thresholds that misjudge the fewest texts."""
+    candidates = np.geomspace(0.1, 2.5, 33)
+    mistakes = ((masses >= candidates[:, None]) != is_toxic).sum(axis=1)
+    return float(np.median(candidates[mistakes == mistakes.min()]))
