@@ -33,16 +33,20 @@ def chain(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return mix(left * GOLDEN + right)
 
 
-def byte_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The hash of each range of bytes, read eight at a time."""
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from the start of each range, as a little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data) + 1, "<i8", padded, strides=(1,))
-    hashes = mix(eight_from[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths * GOLDEN
+    return eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hash of each range of bytes, read eight at a time."""
+    hashes = mix(leading_bytes(data, starts, lengths)) + lengths * GOLDEN
     longer = np.flatnonzero(lengths > 8)
     blocks = (lengths[longer] - 1) // 8
     owner, skipped = np.repeat(longer, blocks), 8 * ranges(1, blocks)
-    rest = eight_from[starts[owner] + skipped] & _FIRST_BYTES[(lengths[owner] - skipped).clip(0, 8)]
+    rest = leading_bytes(data, starts[owner] + skipped, lengths[owner] - skipped)
     hashes[longer] += run_sums(chain(mix(rest), skipped), offsets_of(blocks))
     return hashes
 

@@ -5,13 +5,14 @@ is toxic too. A clean tag scores 0.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillframe.llm.kernels.arrays import Columns, changes, records_by_row
-from tillframe.llm.kernels.hashing import byte_hashes, chain
+from tillframe.llm.kernels.arrays import Columns, balanced_slices, changes, records_by_row
+from tillframe.llm.kernels.hashing import chain, leading_bytes, mix
 from tillframe.llm.kernels.words import ALPHANUMERIC, Words
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
@@ -19,6 +20,9 @@ PREFIX_BYTES = (4, 5, 6, 7, 8)
 STRETCH_WORDS = 300
 
 _MAX_LOG_ODDS = 30.0
+_TOLERANCE = 1e-11
+_FULL_SWEEPS = 3
+_WORDS_IN_CACHE = 12_000
 
 
 class Tokens(Words):
@@ -32,10 +36,8 @@ class Tokens(Words):
         example[self.kinds] = np.arange(len(self.kinds))
 
         starts, lengths = self.starts[example], self.ends[example] - self.starts[example]
-        prefixes = [
-            chain(byte_hashes(self.data, starts, np.minimum(lengths, size)), size)
-            for size in PREFIX_BYTES
-        ]
+        head = leading_bytes(self.data, starts, lengths)
+        prefixes = [chain(mix(head << 8 * (8 - size)), size) for size in PREFIX_BYTES]
         self.features = np.column_stack([self.hashes[example], *prefixes, lengths.clip(max=20)])
 
 
@@ -76,8 +78,17 @@ def forward_backward(
     tokens: Tokens, scores: np.ndarray, stickiness: float
 ) -> tuple[np.ndarray, float]:
     """Each word's chance of being toxic, and the expected number of toxic pairs of neighbours."""
-    odds = np.exp(scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))[tokens.kinds]
-    same_text = tokens.rows[1:] == tokens.rows[:-1]
+    odds = np.exp(scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+    marginals, toxic_pairs = np.empty(len(tokens.kinds)), 0.0
+    for texts in balanced_slices(tokens.counts, _WORDS_IN_CACHE):
+        words = slice(tokens.bounds[texts.start], tokens.bounds[texts.stop])
+        marginals[words], pairs = _infer(odds[tokens.kinds[words]], tokens.rows[words], stickiness)
+        toxic_pairs += pairs
+    return marginals, toxic_pairs
+
+
+def _infer(odds: np.ndarray, rows: np.ndarray, stickiness: float) -> tuple[np.ndarray, float]:
+    same_text = rows[1:] == rows[:-1]
     coupling = np.where(same_text, np.exp(stickiness), 1.0)
     from_left = odds * _messages(odds, coupling)
     backward = _messages(odds[::-1], coupling[::-1])[::-1]
@@ -93,12 +104,14 @@ def _messages(odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
     forgets quickly, so this ends after a few sweeps however long the texts are.
     """
     messages = np.ones(len(odds))
-    messages[1:] = (1 + coupling * odds[:-1]) / (1 + odds[:-1])
-    changed = np.flatnonzero(np.abs(messages - 1) * odds > 1e-12)
+    for _ in range(_FULL_SWEEPS):
+        belief, before = (odds * messages)[:-1], messages.copy()
+        messages[1:] = (1 + coupling * belief) / (1 + belief)
+    changed = np.flatnonzero(np.abs(messages - before) > _TOLERANCE * before)
     while len(changed := changed[changed < len(coupling)]):
         belief = odds[changed] * messages[changed]
         updated = (1 + coupling[changed] * belief) / (1 + belief)
-        moved = np.abs(updated / messages[changed + 1] - 1) > 1e-12
+        moved = np.abs(updated / messages[changed + 1] - 1) > _TOLERANCE
         messages[changed + 1] = updated
         changed = changed[moved] + 1
     return messages
@@ -106,8 +119,9 @@ def _messages(odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
 
 def peak_mass(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     """Per text, the greatest expected number of toxic words in ``STRETCH_WORDS``."""
-    running = np.append(0.0, np.cumsum(marginals))
-    stops = np.minimum(np.arange(len(marginals)) + STRETCH_WORDS, tokens.bounds[tokens.rows + 1])
     peaks = np.zeros(len(tokens.counts))
-    np.maximum.at(peaks, tokens.rows, running[stops] - running[:-1])
+    for row, (start, stop) in enumerate(pairwise(tokens.bounds.tolist())):
+        running = marginals[start:stop].cumsum()
+        running[STRETCH_WORDS:] -= running[:-STRETCH_WORDS]
+        peaks[row] = running.max(initial=0.0)
     return peaks

@@ -1,19 +1,21 @@
 """Fit the toxicity tagger to a bounded sample of labelled texts."""
 
+from copy import copy
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillframe.llm.kernels.arrays import changes, ranges
-from tillframe.llm.kernels.hashing import gram_hashes
+from tillframe.llm.kernels.hashing import chain, gram_hashes
 from tillframe.llm.kernels.tagger import Tagger, Tokens, forward_backward, peak_mass
 
 ITERATIONS = 40
 L2_PENALTY = 0.1
 # A cue is at least this much commoner in toxic texts, and has at least this log-likelihood ratio.
-MIN_LIFT = 8.0
+MIN_LIFT = 20.0
 MIN_EVIDENCE = 6.0
 # A word is tagged if its evidence is at least this share of the strongest in its text.
 MIN_SHARE_OF_STRONGEST = 0.3
@@ -85,6 +87,11 @@ def _maximise_likelihood(
     tokens: Tokens, columns: np.ndarray, tags: np.ndarray, n_features: int
 ) -> np.ndarray:
     """The feature weights, a zero for unused features, the bias and the stickiness, by Rprop."""
+    # Most words have the same few features, and need only be scored once.
+    alike = pc.dictionary_encode(reduce(chain, columns.T)).indices.to_numpy().astype(np.intp)
+    tokens = copy(tokens)
+    tokens.kinds, columns = alike[tokens.kinds], columns[np.unique(alike, return_index=True)[1]]
+
     weights = np.zeros(n_features + 3)
     weights[-2] = np.log((tags.sum() + 1e-3) / (len(tags) + 1e3))
     tagged_pairs = (tags[1:] & tags[:-1] & (tokens.rows[1:] == tokens.rows[:-1])).sum()
@@ -107,6 +114,6 @@ def _maximise_likelihood(
 
 def _best_threshold(masses: np.ndarray, is_toxic: np.ndarray) -> float:
     """The middle one of the thresholds that misjudge the fewest texts."""
-    candidates = np.geomspace(0.1, 2.5, 33)
+    candidates = np.geomspace(0.2, 2.5, 33)
     mistakes = ((masses >= candidates[:, None]) != is_toxic).sum(axis=1)
     return float(np.median(candidates[mistakes == mistakes.min()]))
