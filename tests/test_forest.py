@@ -13,11 +13,13 @@ from tillframe.jobs import yields as jobs
 from tillframe.operators.yields import evaluation, scenarios, sensitivity
 from tillframe.operators.yields.forest import ForestSettings, feature_importance, forest_fit
 from tillframe.operators.yields.training import held_out_rows, train_test_split, training_rows
-from tillframe.plans import yields_sql
+from tillframe.plans import yields, yields_sql
 from tillframe.sources.schemas import FEATURES, SchemaError
 from tillframe.sources.tables import load_table
 
-SMALL = ForestSettings(trees=5, max_depth=4, min_grove_rows=100)
+SMALL = ForestSettings(trees=5, max_depth=4)
+FIGURES = "train_rows bigint, test_rows bigint, r2 double, mae double"
+CHOICE = "fertilizer double, sun_hours double, tch_pred double, cost double, profit double"
 
 
 class Yardstick:
@@ -41,6 +43,24 @@ class Yardstick:
         """How far ``tch_pred`` is from least squares on average, in deviations of the yield."""
         return np.abs(rows.tch_pred - self.predict(rows)).mean() / self.spread
 
+    def steps(self, feature, count):
+        return np.linspace(self.usable[feature].min(), self.usable[feature].max(), count)
+
+    def assert_nearly_as_accurate(self, r2, mae):
+        linear_r2, linear_mae = self.accuracy()
+        assert r2 > linear_r2 - 0.1 and mae < 1.3 * linear_mae
+
+    def assert_plausible_ranking(self, features, importances):
+        correlations = self.usable[list(FEATURES)].corrwith(self.usable.tch).abs()
+        assert sorted(features) == sorted(FEATURES)
+        assert set(features[:2]) == set(correlations.nlargest(2).index)
+        assert importances.is_monotonic_decreasing and importances.min() >= 0
+        assert importances.sum() == pytest.approx(1)
+
+
+def or_else(values, default):
+    return values.where(np.isfinite(values), default)
+
 
 def accuracy(actual, predicted):
     errors = actual - predicted
@@ -53,13 +73,29 @@ def yardstick(sample_dir):
 
 
 @pytest.fixture(scope="module")
-def split(spark, sample_dir):
-    return train_test_split(load_table(spark, sample_dir, "plots"))
+def run_query(spark, sample_dir):
+    """Runs a query, checks its columns and key, and returns its rows. The forest is fitted once."""
+    fits, fit = [], yields._forest
+
+    def fit_once(plots):
+        fits[:] = fits or [fit(plots)]
+        return fits[0]
+
+    def run(query, columns, *key):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(yields, "_forest", fit_once)
+            result = query(spark, sample_dir)
+        assert ", ".join(map(" ".join, result.dtypes)) == columns
+        rows = result.toPandas()
+        assert not rows.duplicated(list(key)).any()
+        return rows.sort_values(list(key))
+
+    return run
 
 
 @pytest.fixture(scope="module")
-def forest(split):
-    return forest_fit(training_rows(split))
+def plans(sample_dir):
+    return run_sql(yields_sql.CURRENT_PLANS, sample_dir).to_pandas().sort_values("plot_id")
 
 
 @pytest.fixture(scope="module")
@@ -72,65 +108,133 @@ def small_forest(awkward_plots):
     return forest_fit(training_rows(train_test_split(awkward_plots)), settings=SMALL)
 
 
-def test_held_out_accuracy_is_close_to_least_squares(forest, split, yardstick):
-    scored = forest.predict(held_out_rows(split)).toPandas()
-    (r2, mae), (linear_r2, linear_mae) = accuracy(scored.tch, scored.tch_pred), yardstick.accuracy()
-    assert sorted(scored.plot_id) == sorted(yardstick.test.plot_id)
-    assert r2 > linear_r2 - 0.1 and mae < 1.3 * linear_mae
+def test_held_out_accuracy_is_close_to_least_squares(run_query, yardstick):
+    scored = run_query(yields.forest_fit, "plot_id bigint, tch double, tch_pred double", "plot_id")
+    assert dict(zip(scored.plot_id, scored.tch)) == dict(yardstick.test[["plot_id", "tch"]].values)
+    yardstick.assert_nearly_as_accurate(*accuracy(scored.tch, scored.tch_pred))
     assert scored.tch_pred.between(yardstick.train.tch.min(), yardstick.train.tch.max()).all()
 
 
-def test_the_most_correlated_features_matter_most(spark, forest, yardstick):
-    ranking = feature_importance(spark, forest).toPandas()
-    correlations = yardstick.usable[list(FEATURES)].corrwith(yardstick.usable.tch).abs()
-    assert set(ranking.feature[:2]) == set(correlations.nlargest(2).index)
-    assert ranking.importance.is_monotonic_decreasing and ranking.importance.min() >= 0
-    assert ranking.importance.sum() == pytest.approx(1)
-    assert feature_importance(spark, forest, k=3).count() == 3
-
-
-def test_what_if_curves_rise_from_typical_conditions(forest, split, yardstick):
-    swept = ["fertilizer", "rain_mm", "soil_moisture"]
-    curves = sensitivity.what_if(forest, split, swept).toPandas()
-    assert len(curves) == 120
-    for feature, curve in curves.sort_values("step_no").groupby("feature"):
-        observed = yardstick.usable[feature]
-        steps = np.linspace(observed.min(), observed.max(), 40)
-        assert list(curve[feature]) == pytest.approx(steps)
-        for other in set(FEATURES) - {feature}:
-            assert list(curve[other]) == pytest.approx([yardstick.usable[other].median()] * 40)
+def test_the_most_correlated_features_matter_most(spark, run_query, yardstick, small_forest):
+    columns = "rank_no int, feature string, importance double"
+    ranking = run_query(yields.feature_importance, columns, "rank_no")
+    yardstick.assert_plausible_ranking(list(ranking.feature), ranking.importance)
+    assert feature_importance(spark, small_forest, k=3).count() == 3
+
+
+def test_what_if_curves_rise_from_typical_conditions(run_query, yardstick):
+    columns = "feature string, step_no int, feature_value double, tch_pred double"
+    curves = run_query(yields.what_if, columns, "feature", "step_no")
+    assert set(curves.feature) == {"fertilizer", "rain_mm", "soil_moisture"}
+    for feature, curve in curves.groupby("feature"):
+        assert list(curve.feature_value) == pytest.approx(yardstick.steps(feature, 40))
         assert curve.tch_pred.iloc[-1] > curve.tch_pred.iloc[0]
-        assert yardstick.distance(curve) < 0.5
+        inputs = {**yardstick.usable.median(), feature: curve.feature_value}
+        assert yardstick.distance(curve.assign(**inputs)) < 0.5
+
+
+def test_what_if_holds_the_other_features_at_their_medians(small_forest, awkward_plots):
+    split = train_test_split(awkward_plots)
+    curve = sensitivity.what_if(small_forest, split, ["rain_mm"]).toPandas()
+    usable = split.toPandas()
+    for other in set(FEATURES) - {"rain_mm"}:
+        assert list(curve[other]) == pytest.approx([usable[other].median()] * 40)
 
 
-@pytest.mark.parametrize(
-    ("sweeps", "limit"), [([[name] for name in FEATURES], 0.5), ([["rain_mm", "fertilizer"]], 0.7)]
-)
-def test_partial_dependence_follows_least_squares(forest, split, yardstick, sweeps, limit):
-    points = sensitivity.partial_dependence(forest, split, sweeps).toPandas()
+def test_partial_dependence_follows_least_squares(run_query, yardstick):
+    columns = "feature string, step_no int, feature_value double, "
+    columns += "plot_count bigint, mean_pred double"
+    points = run_query(yields.partial_dependence, columns, "feature", "step_no")
+    assert set(points.feature) == set(FEATURES)
     assert set(points.plot_count) == {len(yardstick.usable)}
-    for sweep in sweeps:
-        curve = points[points.features.map(tuple) == tuple(sweep)]
-        swept = dict(zip(sweep, np.stack(curve["values"]).T))
-        inputs = curve.assign(**{**yardstick.usable.mean(), **swept}, tch_pred=curve.mean_pred)
-        assert len(curve) == 30 ** len(sweep)
-        assert yardstick.distance(inputs) < limit
-
-
-def test_plan_scores_and_recommendations_follow_least_squares(spark, sample_dir, forest, yardstick):
-    planned = load_table(spark, sample_dir, "planned_plots")
-    plans = run_sql(yields_sql.CURRENT_PLANS, sample_dir).to_pandas()
-    scores = scenarios.plan_scores(planned, forest).toPandas().merge(plans, on="plot_id")
-    assert list(scores.scored) == list(np.isfinite(scores[list(FEATURES)]).all(axis=1))
+    for feature, curve in points.groupby("feature"):
+        assert list(curve.feature_value) == pytest.approx(yardstick.steps(feature, 30))
+        inputs = {**yardstick.usable.mean(), feature: curve.feature_value}
+        assert yardstick.distance(curve.assign(**inputs, tch_pred=curve.mean_pred)) < 0.5
+
+
+def test_the_surface_of_rain_and_fertilizer_follows_least_squares(run_query, yardstick):
+    columns = "rain_step int, fertilizer_step int, rain_mm double, fertilizer double, "
+    columns += "plot_count bigint, mean_pred double"
+    points = run_query(yields.partial_dependence_pair, columns, "rain_step", "fertilizer_step")
+    assert len(points) == 900 and set(points.plot_count) == {len(yardstick.usable)}
+    for feature, step in (("rain_mm", points.rain_step), ("fertilizer", points.fertilizer_step)):
+        assert list(points[feature]) == pytest.approx(yardstick.steps(feature, 30)[step])
+    others = yardstick.usable.drop(columns=["rain_mm", "fertilizer"]).mean()
+    assert yardstick.distance(points.assign(**others, tch_pred=points.mean_pred)) < 0.7
+
+
+def test_forests_of_all_three_sizes_are_nearly_as_accurate(run_query, yardstick):
+    sweep = run_query(yields.forest_size_sweep, f"tree_count int, {FIGURES}", "tree_count")
+    assert list(sweep.tree_count) == [40, 120, 300] and sweep.r2.is_unique
+    for row in sweep.itertuples():
+        assert (row.train_rows, row.test_rows) == (len(yardstick.train), len(yardstick.test))
+        yardstick.assert_nearly_as_accurate(row.r2, row.mae)
+
+
+def test_the_comparison_puts_the_forest_near_least_squares(run_query, yardstick):
+    models = run_query(yields.model_comparison, f"model string, {FIGURES}", "model")
+    figures = {row.model: (row.r2, row.mae) for row in models.itertuples()}
+    assert list(figures) == ["forest", "linear_3", "linear_6", "mean"]
+    assert figures["linear_6"] == pytest.approx(yardstick.accuracy())
+    yardstick.assert_nearly_as_accurate(*figures["forest"])
+
+
+def test_the_study_holds_metrics_importances_and_a_curve(run_query, yardstick):
+    columns = "section string, row_no int, name string, x double, value double"
+    study = run_query(yields.forest_yield_study, columns, "section", "row_no")
+    importance, metric, curve = (rows for _, rows in study.groupby("section"))
+    assert list(metric["name"]) == ["r2", "mae"]
+    yardstick.assert_nearly_as_accurate(*metric.value)
+    yardstick.assert_plausible_ranking(list(importance["name"]), importance.value)
+    assert list(curve.x) == pytest.approx(yardstick.steps("fertilizer", 40))
+    inputs = {**yardstick.usable.median(), "fertilizer": curve.x}
+    assert yardstick.distance(curve.assign(**inputs, tch_pred=curve.value)) < 0.5
+
+
+def test_plan_scores_follow_least_squares(run_query, plans, yardstick):
+    columns = "plot_id bigint, revision int, farm_id bigint, scored boolean, tch_pred double"
+    scores = run_query(yields.score_with_saved_model, columns, "plot_id")
+    assert list(scores.plot_id) == list(plans.plot_id)
+    scores = scores.merge(plans, on=["plot_id", "revision"])
+    assert list(scores.scored) == list(np.isfinite(plans[list(FEATURES)]).all(axis=1))
     assert yardstick.distance(scores[scores.scored]) < 0.35
 
-    contexts = scenarios.plan_contexts(planned, forest, own=["budget"])
-    options = scenarios.all_scenarios(contexts, forest)
-    best = scenarios.best_scenario(options, ["plot_id"]).toPandas()
-    chosen = best.dropna().merge(plans.drop(columns=["fertilizer", "sun_hours"]), on="plot_id")
+
+def test_recommendations_are_affordable_and_follow_least_squares(run_query, plans, yardstick):
+    columns = f"plot_id bigint, feasible_count bigint, {CHOICE}"
+    best = run_query(yields.forest_best_scenario, columns, "plot_id")
+    given = plans.drop(columns=["fertilizer", "sun_hours"])
+    usable = given[np.isfinite(given.filter(FEATURES)).all(axis=1)]
+    assert list(best.plot_id) == list(usable.plot_id)
+    costs = np.add.outer(2 * np.linspace(120, 280, 17), 30 * np.linspace(6, 11, 17))
+    assert list(best.feasible_count) == [np.sum(costs <= b) for b in or_else(usable.budget, 1100)]
+
+    chosen = best[best.feasible_count > 0].merge(usable, on="plot_id")
+    assert list(chosen.cost) == pytest.approx(list(2 * chosen.fertilizer + 30 * chosen.sun_hours))
+    assert list(chosen.profit) == pytest.approx(list(35 * chosen.tch_pred - chosen.cost))
+    assert (chosen.cost <= or_else(chosen.budget, 1100)).all()
     assert yardstick.distance(chosen) < 0.6
 
 
+def test_each_farm_spends_within_its_pooled_budget(run_query, plans):
+    columns = f"plot_id bigint, farm_id bigint, funded boolean, {CHOICE}"
+    shares = run_query(yields.farm_budget_allocation, columns, "plot_id")
+    usable = plans[plans.farm_id.notna() & np.isfinite(plans.rain_mm)]
+    assert list(shares.plot_id) == list(usable.plot_id) and shares.funded.any()
+    rows = shares.merge(usable, on=["plot_id", "farm_id"], suffixes=("", "_planned"))
+    for _, farm in rows.groupby("farm_id"):
+        dose, hour = or_else(farm.fertilizer_price, 2), or_else(farm.sun_hour_price, 30)
+        cheapest = np.minimum(120 * dose, 280 * dose) + np.minimum(6 * hour, 11 * hour)
+        budget = or_else(farm.budget, 1100).sum()
+        assert set(farm.funded) == {cheapest.sum() <= budget}
+        if farm.funded.all():
+            revenue = or_else(farm.price_per_ton, 35) * farm.tch_pred
+            assert np.allclose(farm.cost, dose * farm.fertilizer + hour * farm.sun_hours)
+            assert np.allclose(farm.profit, revenue - farm.cost)
+            assert farm.cost.sum() <= budget + 1e-6
+
+
 def test_counting_plots_per_leaf_equals_scoring_every_point(small_forest, awkward_plots):
     sweeps = [["rain_mm"], ["labor_cost"], ["fertilizer", "rain_mm"]]
     opaque_model = SimpleNamespace(features=FEATURES, predict=small_forest.predict)
@@ -161,17 +265,12 @@ def test_the_recommendation_is_the_best_of_all_scenarios(table, small_forest):
     assert_same_rows(scenarios.best_scenario(options, ["plot_id"]), expected)
 
 
-def test_groves_share_the_trees_and_are_about_as_accurate(split, yardstick):
-    model = forest_fit(training_rows(split), settings=ForestSettings(trees=50, min_grove_rows=400))
-    scored = model.predict(held_out_rows(split)).toPandas()
-    assert [grove.getNumTrees for grove in model.groves] == [16, 17, 17]
-    assert accuracy(scored.tch, scored.tch_pred)[0] > yardstick.accuracy()[0] - 0.1
-
-
-@pytest.mark.parametrize(("rows", "groves"), [(1, 1), (59_999, 1), (130_000, 4), (10**12, 120)])
-def test_only_large_tables_are_dealt_among_groves(rows, groves):
-    sizes = ForestSettings().grove_sizes(rows)
-    assert (len(sizes), sum(sizes)) == (groves, 120)
+def test_every_tree_of_a_large_table_resamples_all_its_rows(spark):
+    features = [F.rand(seed).alias(name) for seed, name in enumerate(FEATURES)]
+    plots = spark.range(130_000).select(F.col("id").alias("plot_id"), *features)
+    model = forest_fit(plots.withColumn("tch", plots.rain_mm), settings=replace(SMALL, max_depth=2))
+    roots = model.nodes(spark).where("node = 0").toPandas()
+    assert list(roots.row_count) == pytest.approx([130_000] * SMALL.trees, rel=0.02)
 
 
 def test_row_order_and_test_labels_do_not_change_the_forest(small_forest, awkward_plots):

@@ -30,7 +30,7 @@ class LeafBoxes(NamedTuple):
 
 def from_nodes(nodes: pa.Table, feature_count: int) -> LeafBoxes:
     """Boxes from a table of tree nodes, numbered from 0 per tree; a leaf has no ``left`` child."""
-    nodes = nodes.sort_by([(name, "ascending") for name in ("grove", "tree", "node")])
+    nodes = nodes.sort_by([(name, "ascending") for name in ("tree", "node")])
     names = ("node", "left", "right", "feature", "threshold", "value")
     node, left, right, feature, threshold, value = (nodes[name].to_numpy() for name in names)
     root_row = np.arange(len(node)) - node

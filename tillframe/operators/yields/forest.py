@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,27 +14,24 @@ from pyspark.sql import functions as F
 
 from tillframe.functions.numbers import all_finite, finite
 from tillframe.kernels import leaf_boxes
-from tillframe.operators.joins import union_all
 from tillframe.operators.yields.training import PREDICTION, SEED, NoModel, require_features
-from tillframe.session import concurrently
 from tillframe.sources import paths
 from tillframe.sources.schemas import FEATURES, LABEL
 from tillframe.sources.tables import small_table
 from tillframe.workspace import scratch_folder
 
 MAX_ROWS_PER_TRAINING_TASK = 1_000_000
-# A task's histograms of the open tree nodes cannot spill. Bounding them costs a few more passes.
-HISTOGRAM_MEGABYTES = 32
+# A task's histograms of the open tree nodes cannot spill. This many let the default forest grow a
+# whole level in one pass; larger forests take more passes.
+HISTOGRAM_MEGABYTES = 96
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest grows. Each tree sees a bootstrap sample and may split on every feature.
+    """How a forest grows. Each tree resamples all training rows and may split on every feature.
 
     Each level of depth is one more pass over the data and doubles the size of the model, so depth
-    is capped. A tree of that depth gains nothing from ever more rows, yet costs more with each. A
-    large table is therefore dealt at random among *groves* of trees, each with at least
-    ``min_grove_rows`` (Breiman, 1999). Every row trains, but only the trees of its own grove.
+    is capped.
     """
 
     trees: int = 120
@@ -43,13 +39,6 @@ class ForestSettings:
     max_depth: int = 8
     max_bins: int = 32
     min_leaf_rows: int = 5
-    min_grove_rows: int = 30_000
-
-    def grove_sizes(self, row_count: int) -> list[int]:
-        """The number of trees in each grove. Groves have a cost of their own, so they are few."""
-        possible = row_count // self.min_grove_rows
-        count = max(1, min(possible, math.isqrt(4 * possible), self.trees))
-        return [(self.trees + number) // count for number in range(count)]
 
 
 @dataclass(frozen=True)
@@ -64,9 +53,9 @@ class ForestModel:
         return tuple(self.pipeline.stages[0].getInputCols())
 
     @property
-    def groves(self) -> list[RandomForestRegressionModel]:
-        """The MLlib models, whose trees' mean is the ``deviation`` from a central yield."""
-        return self.pipeline.stages[1:-2]
+    def regressor(self) -> RandomForestRegressionModel:
+        """The MLlib model, whose trees' mean is the ``deviation`` from a central yield."""
+        return self.pipeline.stages[1]
 
     def from_deviation(self, rows: DataFrame) -> DataFrame:
         """Add the ``tch_pred`` that each row's ``deviation`` stands for."""
@@ -101,9 +90,22 @@ class ForestModel:
 
     def leaves(self, spark: SparkSession) -> leaf_boxes.LeafBoxes:
         """The trees' leaves, whose number the forest's size and depth bound."""
-        reads = {str(no): partial(_nodes, spark, grove, no) for no, grove in enumerate(self.groves)}
-        nodes = union_all(concurrently(spark, **reads).values())
-        return leaf_boxes.from_nodes(nodes.toArrow(), len(self.features))
+        return leaf_boxes.from_nodes(self.nodes(spark).toArrow(), len(self.features))
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """The trees' nodes, which Python can see only in the model's saved form."""
+        saved = paths.join(scratch_folder(spark, "forest"), "model")
+        self.regressor.save(saved)
+        return spark.read.parquet(paths.join(saved, "data")).select(
+            F.col("treeID").alias("tree"),
+            F.col("nodeData.id").alias("node"),
+            F.col("nodeData.leftChild").alias("left"),
+            F.col("nodeData.rightChild").alias("right"),
+            F.col("nodeData.split.featureIndex").alias("feature"),
+            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.col("nodeData.prediction").alias("value"),
+            F.col("nodeData.rawCount").alias("row_count"),
+        )
 
     def save(self, location: str) -> None:
         """Store the model in a new folder."""
@@ -132,69 +134,26 @@ def forest_fit(
     centre = (low + high) / 2
     centred = usable.select(key, *features, (F.col(label) - centre).alias("label"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    sizes = settings.grove_sizes(row_count)
-    fits = {}
-    for number, share in enumerate(_dealt(centred, key, row_count, len(sizes))):
-        regressor = RandomForestRegressor(
-            predictionCol=f"grove_{number}",
-            numTrees=sizes[number],
-            seed=settings.seed,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="all",
-            maxMemoryInMB=HISTOGRAM_MEGABYTES,
-        )
-        fits[regressor.getPredictionCol()] = partial(regressor.fit, assembler.transform(share))
-    groves = concurrently(train.sparkSession, **fits)
+    regressor = RandomForestRegressor(
+        predictionCol="deviation",
+        numTrees=settings.trees,
+        seed=settings.seed,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy="all",
+        maxMemoryInMB=HISTOGRAM_MEGABYTES,
+    )
+    # MLlib draws its bootstrap samples by position. The rows are therefore laid out by their keys
+    # and their number alone, so that the same data gives the same forest however it is stored, and
+    # a partition recomputed after a lost executor gets the same samples.
+    laid_out = centred.repartition(_training_tasks(row_count), key).sortWithinPartitions(key)
+    forest = regressor.fit(assembler.transform(laid_out))
 
-    votes = " + ".join(f"{size} * {column}" for column, size in zip(groves, sizes))
     in_range = f"least(greatest(deviation + {centre}D, {low}D), {high}D)"
-    stages = [
-        assembler,
-        *groves.values(),
-        _adding("deviation", f"({votes}) / {settings.trees}"),
-        _adding(PREDICTION, f"if(deviation IS NULL, NULL, {in_range})"),
-    ]
-    return ForestModel(PipelineModel(stages))
-
-
-def _dealt(rows: DataFrame, key: str, row_count: int, count: int) -> list[DataFrame]:
-    """All the rows, dealt into ``count`` random shares that are ready for training.
-
-    MLlib draws its bootstrap samples by position. The rows are therefore laid out by their keys and
-    their number alone, so that the same data gives the same forest however it is stored, and a
-    partition recomputed after a lost executor gets the same samples.
-    """
-    shares = [rows]
-    if count > 1:
-        folder = scratch_folder(rows.sparkSession, "groves")
-        grove = F.pmod(F.xxhash64(key), F.lit(count))
-        rows.withColumn("grove", grove).write.parquet(folder, "append", partitionBy="grove")
-        stored = rows.sparkSession.read.schema(rows.schema)
-        shares = [stored.parquet(paths.join(folder, f"grove={no}")) for no in range(count)]
-    tasks = _training_tasks(row_count // count)
-    return [share.repartition(tasks, key).sortWithinPartitions(key) for share in shares]
-
-
-def _adding(column: str, expression: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {expression} AS {column} FROM __THIS__")
-
-
-def _nodes(spark: SparkSession, grove: RandomForestRegressionModel, number: int) -> DataFrame:
-    """A grove's tree nodes, which Python can see only in the model's saved form."""
-    saved = paths.join(scratch_folder(spark, "grove"), "model")
-    grove.save(saved)
-    return spark.read.parquet(paths.join(saved, "data")).select(
-        F.lit(number).alias("grove"),
-        F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("node"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.col("nodeData.prediction").alias("value"),
-    )
+    prediction = f"if(deviation IS NULL, NULL, {in_range}) AS {PREDICTION}"
+    recentre = SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")
+    return ForestModel(PipelineModel([assembler, forest, recentre]))
 
 
 def _training_tasks(row_count: int) -> int:
@@ -213,7 +172,7 @@ def feature_importance(
     schema = "rank_no int, feature string, importance double"
     if not model:
         return small_table(spark, [], schema)
-    gains = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in model.groves)
+    gains = model.regressor.featureImportances.toArray()
     weights = gains if gains.any() else np.ones_like(gains)
     shares = (weights / weights.sum()).tolist()
     ranking = sorted(zip(model.features, shares), key=lambda item: -item[1])[:k]
