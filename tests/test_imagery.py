@@ -4,6 +4,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from tests import awkward
 from tests.comparing import assert_estimates_quantiles, assert_same_rows, rows_of
@@ -110,6 +113,23 @@ def test_clusters_have_settled_and_beat_a_split_on_one_band(spark, sample_dir, t
     )
 
 
+def test_saturated_pixels_do_not_blur_the_other_covers(table):
+    covers = np.repeat([150, 600, 1100, 1700, 2400, 70_000], [1900] * 5 + [500])
+    bands = np.random.default_rng(0).normal(covers[:, None], 30, (10_000, 5)).clip(0, 65535).round()
+    pixels = table("pixels", [(1, 0, x, *map(int, row), 255) for x, row in enumerate(bands)])
+
+    def squared_error(clustered):
+        labels = clustered.select("x", "cluster_no").toPandas().sort_values("x").cluster_no.values
+        groups = [bands[labels == label] for label in set(labels)]
+        return sum(len(group) * group.var(axis=0).sum() for group in groups)
+
+    vectors = VectorAssembler(inputCols=list(clusters.SPECTRAL_BANDS), outputCol="features")
+    plain = Pipeline(stages=[vectors, KMeans(k=6, seed=42, predictionCol="cluster_no")]).fit(pixels)
+    ours = clusters.spectral_clusters(pixels)
+    assert sorted(ours.toPandas().cluster_no.value_counts()) == [500] + [1900] * 5
+    assert squared_error(ours) <= 1.001 * squared_error(plain.transform(pixels))
+
+
 def test_fewer_spectra_than_clusters_still_group_equal_pixels(table):
     rows = [(1, 0, x, *[1000 * (x % 2)] * 5, 255) for x in range(6)]
     rows += [(1, 1, 0, None, 1, 1, 1, 1, 255), (1, 1, 1, 1, 1, 1, 1, 1, None)]

@@ -11,34 +11,29 @@ from tillframe.sources.schemas import BANDS
 
 SPECTRAL_BANDS = tuple(band for band in BANDS if band != OPACITY)
 MAX_PASSES = 40
-# The grid that pools similar spectra has this many cells per standard deviation of the widest band.
-CELLS_PER_DEVIATION = 5
-# Training ends once no centre moves further than this share of a cell's width.
-SETTLED_SHARE = 0.02
+# Bands are whole numbers. Training ends once no centre moves by as much as one unit.
+SETTLED_DISTANCE = 1.0
 
 
 def spectral_clusters(pixels: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
     """Add ``cluster_no`` to every opaque pixel that has all five bands, by k-means over them all.
 
-    K-means reads its input dozens of times. So the pixels are first pooled in a fine grid of
-    spectra, and it learns from each cell's mean, weighted by its number of pixels. Each pixel then
-    joins the centre nearest to its own bands.
+    K-means reads its input dozens of times. So pixels with equal bands are first pooled into one
+    weighted row, which changes neither the means nor the squared error.
     """
     usable = pixels.where(is_opaque()).dropna(subset=SPECTRAL_BANDS)
-    deviation = usable.agg(F.greatest(*map(F.stddev_pop, SPECTRAL_BANDS))).first()[0]
-    if not deviation:
+    if usable.isEmpty():
         return usable.withColumn("cluster_no", F.lit(0))
-    cell_width = deviation / CELLS_PER_DEVIATION
     # The block solver fails when there are fewer distinct spectra than clusters.
     learner = KMeans(
         k=k,
         seed=seed,
         maxIter=MAX_PASSES,
-        tol=SETTLED_SHARE * cell_width,
+        tol=SETTLED_DISTANCE,
         weightCol="pixel_count",
         solver="row",
     )
-    model = learner.fit(_pooled_spectra(usable, cell_width))
+    model = learner.fit(_distinct_spectra(usable))
 
     # The nearest centre as plain arithmetic, which is faster than building a vector per pixel.
     distances = []
@@ -56,13 +51,12 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster_no").agg(F.count("*").alias("pixel_count"), *means)
 
 
-def _pooled_spectra(pixels: DataFrame, cell_width: float) -> DataFrame:
-    """Each cell's mean spectrum and size, laid out by value so that seeding is repeatable."""
-    cells = pixels.groupBy(*(F.floor(F.col(band) / cell_width) for band in SPECTRAL_BANDS)).agg(
-        F.array(*map(F.avg, SPECTRAL_BANDS)).alias("spectrum"), F.count("*").alias("pixel_count")
-    )
+def _distinct_spectra(pixels: DataFrame) -> DataFrame:
+    """Each spectrum and its number of pixels, laid out by value so that seeding is repeatable."""
     return (
-        cells.repartition(task_count(pixels.sparkSession), "spectrum")
-        .sortWithinPartitions("spectrum")
-        .select(array_to_vector("spectrum").alias("features"), "pixel_count")
+        pixels.groupBy(*SPECTRAL_BANDS)
+        .agg(F.count("*").alias("pixel_count"))
+        .repartition(task_count(pixels.sparkSession), *SPECTRAL_BANDS)
+        .sortWithinPartitions(*SPECTRAL_BANDS)
+        .select(array_to_vector(F.array(*SPECTRAL_BANDS)).alias("features"), "pixel_count")
     )
