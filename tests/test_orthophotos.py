@@ -1,6 +1,8 @@
 """Uploaded image files, from decoding to report folders. The damaged files are made up."""
 
 import json
+import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ UNREADABLE = [file_id for file_id, *_, samples in awkward.uploads() if samples i
 
 
 def decode(data):
-    image = geotiff.open_image(pa.scalar(data, pa.binary()))
+    image = geotiff.read_header(pa.scalar(data, pa.binary()))
     return np.concatenate([block for _, block in geotiff.row_blocks(image)])
 
 
@@ -71,7 +73,8 @@ def test_no_damaged_byte_crashes_the_catalog(deflate):
         for place in range(len(whole))
         for value in (0, 1, 5, 9, 11, 12, 128, 255)
     ]
-    (found,) = catalog.describe_files([pa.record_batch({"file_bytes": damaged})], 1, 4, 0.3)
+    measure = partial(catalog.measure_bands, red=1, nir=4, threshold=0.3, clip=(2, 98))
+    (found,) = catalog.describe_files([pa.record_batch({"file_bytes": damaged})], measure)
     assert found["reason"].null_count + found["width"].null_count == len(damaged)
 
 
@@ -93,6 +96,20 @@ def test_other_kinds_of_tiff_are_refused_with_a_reason(tags, reason):
         decode(images.geotiff(SAMPLES, tags=tags))
 
 
+def test_an_image_in_one_strip_is_measured_without_being_held_whole():
+    samples = np.tile(random_samples(3, 50, 40), (60, 50, 1))
+    content = images.geotiff(samples, deflate=True, rows_per_strip=len(samples))
+    image = geotiff.read_header(pa.scalar(content))
+    tracemalloc.start()
+    found = catalog.measure_bands(image, red=1, nir=4, threshold=0.3, clip=(2, 98))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    visible = samples[samples[..., 5] > 0, :3]
+    limits = np.percentile(visible, (2, 98), axis=0, method="inverted_cdf")
+    assert found["colour_limits"] == limits.T.tolist()
+    assert peak_bytes < 2 * samples.size / 4
+
+
 def test_loaded_pixels_equal_the_stored_samples(spark, awkward_dir, tmp_path):
     source = f"{awkward_dir}/orthophoto_files.parquet"
     for _ in range(2):

@@ -45,9 +45,10 @@ def orthophoto_to_pixels(
     Each upload becomes the scene of the same number, in the form that the jobs below read.
     """
     files = read_table(spark, source, ORTHOPHOTO_FILES, fmt)
-    described = checkpoint(orthophotos.describe(files).drop("parts"))
+    described = checkpoint(orthophotos.check(files))
+    images = orthophotos.intact_files(files, described)
     results = {
-        "pixels": orthophotos.decode_pixels(files, deal_out=orthophotos.is_lopsided(described)),
+        "pixels": orthophotos.decode_pixels(images, deal_out=orthophotos.is_lopsided(described)),
         "scenes": orthophotos.as_scenes(described),
         "unreadable": orthophotos.unreadable_files(described),
     }
@@ -67,10 +68,10 @@ def scene_report_bundle(
     got none.
     """
     files = read_table(spark, source, ORTHOPHOTO_FILES, fmt)
-    described = checkpoint(orthophotos.describe(files, index))
+    described = checkpoint(orthophotos.describe(files, index, CLIP_PERCENTS))
     reports = paths.arrow_uri(spark, paths.join(output, "reports"))
-    style = pictures.Style(**asdict(index), clip=CLIP_PERCENTS)
-    images = files.select("file_id", "file_bytes")
+    style = pictures.Style(**asdict(index))
+    images = orthophotos.intact_files(files, described)
     if orthophotos.is_lopsided(described):
         images = images.repartition(task_count(spark), "file_id")
     paint = partial(pictures.write_pictures, base_uri=reports, style=style)

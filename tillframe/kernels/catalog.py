@@ -1,6 +1,7 @@
 """Describe uploaded images, and condense each block of their rows to moments for Spark to pool."""
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ SCHEMA = pa.schema(
         "geo_transform": pa.list_(pa.float64()),
         "parts": pa.list_(pa.struct(_PART)),
         "vegetated_pixels": pa.int64(),
+        "colour_limits": pa.list_(pa.list_(pa.int32())),
     }
 )
 
 
 def describe_files(
-    batches: Iterable[pa.RecordBatch], red: int, nir: int, threshold: float
+    batches: Iterable[pa.RecordBatch], measure: Callable[[geotiff.Image], dict[str, object]]
 ) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: one row per upload, with its description or why it has none."""
     for batch in batches:
@@ -38,7 +40,7 @@ def describe_files(
         for cell in batch["file_bytes"]:
             try:
                 image = geotiff.read_header(cell)
-                findings.append(image._asdict() | _measure(image, red, nir, threshold))
+                findings.append(image._asdict() | measure(image))
             except geotiff.Unreadable as problem:
                 findings.append({"reason": str(problem)})
         columns = [
@@ -58,15 +60,42 @@ def ndvi(samples: np.ndarray, red: int, nir: int) -> np.ndarray:
     return index
 
 
-def _measure(image: geotiff.Image, red: int, nir: int, threshold: float) -> dict[str, object]:
+def is_visible(samples: np.ndarray) -> np.ndarray:
+    """An image without an opacity band is opaque everywhere; one without colours shows nothing."""
+    band_count = samples.shape[2]
+    return samples[..., 5] > 0 if band_count >= 6 else np.full(samples.shape[:2], band_count >= 3)
+
+
+def check_only(image: geotiff.Image) -> dict[str, object]:
+    """Decode an image to see that it is intact, and measure nothing."""
+    for _ in geotiff.row_blocks(image):
+        pass
+    return {}
+
+
+def measure_bands(
+    image: geotiff.Image, red: int, nir: int, threshold: float, clip: tuple[int, ...] = ()
+) -> dict[str, object]:
+    """Moments and cover, and the ``clip`` percentiles of each colour's visible samples, if any."""
     parts, vegetated = [], 0
+    histograms = np.zeros((3 if clip else 0, 2**16), np.int64)
     for _, samples in geotiff.row_blocks(image):
         parts += _moments(samples.reshape(-1, image.band_count).T.astype(float, order="C"), 1)
         index = ndvi(samples, red, nir)
         if (defined := index[~np.isnan(index)]).size:
             parts += _moments(defined[None], NDVI)
             vegetated += int(np.count_nonzero(defined > threshold))
-    return {"parts": parts, "vegetated_pixels": vegetated}
+        if clip:
+            for counts, values in zip(histograms, samples[is_visible(samples)].T):
+                counts += np.bincount(values, minlength=len(counts))
+    limits = [_percentiles(counts, clip) for counts in histograms if counts.any()]
+    return {"parts": parts, "vegetated_pixels": vegetated, "colour_limits": limits}
+
+
+def _percentiles(counts: np.ndarray, percents: tuple[int, ...]) -> list[int]:
+    at_most = np.cumsum(counts)
+    ranks = [max(math.ceil(percent * at_most[-1] / 100), 1) for percent in percents]
+    return np.searchsorted(at_most, ranks).tolist()
 
 
 def _moments(bands: np.ndarray, first_band: int) -> list[tuple]:

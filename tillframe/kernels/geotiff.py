@@ -7,6 +7,7 @@ uncompressed or Deflate without a predictor, with interleaved unsigned 16-bit sa
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,8 @@ DEFLATE = (8, 32946)
 FIELD_TYPES = dict(enumerate("u1 u1 u2 u4 u8 i1 u1 i2 i4 i8 f4 f8".split(), start=1))
 
 SAMPLES_PER_BLOCK = 400_000
+# A strip may hold a whole image, so it is read in pieces. This many bytes inflate to 16 MB at most.
+_PIECE_BYTES = 2**14
 
 BLOCK_SCHEMA = pa.schema(
     {
@@ -67,14 +70,6 @@ class Image(NamedTuple):
     strips: list[memoryview]
 
 
-def open_image(cell: pa.BinaryScalar) -> Image:
-    """Describe a file after checking it from end to end, or raise :class:`Unreadable`."""
-    image = read_header(cell)
-    for _ in row_blocks(image):
-        pass
-    return image
-
-
 def read_header(cell: pa.BinaryScalar) -> Image:
     """Describe a file. Damage within its strips shows only when :func:`row_blocks` gets there."""
     data = memoryview(cell.as_buffer() or b"").cast("B")
@@ -113,32 +108,21 @@ def row_blocks(image: Image) -> Iterator[tuple[int, np.ndarray]]:
     row_samples = image.width * image.band_count
     block_bytes = 2 * row_samples * max(1, SAMPLES_PER_BLOCK // row_samples)
     pending, first_row = bytearray(), 0
-    for strip_no, strip in enumerate(image.strips):
-        rows_left = image.height - strip_no * image.rows_per_strip
-        pending += _decode(image, strip, 2 * row_samples * min(image.rows_per_strip, rows_left))
-        is_last = rows_left <= image.rows_per_strip
-        while len(pending) >= block_bytes or (is_last and pending):
+    for piece in chain(_sample_bytes(image), [None]):
+        pending += piece or b""
+        while len(pending) >= block_bytes or (piece is None and pending):
             samples = np.frombuffer(pending[:block_bytes], f"{image.byte_order}u2")
             del pending[:block_bytes]
             yield first_row, samples.reshape(-1, image.width, image.band_count)
             first_row += len(samples) // row_samples
 
 
-def intact_images(batch: pa.RecordBatch) -> Iterator[tuple[int, Image]]:
-    """The ``file_id`` and image of each intact upload in a batch."""
-    for file_id, cell in zip(batch["file_id"].to_pylist(), batch["file_bytes"]):
-        try:
-            image = open_image(cell)
-        except Unreadable:
-            continue
-        yield file_id, image
-
-
 def split_into_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the blocks of rows of every intact image, and nothing of other files."""
+    """For ``mapInArrow``: the blocks of rows of images that are known to be intact."""
     blocks, sample_count = [], 0
     for batch in batches:
-        for file_id, image in intact_images(batch):
+        for file_id, cell in zip(batch["file_id"].to_pylist(), batch["file_bytes"]):
+            image = read_header(cell)
             for first_row, samples in row_blocks(image):
                 flat = samples.astype(np.int32).ravel()
                 blocks.append((file_id, image.width, image.band_count, first_row, flat))
@@ -172,15 +156,23 @@ def _read_tags(data: memoryview, order: str) -> dict[int, list]:
     return tags
 
 
-def _decode(image: Image, strip: memoryview, size: int) -> memoryview:
-    if image.is_deflated:
-        try:
-            strip = memoryview(zlib.decompress(strip))
-        except zlib.error as error:
-            raise Unreadable("damaged strip") from error
-    if len(strip) < size:
-        raise Unreadable("strip is too short")
-    return strip[:size]
+def _sample_bytes(image: Image) -> Iterator[bytes | memoryview]:
+    """The decoded strips in bounded pieces, without any padding after a strip's last row."""
+    for strip_no, strip in enumerate(image.strips):
+        rows = min(image.rows_per_strip, image.height - strip_no * image.rows_per_strip)
+        missing, inflater = 2 * rows * image.width * image.band_count, zlib.decompressobj()
+        for start in range(0, len(strip), _PIECE_BYTES):
+            piece = strip[start : start + _PIECE_BYTES]
+            try:
+                piece = (inflater.decompress(piece) if image.is_deflated else piece)[:missing]
+            except zlib.error as error:
+                raise Unreadable("damaged strip") from error
+            missing -= len(piece)
+            yield piece
+        if image.is_deflated and not inflater.eof:
+            raise Unreadable("damaged strip")
+        if missing:
+            raise Unreadable("strip is too short")
 
 
 def _crs(tags: dict[int, list]) -> str | None:

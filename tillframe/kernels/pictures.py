@@ -3,7 +3,6 @@
 A retried task writes the same bytes to the same names.
 """
 
-import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -31,12 +30,11 @@ PAINTED_SCHEMA = pa.schema({"file_id": pa.int64(), "byte_counts": pa.list_(pa.in
 
 
 class Style(NamedTuple):
-    """The NDVI's bands, counted from 1, and threshold, and the percentiles that bound colours."""
+    """The NDVI's bands, counted from 1, and threshold."""
 
     red: int
     nir: int
     threshold: float
-    clip: tuple[int, int]
 
 
 class PngWriter:
@@ -67,12 +65,14 @@ class PngWriter:
 def write_pictures(
     batches: Iterable[pa.RecordBatch], base_uri: str, style: Style
 ) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: write each intact image's ``CAPTIONS`` pictures; give their sizes."""
+    """For ``mapInArrow``: write intact images' ``CAPTIONS`` pictures, and give their sizes."""
     filesystem, base = FileSystem.from_uri(base_uri)
     for batch in batches:
         painted = []
-        for file_id, image in geotiff.intact_images(batch):
-            sizes = _write_image(filesystem, f"{base}/{file_id}", image, style)
+        for row, file_id in enumerate(batch["file_id"].to_pylist()):
+            image = geotiff.read_header(batch["file_bytes"][row])
+            limits = batch["colour_limits"][row].as_py()
+            sizes = _write_image(filesystem, f"{base}/{file_id}", image, limits, style)
             painted.append({"file_id": file_id, "byte_counts": sizes})
         yield pa.RecordBatch.from_pylist(painted, PAINTED_SCHEMA)
 
@@ -88,10 +88,9 @@ def write_texts(batches: Iterable[pa.RecordBatch], base_uri: str) -> Iterator[pa
 
 
 def _write_image(
-    filesystem: FileSystem, folder: str, image: geotiff.Image, style: Style
+    filesystem: FileSystem, folder: str, image: geotiff.Image, limits: list[list[int]], style: Style
 ) -> list[int]:
     """Paint a block of rows at a time, so that no picture is ever whole in memory."""
-    limits = _colour_limits(image, style.clip)
     filesystem.create_dir(folder)
     with ExitStack() as open_files:
         writers = {}
@@ -105,30 +104,14 @@ def _write_image(
         return [writer.finish() for writer in writers.values()]
 
 
-def _is_visible(samples: np.ndarray) -> np.ndarray:
-    """An image without an opacity band is opaque everywhere; one without colours shows nothing."""
-    band_count = samples.shape[2]
-    return samples[..., 5] > 0 if band_count >= 6 else np.full(samples.shape[:2], band_count >= 3)
-
-
-def _colour_limits(image: geotiff.Image, clip: tuple[int, int]) -> np.ndarray:
-    """The low and high percentile of each colour's visible samples; none if there are none."""
-    blocks = geotiff.row_blocks(image)
-    visible = np.concatenate([samples[_is_visible(samples), :3] for _, samples in blocks])
-    if not len(visible):
-        return np.empty((0, 2))
-    places = [max(math.ceil(percent * len(visible) / 100) - 1, 0) for percent in clip]
-    return np.partition(visible, places, axis=0)[places].T.astype(np.int32)
-
-
-def _paint(samples: np.ndarray, limits: np.ndarray, style: Style) -> list[np.ndarray]:
+def _paint(samples: np.ndarray, limits: list[list[int]], style: Style) -> list[np.ndarray]:
     """The pictures of ``CAPTIONS`` for one block. Padding and undefined NDVI are transparent."""
     colour = np.full((*samples.shape[:2], 4), (0, 0, 0, 255), np.uint8)
     for channel, (low, high) in enumerate(limits):
         if high > low:
             stretched = 255 * (samples[..., channel] - low) // (high - low)
             colour[..., channel] = stretched.clip(0, 255)
-    colour[~_is_visible(samples)] = 0
+    colour[~catalog.is_visible(samples)] = 0
 
     ndvi = catalog.ndvi(samples, style.red, style.nir)
     shades = np.stack([np.interp(ndvi, (-1, 0, 1), channel) for channel in NDVI_COLOURS.T], axis=2)

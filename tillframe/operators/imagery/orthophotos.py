@@ -4,6 +4,7 @@ Cataloguing reads each file once and condenses every block of its rows to a few
 and cover are aggregated from those, so neither files nor pixels are shuffled for them.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 
@@ -15,6 +16,7 @@ from tillframe.functions.numbers import percent
 from tillframe.functions.spectral import STANDARD_INDEX, VegetationIndex
 from tillframe.kernels import catalog, geotiff
 from tillframe.operators.imagery.scenes import STATISTICS, as_summary, ndvi_section, pooled
+from tillframe.operators.joins import attach
 from tillframe.session import task_count
 from tillframe.sources.schemas import BANDS, ORTHOPHOTO_FILES
 
@@ -23,17 +25,35 @@ _READER = "_reading_task"
 _MAX_SHARES = 3
 
 
-def describe(files: DataFrame, index: VegetationIndex = STANDARD_INDEX) -> DataFrame:
+def describe(
+    files: DataFrame, index: VegetationIndex = STANDARD_INDEX, clip: tuple[int, ...] = ()
+) -> DataFrame:
     """The catalog: each upload's size, georeference and moments, or the ``reason`` it has none.
 
+    ``colour_limits`` holds the ``clip`` percentiles of the three colours, if any are asked for.
     This reads every file, so cache or checkpoint it before passing it to the functions below.
     """
+    described = _catalog(files, partial(catalog.measure_bands, **asdict(index), clip=clip))
+    return described.withColumn("veg_threshold", F.lit(float(index.threshold)))
+
+
+def check(files: DataFrame) -> DataFrame:
+    """The catalog without any measures, for jobs that only need to know which files are intact."""
+    return _catalog(files, catalog.check_only)
+
+
+def intact_files(files: DataFrame, described: DataFrame) -> DataFrame:
+    """The ``file_id``, ``file_bytes`` and ``colour_limits`` of the catalog's intact images."""
+    verdicts = described.where(_is_intact()).select("file_id", "colour_limits")
+    return attach(files.select("file_id", "file_bytes"), verdicts, "file_id")
+
+
+def _catalog(files: DataFrame, measure: Callable[[geotiff.Image], dict]) -> DataFrame:
     described = files.select(*ORTHOPHOTO_FILES.names).mapInArrow(
-        partial(catalog.describe_files, **asdict(index)),
+        partial(catalog.describe_files, measure=measure),
         from_arrow_schema(catalog.SCHEMA, prefer_timestamp_ntz=True),
     )
-    threshold = F.lit(float(index.threshold))
-    return described.withColumns({"veg_threshold": threshold, _READER: F.spark_partition_id()})
+    return described.withColumn(_READER, F.spark_partition_id())
 
 
 def as_scenes(described: DataFrame) -> DataFrame:
@@ -65,7 +85,7 @@ def is_lopsided(described: DataFrame) -> bool:
 
 
 def decode_pixels(files: DataFrame, deal_out: bool = False) -> DataFrame:
-    """One row per pixel of each intact image, with its first six bands; null where it has fewer.
+    """One row per pixel of :func:`intact_files`, with the first six bands; null if there are fewer.
 
     Pixels stay in the task that read their file, unless blocks of rows are first dealt out evenly.
     """
@@ -106,31 +126,34 @@ def image_summaries(described: DataFrame) -> DataFrame:
     return as_summary(images, "file_id", "file_path")
 
 
-def upload_cover(described: DataFrame) -> DataFrame:
-    """One row per upload with its vegetation cover, as :func:`cover_by_path` takes it."""
-    ndvi = pooled(_parts(described).where(F.col("band") == catalog.NDVI), ["file_id"])
-    return described.join(ndvi, "file_id", "left").select(
-        "file_path",
-        F.lit(1).alias("upload_count"),
-        (~_is_intact()).cast("int").alias("unreadable_count"),
+def cover_by_path(described: DataFrame) -> DataFrame:
+    """Per path: its counts of uploads and the cover of the latest intact one. Works on a stream.
+
+    So that one pass over the files serves both, each unreadable upload also has a row of its own,
+    in which ``unreadable`` describes it.
+    """
+    parts = F.filter("parts", lambda part: part["band"] == catalog.NDVI)
+    defined = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["count"])
+    ndvi_sum = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["count"] * part.mean)
+    cover = F.struct(
         "uploaded_at",
         "file_id",
         _pixel_count().alias("pixel_count"),
         "vegetated_pixels",
         _vegetation_percent().alias("vegetation_percent"),
-        F.col("mean").alias("ndvi_mean"),
+        F.try_divide(ndvi_sum, defined).alias("ndvi_mean"),
     )
-
-
-def cover_by_path(uploads: DataFrame) -> DataFrame:
-    """Per path: its counts of uploads, and the latest intact one. Accepts its own output too."""
-    counts = ("upload_count", "unreadable_count")
-    cover = ("pixel_count", "vegetated_pixels", "vegetation_percent", "ndvi_mean")
-    good = F.when(F.col("pixel_count").isNotNull(), F.struct("uploaded_at", "file_id", *cover))
+    both_rows = F.array(F.lit(None), F.struct("file_id", "file_path", "uploaded_at", "reason"))
     return (
-        uploads.groupBy("file_path")
-        .agg(*(F.sum(count).alias(count) for count in counts), F.max(good).alias("latest"))
-        .select("file_path", *counts, "latest.*")
+        described.withColumn("unreadable", F.explode_outer(F.when(~_is_intact(), both_rows)))
+        .groupBy("file_path", "unreadable")
+        .agg(
+            F.count("*").alias("upload_count"),
+            F.count_if(~_is_intact()).alias("unreadable_count"),
+            F.max(F.when(_is_intact(), cover)).alias("latest"),
+        )
+        .select("*", "latest.*")
+        .drop("latest", "uploaded_at")
     )
 
 

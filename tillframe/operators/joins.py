@@ -26,7 +26,7 @@ def attach(
     rows: DataFrame,
     lookup: DataFrame,
     on: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -34,11 +34,13 @@ def attach(
 
     ``lookup`` is measured first, so checkpoint it if it is costly. If it is small it is broadcast
     and ``rows`` stay where they are. Otherwise each key's rows are salted by their ``spread_by``
-    columns, so that no task receives a whole hot key.
+    columns, so that no task receives a whole hot key; without any, the keys are taken to be even.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), on, how)
+    if not spread_by:
+        return rows.join(lookup, on, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     replicated = lookup.withColumn("_salt", each_step(SALTS))
     return salted.join(replicated, [on, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from tillframe.operators.yields.linear import LINEAR_FEATURES, linear_fit, load_
 from tillframe.operators.yields.scenarios import plan_scores
 from tillframe.operators.yields.training import train_test_split, training_rows
 from tillframe.sources import paths
-from tillframe.streaming.job import AggregateTable, StreamJob
+from tillframe.streaming.job import AggregateTable, StreamJob, stream_part
 from tillframe.workspace import cached
 
 
@@ -30,31 +30,24 @@ class PlanScores(AggregateTable):
 
 
 class OrthophotoCover(StreamJob):
-    """Analyses images as they are uploaded and keeps the cover of each path's latest good one."""
+    """Analyses images as they are uploaded and keeps the cover of each path's latest good one.
 
-    output_mode = "append"
-    COVER_SCHEMA = (
-        "file_path string, upload_count bigint, unreadable_count bigint, "
-        "uploaded_at timestamp_ntz, file_id bigint, pixel_count bigint, vegetated_pixels bigint, "
-        "vegetation_percent double, ndvi_mean double"
-    )
-    UNREADABLE_SCHEMA = "file_id bigint, file_path string, uploaded_at timestamp_ntz, reason string"
+    The paths' state lives in a streaming aggregation, so a micro-batch touches only its own paths.
+    """
 
     def __init__(self, files: DataFrame, output: str, index: VegetationIndex = STANDARD_INDEX):
-        super().__init__(files, output)
-        self.index = index
-        self.cover = self.keyed_table("cover", self.COVER_SCHEMA, ["file_path"])
-        self.unreadable = self.append_table("unreadable", self.UNREADABLE_SCHEMA)
+        cover = orthophotos.cover_by_path(orthophotos.describe(files, index))
+        super().__init__(cover, output)
+        self.cover = self.keyed_table("cover", cover.drop("unreadable").schema, ["file_path"])
+        self.unreadable = self.append_table("unreadable", stream_part(cover, "unreadable").schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(orthophotos.describe(batch, self.index)) as described:
-            self.unreadable.append(orthophotos.unreadable_files(described), batch_id)
-            uploads = orthophotos.upload_cover(described)
-            stored = self.cover.lookup(described.select("file_path"), batch_id)
-            self.cover.upsert(orthophotos.cover_by_path(uploads.unionByName(stored)), batch_id)
+        with cached(batch):
+            self.unreadable.append(stream_part(batch, "unreadable"), batch_id)
+            self.cover.upsert(batch.where(batch.unreadable.isNull()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.cover.read().drop("uploaded_at")
+        return self.cover.read()
 
     def report(self) -> dict[str, int]:
         return {"paths": self.result().count(), "unreadable": self.unreadable.read().count()}
