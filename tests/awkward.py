@@ -168,6 +168,10 @@ def messages():
         kept = rng.sample(sorted(fields.items()), _mostly(rng, 6, [5], 0.3))
         indent = rng.choice([None, 2])
         payloads.append(json.dumps(dict(kept), indent=indent, ensure_ascii=number % 2))
+    # A burst in which every amount ties, so that the time and then the user decide the ranking.
+    for number in range(20):
+        fields = {"timestamp": at(27 + number % 5).isoformat(), "amount": 900}
+        payloads.append(json.dumps(fields | {"user_id": ("a", None, "B")[number % 3]}))
     rows = [(n // 3, n % 3, at(n * 700), "key", payload) for n, payload in enumerate(payloads)]
     rows += rng.sample(rows, 50)
     rng.shuffle(rows)
@@ -189,7 +193,7 @@ def plots():
             features[2] = 180.1
         if farm == 3:
             features[3] = features[0] / 200
-        weights = (0.02, 0.4, 0.1, 0.8, -0.03, -0.02)
+        weights = (0.017, 0.35, 0.12, 0.7, -0.026, -0.015)
         tch = sum(weight * value for weight, value in zip(weights, features)) + rng.gauss(0, 3)
         values = [*features, 70.7 if farm == 4 else round(tch, 2)]
         rows.append((plot_id, farm, *(_mostly(rng, value, NOT_FINITE, 0.02) for value in values)))

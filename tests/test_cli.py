@@ -74,6 +74,18 @@ def test_a_stream_can_take_a_second_table(run, awkward_dir, tmp_path):
     assert json.loads(printed) == {"rows": len({plan[0] for plan in awkward.planned_plots()})}
 
 
+def test_messages_feed_a_sales_stream_whose_snapshot_feeds_the_report(run, awkward_dir, tmp_path):
+    printed = run(
+        *("stream", "amount-outliers", "--catch-up", "--from-messages"),
+        source=f"{awkward_dir}/txn_messages.parquet",
+        output=tmp_path / "alerts",
+        snapshot=tmp_path / "plain",
+    )
+    assert json.loads(printed)["rows"] > 20
+    report = run("transaction-report", source=tmp_path / "plain" / "result", output=tmp_path)
+    assert json.loads(report)["rows"]["high_value"] == 10
+
+
 def test_streams_run_for_five_minutes_by_default():
     words = "stream tumbling-sales --source in --output out --sizes 5 15".split()
     options = build_parser().parse_args(words)

@@ -19,6 +19,7 @@ SPECIFIED = [
     (sales.transaction_report, sales_sql.TRANSACTION_REPORT),
     (sales.sales_dashboard, sales_sql.SALES_DASHBOARD),
     (sales.load_transactions, sales_sql.LOADED_RECORDS),
+    (sales.ledger_report, sales_sql.LEDGER_REPORT),
     (sales.upload_quality_report, sales_sql.UPLOAD_QUALITY_REPORT),
     (sales.upsert_transactions, sales_sql.MERGED_TRANSACTIONS),
     (sales.sql_over_views, sales_sql.PRODUCT_SALES_BY_REGION),
@@ -57,6 +58,8 @@ SPECIFIED = [
     (streams.amount_outliers, streams_sql.AMOUNT_OUTLIERS),
     (streams.stream_transactions, streams_sql.PARSED_MESSAGES),
     (streams.stream_message_sales, streams_sql.MESSAGE_SALES),
+    (streams.stream_message_report, streams_sql.MESSAGE_REPORT),
+    (streams.stream_message_alerts, streams_sql.MESSAGE_ALERTS),
     (streams.stream_plan_scores, streams_sql.PLAN_SCORES),
     (yields.yield_prescription, yields_sql.YIELD_PRESCRIPTION),
     (yields.describe_columns, yields_sql.COLUMN_STATISTICS),

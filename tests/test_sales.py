@@ -18,7 +18,7 @@ from tillframe.jobs import sales as jobs
 from tillframe.operators.sales import activity, arrivals, bursts, summaries, uploads, windows
 from tillframe.plans import sales_sql
 from tillframe.sources.schemas import RECORDS
-from tillframe.sources.tables import FORMATS, load_table, read_table, write_table
+from tillframe.sources.tables import FORMATS, load_table, read_table, small_table, write_table
 
 
 @pytest.fixture
@@ -104,6 +104,41 @@ def test_a_huge_amount_does_not_disturb_other_spans(sales, either_method):
     assert_same_rows(flags.select("txn_id", "span_total"), [(3, 0.04), (11, 1e20)])
 
 
+def test_amounts_of_any_size_count_and_then_leave_no_trace(sales, either_method):
+    amounts = [1e307, 1, 1, 1e26, 1, 0.01, -0.02, 0.04, -1e40]
+    history = sales(*(sale(n, 8 * n, amount=float(amount)) for n, amount in enumerate(amounts)))
+    totals = bursts.rolling_fraud_flags(history).select("txn_id", "span_total")
+    assert_same_rows(totals, [(3, 1e307), (4, 1e26), (5, 1e26), (6, 1e26), (7, 1.03), (8, -1e40)])
+    assert totals.where("txn_id = 7").first().span_total == 1.03
+    assert summaries.global_metrics(history).first().total_amount == pytest.approx(1e307)
+
+
+@pytest.mark.parametrize("fmt", FORMATS)
+def test_the_report_takes_events_of_five_fields(spark, tmp_path, fmt):
+    fields = "region string, timestamp string, user_id string, product_id string, amount double"
+    events = [("North", "2025-03-30T02:30:00.25", user, "p", 250.0) for user in "ba"]
+    write_table(small_table(spark, events, fields), str(tmp_path / "events"), fmt)
+    report = jobs.transaction_report(spark, str(tmp_path / "events"), str(tmp_path), fmt=fmt)
+    assert_same_rows(
+        report.read("high_value"),
+        [(no, "2025-03-30 02:30:00", user, "p", 250.0, "North") for no, user in enumerate("ab", 1)],
+    )
+
+
+def test_loading_merging_exporting_and_reporting_can_be_repeated(spark, awkward_dir, tmp_path):
+    inputs = [f"{awkward_dir}/{name}.parquet" for name in ("shop_transactions", "txn_records")]
+    for run_id in ("first", "second"):
+        report = jobs.ledger_report(spark, *inputs, str(tmp_path), run_id)
+        exported = spark.read.parquet(str(tmp_path / "export" / "sales")).drop("record_id")
+        assert_same_table(exported, run_sql(sales_sql.MERGED_TRANSACTIONS, awkward_dir))
+        stacked = summaries.stack_report(report.read_all())
+        assert_same_table(stacked, run_sql(sales_sql.LEDGER_REPORT, awkward_dir))
+    again = jobs.export_ledger(spark, str(tmp_path / "ledger"), str(tmp_path / "again"))
+    assert again.row_counts == {"sales": exported.count()}
+    loaded = str(tmp_path / "loaded" / "transactions")
+    assert jobs.sales_dashboard(spark, loaded, str(tmp_path / "board")).row_counts["panels"] > 1
+
+
 def test_both_ways_of_finding_bursts_match_the_sql(spark, awkward_dir, either_method):
     flags = bursts.rolling_fraud_flags(load_table(spark, awkward_dir, "shop_transactions"))
     assert_same_table(flags, run_sql(sales_sql.ROLLING_FRAUD_FLAGS, awkward_dir))

@@ -1,7 +1,6 @@
 """Reading, exporting and the tables that take numbered batches."""
 
 import re
-from itertools import chain, pairwise
 from pathlib import Path
 
 import pytest
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.awkward import sale
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, rows_read
 from tillframe.sources.exports import export_results
 from tillframe.sources.schemas import MESSAGES, TRANSACTIONS, SchemaError
-from tillframe.sources.sinks import AppendTable, DistinctTable, KeyedTable
-from tillframe.sources.streams import file_stream, kafka_messages, replay_in_arrival_order
+from tillframe.sources.sinks import AppendTable, DistinctTable, KeyedTable, among_keys_of
+from tillframe.sources.streams import Replay, file_stream, kafka_messages
 from tillframe.sources.tables import FORMATS, read_table, small_table, write_table
 
 
@@ -84,6 +83,15 @@ def test_a_failed_export_raises(pairs, tmp_path):
         export_results({"good": pairs(), "bad": failing}, str(tmp_path))
 
 
+def test_a_failed_rerun_leaves_the_whole_earlier_edition(pairs, tmp_path):
+    results = {"good": pairs(("a", 1)), "bad": pairs(("b", 2))}
+    earlier = export_results(results, str(tmp_path), "run")
+    failing = pairs(("c", 0)).withColumn("value", 1 / F.col("value"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export_results({"good": pairs(("d", 4)), "bad": failing}, str(tmp_path), "run")
+    assert [rows_of(result) for result in earlier.read_all().values()] == [[("a", 1)], [("b", 2)]]
+
+
 def test_a_retried_append_is_stored_once(spark, pairs, tmp_path):
     log = AppendTable(spark, str(tmp_path / "log"), pairs().schema)
     assert log.read().isEmpty()
@@ -148,15 +156,27 @@ def test_a_table_refuses_a_stream_that_starts_over(keyed, pairs):
         keyed().upsert(pairs(), 0)
 
 
-def test_a_replay_lands_every_row_once_in_order_of_arrival(table, tmp_path):
-    rows, batches = awkward.sales(), []
-    for stream in replay_in_arrival_order(table("shop_transactions", rows), min_steps=3):
-        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+def test_a_replay_lands_a_period_of_the_clock_at_a_time(table, tmp_path):
+    # The test data start twenty minutes before the hour.
+    periods = [[sale(1, 0), sale(1, 0), sale(2, 9000, arrived=1199)]]
+    periods += [[sale(3, 1200)], [sale(4, 90_000)]]
+    replay, batches = Replay(table("shop_transactions", sum(periods, [])[::-1]), 3600), []
+    writer = replay.stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
+    for period in replay.periods:
+        replay.land(period)
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
-    for earlier, later in pairwise(batches):
-        assert max(row[-1] for row in earlier) < min(row[-1] for row in later)
-    assert [len(batch) for batch in batches] == pytest.approx([len(rows) / 3] * 3, rel=0.2)
-    assert_same_rows(table("shop_transactions", rows), chain(*batches))
+    assert [sorted(batch) for batch in batches] == periods
+
+
+def test_a_small_lookup_reads_little_of_a_large_sorted_table(spark, keyed, pairs):
+    state = spark.range(4_000_000).selectExpr("concat('user_', id) AS key", "int(id) AS value")
+    keyed().upsert(state.orderBy("key"), 0)
+    keyed().upsert(pairs(("user_7", -1)), 1)
+    wanted = [("user_7", -1), *((f"user_{n}", n) for n in range(1, 4_000_000, 350_000))]
+    keys = pairs(*wanted).select("key")
+    found = keyed().lookup(keys, 2, among_keys_of(keys, "key"))
+    assert 0 < rows_read(spark, found.collect) < 400_000
+    assert_same_rows(found, wanted)
 
 
 def test_kafka_records_become_broker_messages(spark):

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however the stream is cut, stopped or retried."""
 
+import logging
 import random
 import time
 from collections import Counter
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.awkward import at, sale
 from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
+from tillframe.operators.sales.uploads import sales_in_messages
 from tillframe.plans import sales_sql, streams, streams_sql
 from tillframe.sources.schemas import TABLES
 from tillframe.sources.streams import file_stream
 from tillframe.sources.tables import load_table, write_table
-from tillframe.streaming import fields, ingest, totals, users, windows
+from tillframe.streaming import fields, ingest, messages, totals, users, windows
 
 SALES, MESSAGES = "shop_transactions", "txn_messages"
 
@@ -109,7 +111,7 @@ def test_the_archive_gains_nothing_from_an_idle_restart(spark, tmp_path, awkward
 
 
 def test_messages_count_once_and_rejects_keep_their_payload(spark, tmp_path, awkward_dir):
-    job = Feed(spark, tmp_path, ingest.MessageSales, MESSAGES).run_in_thirds(awkward.messages())
+    job = Feed(spark, tmp_path, messages.MessageSales, MESSAGES).run_in_thirds(awkward.messages())
     assert_same_table(job.result(), run_sql(streams_sql.MESSAGE_SALES, awkward_dir))
     rejected = run_sql(
         f"""SELECT DISTINCT broker_shard, broker_offset, arrived_at, status, payload
@@ -120,6 +122,70 @@ def test_messages_count_once_and_rejects_keep_their_payload(spark, tmp_path, awk
     assert job.report()["rejected"] == rejected.num_rows
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (messages.MessageReport, streams_sql.MESSAGE_REPORT),
+        (messages.MessageAlerts, streams_sql.MESSAGE_ALERTS),
+    ],
+    ids=["report", "alerts"],
+)
+def test_message_jobs_survive_a_crash_and_redelivery(spark, tmp_path, awkward_dir, job, sql):
+    rows = awkward.messages()
+    finished = Feed(spark, tmp_path, job, MESSAGES).run_in_thirds(rows + rows[:100])
+    assert_same_table(finished.result(), run_sql(sql, awkward_dir))
+
+
+def test_messages_can_feed_a_sales_job(spark, tmp_path, awkward_dir):
+    def bursts_in_messages(stream, output):
+        return windows.FraudBursts(sales_in_messages(stream), output)
+
+    job = Feed(spark, tmp_path, bursts_in_messages, MESSAGES).run_in_thirds(awkward.messages())
+    columns = ("window_start", "user_id", "txn_count", "first_ts", "last_ts")
+    bursts = f"FROM ({streams_sql.MESSAGE_ALERTS}) WHERE alert_type = 'burst'"
+    expected = run_sql(bursts, awkward_dir).select(columns)
+    assert expected.num_rows > 0
+    assert_same_table(job.result().select(*columns), expected)
+
+
+def test_a_redelivered_file_adds_no_hop(spark, tmp_path):
+    rows = [sale(1, 0, region="North"), sale(2, 5, region="South"), sale(3, 9, region="South")]
+    feed = Feed(spark, tmp_path, users.RegionHops)
+    feed.land(rows).run()
+    job = feed.land([*rows[:2], sale(4, 12, region="West")]).run()
+    assert_same_rows(job.result().select("txn_id", "previous_txn_id"), [(2, 1), (4, 3)])
+    assert job.report() == {"alerts": 2, "out_of_order": 2}
+
+
+def test_counters_keep_amounts_of_any_size(spark, tmp_path):
+    amounts = {"early": [1, 1, 1e26, 1], "late": [0.01, 0.02, 0.03, 0.04, 1e307]}
+    rows = [sale(n, n, u, float(a)) for u, paid in amounts.items() for n, a in enumerate(paid)]
+    feed = Feed(spark, tmp_path, users.UserCounters)
+    feed.land([row for row in rows if row[0] < 2]).run()
+    result = feed.land([row for row in rows if row[0] >= 2]).run().result()
+    assert_same_rows(
+        result.select("user_id", "total_amount", "alert_total"),
+        [("early", 1e26, 1e26), ("late", 1e307, 0.1)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [(totals, "TransactionReport"), (windows, "ClosedWindows"), (users, "UserCounters")],
+)
+def test_nothing_cached_has_a_row_per_sale(spark, tmp_path, monkeypatch, module, job):
+    sizes, cached = [], module.cached
+
+    def measuring(frame):
+        sizes.append(frame.persist().count())
+        return cached(frame)
+
+    monkeypatch.setattr(module, "cached", measuring)
+    rows = [sale(n, n % 60, amount=300.0 + n) for n in range(5000)]
+    Feed(spark, tmp_path, getattr(module, job)).land(rows).run()
+    assert 0 < max(sizes) <= 20
+
+
 def test_plan_scores_resume_with_the_saved_model(spark, tmp_path, awkward_dir):
     plots = load_table(spark, awkward_dir, "plots")
     newest_first = sorted(awkward.planned_plots(), key=lambda row: -row[1])
@@ -184,6 +250,23 @@ def test_replayed_windows_lose_only_late_sales(spark, awkward_dir):
     assert not published
 
 
+@pytest.mark.parametrize("others", [0, 3000])
+def test_the_replay_drops_the_same_late_sales_among_any_number_of_others(
+    spark, tmp_path, caplog, others
+):
+    later = streams.LATE_DATA_SPAN
+    on_time = [sale(1, 1), sale(2, 2), sale(3, 60), sale(4, later), sale(5, 2 * later)]
+    late = [sale(6, 3, arrived=later), sale(7, 4, arrived=later), sale(8, 61, arrived=2 * later)]
+    padding = [sale(10 + n, 30, region="South") for n in range(others)]
+    folder = awkward.write_tables(tmp_path, shop_transactions=on_time + late + padding)
+    with caplog.at_level(logging.INFO, "tillframe"):
+        published = streams.stream_late_data(spark, folder).where("region = 'North'")
+    assert_same_rows(
+        published.select("window_start", "txn_count"), [(at(0), 2), (at(60), 1), (at(later), 1)]
+    )
+    assert "'dropped_as_late': 3}" in caplog.text
+
+
 def test_frequent_keys_keep_their_bounds_among_more_keys_than_the_sketch_holds(spark, tmp_path):
     counts = Counter({"hot": 20_000, "": 400, "just in": 300, "just out": 239})
     counts.update(f"rare_{n}" for n in range(60_000 - counts.total()))

@@ -7,26 +7,38 @@ one that fails raises, and so exits with a status other than 0.
 import json
 import logging
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import tillframe
 from tillframe.cli import batch, queries, streams
+from tillframe.cli.options import NewCommand
 from tillframe.session import build_session
 
+COMMAND_GROUPS = (batch.add_commands, streams.add_commands, queries.add_commands)
 
-def build_parser() -> ArgumentParser:
+
+def build_parser(
+    program: str = "tillframe",
+    description: str = tillframe.__doc__,
+    groups: Sequence[Callable[[NewCommand], None]] = COMMAND_GROUPS,
+) -> ArgumentParser:
     """The parser of all commands. Each sets ``run``, a function of the session and the options."""
-    parser = ArgumentParser(prog="tillframe", description=tillframe.__doc__)
+    parser = ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master, if not run through spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in (batch, streams, queries):
-        group.add_commands(commands.add_parser)
+    for add_commands in groups:
+        add_commands(commands.add_parser)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default those of the process."""
-    options = build_parser().parse_args(arguments)
+    run(build_parser(), arguments)
+
+
+def run(parser: ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Parse the arguments, start a session and run the command that they name."""
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillframe").setLevel(logging.INFO)
     spark = build_session(f"tillframe {options.command}", options.master)

@@ -1,12 +1,12 @@
 """Commands that run a batch job once."""
 
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillframe.cli.options import NewCommand, add_command, job_arguments
+from tillframe.cli.options import HELP, NewCommand, add_command, job_arguments
 from tillframe.jobs import imagery, sales, yields
 
 JOBS = (
@@ -14,6 +14,8 @@ JOBS = (
     sales.sales_dashboard,
     sales.load_transactions,
     sales.upsert_transactions,
+    sales.export_ledger,
+    sales.ledger_report,
     yields.yield_prescription,
     yields.forest_yield_study,
     yields.train_forest,
@@ -27,10 +29,13 @@ JOBS = (
 )
 
 
-def add_commands(new_command: NewCommand) -> None:
+def add_commands(
+    new_command: NewCommand, jobs: Sequence[Callable] = JOBS, option_help: Mapping[str, str] = HELP
+) -> None:
     """One command per job, under the job's name."""
-    for job in JOBS:
-        add_command(new_command, job.__name__, job).set_defaults(run=partial(_run, job))
+    for job in jobs:
+        parser = add_command(new_command, job.__name__, job, option_help)
+        parser.set_defaults(run=partial(_run, job))
 
 
 def _run(job: Callable, spark: SparkSession, options: Namespace) -> dict[str, object]:

@@ -2,7 +2,7 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from typing import get_args, get_origin
 
@@ -21,6 +21,7 @@ HELP = {
     "run_id": "name of the run folder, if not the current time",
     "view": "name of the session view over the input",
     "landed": "the sales that a new ledger starts with",
+    "ledger": "folder of the ledger",
     "records": "the uploaded records to merge",
     "plots": "the harvested plots that the model learns from",
     "model": "folder of the saved forest",
@@ -35,7 +36,6 @@ HELP = {
     "max_depth": "greatest depth of a tree",
     "max_bins": "candidate thresholds per feature",
     "min_leaf_rows": "fewest plots in a leaf",
-    "min_grove_rows": "fewest plots that a group of trees learns from, if there are more",
     "red": "red band, counted from 1",
     "nir": "near infrared band, counted from 1",
     "threshold": "only values strictly above this count",
@@ -58,11 +58,13 @@ def summary(described: Callable) -> str:
     return " ".join(inspect.getdoc(described).split("\n\n")[0].replace("``", "").split())
 
 
-def add_command(new_command: NewCommand, name: str, job: Callable) -> ArgumentParser:
+def add_command(
+    new_command: NewCommand, name: str, job: Callable, option_help: Mapping[str, str] = HELP
+) -> ArgumentParser:
     """A command with an option for each parameter of ``job`` but the first."""
     parser = new_command(name.replace("_", "-"), help=summary(job), description=summary(job))
     for parameter in _parameters(job)[1:]:
-        _add_option(parser, parameter)
+        _add_option(parser, parameter, option_help)
     return parser
 
 
@@ -75,12 +77,14 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())
 
 
-def _add_option(parser: ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(
+    parser: ArgumentParser, parameter: inspect.Parameter, option_help: Mapping[str, str]
+) -> None:
     """A group of settings gives an option per field, and a table one for its location."""
     kind = str if parameter.annotation is DataFrame else parameter.annotation
     if is_dataclass(kind):
         for field in _parameters(kind):
-            _add_option(parser, field)
+            _add_option(parser, field, option_help)
         return
     has_default = parameter.default not in (parameter.empty, None)
     parser.add_argument(
@@ -89,7 +93,7 @@ def _add_option(parser: ArgumentParser, parameter: inspect.Parameter) -> None:
         nargs="+" if get_origin(kind) is Sequence else None,
         required=parameter.default is parameter.empty,
         default=parameter.default,
-        help=HELP[parameter.name] + (" (default: %(default)s)" if has_default else ""),
+        help=option_help[parameter.name] + (" (default: %(default)s)" if has_default else ""),
     )
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillframe.cli.options import HELP, NewCommand, add_command, job_arguments
+from tillframe.operators.sales.uploads import sales_in_messages
 from tillframe.sources.schemas import MESSAGES, ORTHOPHOTO_FILES, PLANNED_PLOTS, TRANSACTIONS
 from tillframe.sources.streams import file_stream, kafka_stream
-from tillframe.streaming import fields, ingest, totals, users, windows
+from tillframe.streaming import fields, ingest, messages, totals, users, windows
 from tillframe.streaming.job import RUN_SECONDS, StreamJob
 
 # Each job with the schema of its input.
@@ -32,7 +33,9 @@ JOBS = {
     "sales-archive": (ingest.SalesArchive, TRANSACTIONS),
     "amount-outliers": (ingest.AmountOutliers, TRANSACTIONS),
     "message-ingest": (ingest.MessageIngest, MESSAGES),
-    "message-sales": (ingest.MessageSales, MESSAGES),
+    "message-sales": (messages.MessageSales, MESSAGES),
+    "message-report": (messages.MessageReport, MESSAGES),
+    "message-alerts": (messages.MessageAlerts, MESSAGES),
     "plan-scores": (fields.PlanScores, PLANNED_PLOTS),
     "orthophoto-cover": (fields.OrthophotoCover, ORTHOPHOTO_FILES),
 }
@@ -53,13 +56,19 @@ def _add_source_options(parser: ArgumentParser, schema: StructType) -> None:
     parser.add_argument("--source", required=True, help="folder in which input files land")
     parser.add_argument("--fmt", default="parquet", help=HELP["fmt"])
     parser.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
-    if schema is MESSAGES:
+    parser.set_defaults(kafka=None, from_messages=False)
+    if schema is TRANSACTIONS:
+        parser.add_argument(
+            "--from-messages", action="store_true", help="the files hold broker messages, not sales"
+        )
+    if schema in (MESSAGES, TRANSACTIONS):
         parser.add_argument("--kafka", metavar="SERVERS", help="read the source as a Kafka topic")
 
 
 def _add_run_options(parser: ArgumentParser, job: type[StreamJob]) -> None:
     parser.add_argument("--checkpoint", help="where progress is saved, if not under the output")
     parser.add_argument("--interval", help=f"time between micro-batches (default: {job.interval})")
+    parser.add_argument("--snapshot", help="folder for the final result as plain Parquet")
     duration = parser.add_mutually_exclusive_group()
     duration.add_argument(
         "--minutes",
@@ -72,9 +81,13 @@ def _add_run_options(parser: ArgumentParser, job: type[StreamJob]) -> None:
 
 
 def _source(spark: SparkSession, schema: StructType, options: Namespace) -> DataFrame:
-    if schema is MESSAGES and options.kafka:
-        return kafka_stream(spark, options.kafka, options.source, startingOffsets="earliest")
-    return file_stream(spark, options.source, schema, options.fmt, options.files_per_batch)
+    if options.kafka:
+        stream = kafka_stream(spark, options.kafka, options.source, startingOffsets="earliest")
+    else:
+        stored = MESSAGES if options.from_messages else schema
+        stream = file_stream(spark, options.source, stored, options.fmt, options.files_per_batch)
+    is_broker_fed = schema is TRANSACTIONS and (options.kafka or options.from_messages)
+    return sales_in_messages(stream) if is_broker_fed else stream
 
 
 def _run(
@@ -86,4 +99,6 @@ def _run(
     else:
         seconds = None if options.forever else 60 * options.minutes
         job.run_for(seconds, options.checkpoint, options.interval)
+    if options.snapshot:
+        job.snapshot(options.snapshot)
     return job.conclude()

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tillframe.functions.columns import ColumnOrName, all_of, as_column
 
+# Sums of money count a cent as this. A power of two is as exact as 1 would be, and being under a
+# hundredth it cannot make a finite amount overflow.
+_CENT = 2.0**-7
+
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and infinities, null for null. As a filter it reaches the Parquet scan."""
@@ -31,23 +35,20 @@ def add_present(left: Column, right: Column) -> Column:
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """A finite amount as a whole number of cents, otherwise null.
+    """A finite amount as whole cents, to be summed and read by :func:`from_cents`; otherwise null.
 
     Doubles add whole numbers exactly, in any order, up to 2**53: as far as a double result can
     show cents at all. Unlike longs they do not overflow on an absurd amount, and they are several
     times faster than decimals.
     """
-    return F.rint(finite(amount) * 100)
-
-
-def decimal_cents(amount: ColumnOrName) -> Column:
-    """Cents for sums that are later subtracted from, where a huge amount must leave no trace."""
-    return cents(amount).try_cast("decimal(28,0)")
+    amount = as_column(amount)
+    rounded = F.when(F.abs(amount) < 2.0**53, F.rint(amount * 100) * _CENT)
+    return rounded.otherwise(finite(amount) * (100 * _CENT))
 
 
 def from_cents(total: ColumnOrName) -> Column:
-    """A number of cents as an amount."""
-    return as_column(total).cast("double") / 100
+    """A sum of :func:`cents` as an amount."""
+    return as_column(total) / (100 * _CENT)
 
 
 def money_sum(amount: ColumnOrName) -> Column:

@@ -29,6 +29,8 @@ def ranked(rows: DataFrame, order: Sequence[Column], name: str = "rank_no") -> D
             {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
+    if placed.rdd.getNumPartitions() <= 1:
+        return placed.select((F.col("_place") + 1).alias(name), *rows.columns)
     partitions = sorted(placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (partitions[-1][0] + 1 if partitions else 0)
     next_rank = 1

@@ -2,13 +2,18 @@
 
 A sliding window frame adds up its whole span again for every row, which is quadratic for a busy
 user. Both methods here take differences of running sums instead, and give the same result.
+
+An amount must leave no trace once it is subtracted, so the sums are decimals. No decimal holds
+every double, so absurdly large amounts, if there are any, get a sum for each order of magnitude.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_to, seconds
-from tillframe.functions.numbers import decimal_cents, from_cents
+from tillframe.functions.numbers import finite, is_finite
 from tillframe.operators.running import min_so_far, running, sum_so_far
 from tillframe.operators.sales.activity import timed_user_sales
 from tillframe.operators.sales.windows import BURST_LIMIT, BURST_SECONDS
@@ -16,6 +21,9 @@ from tillframe.operators.slicing import has_hot_group
 
 SPANS_PER_BLOCK = 10
 
+# An amount of 10**25 or more is scaled down ten digits at a time, which keeps all its precision.
+_UNSCALED_DIGITS, _SCALE_STEP = 25, 10
+
 # The order in which the steps of the sweep apply when they fall on the same moment.
 _ADD, _READ, _SUBTRACT = range(3)
 
@@ -29,16 +37,18 @@ def rolling_fraud_flags(
     one such block is too much for a task, a slower sweep is used that can be cut anywhere.
     """
     timed = timed_user_sales(sales).select("txn_id", "user_id", "ts", "amount")
+    scales = _scales_in_use(sales)
     if has_hot_group(timed, ["user_id", _block(F.col("ts"), span_seconds)]):
-        spans = _spans_by_sweep(timed, span_seconds)
+        spans = _spans_by_sweep(timed, span_seconds, scales)
     else:
-        spans = _spans_by_block(timed, span_seconds, more_than)
+        spans = _spans_by_block(timed, span_seconds, more_than, scales)
+    total = sum(F.col(f"span_cents_{n}").cast("double") / 100 * 10.0**n for n in scales)
     return spans.where(F.col("span_count") > more_than).select(
         "txn_id",
         "user_id",
         "ts",
         "span_count",
-        F.when(F.col("priced_count") > 0, from_cents("span_cents")).alias("span_total"),
+        F.when(F.col("priced_count") > 0, total).alias("span_total"),
         "span_first_ts",
     )
 
@@ -47,7 +57,29 @@ def _block(ts: Column, span_seconds: int) -> Column:
     return floor_to(ts, SPANS_PER_BLOCK * span_seconds)
 
 
-def _spans_by_block(sales: DataFrame, span_seconds: int, more_than: int) -> DataFrame:
+def _scale() -> Column:
+    """The power of ten by which a finite amount is divided to fit a decimal."""
+    size = F.abs(finite("amount"))
+    steps = F.floor((F.log10(size) - _UNSCALED_DIGITS) / _SCALE_STEP) + 1
+    return F.when(size < 10.0**_UNSCALED_DIGITS, 0).otherwise(steps * _SCALE_STEP)
+
+
+def _scales_in_use(sales: DataFrame) -> list[int]:
+    """At most thirty, greatest first. The filter lets the scan skip files of ordinary amounts."""
+    limit = 10.0**_UNSCALED_DIGITS
+    huge = sales.where(is_finite("amount") & ((sales.amount >= limit) | (sales.amount <= -limit)))
+    return sorted({0, *huge.agg(F.collect_set(_scale())).first()[0]}, reverse=True)
+
+
+def _decimal_cents(scale: int) -> Column:
+    """The scaled cents of an amount of this scale, and 0 for any other."""
+    scaled = F.rint(F.col("amount") / 10.0**scale * 100)
+    return F.when(_scale() == scale, scaled).otherwise(0).cast("decimal(28,0)")
+
+
+def _spans_by_block(
+    sales: DataFrame, span_seconds: int, more_than: int, scales: Sequence[int]
+) -> DataFrame:
     """The spans in blocks busy enough to hold a burst. A block borrows the span before it."""
     own, lent = F.col("own_block"), _block(F.col("ts") + seconds(span_seconds), span_seconds)
     blocks = F.when(own == lent, F.array(own)).otherwise(F.array(own, lent))
@@ -65,7 +97,6 @@ def _spans_by_block(sales: DataFrame, span_seconds: int, more_than: int) -> Data
             }
         )
         .where(~F.col("is_repeat") & (F.col("block_count") > more_than))
-        .withColumn("cents", decimal_cents("amount"))
     )
 
     so_far = block.orderBy("micros").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -76,24 +107,28 @@ def _spans_by_block(sales: DataFrame, span_seconds: int, more_than: int) -> Data
 
     spans = {
         "span_count": in_span(F.count("*")),
-        "priced_count": in_span(F.count("cents")),
-        "span_cents": in_span(F.sum("cents")),
+        "priced_count": in_span(F.count(finite("amount"))),
+        **{f"span_cents_{scale}": in_span(F.sum(_decimal_cents(scale))) for scale in scales},
         "span_first_ts": F.coalesce(F.max("next_ts").over(expired), F.min("ts").over(so_far)),
     }
     return busy.withColumns(spans).where(F.col("block") == _block(F.col("ts"), span_seconds))
 
 
-def _spans_by_sweep(sales: DataFrame, span_seconds: int) -> DataFrame:
+def _spans_by_sweep(sales: DataFrame, span_seconds: int, scales: Sequence[int]) -> DataFrame:
     """Every sale's span, from running sums that it is added to once and subtracted from once."""
-    is_priced = F.col("cents_change").isNotNull()
+    change = F.col("count_change")
+
+    def signed(cents: Column) -> Column:
+        return F.when(change > 0, cents).when(change < 0, -cents)
+
     swept = running(
         _sweep_steps(sales, span_seconds),
         by=["user_id"],
         order=["moment", "phase", "txn_id"],
         measures={
             "span_count": sum_so_far("count_change"),
-            "priced_count": sum_so_far(F.when(is_priced, F.col("count_change"))),
-            "span_cents": sum_so_far("cents_change"),
+            "priced_count": sum_so_far(F.when(is_finite("amount"), change)),
+            **{f"span_cents_{n}": sum_so_far(signed(_decimal_cents(n))) for n in scales},
             "span_first_ts": min_so_far("ts"),
         },
         distinct=True,
@@ -107,20 +142,16 @@ def _sweep_steps(sales: DataFrame, span_seconds: int) -> DataFrame:
     Going backwards, the sale added last is the span's earliest, so a running minimum finds it.
     """
 
-    def step(at: Column, phase: int, count_change: int, cents_change: Column) -> Column:
+    def step(at: Column, phase: int, count_change: int) -> Column:
         return F.struct(
             (-at).alias("moment"),
             F.lit(phase).alias("phase"),
             F.lit(count_change).alias("count_change"),
-            cents_change.alias("cents_change"),
         )
 
-    micros, sale_cents = F.col("micros"), F.col("cents")
+    micros = F.col("micros")
     last_span_end = micros + (span_seconds * MICROS_PER_SECOND - 1)
     steps = F.array(
-        step(last_span_end, _ADD, 1, sale_cents),
-        step(micros, _READ, 0, F.lit(None)),
-        step(micros, _SUBTRACT, -1, -sale_cents),
+        step(last_span_end, _ADD, 1), step(micros, _READ, 0), step(micros, _SUBTRACT, -1)
     )
-    prepared = sales.withColumns({"micros": epoch_micros("ts"), "cents": decimal_cents("amount")})
-    return prepared.select("txn_id", "user_id", "ts", F.inline(steps))
+    return sales.withColumn("micros", epoch_micros("ts")).select(*sales.columns, F.inline(steps))

@@ -22,8 +22,11 @@ from tillframe.functions.columns import ColumnOrName
 from tillframe.functions.numbers import cents, finite, from_cents, is_finite, money_sum, percent
 from tillframe.operators.joins import join_null_safe, stack
 from tillframe.operators.ranking import descending, ranked, top, top_per_group
+from tillframe.workspace import checkpoint
 
 SALE_COLUMNS = ("txn_id", "ts", "user_id", "product_id", "amount", "region")
+# Sales rank by the first of these, greatest first; the others break ties, also without ids.
+SALE_RANKING = ("amount", "txn_id", "ts", "user_id", "product_id", "region")
 HIGH_VALUE = 200.0
 OUTLIER = 400.0
 SUSPICIOUS_COUNT = 5
@@ -69,7 +72,7 @@ def high_value_transactions(sales: DataFrame, threshold: float = HIGH_VALUE) ->
 
 def largest_sales(sales: DataFrame, threshold: float = HIGH_VALUE, k: int = TOP_SALES) -> DataFrame:
     """The ``k`` largest sales above the threshold, ties by ``txn_id``."""
-    return top(high_value_transactions(sales, threshold), descending("amount", "txn_id"), k)
+    return top(high_value_transactions(sales, threshold), descending(*SALE_RANKING), k)
 
 
 def as_sale_listing(ranked_sales: DataFrame) -> DataFrame:
@@ -146,9 +149,9 @@ def top_spenders(sales: DataFrame, k: int = 5) -> DataFrame:
 
 def top_products_by_region(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """Each region's ``k`` most sold products, with their share of the region's sales."""
-    products = summarise(sales, ["region", "product_id"])
+    products = checkpoint(summarise(sales, ["region", "product_id"]))
     leaders = top_per_group(products, ["region"], descending("txn_count", "product_id"), k)
-    regions = sales.groupBy("region").agg(F.count("*").alias("region_count"))
+    regions = products.groupBy("region").agg(F.sum("txn_count").alias("region_count"))
     share = percent("txn_count", "region_count").alias("share_percent")
     with_totals = join_null_safe(leaders, regions, ["region"])
     return with_totals.select("region", "rank_no", "product_id", *BASICS, share)

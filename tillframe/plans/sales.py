@@ -56,6 +56,13 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.sales.read().drop("record_id")
 
 
+def ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction report on the sales as corrected by the uploads, read back from its CSV."""
+    landed, records = (table_path(data_dir, name) for name in ("shop_transactions", "txn_records"))
+    run = jobs.ledger_report(spark, landed, records, scratch_folder(spark, "ledger"))
+    return summaries.stack_report(run.read_all())
+
+
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's number and period of sales per region, asked in SQL of a named view."""
     sales = _sales(spark, data_dir)

@@ -209,3 +209,8 @@ UNION
 SELECT txn_id, ts, user_id, product_id, amount, region, 'kept'
 FROM {SALES} WHERE txn_id NOT IN (SELECT txn_id FROM applied)
 """
+
+LEDGER_REPORT = f"""
+WITH ledger AS ({MERGED_TRANSACTIONS})
+FROM (WITH shop_transactions AS (FROM ledger) {TRANSACTION_REPORT})
+"""

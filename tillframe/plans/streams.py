@@ -1,19 +1,24 @@
 """Queries that run a streaming job over a stored table until it is used up."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillframe.functions.clock import DAY, HOUR
 from tillframe.operators.sales.summaries import SALE_COLUMNS, stack_report
-from tillframe.sources.streams import replay_in_arrival_order, stream_table
+from tillframe.sources.streams import Replay, stream_table
 from tillframe.sources.tables import load_table
-from tillframe.streaming import fields, ingest, totals, users, windows
+from tillframe.streaming import fields, ingest, messages, totals, users, windows
 from tillframe.streaming.job import StreamJob
 from tillframe.workspace import scratch_folder
 
 Job = TypeVar("Job", bound=StreamJob)
 
+# A watermark moves only between micro-batches, so this decides which late sales a replay drops.
+LATE_DATA_SPAN = 4 * HOUR
+
 
 def _drained(
     spark: SparkSession,
@@ -27,13 +32,17 @@ def _drained(
     return job(stream, scratch_folder(spark, "stream"), **options).catch_up()
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., Job], *columns: str) -> Job:
-    """Feed a job the sales in order of arrival, restarting it from its checkpoint at each step."""
+def _replayed(
+    spark: SparkSession, data_dir: str, job: Callable[..., Job], *columns: str, span: int = DAY
+) -> Job:
+    """Feed a job a micro-batch per ``span`` seconds of arrivals, restarting it half way."""
     output = scratch_folder(spark, "stream")
     sales = load_table(spark, data_dir, "shop_transactions").select(*columns, "arrived_at")
-    for stream in replay_in_arrival_order(sales):
-        finished = job(stream, output).catch_up()
-    return finished
+    replay = Replay(sales, span)
+    arrivals = [partial(replay.land, period) for period in replay.periods]
+    half = len(arrivals) // 2
+    job(replay.stream, output).keep_up(arrivals[:half])
+    return job(replay.stream, output).keep_up(arrivals[half:])
 
 
 def _concluded(job: Job) -> Job:
@@ -93,8 +102,13 @@ def fraud_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-second windows published once, tolerating five seconds of disorder."""
-    job = _replayed(spark, data_dir, windows.ClosedWindows, "ts", "amount", "region")
+    """Ten-second windows published once, tolerating five seconds of disorder.
+
+    The sales are replayed four hours of arrivals at a time. One is dropped if a sale of an earlier
+    period had closed its window.
+    """
+    columns = ("ts", "amount", "region")
+    job = _replayed(spark, data_dir, windows.ClosedWindows, *columns, span=LATE_DATA_SPAN)
     return _concluded(job).result()
 
 
@@ -136,7 +150,18 @@ def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per minute and region from broker messages, without redeliveries."""
-    return _concluded(_drained(spark, data_dir, ingest.MessageSales, "txn_messages")).result()
+    return _concluded(_drained(spark, data_dir, messages.MessageSales, "txn_messages")).result()
+
+
+def stream_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction report over broker messages, as read back from its final CSV export."""
+    report = _drained(spark, data_dir, messages.MessageReport, "txn_messages")
+    return stack_report(report.export().read_all())
+
+
+def stream_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each broker message above 400 and each burst of messages by one user."""
+    return _drained(spark, data_dir, messages.MessageAlerts, "txn_messages").result()
 
 
 def stream_plan_scores(spark: SparkSession, data_dir: str) -> DataFrame:

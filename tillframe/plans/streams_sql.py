@@ -121,4 +121,39 @@ SELECT {window_start("ts", 60)} AS window_start, region, count(*) AS txn_count,
 FROM ({PARSED_MESSAGES}) WHERE status = 'ok' GROUP BY ALL
 """
 
+_MESSAGE_TOTALS = "count(*) AS txn_count, sum(amount) AS total_amount"
+
+MESSAGE_REPORT = f"""
+WITH sales AS (FROM ({PARSED_MESSAGES}) WHERE status = 'ok')
+SELECT result, row_no, event_time, user_id, product_id, amount, region, txn_count, total_amount,
+       total_amount / txn_count AS mean_amount, min_amount, max_amount, first_ts, last_ts
+FROM (SELECT 'high_value' AS result, strftime(ts, '%Y-%m-%d %H:%M:%S') AS event_time, *,
+             row_number() OVER (ORDER BY amount DESC, ts, user_id, product_id, region) AS row_no
+      FROM sales WHERE amount > 200 QUALIFY row_no <= 10
+      UNION ALL BY NAME
+      SELECT 'regions' AS result, region, {_MESSAGE_TOTALS}, {AMOUNT_RANGE},
+             row_number() OVER (ORDER BY round(sum(amount), 2) DESC, region) AS row_no
+      FROM sales GROUP BY region
+      UNION ALL BY NAME
+      SELECT 'fraud' AS result, user_id, {_MESSAGE_TOTALS}, {TIME_RANGE},
+             row_number() OVER (ORDER BY count(*) DESC, user_id) AS row_no
+      FROM sales GROUP BY user_id HAVING txn_count > 5
+      UNION ALL BY NAME
+      SELECT 'top_products' AS result, product_id, {_MESSAGE_TOTALS},
+             row_number() OVER (ORDER BY count(*) DESC, product_id) AS row_no
+      FROM sales GROUP BY product_id QUALIFY row_no <= 5)
+"""
+
+MESSAGE_ALERTS = f"""
+WITH sales AS (
+    SELECT *, {window_start("ts", 30)} AS window_start FROM ({PARSED_MESSAGES}) WHERE status = 'ok'
+)
+SELECT 'outlier' AS alert_type, user_id, window_start, broker_shard, broker_offset,
+       {_MESSAGE_TOTALS}, {TIME_RANGE}
+FROM sales WHERE amount > 400 GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'burst' AS alert_type, user_id, window_start, {_MESSAGE_TOTALS}, {TIME_RANGE}
+FROM sales WHERE user_id IS NOT NULL GROUP BY ALL HAVING txn_count > 3
+"""
+
 PLAN_SCORES = f"SELECT * EXCLUDE (scored) FROM ({PLAN_PREDICTIONS})"

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,6 +18,7 @@ from tillframe.sources.tables import read_options, write_table
 log = logging.getLogger(__name__)
 
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
+EDITIONS = "_editions"
 
 
 @dataclass(frozen=True)
@@ -56,17 +58,26 @@ def deliver(
     """Write each result to the subfolder of its name, in place of an earlier edition.
 
     Nothing else in ``folder`` is touched, not even a subfolder of that name from another source.
-    A failed write raises.
+    A rerun writes beside the earlier edition and swaps the two once all its results are complete,
+    so one that fails, and raises, leaves that edition as it was. Replaced editions are kept under
+    ``_editions`` for the folder's owner to expire.
     """
     spark = next(iter(results.values())).sparkSession
     locations = {name: _claim(spark, folder, _folder_name(name)) for name in results}
+    replaced = [name for name in results if paths.exists(spark, locations[name])]
+    swap = paths.join(folder, EDITIONS, f"{datetime.now():{RUN_ID_FORMAT}}_{uuid.uuid4().hex[:8]}")
+    staging = paths.join(swap, "new") if replaced else folder
 
     def write(name: str) -> int:
-        rows = write_table(results[name], locations[name], fmt, partition_by, replace=True)
-        log.info("Wrote %d rows to %s", rows, locations[name])
-        return rows
+        return write_table(results[name], paths.join(staging, name), fmt, partition_by)
 
     row_counts = concurrently(spark, **{name: partial(write, name) for name in results})
+    for name, location in locations.items():
+        if name in replaced:
+            paths.move(spark, location, paths.join(swap, "replaced", name))
+        if replaced:
+            paths.move(spark, paths.join(staging, name), location)
+        log.info("Wrote %d rows to %s", row_counts[name], location)
     schemas = {name: result.schema for name, result in results.items()}
     return Delivery(spark, folder, row_counts, schemas, fmt)
 

@@ -38,6 +38,7 @@ def touch(spark: SparkSession, location: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new location on the same file system."""
     (filesystem, old), (_, new) = locate(spark, source), locate(spark, target)
+    filesystem.mkdirs(new.getParent())
     if not filesystem.rename(old, new):
         raise OSError(f"Could not move {source} to {target}")
 
@@ -47,6 +48,13 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in a folder."""
+    filesystem, path = locate(spark, folder)
+    entries = filesystem.listStatus(path)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders in which a Spark write has committed."""
     filesystem, pattern = locate(spark, join(escape_glob(folder), "*", "_SUCCESS"))

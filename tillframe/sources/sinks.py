@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillframe.functions.clock import epoch_micros, from_epoch_micros
+from tillframe.functions.columns import any_of
 from tillframe.sources import paths
 from tillframe.sources.tables import empty_table
 
+# More keys than this touch most pages of a table anyway, so they are not worth listing.
+MAX_LISTED_KEYS = 1000
+# Spark hands Parquet a list of up to this many values as equalities, which its page index can use.
+_KEYS_PER_TEST = 10
+
 _REMOVED = "_removed"
 
 
@@ -171,7 +177,7 @@ class KeyedTable:
         changes = self._combined([batches for batches in in_use if batches.start in merged])
         if merged.start == 0:
             changes = changes.where(~F.col(_REMOVED))
-        self._write(changes, merged)
+        self._write(changes.orderBy(*self.key), merged)
 
     def _discard_own_folders(self, keep: Sequence[range]) -> None:
         """Delete what this run made and an earlier merge replaced; readers have moved on since."""
@@ -234,5 +240,18 @@ def in_period_of(rows: DataFrame, start: str, end: str | None = None) -> Column:
     return (F.col(end) >= first) & (F.col(start) <= last)
 
 
+def among_keys_of(rows: DataFrame, key: str) -> Column:
+    """A filter that keeps the keys of ``rows``, for a table that is stored sorted by that key.
+
+    The scan then skips every file and page that holds none of them, so looking up a small batch
+    costs little however large the table is.
+    """
+    keys = [row[0] for row in rows.select(key).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(keys) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    starts = range(0, len(keys), _KEYS_PER_TEST)
+    return any_of(F.col(key).isin(keys[start : start + _KEYS_PER_TEST]) for start in starts)
+
+
 def _without_removed(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(_REMOVED)).drop(_REMOVED)

@@ -1,15 +1,11 @@
 """Unbounded sources: files landing in a folder, a message broker, and replays of stored tables."""
 
-import math
-from collections.abc import Iterator
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillframe.functions.clock import epoch_micros, from_instant
-from tillframe.functions.columns import label_by_upper_edge
+from tillframe.functions.clock import epoch_micros, floor_to, from_instant
 from tillframe.sources import paths
 from tillframe.sources.schemas import ORTHOPHOTO_FILES, TABLES, check_schema
 from tillframe.sources.tables import read_options, table_path
@@ -18,7 +14,6 @@ from tillframe.workspace import scratch_folder
 
 # A backlog is worked off in micro-batches of about this size, so that a failure loses little.
 BYTES_PER_BATCH = 512 * 2**30
-ROWS_PER_REPLAY_STEP = 10_000_000_000
 
 
 def file_stream(
@@ -77,24 +72,27 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def replay_in_arrival_order(table: DataFrame, min_steps: int = 2) -> Iterator[DataFrame]:
-    """Feed a stored table to a job that depends on the order of arrival.
+class Replay:
+    """Feeds a stored table to a job that depends on the order of arrival.
 
-    The table is copied once to scratch storage, cut into periods with about equally many rows. Each
-    iteration lands the next period and yields the stream over all that has landed; the caller lets
-    its job catch up before asking for more. Rows that arrived at the same instant stay together.
+    The table is copied once to scratch storage, cut by the clock into ``periods`` of
+    ``span_seconds`` of ``arrived_at``. Which rows arrive together thus depends on their own times
+    alone, not on how many others there are. A period lands by the rename of its folder, which the
+    scratch storage must do in one step.
     """
-    spark = table.sparkSession
-    folder, landing = scratch_folder(spark, "history"), scratch_folder(spark, "landing")
-    timed = table.withColumn("_arrival", epoch_micros("arrived_at"))
-    steps = max(min_steps, math.ceil(table.count() / ROWS_PER_REPLAY_STEP))
-    fractions = [(step + 1) / steps for step in range(steps)]
-    ends = timed.agg(F.percentile_approx("_arrival", fractions, 50 * steps)).first()[0]
-    periods = dict(enumerate([*sorted(set(ends or []))[:-1], math.inf]))
-    period = label_by_upper_edge(F.col("_arrival"), periods).alias("period")
-    timed.select(*table.columns, period).write.parquet(folder, "append", partitionBy="period")
-
-    for number in periods:
-        if paths.exists(spark, waiting := paths.join(folder, f"period={number}")):
-            paths.move(spark, waiting, paths.join(landing, str(number)))
-        yield spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True)
+
+    def __init__(self, table: DataFrame, span_seconds: int):
+        self.spark = table.sparkSession
+        self._waiting = scratch_folder(self.spark, "history")
+        self._landing = scratch_folder(self.spark, "landing")
+        period = epoch_micros(floor_to("arrived_at", span_seconds))
+        table.withColumn("period", period).write.parquet(self._waiting, "append", "period")
+        names = paths.subfolders(self.spark, self._waiting)
+        self.periods = sorted(int(name.removeprefix("period=")) for name in names)
+        reader = self.spark.readStream.schema(table.schema)
+        self.stream = reader.parquet(self._landing, recursiveFileLookup=True)
+
+    def land(self, period: int) -> None:
+        """Let the rows of one period into the ``stream``."""
+        waiting = paths.join(self._waiting, f"period={period}")
+        paths.move(self.spark, waiting, paths.join(self._landing, str(period)))

@@ -10,7 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillframe.sources import paths
-from tillframe.sources.schemas import ORTHOPHOTO_FILES, RAW_LINE, TABLES, as_schema, check_schema
+from tillframe.sources.schemas import (
+    ORTHOPHOTO_FILES,
+    RAW_LINE,
+    TABLES,
+    TRANSACTIONS,
+    as_schema,
+    check_schema,
+)
 from tillframe.sources.tiffs import TIFF, tiff_uploads
 
 FORMATS = ("parquet", "csv", "json")
@@ -64,6 +71,33 @@ def read_table(
     return spark.read.schema(schema).options(**options).format(fmt).load(location)
 
 
+def read_sales(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """Read sales that have at least a time, ``user_id``, ``product_id``, ``amount`` and ``region``.
+
+    The time is called ``ts`` or ``timestamp``, and may be ISO text. ``txn_id`` and ``arrived_at``
+    are null if the input lacks them.
+    """
+    declared = {field.name: field.dataType for field in TRANSACTIONS}
+    declared["timestamp"] = declared["ts"]
+    stored = {}
+    if fmt != "json":
+        stored = dict(spark.read.options(**read_options(fmt)).format(fmt).load(location).dtypes)
+        optional = {"txn_id", "arrived_at", "ts" if "timestamp" in stored else "timestamp"}
+        declared = {n: kind for n, kind in declared.items() if n in stored or n not in optional}
+    times = [name for name in ("ts", "timestamp") if name in declared]
+    if fmt == "parquet":
+        declared |= {name: StringType() for name in times if stored.get(name) == "string"}
+    elif fmt == "csv":
+        # CSV is read by position, so its other columns must be declared too.
+        declared = dict.fromkeys(stored, StringType()) | declared
+    schema = StructType([StructField(name, kind) for name, kind in declared.items()])
+    time = F.coalesce(*(F.col(name).cast("timestamp_ntz") for name in times))
+    sales = read_table(spark, location, schema, fmt).withColumn("ts", time)
+    absent = [field for field in TRANSACTIONS if field.name not in sales.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return sales.withColumns(nulls).select(*TRANSACTIONS.names)
+
+
 def read_leniently(
     spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet"
 ) -> DataFrame:
@@ -76,17 +110,13 @@ def read_leniently(
 
 
 def write_table(
-    frame: DataFrame,
-    location: str,
-    fmt: str = "parquet",
-    partition_by: Sequence[str] = (),
-    replace: bool = False,
+    frame: DataFrame, location: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
 ) -> int:
     """Write ``frame`` as the table at ``location`` and return its number of rows."""
     written = Observation()
     counted = frame.observe(written, F.count("*").alias("rows"))
     writer = counted.write.options(**_WRITE_OPTIONS[fmt], partitionOverwriteMode="static")
-    writer.save(location, fmt, "overwrite" if replace else "error", list(partition_by))
+    writer.save(location, fmt, "error", list(partition_by))
     return written.get["rows"]
 
 

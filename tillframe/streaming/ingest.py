@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.functions.clock import MINUTE, floor_to
 from tillframe.functions.numbers import finite
 from tillframe.operators.joins import union_all
 from tillframe.operators.sales.summaries import OUTLIER, SALE_COLUMNS, amount_above
 from tillframe.operators.sales.uploads import MESSAGE_FIELDS, MESSAGE_KEY, OK, is_ok, parse_messages
 from tillframe.session import concurrently
-from tillframe.sources.sinks import in_period_of
 from tillframe.streaming.job import StreamJob
 from tillframe.workspace import cached
 
@@ -77,35 +75,3 @@ class MessageIngest(StreamJob):
 
     def report(self) -> dict[str, int]:
         return {"accepted": self.sales.read().count(), "rejected": self.quarantine.read().count()}
-
-
-class MessageSales(MessageIngest):
-    """Ingests broker messages and keeps their sales per minute and region current."""
-
-    WINDOW_SCHEMA = (
-        "window_start timestamp_ntz, region string, txn_count bigint, total_amount double"
-    )
-    WINDOW_KEY = ("window_start", "region")
-
-    def __init__(self, messages: DataFrame, output: str, size_seconds: int = MINUTE):
-        super().__init__(messages, output)
-        self.size_seconds = size_seconds
-        self.windows = self.keyed_table("windows", self.WINDOW_SCHEMA, self.WINDOW_KEY)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A message's amount may be any JSON number, so it is not rounded to cents.
-        added = self.ingest(batch, batch_id).select(
-            floor_to("ts", self.size_seconds).alias("window_start"),
-            "region",
-            F.lit(1).alias("txn_count"),
-            F.col("amount").alias("total_amount"),
-        )
-        touched = added.select("window_start")
-        stored = self.windows.lookup(touched, batch_id, in_period_of(touched, "window_start"))
-        sums = [F.sum(figure).alias(figure) for figure in ("txn_count", "total_amount")]
-        totals = stored.unionByName(added).groupBy(*self.WINDOW_KEY).agg(*sums)
-        self.windows.upsert(totals, batch_id)
-
-    def result(self) -> DataFrame:
-        mean = F.col("total_amount") / F.col("txn_count")
-        return self.windows.read().withColumn("mean_amount", mean)

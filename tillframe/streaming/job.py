@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillframe.operators.joins import union_all
 from tillframe.session import SHUFFLE_PARTITIONS, task_count, temporary_settings
 from tillframe.sources import paths
+from tillframe.sources.exports import Delivery, deliver
 from tillframe.sources.schemas import as_schema
 from tillframe.sources.sinks import AppendTable, DistinctTable, KeyedTable
 
@@ -72,6 +73,21 @@ class StreamJob(ABC):
         """Process everything that the source holds now, then stop."""
         return self._finish(self._start(checkpoint, availableNow=True), None)
 
+    def keep_up(self, arrivals: Iterable[Callable[[], None]]) -> Self:
+        """Call each function that lands input, process what it landed, and then stop."""
+        query = self.start(interval="0 seconds")
+        try:
+            for land in arrivals:
+                land()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        return self
+
+    def snapshot(self, folder: str) -> Delivery:
+        """Write the current result as the plain Parquet table ``result`` in a folder."""
+        return deliver({"result": self.result()}, folder)
+
     def report(self) -> dict[str, int]:
         """Figures that an operator wants to see at the end of a run."""
         return {"rows": self.result().count()}

@@ -1,19 +1,20 @@
 """Streaming jobs that follow each user: sessions, counters with an alert, and region hops.
 
 None of them uses ``applyInPandasWithState``, which hands all of a key's rows in a batch to one
-Python task. One user may send a third of the rows, so their state lives in Spark's own aggregations
-or in keyed tables, where a batch is condensed before it is shuffled.
+Python task. One user may send a third of the rows, so their state lives in keyed tables, and a
+batch is condensed before it is shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.functions.numbers import decimal_cents, from_cents
+from tillframe.functions.numbers import add_present, cents, from_cents
+from tillframe.operators.joins import attach
 from tillframe.operators.ranking import top_per_group
 from tillframe.operators.sales import activity
 from tillframe.session import concurrently
-from tillframe.sources.sinks import in_period_of
-from tillframe.streaming.job import StreamJob, combine_streams, stream_part
+from tillframe.sources.sinks import among_keys_of, in_period_of
+from tillframe.streaming.job import StreamJob
 from tillframe.workspace import cached
 
 
@@ -47,76 +48,60 @@ class UserSessions(StreamJob):
 class UserCounters(StreamJob):
     """Keeps a count and a total per user, and alerts once when the count passes a limit.
 
-    Sales must come in order of arrival. Each micro-batch carries its sales together with their
-    users' counters after it. Taking the batch's share back out gives the counters before it, and
-    so the sale that crossed the limit, without looking anything up.
+    Sales must come in order of arrival. A micro-batch is condensed to a row per user. Only the
+    users who pass the limit in it have their sales ranked, to find the one that did it.
     """
 
+    output_mode = "append"
+    COUNTER_SCHEMA = "user_id string, txn_count bigint, cents double"
     ALERT_SCHEMA = "user_id string, alert_txn_id bigint, alert_at timestamp_ntz, alert_total double"
 
     def __init__(self, sales: DataFrame, output: str, more_than: int = 3):
         known = sales.where(F.col("user_id").isNotNull()).select(
-            "user_id", "arrived_at", "txn_id", decimal_cents("amount").alias("cents")
+            "user_id", "arrived_at", "txn_id", cents("amount").alias("cents")
         )
-        counters = _count_per_user(known)
-        super().__init__(combine_streams(counters=counters, sales=known), output)
+        super().__init__(known, output)
         self.more_than = more_than
-        self.counters = self.keyed_table("counters", counters.schema, ["user_id"])
+        self.counters = self.keyed_table("counters", self.COUNTER_SCHEMA, ["user_id"])
         self.alerts = self.append_table("alerts", self.ALERT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            counters = stream_part(batch, "counters")
-            alerts = self._new_alerts(counters, stream_part(batch, "sales"))
-            concurrently(
-                self.spark,
-                counters=lambda: self.counters.upsert(counters, batch_id),
-                alerts=lambda: self.alerts.append(alerts, batch_id),
-            )
+        stored = self.counters.lookup(
+            batch.select("user_id"), batch_id, among_keys_of(batch, "user_id")
+        )
+        sales = batch.select("user_id", F.lit(1).alias("txn_count"), "cents")
+        earlier = stored.withColumns({"had_count": stored.txn_count, "had_cents": stored.cents})
+        rows = earlier.unionByName(sales, allowMissingColumns=True).fillna({"had_count": 0})
+        sums = [F.sum(name).alias(name) for name in rows.drop("user_id").columns]
+        with cached(rows.groupBy("user_id").agg(*sums)) as counters:
+            self.counters.upsert(counters.orderBy("user_id"), batch_id)
+            self.alerts.append(self._new_alerts(counters, batch), batch_id)
 
     def result(self) -> DataFrame:
-        total = F.when(F.col("priced_count") > 0, from_cents("total_cents")).alias("total_amount")
+        total = from_cents("cents").alias("total_amount")
         users = self.counters.read().select("user_id", "txn_count", total)
         return users.join(self.alerts.read(), "user_id", "left")
 
     def _new_alerts(self, counters: DataFrame, sales: DataFrame) -> DataFrame:
-        earlier = [
-            (F.col(f"after.{figure}") - F.col(f"share.{figure}")).alias(figure)
-            for figure in ("txn_count", "priced_count", "total_cents")
-        ]
-        before = (
-            counters.where(F.col("txn_count") > self.more_than)
-            .alias("after")
-            .join(_count_per_user(sales).alias("share"), "user_id")
-            .select("user_id", *earlier)
-        )
+        limit = self.more_than
+        crossing = counters.where((F.col("had_count") <= limit) & (F.col("txn_count") > limit))
+        theirs = attach(sales, crossing.drop("txn_count", "cents"), "user_id", ["txn_id"])
         arrival = [F.col("arrived_at"), F.col("txn_id")]
-        firsts = top_per_group(sales, ["user_id"], arrival, self.more_than + 1)
-        up_to_alert = firsts.join(before, "user_id").where(
-            F.col("txn_count") + F.col("rank_no") <= self.more_than + 1
-        )
-        any_priced = F.max("priced_count") + F.count("cents") > 0
-        alert_cents = F.max("total_cents") + F.coalesce(F.sum("cents"), F.lit(0))
+        firsts = top_per_group(theirs, ["user_id"], arrival, limit + 1)
+        up_to_alert = firsts.where(F.col("had_count") + F.col("rank_no") <= limit + 1)
         return up_to_alert.groupBy("user_id").agg(
             F.max_by("txn_id", "rank_no").alias("alert_txn_id"),
             F.max("arrived_at").alias("alert_at"),
-            F.when(any_priced, from_cents(alert_cents)).alias("alert_total"),
+            from_cents(add_present(F.max("had_cents"), F.sum("cents"))).alias("alert_total"),
         )
 
 
-def _count_per_user(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("user_id").agg(
-        F.count("*").alias("txn_count"),
-        F.count("cents").alias("priced_count"),
-        F.coalesce(F.sum("cents"), F.lit(0)).alias("total_cents"),
-    )
-
-
 class RegionHops(StreamJob):
     """Alerts when a user's consecutive purchases are close in time but in different regions.
 
     Sales must come in order of arrival. Each user's last purchase is stored, so a pair is found
-    even if a restart falls between its two halves.
+    even if a restart falls between its two halves. A purchase that is not later than the stored
+    one, as in a file delivered twice, raises no alert and is set aside in ``out_of_order``.
     """
 
     output_mode = "append"
@@ -130,17 +115,28 @@ class RegionHops(StreamJob):
         self.within_seconds = within_seconds
         self.last_purchases = self.keyed_table("last_purchases", self.stream.schema, ["user_id"])
         self.alerts = self.append_table("alerts", self.ALERT_SCHEMA)
+        self.out_of_order = self.append_table("out_of_order", self.stream.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self.last_purchases.lookup(batch.select("user_id"), batch_id)
-        with cached(batch.unionByName(carried)) as purchases:
+        users = batch.select("user_id")
+        stored = self.last_purchases.lookup(users, batch_id, among_keys_of(users, "user_id"))
+        place = F.struct("arrival", "txn_id")
+        with cached(stored) as carried:
+            reached = carried.select("user_id", place.alias("reached"))
+            marked = attach(batch, reached, "user_id", ["txn_id"], "left")
+            is_new = F.coalesce(place > F.col("reached"), F.lit(True))
+            purchases = marked.where(is_new).drop("reached").unionByName(carried)
             hops = activity.region_hops(purchases, self.within_seconds)
-            latest = top_per_group(purchases, ["user_id"], [F.desc("arrival"), F.desc("txn_id")], 1)
+            latest = top_per_group(purchases, ["user_id"], [place.desc()], 1).orderBy("user_id")
             concurrently(
                 self.spark,
                 alerts=lambda: self.alerts.append(hops, batch_id),
                 last_purchases=lambda: self.last_purchases.upsert(latest, batch_id),
+                out_of_order=lambda: self.out_of_order.append(marked.where(~is_new), batch_id),
             )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def report(self) -> dict[str, int]:
+        return {"alerts": self.result().count(), "out_of_order": self.out_of_order.read().count()}

@@ -151,10 +151,12 @@ class ClosedWindows(StreamJob):
         self.receipts = self.append_table("receipts", self.RECEIPT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        start = floor_to("ts", self.size_seconds).alias("window_start")
-        with cached(batch):
-            closed = stream_part(batch, "closed").hint("rebalance")
-            receipts = summarise(stream_part(batch, "received"), [start], ("txn_count", "last_ts"))
+        # In one pass, the sales are counted per window and each closed window stays as it is.
+        groups = ["closed", floor_to("ts", self.size_seconds).alias("window_start")]
+        rows = batch.select("closed", "received.ts")
+        with cached(summarise(rows, groups, ("txn_count", "last_ts"))) as condensed:
+            closed = stream_part(condensed, "closed").hint("rebalance")
+            receipts = condensed.where(F.col("closed").isNull()).hint("rebalance")
             concurrently(
                 self.spark,
                 windows=lambda: self.published.append(closed, batch_id),
