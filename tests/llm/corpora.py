@@ -50,7 +50,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (905, prose("long", 60_000)),
         (906, "again " * 5_000),
         (907, "x" * 100_000),
-        (908, "﻿ÉCOLE école 😀\x00  字字\u0085 é"),
+        (908, "\ufeffÉCOLE\u00a0école 😀\x00 \u2028字字\u0085 e\u0301"),
         (-(2**63), "one"),
     ]
 

@@ -28,7 +28,7 @@ def digests_of_input(rows):
 
 def test_forged_markers_and_odd_rows_survive_the_round_trip(corpus_table):
     bits = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "assistant", "<", "|", "\\", "\n", "😀"]
-    bits += ["﻿", "$1", "<\\", " "]
+    bits += ["\ufeff", "$1", "<\\", " "]
     draw = random.Random(4)
 
     def scrap():
@@ -56,7 +56,8 @@ def test_typed_parts_become_placeholders_in_order(spark):
     ]
     answered = [{"type": "text", "text": "Here: "}, {"type": "image", "uri": "f.png"}]
     rows = [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "user", None)]
-    chat = format_chats(small_table(spark, rows, TYPED_TURNS), PartVisitor(tokens_per_page=10)).head()
+    turns = small_table(spark, rows, TYPED_TURNS)
+    chat = format_chats(turns, PartVisitor(tokens_per_page=10)).head()
     assert chat.formatted == (
         "<|im_start|>user<|im_sep|>Compare <\\|image|> with "
         "<|image|><|audio|><|document|><|audio|><|attachment|><|im_end|>\n"

@@ -38,7 +38,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, data_folder, odd_rows
     )
 
     docs = with_clashing_columns(load_documents(spark, folder))
-    removed = {"toxicity": toxic, "near_duplicates": [*copies, odd_rows[5]], "decontamination": [leak]}
+    surplus = [*copies, (903, prose("twice", 70))]
+    removed = {"toxicity": toxic, "near_duplicates": surplus, "decontamination": [leak]}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         before, docs = docs, spark.read.parquet(str(tmp_path / name))

@@ -32,10 +32,11 @@ def by_counting(text):
 
 def test_signals_on_tricky_and_odd_rows(documents, corpus_table, odd_rows):
     draw = random.Random(10)
-    bits = ["a", "b", "😀", "#|", " ", " ", " ", "\n", "\r\n", " "]
+    bits = ["a", "b", "😀", "#|", " ", " ", " ", "\n", "\r\n", "\u00a0"]
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 70))) for _ in range(400)]
     half_repeated = f"{prose('x', 15)} {prose('y', 30)} {prose('x', 15)}"
-    texts += [prose("a", 49), prose("a", 50), half_repeated, half_repeated.replace(prose("y", 1), "")]
+    texts += [prose("a", 49), prose("a", 50), half_repeated]
+    texts += [half_repeated.replace(prose("y", 1), "")]
     rows = [*enumerate(texts), *odd_rows]
     docs = with_clashing_columns(documents(rows)).withColumn("lang", F.lit(None).cast("string"))
     signals = with_signals(docs)
@@ -72,7 +73,8 @@ def test_false_rejections_stay_under_the_limit_in_every_stratum(spark, corpus_ta
 
 
 def test_each_stratum_gets_the_cutoff_that_its_labels_support(spark, corpus_table):
-    groups = [("prose", 0.1, 1, 200), ("prose", 0.7, 0, 20), (None, 1.0, 1, 200), (None, 1.4, 0, 20)]
+    groups = [("prose", 0.1, 1, 200), ("prose", 0.7, 0, 20)]
+    groups += [(None, 1.0, 1, 200), (None, 1.4, 0, 20)]
     groups += [("scarce", 0.1, 1, 10), ("scarce", 0.7, 0, 20)]
     members = [group[:3] for group in groups for _ in range(group[3])]
     rows = [(i, lang, ratio, 1, False) for i, (lang, ratio, _) in enumerate(members)]
@@ -87,13 +89,15 @@ def test_each_stratum_gets_the_cutoff_that_its_labels_support(spark, corpus_tabl
 
 def test_an_empty_table_has_no_verdicts(corpus_table):
     signals = with_signals(corpus_table("documents", []))
-    assert rows_of(apply_cutoffs(signals, select_cutoffs(signals, corpus_table("labels", [])))) == []
+    cutoffs = select_cutoffs(signals, corpus_table("labels", []))
+    assert rows_of(apply_cutoffs(signals, cutoffs)) == []
 
 
 def test_the_query_rejects_junk_and_keeps_good_documents(spark, sample_dir):
     found = {row.doc_id: row for row in quality_verdicts(spark, sample_dir).collect()}
     texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    assert {i: row[1:7] for i, row in found.items()} == {i: by_counting(t) for i, t in texts.items()}
+    counted = {doc_id: by_counting(text) for doc_id, text in texts.items()}
+    assert {doc_id: row[1:7] for doc_id, row in found.items()} == counted
     assert not any(row.kept and row.base_failed for row in found.values())
     labels = stored_rows(sample_dir, "labels", "doc_id", "quality")
     verdicts = Counter((good, found[i].kept) for i, good in labels if not found[i].base_failed)

@@ -19,8 +19,9 @@ from tillframe.sources.tables import small_table
 
 BITS = [
     *("the", "The", "ing", "s", "t", "re", "ll", "l", "d", "'", "'", " ", " ", " ", "\n", "\r\n"),
-    *("\t", " ", "\u0085", "　", "\x1c", "\x00", "▁", "12", "½", "!", "...", "é", "é"),
-    *("́", "Σ", "İ", "字", "😀", "<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", "<s>"),
+    *("\t", "\u00a0", "\u0085", "\u3000", "\x1c", "\x00", "▁", "12", "½", "!", "..."),
+    *("é", "e\u0301", "\u0301", "Σ", "İ", "字", "😀"),
+    *("<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", "<s>"),
 ]
 
 
@@ -82,7 +83,7 @@ def test_the_transducer_maps_its_words_and_no_others(lexicon, others):
 
 def test_the_transducer_shares_suffixes():
     stems, endings = {b"a": 1, b"b": 2, b"c": 3}, {b"ing": 4, b"ed": 5}
-    lexicon = {s + e: (first, second) for s, first in stems.items() for e, second in endings.items()}
+    lexicon = {stem + end: (stems[stem], endings[end]) for stem in stems for end in endings}
     # An arc per stem, per letter of each ending, and one that ends every word.
     assert len(compile_arcs(lexicon)["arc_keys"]) == 3 + 5 + 1
 
@@ -101,14 +102,16 @@ def test_counts_of_cut_texts_equal_those_of_whole_ones(documents, tricky_rows, n
 
 def test_texts_are_not_cut_where_a_token_can_cross(documents, tmp_path):
     vocabulary = {"a": 0, " ": 1, "b": 2, "a ": 3, "a b": 4}
-    Tokenizer(models.BPE(vocabulary, [("a", " "), ("a ", "b")])).save(str(tmp_path / "phrases.json"))
-    assert count_tokens(documents(["a b"]), str(tmp_path / "phrases.json")).first().n_tokens == 1
+    path = str(tmp_path / "phrases.json")
+    Tokenizer(models.BPE(vocabulary, [("a", " "), ("a ", "b")])).save(path)
+    assert count_tokens(documents(["a b"]), path).first().n_tokens == 1
 
 
 def test_an_empty_table_has_no_tokens(documents):
     lexicon = bpe.compile_lexicon(documents([]), tokenizer_path(BYTE_TOKENIZER))
     assert rows_of(bpe.decode(bpe.encode(documents([]), lexicon), lexicon)) == []
-    assert rows_of(bpe.decode(bpe.encode(documents([None]), lexicon), lexicon)) == [(0, None, [], "")]
+    only_null = bpe.decode(bpe.encode(documents([None]), lexicon), lexicon)
+    assert rows_of(only_null) == [(0, None, [], "")]
     assert rows_of(count_tokens(documents([]), tokenizer_path(WORD_TOKENIZER))) == []
     assert count_tokens(documents([None]), tokenizer_path(WORD_TOKENIZER)).first().n_tokens == 0
 

@@ -73,10 +73,12 @@ def test_unseen_and_odd_texts_are_scored_whole(documents, labelled, odd_rows):
 
 
 def test_annotated_spans_teach_phrases(spark, documents):
-    texts = [f"{prose(i, 9)} {('wet sock', 'wet', 'sock')[i % 3]} {prose(-i, 9)}" for i in range(150)]
+    phrases = ("wet sock", "wet", "sock")
+    texts = [f"{prose(i, 9)} {phrases[i % 3]} {prose(-i, 9)}" for i in range(150)]
     starts = [text.find("wet sock") for text in texts]
     rows = [(i, int(at > 0), [(at, at + 8)] * (at > 0)) for i, at in enumerate(starts)]
-    labels = small_table(spark, rows, "doc_id long, toxic int, at array<struct<start:int, end:int>>")
+    fields = "doc_id long, toxic int, at array<struct<start: int, end: int>>"
+    labels = small_table(spark, rows, fields)
     tagger = train_toxicity_tagger(documents(texts), labels, spans_column="at")
     scored = score_toxicity(documents(["a wet sock b", "a wet b", "a sock b"]), tagger)
     assert tagger.stickiness > 0
@@ -101,7 +103,8 @@ def test_held_out_accuracy(spark, sample_dir):
     scored = {row.doc_id: row for row in toxicity_scores(spark, sample_dir).collect()}
     assert len(scored) == len(stored_rows(sample_dir, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(b"%d" % i) % 5 == 0) for i, row in scored.items())
-    assert not any(scored[row.doc_id].held_out for row in training_labels(spark, sample_dir).collect())
+    learnt_from = training_labels(spark, sample_dir).collect()
+    assert not any(scored[row.doc_id].held_out for row in learnt_from)
 
     labels = stored_rows(sample_dir, "labels", "doc_id", "toxic")
     toxic, clean = ([scored[i] for i, t in labels if t == c and scored[i].held_out] for c in (1, 0))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, normalizers
 
 from tillframe.llm.corpus import scan, with_computed
+from tillframe.llm.kernels.arrays import lists
 from tillframe.llm.kernels.byte_pairs import (
     LETTER,
     NUMBER,
@@ -134,7 +135,8 @@ def _is_byte_level_bpe(definition: dict) -> bool:
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     flags = ("lstrip", "rstrip", "single_word")
     return (
-        (model["type"], splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and definition["normalizer"] is None
         and (splitter["use_regex"], splitter["add_prefix_space"]) == (True, False)
         and not any(model[option] for option in extras)
         and not any(token[flag] for token in definition["added_tokens"] for flag in flags)
@@ -155,7 +157,7 @@ def _character_classes() -> pa.Array:
 
 def _ship(spark: SparkSession, tables: Tables) -> str:
     """Write the tables as one Arrow file in the shared folder, for executors to fetch by name."""
-    columns = {name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in tables.items()}
+    columns = {name: lists(rows, [len(rows)]) for name, rows in tables.items()}
     batch, content = pa.record_batch(columns), pa.BufferOutputStream()
     with pa.ipc.new_file(content, batch.schema) as writer:
         writer.write_batch(batch)

@@ -119,9 +119,9 @@ def format_chats(
     - ``attachment_tokens``: their sum.
 
     Every row is a turn, repeated or not. Rows that tie in ``turn`` are ordered by role and content,
-    and those without a number come last. A null role, text or list of parts is empty; a part without
-    a type is text, and one of an unknown type is an ``<|attachment|>``. Rows without a ``conv_id``
-    are one conversation.
+    and those without a number come last. A null role, text or list of parts is empty; a part
+    without a type is text, and one of an unknown type is an ``<|attachment|>``. Rows without a
+    ``conv_id`` are one conversation.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     pieces = F.transform(

@@ -23,7 +23,7 @@ KINDS = (*PATTERNS, "protected")
 # keeps the search linear.
 _SKIPPED_RUNS = {"email": rb"[A-Za-z0-9._%+-]+", "ip": rb"[0-9]+"}
 # Every match holds this, which is much quicker to look for.
-_TELLTALES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "(?:[0-9][ -]?){12}", "phone": r"\+[0-9]"}
+_TELLTALES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "([0-9][ -]?){12}", "phone": r"\+[0-9]"}
 
 STEM_BYTES = 3
 _LUHN_DOUBLED = bytes.maketrans(b"0123456789", b"0246813579")

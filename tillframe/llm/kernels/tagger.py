@@ -94,7 +94,8 @@ def _infer(odds: np.ndarray, rows: np.ndarray, stickiness: float) -> tuple[np.nd
     backward = _messages(odds[::-1], coupling[::-1])[::-1]
     belief, from_right = from_left * backward, (odds * backward)[1:]
     both = from_left[:-1] * coupling * from_right
-    return belief / (1 + belief), (both / (1 + from_left[:-1] + from_right + both)).sum(where=same_text)
+    pairs = both / (1 + from_left[:-1] + from_right + both)
+    return belief / (1 + belief), pairs.sum(where=same_text)
 
 
 def _messages(odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:

@@ -22,7 +22,8 @@ WITH RECURSIVE
     split AS (SELECT doc_id, regexp_extract_all({_LOWER_CASED}, {_NOT_SPACE}) words FROM documents),
     shingles AS (SELECT DISTINCT doc_id, phrase FROM ({_windows("split", "doc_id", 5)})),
     sizes AS (
-        SELECT doc_id, count(phrase) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+        SELECT doc_id, count(phrase) AS n
+        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
     ),
     shared AS (
         SELECT l.doc_id AS a, r.doc_id AS b, count(*) AS n
