@@ -31,9 +31,11 @@ _LUHN_DOUBLED = bytes.maketrans(b"0123456789", b"0246813579")
 
 def find_mentions(batch: pa.RecordBatch, protected: Sequence[str], context_words: int) -> Columns:
     """A row per mention: its place, a hash of its value, and the terms in and around it."""
-    words = Words(pc.ascii_lower(batch["text"]), ALPHANUMERIC)
-    found = np.array(list(_search(pieces(words.data, words.offsets), protected)), np.int64)
+    texts = pc.ascii_lower(batch["text"]).fill_null("").cast(pa.binary())
+    found = np.array(list(_search(texts, protected)), np.int64)
     rows, kinds, starts, ends = found.reshape(-1, 4).T.copy()
+    mentioning, rows = np.unique(rows, return_inverse=True)
+    words = Words(texts.take(mentioning), ALPHANUMERIC)
     starts, ends = starts + words.offsets[rows], ends + words.offsets[rows]
 
     first = np.searchsorted(words.ends, starts, "right") - context_words
@@ -42,7 +44,7 @@ def find_mentions(batch: pa.RecordBatch, protected: Sequence[str], context_words
     near = ranges(first, stop - first)
     terms = np.column_stack([words.hashes[near], _stem_hashes(words, near)])
     return {
-        "doc_key": batch["doc_key"].take(rows),
+        "doc_key": batch["doc_key"].take(mentioning[rows]),
         "rank": kinds,
         "start": words.character_offsets(starts, rows),
         "end": words.character_offsets(ends, rows),

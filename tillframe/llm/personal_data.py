@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.llm.corpus import DOC_KEY_FIELD, keyed_texts, scan, with_findings
-from tillframe.llm.groups import bloom_filter, with_group_totals
+from tillframe.llm.groups import bloom_filter
 from tillframe.llm.kernels.mentions import KINDS, count_terms, find_mentions, locate_terms
 from tillframe.llm.spans import rewritten
 from tillframe.workspace import checkpoint
@@ -73,44 +73,34 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
 def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Each ``term``, a word or a stem, that discloses too much of some entity."""
-    places = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies"))
-    places = checkpoint(places.drop("start", "end", "rank"))
-    entity_docs = (
-        places.select("entity", "doc_key", "copies")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("mentioned"))
-    )
+    # Only repeated rows have the same mention in the same place.
+    places = checkpoint(mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies")))
     meetings = places.withColumn("term", F.explode(F.array_distinct("terms")))
-    supported = (
-        meetings.groupBy("entity", "term")
-        .agg(F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
-    )
-    together = checkpoint(
-        meetings.select("entity", "term", "doc_key", "copies")
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("documents"))
-        .where(F.col("documents") >= policy.min_contexts)
-        .join(supported, ["entity", "term"], "semi")
+    wordings = meetings.groupBy("entity", "term").agg(F.count_distinct("context").alias("wordings"))
+    pairs = checkpoint(
+        _count_documents(meetings, ["entity", "term"], "together")
+        .join(wordings, ["entity", "term"])
+        .where(F.least("different_docs", "wordings") >= policy.min_contexts)
+        .select("entity", "term", "together")
     )
-    if together.isEmpty():
-        return together.select("term")
+    if pairs.isEmpty():
+        return pairs.select("term")
 
-    kernel = partial(count_terms, bloom=bloom_filter(together, "term"))
+    kernel = partial(count_terms, bloom=bloom_filter(pairs, "term"))
     counts = scan(texts.select("text"), kernel, "term long, docs long")
+    # Checkpoints put a shuffle on both sides of each join, which lets Spark split its hot keys.
     term_docs = checkpoint(counts.groupBy("term").agg(F.sum("docs").alias("term_docs")))
-    with_entity_docs = with_group_totals(
-        together.unionByName(entity_docs, allowMissingColumns=True),
-        ["entity"],
-        ["term"],
-        entity_docs=F.max("mentioned"),
-    )
+    entity_docs = checkpoint(_count_documents(places, ["entity"], "entity_docs"))
     prior = F.col("entity_docs") / texts.count()
     disclosure = F.try_divide(F.log(F.col("together") / F.col("term_docs") / prior), -F.log(prior))
-    revealing = with_entity_docs.join(term_docs, "term").where(disclosure > policy.max_disclosure)
-    return revealing.select("term").distinct()
+    counted = pairs.join(entity_docs, "entity").join(term_docs, "term")
+    return counted.where(disclosure > policy.max_disclosure).select("term").distinct()
+
+
+def _count_documents(places: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per key, the rows of the corpus that have it, and how many ``different_docs`` they are."""
+    by_key = places.select(*keys, "doc_key", "copies").distinct().groupBy(*keys)
+    return by_key.agg(F.sum("copies").alias(name), F.count("*").alias("different_docs"))
 
 
 def _term_spans(texts: DataFrame, risky: DataFrame) -> DataFrame:

@@ -31,11 +31,19 @@ _SCOPE_BREAK = r"\n(?:[ \t\r]*\n|\[[\w .-]+\](?=\r?\n))"
 
 @dataclass(frozen=True)
 class Part:
-    """A form of credential part. One with ``partners`` is weak: it needs one of them nearby."""
+    """A form of credential part. One with ``partners`` is weak: it needs one of them nearby.
+
+    Every match holds one of the ``telltales``, which are much quicker to look for.
+    """
 
     pattern: str
     accepts: Callable[[Column], Column] = F.isnotnull
     partners: tuple[str, ...] = ()
+    telltales: tuple[str, ...] = (":", "=")
+
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the pattern matches anywhere in the text."""
+        return any_of(map(text.contains, self.telltales)) & text.rlike(self.pattern)
 
 
 def _named(names: str, value: str) -> str:
@@ -53,9 +61,9 @@ def _looks_random(match: Column) -> Column:
 # The forms by kind, in the order that breaks ties between spans.
 PARTS = {
     "assign": Part(_ASSIGNMENT, _has_long_value),
-    "access": Part("AKIA[A-Z0-9]{12,}"),
-    "hex": Part("[0-9a-f]{32,}"),
-    "userinfo": Part(r"://[^\s:/@]++:[^\s/@]++@[A-Za-z0-9.:-]+"),
+    "access": Part("AKIA[A-Z0-9]{12,}", telltales=("AKIA",)),
+    "hex": Part("[0-9a-f]{32,}", telltales=("",)),
+    "userinfo": Part(r"://[^\s:/@]++:[^\s/@]++@[A-Za-z0-9.:-]+", telltales=("://",)),
     "login": Part(
         _named("user(?:_?name|_?id)?|uid|login|(?:client|account)_?s?id", "[A-Za-z0-9@_.-]+"),
         partners=("assign", "hex", "passphrase", "opaque"),
@@ -64,7 +72,9 @@ PARTS = {
         _named("pass(?:word|wd|phrase)?|pwd|secret", _VALUE),
         partners=("access", "login", "host", "url"),
     ),
-    "opaque": Part("[A-Za-z0-9+/_-]{20,}={0,2}", _looks_random, partners=("access", "login")),
+    "opaque": Part(
+        "[A-Za-z0-9+/_-]{20,}={0,2}", _looks_random, partners=("access", "login"), telltales=("",)
+    ),
     "host": Part(
         _named("host(?:name)?|server|endpoint", _VALUE), partners=("assign", "access", "passphrase")
     ),
@@ -101,7 +111,7 @@ def _parts(texts: DataFrame) -> DataFrame:
     text, forms = F.col("text"), {**PARTS, "break": Part(_SCOPE_BREAK)}
     # Every weak part needs a strong one, a login or a passphrase, so other texts hold nothing.
     leads = [kind for kind, part in PARTS.items() if not part.partners] + ["login", "passphrase"]
-    suspects = texts.where(any_of(text.rlike(PARTS[kind].pattern) for kind in leads))
+    suspects = texts.where(any_of(PARTS[kind].occurs_in(text) for kind in leads))
     matches = F.concat(*(_matches(text, kind, part) for kind, part in forms.items()))
     listed = suspects.select("doc_key", matches.alias("matches")).distinct()
 
