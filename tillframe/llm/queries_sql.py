@@ -1,35 +1,40 @@
 """What the corpus queries return, stated by brute force in DuckDB SQL. Ids must be unique."""
 
-_LOWER_CASED = (
-    "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-)
-_NOT_SPACE = r"'[^\x20\x09-\x0D]+'"
-_ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+_LOWER_CASED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_NOT_SPACE = r"[^\x20\x09-\x0D]+"
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _windows(table: str, key: str, width: int) -> str:
-    """Every ``width`` consecutive ``words``, or all of them if there are fewer but some."""
+def _words(table: str, key: str, text: str, pattern: str) -> str:
+    """A row per ``word``, with its text's ``id``, its place ``i`` from 1, and their number."""
     return f"""
-        SELECT {key}, least(len(words), {width}) AS width, unnest(list_transform(
-            range(1, greatest(len(words) - {width} + 1, least(len(words), 1)) + 1),
-            lambda i: {{'start': i, 'phrase': array_to_string(words[i : i + {width} - 1], ' ')}}
-        ), recursive := true)
-        FROM {table}"""
+        SELECT id, unnest(found) AS word, generate_subscripts(found, 1) AS i, len(found) AS n
+        FROM (SELECT {key} AS id, regexp_extract_all({text}, '{pattern}') AS found FROM {table})"""
+
+
+def _windows(words: str, width: int) -> str:
+    """Every ``phrase`` of ``width`` consecutive words, or of all the words of a shorter text."""
+    following = ", ".join(f"lead(word, {step}) OVER own" for step in range(width))
+    return f"""(
+        FROM (SELECT id, i, n, least(n, {width}) AS width, concat_ws(' ', {following}) AS phrase
+              FROM {words} WINDOW own AS (PARTITION BY id ORDER BY i))
+        WHERE i + width <= n + 1
+    )"""
 
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE
-    split AS (SELECT doc_id, regexp_extract_all({_LOWER_CASED}, {_NOT_SPACE}) words FROM documents),
-    shingles AS (SELECT DISTINCT doc_id, phrase FROM ({_windows("split", "doc_id", 5)})),
+    words AS ({_words("documents", "doc_id", _LOWER_CASED, _NOT_SPACE)}),
+    shingles AS (SELECT DISTINCT id, phrase FROM {_windows("words", 5)}),
     sizes AS (
         SELECT doc_id, count(phrase) AS n
-        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+        FROM documents LEFT JOIN shingles ON id = doc_id GROUP BY doc_id
     ),
     shared AS (
-        SELECT l.doc_id AS a, r.doc_id AS b, count(*) AS n
+        SELECT l.id AS a, r.id AS b, count(*) AS n
         FROM shingles l JOIN shingles r USING (phrase) GROUP BY ALL
     ),
-    links AS (
+    links AS MATERIALIZED (
         SELECT a, b FROM shared JOIN sizes l ON l.doc_id = a JOIN sizes r ON r.doc_id = b
         WHERE 100 * shared.n >= 75 * (l.n + r.n - shared.n)
     ),
@@ -43,36 +48,33 @@ FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 
 BENCHMARK_CONTAMINATION = f"""
 WITH
-    items AS (SELECT *, regexp_extract_all({_LOWER_CASED}, {_ALPHANUMERIC}) words FROM benchmark),
-    split AS (SELECT *, regexp_extract_all({_LOWER_CASED}, {_ALPHANUMERIC}) words FROM documents),
-    item_windows AS ({_windows("items", "item_id", 10)}),
-    runs AS ({" UNION ALL ".join(_windows("split", "doc_id", width) for width in range(1, 11))}),
+    items AS ({_words("benchmark", "item_id", _LOWER_CASED, _ALPHANUMERIC)}),
+    words AS MATERIALIZED ({_words("documents", "doc_id", _LOWER_CASED, _ALPHANUMERIC)}),
+    runs AS ({" UNION ALL ".join(_windows("words", width) for width in range(1, 11))}),
     hits AS (
-        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(r.start, r.start + r.width)) AS word
-        FROM runs r JOIN item_windows USING (phrase)
+        SELECT r.id, t.id::VARCHAR AS item, unnest(range(r.i, r.i + r.width)) AS i
+        FROM runs r JOIN {_windows("items", 10)} t USING (phrase)
     )
 SELECT
-    doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+    doc_id, count(DISTINCT i) AS n_words, count(DISTINCT i) FILTER (item NOTNULL) AS n_hit,
+    count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     n_hit > 0 AS contaminated
-FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN hits USING (doc_id)
-GROUP BY doc_id, n_words
+FROM documents LEFT JOIN words ON id = doc_id LEFT JOIN hits USING (id, i)
+GROUP BY doc_id
 """
 
 REPEATED_PASSAGES = f"""
 WITH
-    split AS (SELECT *, regexp_extract_all(coalesce(text, ''), {_NOT_SPACE}) words FROM documents),
+    words AS MATERIALIZED ({_words("documents", "doc_id", "text", _NOT_SPACE)}),
     repeated AS (
-        SELECT * FROM ({_windows("split", "doc_id", 35)}) WHERE width = 35
+        FROM {_windows("words", 35)} WHERE width = 35
         QUALIFY count(*) OVER (PARTITION BY phrase) > 1
     ),
-    removed AS (
-        SELECT DISTINCT doc_id, unnest(range(start, start + width)) AS i, true AS gone FROM repeated
-    ),
-    words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split)
+    removed AS (SELECT DISTINCT id, unnest(range(i, i + width)) AS i, true AS gone FROM repeated)
 SELECT
     doc_id, count(word) AS n_words, count(gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (gone IS NULL), '')) AS kept_sha256
-FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, i)
+FROM documents LEFT JOIN words ON id = doc_id LEFT JOIN removed USING (id, i)
 GROUP BY doc_id
 """
