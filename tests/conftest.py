@@ -22,6 +22,8 @@ def spark():
             "spark.driver.memory": "6g",
             MIN_SLICE_ROWS: "1",
             "spark.ui.showConsoleProgress": "false",
+            # Lets the sessions that streams clone share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

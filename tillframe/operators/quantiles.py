@@ -20,7 +20,10 @@ def estimated_quantiles(value: ColumnOrName, fractions: Mapping[str, float]) ->
 
 
 def exact_quantiles(
-    values: DataFrame, by: Sequence[str], fractions: Mapping[str, float]
+    values: DataFrame,
+    by: Sequence[str],
+    fractions: Mapping[str, float],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Count, extremes and exact quantiles of the ``value`` column, finite or null, per group.
 
@@ -29,11 +32,11 @@ def exact_quantiles(
 
     Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here a large
     group is only counted, slice by slice, and just the slices that hold a wanted position are
-    shuffled and sorted.
+    shuffled and sorted. ``row_count`` is as for :func:`find_cuts`.
     """
     wanted = {"min_value": 0.0, **fractions, "max_value": 1.0}
     keyed = values.withColumn("sort_key", F.coalesce("value", F.lit(0.0)))
-    if cuts := find_cuts(keyed, by, ["sort_key"]):
+    if cuts := find_cuts(keyed, by, ["sort_key"], row_count):
         placed = _placed_in_slices(keyed, cuts, wanted.values())
     else:
         placed = _tally(values, by, "value")

@@ -88,14 +88,16 @@ def running(
     order: Sequence[str],
     measures: Mapping[str, RunningMeasure],
     distinct: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a column per measure, taking each ``by`` group in ascending ``order``.
 
     ``order`` names numeric columns without nulls or NaN, and only copies of a row may tie in it.
     With ``distinct``, copies count once. They are dropped as each slice is sorted, which needs no
     shuffle of its own unless one row has so many that they must be merged beforehand.
+    ``row_count`` is as for :func:`find_cuts`.
     """
-    cuts = find_cuts(rows, by, order)
+    cuts = find_cuts(rows, by, order, row_count)
     if not cuts:
         whole_group = Window.partitionBy(*by).orderBy(*order)
         kept = _without_copies(rows, whole_group, order) if distinct else rows

@@ -75,6 +75,7 @@ def user_running_totals(sales: DataFrame) -> DataFrame:
             "previous_ts": max_before("ts"),
         },
         distinct=True,
+        row_count=sales.count(),
     )
     return totals.select(
         "txn_id",

@@ -38,7 +38,7 @@ def rolling_fraud_flags(
     """
     timed = timed_user_sales(sales).select("txn_id", "user_id", "ts", "amount")
     scales = _scales_in_use(sales)
-    if has_hot_group(timed, ["user_id", _block(F.col("ts"), span_seconds)]):
+    if has_hot_group(timed, ["user_id", _block(F.col("ts"), span_seconds)], sales.count()):
         spans = _spans_by_sweep(timed, span_seconds, scales)
     else:
         spans = _spans_by_block(timed, span_seconds, more_than, scales)

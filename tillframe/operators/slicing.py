@@ -70,9 +70,14 @@ class Cuts:
         return sliced.drop(_GROUP, _POSITION)
 
 
-def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts:
-    """Cuts for the large groups. ``order`` names numeric columns without nulls or NaN."""
-    hits = _sample(rows, by, order)
+def find_cuts(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> Cuts:
+    """Cuts for the large groups. ``order`` names numeric columns without nulls or NaN.
+
+    A rough ``row_count``, such as Parquet's footers give for an unfiltered table, saves a scan.
+    """
+    hits = _sample(rows, by, order, row_count)
     positions = set()
     for _, members in groupby(sorted(hits.elements()), key=itemgetter(0)):
         draws = list(members)
@@ -81,14 +86,18 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts:
     return Cuts(by, order, sorted(positions), has_pile=_most(hits) > DRAWS_PER_SLICE)
 
 
-def has_hot_group(rows: DataFrame, by: Sequence[ColumnOrName]) -> bool:
+def has_hot_group(
+    rows: DataFrame, by: Sequence[ColumnOrName], row_count: int | None = None
+) -> bool:
     """Whether some group is more than one task's fair share of the work."""
-    return _most(_sample(rows, by, [])) > DRAWS_PER_SLICE * SLICES_PER_TASK
+    return _most(_sample(rows, by, [], row_count)) > DRAWS_PER_SLICE * SLICES_PER_TASK
 
 
-def _sample(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[str]) -> Counter[tuple]:
+def _sample(
+    rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[str], row_count: int | None
+) -> Counter[tuple]:
     """Hits per (group hash, *order) of a few draws per slice; none if the table is too small."""
-    spark, row_count = rows.sparkSession, rows.count()
+    spark, row_count = rows.sparkSession, rows.count() if row_count is None else row_count
     even_share = row_count / (SLICES_PER_TASK * task_count(spark))
     least = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min(even_share, MAX_SLICE_ROWS), row_count / MAX_CUTS, least, DRAWS_PER_SLICE)

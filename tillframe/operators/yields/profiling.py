@@ -27,7 +27,7 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         rows, columns, lambda v: [F.avg(v).alias("mean_value"), F.stddev_samp(v).alias("std_value")]
     )
     values = _column_values(rows, columns, "column_name")
-    quartiles = exact_quantiles(values, ["column_name"], QUARTILES)
+    quartiles = exact_quantiles(values, ["column_name"], QUARTILES, rows.count() * len(columns))
     figures = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
     return moments.join(quartiles, "column_name").select("column_name", *figures)
 

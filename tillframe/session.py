@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site costs several JVM round trips for every column expression built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their plans in every pass and micro-batch, and the default holds too few of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
