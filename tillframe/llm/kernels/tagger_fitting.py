@@ -45,10 +45,10 @@ def fit_tagger(sample: pa.RecordBatch) -> Tagger:
 def _originals(tokens: Tokens) -> np.ndarray:
     """False for texts that mostly repeat earlier ones, whose rare words would pass for cues."""
     starts = tokens.window_starts(3)
-    numbers, rows = pc.dictionary_encode(gram_hashes(tokens.hashes, 3)[starts]), tokens.rows[starts]
-    first_row = np.full(len(numbers.dictionary), len(tokens.counts))
-    np.minimum.at(first_row, numbers.indices.to_numpy(), rows)
-    repeated = rows[first_row[numbers.indices.to_numpy()] < rows]
+    grams = gram_hashes(tokens.hashes, 3)[starts]
+    in_order = np.argsort(grams, kind="stable")
+    is_first, rows = changes(grams[in_order]), tokens.rows[starts[in_order]]
+    repeated = rows[rows[is_first][np.cumsum(is_first) - 1] < rows]
     return np.bincount(repeated, minlength=len(tokens.counts)) <= 0.7 * tokens.counts
 
 

@@ -17,7 +17,7 @@ from tillframe.llm.kernels.tagger import Tagger
 from tillframe.llm.kernels.tagger_fitting import fit_tagger
 
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_BYTES = 5 * 2**20
+SAMPLE_BYTES = 4 * 2**20
 
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 
