@@ -1,6 +1,5 @@
 """Fit the toxicity tagger to a bounded sample of labelled texts."""
 
-from copy import copy
 from dataclasses import replace
 from functools import reduce
 
@@ -89,8 +88,7 @@ def _maximise_likelihood(
     """The feature weights, a zero for unused features, the bias and the stickiness, by Rprop."""
     # Most words have the same few features, and need only be scored once.
     alike = pc.dictionary_encode(reduce(chain, columns.T)).indices.to_numpy().astype(np.intp)
-    tokens = copy(tokens)
-    tokens.kinds, columns = alike[tokens.kinds], columns[np.unique(alike, return_index=True)[1]]
+    columns, group_of_word = columns[np.unique(alike, return_index=True)[1]], alike[tokens.kinds]
 
     weights = np.zeros(n_features + 3)
     weights[-2] = np.log((tags.sum() + 1e-3) / (len(tags) + 1e3))
@@ -98,8 +96,8 @@ def _maximise_likelihood(
     steps, previous = np.full(len(weights), 0.2), np.zeros(len(weights))
     for _ in range(ITERATIONS if tags.any() else 0):
         scores = weights[-2] + weights[columns].sum(axis=1)
-        marginals, expected_pairs = forward_backward(tokens, scores, weights[-1])
-        errors = np.bincount(tokens.kinds, tags - marginals)
+        marginals, expected_pairs = forward_backward(tokens, scores[alike], weights[-1])
+        errors = np.bincount(group_of_word, tags - marginals)
         gradient = np.bincount(columns.ravel(), errors.repeat(columns.shape[1]), len(weights))
         gradient[-1] = tagged_pairs - expected_pairs
         gradient -= L2_PENALTY * weights

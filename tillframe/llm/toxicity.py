@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillframe.llm.corpus import doc_key, with_computed, with_findings
 from tillframe.llm.kernels.tagger import Tagger
-from tillframe.llm.kernels.tagger_fitting import fit_tagger
+from tillframe.llm.tagger_fitting import fit_tagger
 
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_BYTES = 4 * 2**20
