@@ -133,6 +133,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
 
     entries, hubs = _prefix_entries(spokes, sets, labels, similarity), HUB_GROWTH
     while not (entries := checkpoint(_contested(entries, hubs, similarity))).isEmpty():
+        sets = checkpoint(sets.join(entries, "node", "semi"))
         found = checkpoint(_confirmed(_hub_pairs(entries, similarity), sets, similarity))
         if not found.isEmpty():
             links = links.union(found)
@@ -158,11 +159,12 @@ def _stars(nodes: DataFrame) -> DataFrame:
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``node`` and ``hub`` whose full sets are similar enough, as edges."""
-    pairs = candidates.select("node", "hub").distinct()
-    both = pairs.join(sets, "node").join(sets.toDF("hub", "hub_shingles"), "hub")
-    shared = F.size(F.array_intersect("shingles", "hub_shingles"))
-    similar = both.where(similarity.reached(shared, F.size("shingles"), F.size("hub_shingles")))
-    return similar.select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    pairs = candidates.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    for end in "ab":
+        pairs = pairs.join(sets.alias(f"set_{end}"), F.col(end) == F.col(f"set_{end}.node"))
+    both = F.col("set_a.shingles"), F.col("set_b.shingles")
+    shared = F.size(F.array_intersect(*both))
+    return pairs.where(similarity.reached(shared, *map(F.size, both))).select("a", "b")
 
 
 def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -182,8 +184,9 @@ def _prefix_entries(
     """
     members = _with_components(spokes.drop("hub"), labels)
     unsettled = with_group_totals(members, ["bucket"], ["node"], varies("component"))
-    shingles = sets.join(unsettled.select("node", "component").distinct(), "node").select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    open_sets = checkpoint(sets.join(unsettled.select("node", "component").distinct(), "node"))
+    shingles = open_sets.withColumn("size", F.size("shingles")).select(
+        "node", "component", "size", F.explode("shingles").alias("shingle")
     )
     bridging = with_group_totals(
         shingles, ["shingle"], ["node"], varies("component"), frequency=F.count("*")
