@@ -1,6 +1,6 @@
 """Prepare a text corpus for training language models: deduplicate, clean, score and tokenize.
 
-The operators take a table with at least an integer ``doc_id`` and a ``text``, and share these rules:
+The operators take a table with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - Every input row is a document and gets one result row, even if its id is null or repeated.
 - A null text is an empty text. Texts are processed whole, however long.
