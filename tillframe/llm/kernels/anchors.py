@@ -4,51 +4,63 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillframe.llm.kernels.arrays import (
-    Columns,
-    changes,
-    offsets_of,
-    ranges,
-    records_by_row,
-    run_sums,
-)
+from tillframe.llm.kernels.arrays import Columns, changes, offsets_of, ranges, run_sums
 from tillframe.llm.kernels.hashing import gram_hashes, winnow
 from tillframe.llm.kernels.words import NOT_SPACE, Words, pieces
 
 
 def find_anchors(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> Columns:
-    """Per text: its anchors, each with its stretch, the words of all windows that chose it."""
+    """A row per anchor, with its stretch: the words of all the windows that chose it.
+
+    ``forks`` says whether the anchor has different stretches within this batch.
+    """
     words = Words(batch["text"], NOT_SPACE)
     starts = words.window_starts(min_words)
     grams = gram_hashes(words.hashes, anchor_words)
     chosen = winnow(grams, starts, min_words - anchor_words + 1)
     runs = np.flatnonzero(np.append(changes(chosen), True))
-    first, last = runs[:-1], runs[1:] - 1
-    anchors = records_by_row(
-        words.rows[starts[first]],
-        len(batch),
-        anchor=grams[chosen[first]],
-        stretch=run_sums(gram_hashes(words.hashes, min_words)[starts], runs),
-        start=words.positions(starts[first]),
-        end=words.positions(starts[last]) + min_words,
-    )
-    return {"doc_key": batch["doc_key"], "anchors": anchors}
+    first, last = starts[runs[:-1]], starts[runs[1:] - 1]
+    anchors = grams[chosen[runs[:-1]]]
+    stretches = run_sums(gram_hashes(words.hashes, min_words)[starts], runs)
+    leaders = _first_equal(anchors)
+    return {
+        "doc_key": batch["doc_key"].take(words.rows[first]),
+        "start": words.positions(first),
+        "end": words.positions(last) + min_words,
+        "anchor": anchors,
+        "stretch": stretches,
+        "forks": np.bincount(leaders, stretches != stretches[leaders])[leaders] > 0,
+        **_lanes(leaders),
+    }
 
 
-def extend_seeds(batch: pa.RecordBatch, min_words: int) -> Columns:
-    """A row for each way to extend a seed left and right to ``min_words`` within its stretch."""
+def extend_seeds(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> Columns:
+    """A row for each way to extend an anchor left and right to ``min_words`` within ``spans``."""
     words = Words(batch["text"], NOT_SPACE)
-    first, stop = _word_ranges(words, batch["seeds"])
-    ways = stop - first - min_words + 1
-    starts = ranges(first, ways)
+    first, stop = _word_ranges(words, batch["spans"])
+    starts = ranges(first, stop - first - min_words + 1)
+    grams = gram_hashes(words.hashes, anchor_words)
+    extensions = gram_hashes(words.hashes, min_words)[starts]
     return {
         "doc_key": batch["doc_key"].take(words.rows[starts]),
-        "anchor": np.repeat(batch["seeds"].flatten().field("anchor").to_numpy(), ways),
-        "extension": gram_hashes(words.hashes, min_words)[starts],
         "start": words.positions(starts),
+        "anchor": grams[winnow(grams, starts, min_words - anchor_words + 1)],
+        "extension": extensions,
+        **_lanes(_first_equal(extensions)),
     }
 
 
+def _first_equal(values: np.ndarray) -> np.ndarray:
+    _, firsts, groups = np.unique(values, return_index=True, return_inverse=True)
+    return firsts[groups]
+
+
+def _lanes(leaders: np.ndarray) -> Columns:
+    """Whether each value ``recurs`` in this batch, and its ``lane``: 0 at its first occurrence."""
+    places = np.arange(len(leaders))
+    return {"recurs": np.bincount(leaders)[leaders] > 1, "lane": places * (leaders != places)}
+
+
 def cut_repeats(batch: pa.RecordBatch) -> Columns:
     """Per text: its word count, and what is left without its repeats and the space after each."""
     words = Words(batch["text"], NOT_SPACE)

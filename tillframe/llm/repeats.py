@@ -9,15 +9,15 @@ the whole stretch matches, which one hash shows. Where occurrences part ways, at
 repeat, they are extended a word at a time. Matches that overlap then merge into maximal repeats.
 
 Extensions are compared by grouping, never in pairs, so a passage that a million documents share
-costs a million rows.
+costs a million rows. Nor do those meet in one task. A slice of the corpus already knows what recurs
+within it, so only the first occurrence in each slice, the one in lane 0, has to meet the others.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillframe.functions.numbers import varies
 from tillframe.llm.corpus import (
     DOC_KEY_FIELD,
     doc_key,
@@ -36,7 +36,7 @@ MIN_WORDS = 35
 ANCHOR_WORDS = 8
 
 _OCCURRENCE = ("doc_key", "start")
-_ANCHORS_FIELD = "anchors array<struct<anchor: long, stretch: long, start: int, end: int>>"
+_COMMON_FIELDS = f"{DOC_KEY_FIELD}, start int, anchor long, recurs boolean, lane int"
 
 
 def remove_repeats(
@@ -56,8 +56,7 @@ def remove_repeats(
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be from 1 to min_words")
     matches = _matches(docs.select("doc_id", "text"), min_words, anchor_words)
-    found = matches.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
-    marked = with_findings(docs, found.withColumn("repeats", merged(F.col("repeats"))))
+    marked = with_findings(docs, _merged_by_document(matches, "repeats"))
     return with_computed(
         marked.withColumn("repeats", F.coalesce("repeats", F.array())),
         ["text", "repeats"],
@@ -68,41 +67,45 @@ def remove_repeats(
 
 def _matches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Spans that together cover exactly the repeated windows."""
-    recurs = F.count("*") > 1
-    kernel = partial(find_anchors, min_words=min_words, anchor_words=anchor_words)
-    anchored = checkpoint(scan(keyed_texts(docs), kernel, f"{DOC_KEY_FIELD}, {_ANCHORS_FIELD}"))
-    anchors = anchored.select("doc_key", F.inline("anchors"))
-    seeds = checkpoint(
-        with_group_totals(anchors, ["anchor"], _OCCURRENCE, recurs, forks=varies("stretch"))
+    sizes = {"min_words": min_words, "anchor_words": anchor_words}
+    fields = f"{_COMMON_FIELDS}, end int, stretch long, forks boolean"
+    seeds = checkpoint(_seeds(scan(keyed_texts(docs), partial(find_anchors, **sizes), fields)))
+
+    occurrence = F.xxhash64(*_OCCURRENCE)
+    forked = with_group_totals(
+        seeds.where("forks"),
+        ["anchor", "stretch"],
+        _OCCURRENCE,
+        copies=F.count("*"),
+        delegate=F.min(occurrence),
     )
-    forked = checkpoint(
-        with_group_totals(
-            seeds.where("forks"),
-            ["anchor", "stretch"],
-            _OCCURRENCE,
-            recurs=recurs,
-            delegate=F.min(F.xxhash64(*_OCCURRENCE)),
-        )
+    is_delegate = (occurrence == F.col("delegate")).alias("is_delegate")
+    forked = checkpoint(forked.select("doc_key", "start", "end", "copies", is_delegate))
+
+    seeded = with_findings(docs, _merged_by_document(forked.where("is_delegate"), "spans"), "inner")
+    extensions = scan(
+        seeded.select("text", "spans", doc_key(seeded).alias("doc_key")),
+        partial(extend_seeds, **sizes),
+        f"{_COMMON_FIELDS}, extension long",
     )
-    delegates = forked.where(F.xxhash64(*_OCCURRENCE) == F.col("delegate"))
-    matches = [
-        seeds.where(~F.col("forks")),
-        forked.where("recurs"),
-        _partial_matches(docs, delegates, min_words),
-    ]
+    meets = F.count("*").over(Window.partitionBy("extension", "anchor", "lane")) > 1
+    extended = extensions.withColumns({"meets": meets, "end": F.col("start") + min_words})
+    matches = [seeds.where("whole"), forked.where("copies > 1"), extended.where("recurs OR meets")]
     return union_all(match.select("doc_key", "start", "end") for match in matches)
 
 
-def _partial_matches(docs: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
-    """The windows that different stretches around one anchor have in common."""
-    listed = F.collect_set(F.struct("start", "end", "anchor")).alias("seeds")
-    seeded = with_findings(docs, seeds.groupBy("doc_key").agg(listed), "inner")
-    extensions = scan(
-        seeded.select("text", "seeds", doc_key(seeded).alias("doc_key")),
-        partial(extend_seeds, min_words=min_words),
-        f"{DOC_KEY_FIELD}, anchor long, extension long, start int",
-    )
-    matching = with_group_totals(
-        checkpoint(extensions), ["anchor", "extension"], _OCCURRENCE, F.count("*") > 1
-    )
-    return matching.withColumn("end", F.col("start") + min_words)
+def _seeds(anchors: DataFrame) -> DataFrame:
+    """The anchors that recur. ``whole`` stretches surely match; with ``forks``, not all do."""
+    same = Window.partitionBy("anchor", "lane")
+    forks = F.max("forks").over(same) | (F.min("stretch").over(same) < F.max("stretch").over(same))
+    verdicts = {
+        "is_seed": F.col("recurs") | (F.count("*").over(same) > 1),
+        "whole": ~forks | F.col("recurs") & ~F.col("forks"),
+        "forks": forks,
+    }
+    return anchors.withColumns(verdicts).where("is_seed").drop("is_seed", "recurs", "lane")
+
+
+def _merged_by_document(spans: DataFrame, name: str) -> DataFrame:
+    gathered = spans.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias(name))
+    return gathered.withColumn(name, merged(F.col(name)))
