@@ -89,6 +89,12 @@ def test_copies_of_one_passage_are_no_evidence(documents):
     assert_same_rows(found, [("rareword [EMAIL]",), ("other",)])
 
 
+def test_mass_copying_does_not_make_an_ordinary_word_revealing(documents):
+    texts = [f"w{i % 3} welcome zq@example.org" for i in range(600)] + ["welcome", "other"] * 20
+    found = dict(rows_of(sanitise(documents(texts)).select("doc_id", "sanitised_text")))
+    assert (found[0], found[600]) == ("w0 welcome [EMAIL]", "welcome")
+
+
 def test_an_empty_table_has_no_spans(documents):
     assert rows_of(sanitise(documents([]))) == []
 

@@ -7,9 +7,9 @@ information content that their mutual information covers:
 
     log(p(entity | term) / p(entity)) / -log p(entity)
 
-The probabilities are shares of all documents. Disclosure is 0 for an unrelated term and 1 for one
-that identifies the entity. A term over the threshold is generalised to its stem wherever it occurs,
-or removed if even the stem is over the threshold.
+The probabilities are shares of all documents, where those that merely echo one wording of the two
+count as one. Disclosure is 0 for an unrelated term and 1 for one that identifies the entity. A term
+over the threshold is generalised to its stem wherever it occurs, or removed if even the stem is.
 """
 
 from collections.abc import Sequence
@@ -81,7 +81,7 @@ def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
         _count_documents(meetings, ["entity", "term"], "together")
         .join(wordings, ["entity", "term"])
         .where(F.least("different_docs", "wordings") >= policy.min_contexts)
-        .select("entity", "term", "together")
+        .select("entity", "term", "together", "wordings")
     )
     if pairs.isEmpty():
         return pairs.select("term")
@@ -91,8 +91,11 @@ def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
     # Checkpoints put a shuffle on both sides of each join, which lets Spark split its hot keys.
     term_docs = checkpoint(counts.groupBy("term").agg(F.sum("docs").alias("term_docs")))
     entity_docs = checkpoint(_count_documents(places, ["entity"], "entity_docs"))
-    prior = F.col("entity_docs") / texts.count()
-    disclosure = F.try_divide(F.log(F.col("together") / F.col("term_docs") / prior), -F.log(prior))
+    evidence = F.least("together", "wordings")
+    echoes = F.col("together") - evidence
+    prior = (F.col("entity_docs") - echoes) / (texts.count() - echoes)
+    posterior = evidence / (F.col("term_docs") - echoes)
+    disclosure = F.try_divide(F.log(posterior / prior), -F.log(prior))
     counted = pairs.join(entity_docs, "entity").join(term_docs, "term")
     return counted.where(disclosure > policy.max_disclosure).select("term").distinct()
 
