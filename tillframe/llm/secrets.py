@@ -115,9 +115,10 @@ def _parts(texts: DataFrame) -> DataFrame:
     matches = F.concat(*(_matches(text, kind, part) for kind, part in forms.items()))
     listed = suspects.select("doc_key", matches.alias("matches")).distinct()
 
+    # With a plain explode, Spark would test every text for matches before the cheap filter above.
     so_far = Window.partitionBy("doc_key", "kind").orderBy("pos")
     placed = (
-        listed.select("doc_key", F.posexplode("matches"))
+        listed.select("doc_key", F.posexplode_outer("matches"))
         .select("doc_key", "pos", "col.*")
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
         .withColumn("start", F.col("end") - F.col("length"))
