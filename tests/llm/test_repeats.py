@@ -41,7 +41,15 @@ def test_results_depend_on_neither_the_anchors_nor_the_join(documents, monkeypat
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
     draw = random.Random(anchor_words)
     rows = [(i, " ".join(draw.choices("ab", k=draw.randint(0, 45)))) for i in range(80)]
-    assert_matches(remove_repeats(documents(rows), 13, anchor_words), rows, 13)
+    assert_matches(remove_repeats(documents(rows).repartition(7), 13, anchor_words), rows, 13)
+
+
+def test_a_passage_in_a_third_of_the_documents_is_cut_from_each(documents):
+    passage, copied = prose("common", 60), prose("copied", 80)
+    kinds = [lambda i: f"{prose(i, 12)} {passage} {prose(-i, 5)}", lambda _: copied, str]
+    rows = [(i, kinds[i % 3](i)) for i in range(1500)]
+    rows.append((-1, edited(copied, "once", 1)))
+    assert_matches(remove_repeats(documents(rows).repartition(8)), rows, 35)
 
 
 def test_maximal_repeats_are_cut_and_the_layout_stays(documents):

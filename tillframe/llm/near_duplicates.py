@@ -199,6 +199,8 @@ def _prefix_entries(
 
 def _contested(entries: DataFrame, hubs: int, similarity: Similarity) -> DataFrame:
     """The entries that could still link two components; about ``hubs`` per shingle are hubs."""
+    # If nearly all entries are of one component, it is all but surely the median of a few of them.
+    draws = [F.min_by("component", F.xxhash64("node", F.lit(draw))) for draw in range(5)]
     crowds = with_group_totals(
         entries,
         ["shingle"],
@@ -206,8 +208,7 @@ def _contested(entries: DataFrame, hubs: int, similarity: Similarity) -> DataFra
         varies("component"),
         crowd=F.count("*"),
         least_size=F.min("size"),
-        # If most entries are of one component, it is their median.
-        majority=F.percentile_approx("component", 0.5, 100),
+        majority=F.sort_array(F.array(*draws))[len(draws) // 2],
     )
     possible = similarity.reached(F.col("most_shared"), F.col("size"), F.col("least_size"))
     return crowds.where(possible).select(

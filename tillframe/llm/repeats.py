@@ -69,7 +69,8 @@ def _matches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Spans that together cover exactly the repeated windows."""
     sizes = {"min_words": min_words, "anchor_words": anchor_words}
     fields = f"{_COMMON_FIELDS}, end int, stretch long, forks boolean"
-    seeds = checkpoint(_seeds(scan(keyed_texts(docs), partial(find_anchors, **sizes), fields)))
+    anchors = scan(_in_fixed_order(keyed_texts(docs)), partial(find_anchors, **sizes), fields)
+    seeds = checkpoint(_seeds(anchors))
 
     occurrence = F.xxhash64(*_OCCURRENCE)
     forked = with_group_totals(
@@ -84,7 +85,7 @@ def _matches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
 
     seeded = with_findings(docs, _merged_by_document(forked.where("is_delegate"), "spans"), "inner")
     extensions = scan(
-        seeded.select("text", "spans", doc_key(seeded).alias("doc_key")),
+        _in_fixed_order(seeded.select("text", "spans", doc_key(seeded).alias("doc_key"))),
         partial(extend_seeds, **sizes),
         f"{_COMMON_FIELDS}, extension long",
     )
@@ -94,6 +95,11 @@ def _matches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     return union_all(match.select("doc_key", "start", "end") for match in matches)
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """So that a task which is run again, after its executor was lost, gives the same lanes."""
+    return texts.sortWithinPartitions("doc_key.text_hash", "doc_key.doc_id")
+
+
 def _seeds(anchors: DataFrame) -> DataFrame:
     """The anchors that recur. ``whole`` stretches surely match; with ``forks``, not all do."""
     same = Window.partitionBy("anchor", "lane")
