@@ -10,7 +10,7 @@ import json
 import sys
 import uuid
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from tillframe.llm.kernels.byte_pairs import (
     decode_batch,
     encode_batch,
     merge_batch,
+    round_trip_batch,
 )
 from tillframe.llm.kernels.transducer import compile_arcs
 from tillframe.sources import paths
@@ -37,6 +38,7 @@ from tillframe.workspace import scratch_folder
 MAX_WORDS = 2**17
 MAX_WORD_BYTES = 32
 
+_IDS_FIELD, _TEXT_FIELD = "token_ids array<int>", "decoded_text string"
 _SLICE_BYTES = 4 * 2**20
 _WORDS_PER_SHARD = 512
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
@@ -60,7 +62,7 @@ def compile_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = MAX_W
     """
     tables, special = _read_tokenizer(tokenizer_path)
     frequent = _frequent_words(docs, tables, max_words)
-    merged = scan(frequent, lambda batch: merge_batch(batch, tables), "word binary, ids array<int>")
+    merged = scan(frequent, partial(merge_batch, tables=tables), "word binary, ids array<int>")
     words, ids = merged.toArrow().to_pydict().values()
     entries = {b"": (), **dict(zip(words, map(tuple, ids))), **special}
     arcs = compile_arcs(entries)
@@ -73,8 +75,8 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Nothing is added, cut off or padded. A special token's string in a text becomes that token. A
     null text has no tokens; ids play no part, and repeated rows are all encoded.
     """
-    file_name, fields = lexicon.file_name, "token_ids array<int>"
-    return with_computed(docs, ["text"], lambda b: encode_batch(b, file_name), fields, _SLICE_BYTES)
+    kernel = partial(encode_batch, lexicon_file=lexicon.file_name)
+    return with_computed(docs, ["text"], kernel, _IDS_FIELD, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -82,15 +84,21 @@ def decode(encoded: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    file_name, fields = lexicon.file_name, "decoded_text string"
-    return with_computed(encoded, ["token_ids"], lambda b: decode_batch(b, file_name), fields)
+    kernel = partial(decode_batch, lexicon_file=lexicon.file_name)
+    return with_computed(encoded, ["token_ids"], kernel, _TEXT_FIELD)
+
+
+def round_trip(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    kernel = partial(round_trip_batch, lexicon_file=lexicon.file_name)
+    return with_computed(docs, ["text"], kernel, f"{_IDS_FIELD}, {_TEXT_FIELD}", _SLICE_BYTES)
 
 
 def _frequent_words(docs: DataFrame, tables: Tables, max_words: int) -> DataFrame:
     """The commonest words of each of several hash shards, so that no task ranks them all."""
     fields = "word binary, occurrences long"
     counts = (
-        scan(docs.select("text"), lambda batch: count_words(batch, tables), fields, _SLICE_BYTES)
+        scan(docs.select("text"), partial(count_words, tables=tables), fields, _SLICE_BYTES)
         .where(F.length("word") <= MAX_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("occurrences").alias("occurrences"))

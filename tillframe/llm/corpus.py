@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,6 +20,8 @@ DOC_KEY_FIELD = "doc_key struct<doc_id: long, text_hash: long>"
 # Kernels need some thirty times their text in working memory.
 SLICE_BYTES = 2 * 2**20
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Spark's default is several times this, and both the JVM and Python hold copies of a batch.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 * 2**20
 
 
 def doc_key(docs: DataFrame) -> Column:
@@ -35,6 +37,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def scan(rows: DataFrame, kernel: Kernel, fields: str, slice_size: int = SLICE_BYTES) -> DataFrame:
     """The rows that ``kernel`` makes of a table whose first column is its text."""
+    _bound_arrow_batches(rows.sparkSession)
     schema = as_schema(fields)
     arguments = {"kernel": kernel, "schema": to_arrow_schema(schema), "slice_size": slice_size}
     return rows.mapInArrow(partial(run_in_slices, **arguments), schema)
@@ -44,6 +47,7 @@ def with_computed(
     rows: DataFrame, inputs: list[str], kernel: Kernel, fields: str, slice_size: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the fields that ``kernel`` computes per row. Only ``inputs`` leave the JVM."""
+    _bound_arrow_batches(rows.sparkSession)
     schema = as_schema(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -78,6 +82,12 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(keys, doc_key(docs) == keys["doc_key"], "anti")
 
 
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. It stays set, as Spark reads it when a plan runs."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def _for_lookup(findings: DataFrame) -> DataFrame:
     """Compute and measure a table. If it is small it is broadcast, and the texts need not move."""
     findings = checkpoint(findings)

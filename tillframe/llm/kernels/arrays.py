@@ -1,7 +1,7 @@
 """Flat arrays that hold many rows' values end to end, and batches cut to a size in bytes."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,8 +66,14 @@ def run_in_slices(
     batches: Iterable[pa.RecordBatch], kernel: Kernel, schema: pa.Schema, slice_size: int
 ) -> Iterator[pa.RecordBatch]:
     """Apply ``kernel`` to slices whose first column has about ``slice_size`` bytes or elements."""
-    for batch in batches:
+
+    def results(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bulk = batch.column(0)
         measure = pc.list_value_length if pa.types.is_list(bulk.type) else pc.binary_length
         for rows in balanced_slices(measure(bulk).fill_null(0).to_numpy(), slice_size):
             yield pa.record_batch(kernel(batch[rows])).select(schema.names).cast(schema)
+
+    yield from chain.from_iterable(map(results, batches))
+    # The worker outlives its task, and would otherwise sit idle on the most memory it ever used.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -58,6 +58,12 @@ def decode_batch(batch: pa.RecordBatch, lexicon_file: str) -> Columns:
     return {"decoded_text": pa.array([text.decode(errors="replace") for text in texts])}
 
 
+def round_trip_batch(batch: pa.RecordBatch, lexicon_file: str) -> Columns:
+    """Per text: its ids, and the text that they decode to."""
+    encoded = encode_batch(batch, lexicon_file)
+    return encoded | decode_batch(pa.record_batch(encoded), lexicon_file)
+
+
 def _memory_map(lexicon_file: str) -> Tables:
     """The tables in the executor's copy of the file. All its tasks share the same pages."""
     batch = pa.ipc.open_file(pa.memory_map(SparkFiles.get(lexicon_file))).get_batch(0)

@@ -72,7 +72,7 @@ def bpe_round_trip(
     docs = load_documents(spark, data_dir)
     lexicon = bpe.compile_lexicon(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(docs, lexicon), lexicon).select(
+    return bpe.round_trip(docs, lexicon).select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
