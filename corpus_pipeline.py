@@ -51,7 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids`` and ``n_tokens``, and say if they decode to it again."""
     lexicon = bpe.compile_lexicon(docs, tokenizer_path(BYTE_TOKENIZER))
-    coded = bpe.decode(bpe.encode(docs, lexicon), lexicon)
+    coded = bpe.round_trip(docs, lexicon)
     results = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trips": F.col("decoded_text") == F.coalesce("text", F.lit("")),
