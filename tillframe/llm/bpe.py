@@ -39,7 +39,8 @@ MAX_WORDS = 2**17
 MAX_WORD_BYTES = 32
 
 _IDS_FIELD, _TEXT_FIELD = "token_ids array<int>", "decoded_text string"
-_SLICE_BYTES = 4 * 2**20
+# Encoding needs more memory per byte of text than the other kernels.
+_SLICE_BYTES = 2**20
 _WORDS_PER_SHARD = 512
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
