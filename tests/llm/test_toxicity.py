@@ -72,6 +72,19 @@ def test_unseen_and_odd_texts_are_scored_whole(documents, labelled, odd_rows):
             assert marked == ["GRUBWIT snarfle", "Dolthead"]
 
 
+def test_a_stem_that_few_texts_use_in_many_forms_is_learnt(documents, corpus_table):
+    def forms(seed):
+        return " ".join(f"xarfl{ending}" for ending in words(f"endings {seed}", 5))
+
+    texts = [f"{prose(i, 40)} {forms(i)}" for i in range(3)]
+    texts += [insulting(i, 40) for i in range(3, 40)] + [prose(i, 40) for i in range(40, 120)]
+    labels = corpus_table("labels", [(i, 1, int(i < 40)) for i in range(120)])
+    tagger = train_toxicity_tagger(documents(texts), labels)
+    unseen = documents([f"{prose('new', 40)} {forms('new')}", prose("new", 40)])
+    scored = score_toxicity(unseen, tagger).sort("doc_id")
+    assert rows_of(scored.select("predicted")) == [(1,), (0,)]
+
+
 def test_annotated_spans_teach_phrases(spark, documents):
     phrases = ("wet sock", "wet", "sock")
     texts = [f"{prose(i, 9)} {phrases[i % 3]} {prose(-i, 9)}" for i in range(150)]

@@ -1,7 +1,7 @@
 """Fit the toxicity tagger to a bounded sample of labelled texts."""
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ L2_PENALTY = 0.1
 # A cue is at least this much commoner in toxic texts, and has at least this log-likelihood ratio.
 MIN_LIFT = 20.0
 MIN_EVIDENCE = 6.0
+# What only one toxic text has may just be its subject.
+MIN_TOXIC_TEXTS = 2
 # A word is tagged if its evidence is at least this share of the strongest in its text.
 MIN_SHARE_OF_STRONGEST = 0.3
 
@@ -53,21 +55,39 @@ def _originals(tokens: Tokens) -> np.ndarray:
 
 def _inferred_tags(tokens: Tokens, columns: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Tag the words that best explain why their text is labelled toxic."""
+    by_kind = _cue_evidence(tokens, columns, is_toxic)[columns].max(axis=1)
+    strength, strongest = by_kind[tokens.kinds] * is_toxic[tokens.rows], np.zeros(len(is_toxic))
+    np.maximum.at(strongest, tokens.rows, strength)
+    return strength > MIN_SHARE_OF_STRONGEST * strongest[tokens.rows]
+
+
+def _cue_evidence(tokens: Tokens, columns: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Each feature's log-likelihood ratio of marking toxic texts, or 0 if it is no cue.
+
+    A text counts once for each of its different words with the feature. So a stem that a few toxic
+    texts use in many forms stands out, while repeating one word adds nothing.
+    """
     n_texts, n_features = len(is_toxic), columns.max(initial=0) + 1
-    toxic, clean = np.zeros((2, n_features))
-    for features in columns.T:
-        pairs = np.sort(features[tokens.kinds] * n_texts + tokens.rows)
-        feature, row = np.divmod(pairs[changes(pairs)], n_texts)
-        toxic += np.bincount(feature[is_toxic[row]], minlength=n_features)
-        clean += np.bincount(feature[~is_toxic[row]], minlength=n_features)
 
-    prior, rate = (is_toxic.sum() + 1) / (n_texts + 2), (toxic + 0.01) / (toxic + clean + 0.02)
+    def once_per_text(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(values * n_texts + rows)
+        return np.divmod(pairs[changes(pairs)], n_texts)
+
+    kinds, rows = once_per_text(tokens.kinds, tokens.rows)
+    in_toxic, tally = is_toxic[rows], partial(np.bincount, minlength=n_features)
+    toxic, clean, toxic_texts = np.zeros((3, n_features))
+    for features in columns.T:
+        suspects = features[kinds[in_toxic]]
+        toxic += tally(suspects)
+        clean += tally(features[kinds[~in_toxic]])
+        toxic_texts += tally(once_per_text(suspects, rows[in_toxic])[0])
+
+    # By chance, a common word follows the share of toxic texts and a rare one that of their words.
+    prior = max((flags.sum() + 1) / (len(flags) + 2) for flags in (is_toxic, in_toxic))
+    rate = (toxic + 0.01) / (toxic + clean + 0.02)
     evidence = toxic * np.log(rate / prior) + clean * np.log((1 - rate) / (1 - prior))
     is_cue = (evidence >= MIN_EVIDENCE) & (toxic / prior >= MIN_LIFT * clean / (1 - prior))
-    strength = (evidence * is_cue)[columns].max(axis=1)[tokens.kinds] * is_toxic[tokens.rows]
-    strongest = np.zeros(n_texts)
-    np.maximum.at(strongest, tokens.rows, strength)
-    return strength > MIN_SHARE_OF_STRONGEST * strongest[tokens.rows]
+    return evidence * (is_cue & (toxic_texts >= MIN_TOXIC_TEXTS))
 
 
 def _words_under(tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
