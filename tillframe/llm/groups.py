@@ -15,6 +15,22 @@ SALTS = 64
 MAX_BLOOM_BLOCKS = 2**20
 
 
+def salt_of(*spread_by: str) -> Column:
+    """A row's salt, drawn from columns that vary within its group."""
+    return F.pmod(F.hash(*spread_by), F.lit(SALTS))
+
+
+def salts_used(salt: Column) -> Column:
+    """The aggregate ``salts``, which records the salts that a group's rows have."""
+    return F.bit_or(_bit(salt)).alias("salts")
+
+
+def each_salt() -> Column:
+    """A row for each ``salt`` that ``salts`` records."""
+    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    return F.explode(F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)).alias("salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -28,18 +44,34 @@ def with_group_totals(
     shuffle and joined back under a salt drawn from the ``spread_by`` columns; a group's totals are
     copied only for the salts that its rows have. ``rows`` is read twice, and keys must not be null.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("salt", salt_of(*spread_by))
     groups = salted.groupBy(*keys).agg(
-        F.bit_or(_bit(F.col("salt"))).alias("salts"),
+        salts_used(F.col("salt")),
         (F.lit(True) if having is None else having).alias("wanted"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
-    used = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
-    copies = groups.where("wanted").select(*keys, *totals, F.explode(used).alias("salt"))
+    copies = groups.where("wanted").select(*keys, *totals, each_salt())
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Inner or left join a table of any size to rows whose keys may be hot.
+
+    A row of ``lookup`` is copied only for the salts that its key has among ``rows``, so the many
+    rare keys cost nothing extra. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("salt", salt_of(*spread_by))
+    wanted = salted.groupBy(*keys).agg(salts_used(F.col("salt")))
+    copies = lookup.join(wanted, list(keys)).select(*lookup.columns, each_salt())
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def bloom_filter(rows: DataFrame, column: str) -> np.ndarray:
     """A blocked Bloom filter of a column of 64-bit hashes, of at most ``MAX_BLOOM_BLOCKS``.
 

@@ -25,13 +25,16 @@ from tillframe.llm.corpus import (
     with_findings,
     without,
 )
-from tillframe.llm.groups import with_group_totals
+from tillframe.llm.groups import each_salt, salt_of, salts_used, with_group_totals
 from tillframe.llm.kernels.minhash import list_shingles, sign
 from tillframe.operators.components import connected_components
 from tillframe.workspace import checkpoint
 
 # The exact search starts with this many hubs per shingle, and multiplies them by it in each pass.
 HUB_GROWTH = 16
+# A crowd around a hub is dealt into lanes of about this size, each with its own copy of the hub.
+LANE_NODES = 64
+MAX_LANES = 4096
 
 _SIGNATURE_FIELDS = (
     f"{DOC_KEY_FIELD}, n_shingles long, set_key struct<high: long, low: long>, buckets array<long>"
@@ -106,17 +109,21 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     signed = checkpoint(scan(keyed_texts(docs), kernel, _SIGNATURE_FIELDS))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_key.doc_id").isNotNull()
+    salted = signed.where(linkable).withColumn("salt", salt_of("doc_key"))
     nodes = checkpoint(
-        signed.where(linkable)
-        .groupBy("set_key")
-        .agg(F.min("doc_key").alias("doc_key"), F.first("buckets").alias("buckets"))
+        salted.groupBy("set_key")
+        .agg(
+            F.min("doc_key").alias("doc_key"),
+            F.first("buckets").alias("buckets"),
+            salts_used(F.col("salt")),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     labelled = _with_components(nodes.drop("buckets"), _link(docs, nodes, similarity))
     keepers = with_group_totals(labelled, ["component"], ["node"], keeper=F.min("doc_key"))
-    linked = signed.where(linkable).join(keepers.select("set_key", "keeper"), "set_key")
+    linked = salted.join(keepers.select("set_key", "keeper", each_salt()), ["set_key", "salt"])
     alone = signed.where(~linkable).withColumn("keeper", F.col("doc_key"))
-    return linked.unionByName(alone).select("doc_key", "n_shingles", "keeper")
+    return linked.drop("salt").unionByName(alone).select("doc_key", "n_shingles", "keeper")
 
 
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,7 +151,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """Every ``node`` of a ``bucket`` with the bucket's ``hub``.
+    """Every ``node`` of a ``bucket`` with the bucket's ``hub`` and its size, ``crowd``.
 
     The hub is the member that meets the most nodes over all its buckets. Among variants of one
     text that tends to be the original, which is close to more of them than any variant is.
@@ -153,18 +160,28 @@ def _stars(nodes: DataFrame) -> DataFrame:
     shared = with_group_totals(members, ["bucket"], ["node"], F.count("*") > 1, met=F.count("*"))
     ranked = checkpoint(shared.withColumn("met", F.sum("met").over(Window.partitionBy("node"))))
     hub = F.max(F.struct("met", "node"))["node"]
-    starred = with_group_totals(ranked, ["bucket"], ["node"], hub=hub)
-    return starred.where(F.col("node") != F.col("hub")).select("bucket", "node", "hub")
+    starred = with_group_totals(ranked, ["bucket"], ["node"], hub=hub, crowd=F.count("*"))
+    return starred.where(F.col("node") != F.col("hub")).select("bucket", "node", "hub", "crowd")
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``node`` and ``hub`` whose full sets are similar enough, as edges."""
-    pairs = candidates.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    for end in "ab":
-        pairs = pairs.join(sets.alias(f"set_{end}"), F.col(end) == F.col(f"set_{end}.node"))
-    both = F.col("set_a.shingles"), F.col("set_b.shingles")
-    shared = F.size(F.array_intersect(*both))
-    return pairs.where(similarity.reached(shared, *map(F.size, both))).select("a", "b")
+    lane = F.pmod(F.xxhash64("node"), _lanes(F.max("crowd")))
+    pairs = candidates.groupBy("node", "hub").agg(lane.alias("lane"))
+    hub_sets = (
+        candidates.groupBy("hub")
+        .agg(F.sequence(F.lit(0), _lanes(F.max("crowd")) - 1).alias("lanes"))
+        .join(sets.withColumnsRenamed({"node": "hub", "shingles": "hub_shingles"}), "hub")
+        .select("hub", "hub_shingles", F.explode("lanes").alias("lane"))
+    )
+    both = "shingles", "hub_shingles"
+    similar = similarity.reached(F.size(F.array_intersect(*both)), *map(F.size, both))
+    compared = pairs.join(sets, "node").join(hub_sets, ["hub", "lane"])
+    return compared.where(similar).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+
+def _lanes(crowd: Column) -> Column:
+    return F.least(F.ceil(crowd / LANE_NODES), F.lit(MAX_LANES))
 
 
 def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -182,7 +199,7 @@ def _prefix_entries(
     rarest shingles (prefix and position filtering; Xiao et al., 2008), and so leaves nothing of
     documents that merely have boilerplate in common.
     """
-    members = _with_components(spokes.drop("hub"), labels)
+    members = _with_components(spokes.select("bucket", "node"), labels)
     unsettled = with_group_totals(members, ["bucket"], ["node"], varies("component"))
     open_sets = checkpoint(sets.join(unsettled.select("node", "component").distinct(), "node"))
     shingles = open_sets.withColumn("size", F.size("shingles")).select(
@@ -213,24 +230,31 @@ def _contested(entries: DataFrame, hubs: int, similarity: Similarity) -> DataFra
     possible = similarity.reached(F.col("most_shared"), F.col("size"), F.col("least_size"))
     return crowds.where(possible).select(
         *entries.columns,
+        "crowd",
         (F.col("component") == F.col("majority")).alias("in_majority"),
         (F.pmod(F.xxhash64("node", F.lit(hubs)), F.col("crowd")) < hubs).alias("is_hub"),
     )
 
 
 def _hub_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each hub with its shingle's entries of other components. The majority never meets itself."""
-    sides = F.when(F.col("in_majority"), F.lit([False])).otherwise(F.lit([False, True]))
+    """Each hub with its shingle's entries of other components.
+
+    Lane 0 holds the minority, and the majority is dealt into the others. Its own hubs visit only
+    lane 0, so it never meets itself.
+    """
+    in_majority, lanes = F.col("in_majority"), _lanes(F.col("crowd"))
     hubs = entries.where("is_hub").select(
         "shingle",
         F.struct("node", "component", "size", "most_shared").alias("hub"),
-        F.explode(sides).alias("in_majority"),
+        F.explode(F.sequence(F.lit(0), F.when(in_majority, 0).otherwise(lanes))).alias("lane"),
     )
+    lane = F.when(in_majority, 1 + F.pmod(F.xxhash64("node"), lanes)).otherwise(0)
     most_shared = F.least("most_shared", "hub.most_shared")
     return (
-        entries.join(hubs, ["shingle", "in_majority"])
+        entries.withColumn("lane", lane)
+        .join(hubs, ["shingle", "lane"])
         .where(F.col("component") != F.col("hub.component"))
         .where(~F.col("is_hub") | (F.col("node") < F.col("hub.node")))
         .where(similarity.reached(most_shared, F.col("size"), F.col("hub.size")))
-        .select("node", F.col("hub.node").alias("hub"))
+        .select("node", F.col("hub.node").alias("hub"), "crowd")
     )
