@@ -6,7 +6,8 @@ every shared window is certain to show as a shared fingerprint. The fingerprints
 each hit is extended word by word in both directions; it counts if it grows to a whole window.
 
 The corpus is read once and its text is never shuffled. A Bloom filter of bounded size keeps most
-of its fingerprints out of the join, which works for a benchmark of any size.
+of its fingerprints out of the join, which works for a benchmark of any size. The join is salted, as
+much of a corpus may quote the same passage.
 """
 
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.llm.corpus import DOC_KEY_FIELD, keyed_texts, scan, without
-from tillframe.llm.groups import bloom_filter
+from tillframe.llm.groups import bloom_filter, join_salted
 from tillframe.llm.kernels.fingerprints import mark_documents, mark_items
 from tillframe.llm.spans import merged, total_length
 from tillframe.workspace import checkpoint
@@ -95,9 +96,9 @@ def _search(
     )
 
     item_side = item_marks.withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"})
+    doc_side = marked.select("doc_key", F.inline("marks"))
     found = (
-        marked.select("doc_key", F.inline("marks"))
-        .join(item_side, ["fingerprint", "window"])
+        join_salted(doc_side, item_side, ["fingerprint", "window"], ["doc_key"])
         .withColumn("start", F.col("position") - _words_in_common("behind", "item_behind"))
         .withColumn("end", F.col("position") + _words_in_common("ahead", "item_ahead"))
         .where(F.col("end") - F.col("start") >= F.col("window"))

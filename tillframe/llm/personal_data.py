@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.llm.corpus import DOC_KEY_FIELD, keyed_texts, scan, with_findings
-from tillframe.llm.groups import bloom_filter
+from tillframe.llm.groups import bloom_filter, join_salted
 from tillframe.llm.kernels.mentions import KINDS, count_terms, find_mentions, locate_terms
 from tillframe.llm.spans import rewritten
 from tillframe.workspace import checkpoint
@@ -88,15 +88,16 @@ def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
 
     kernel = partial(count_terms, bloom=bloom_filter(pairs, "term"))
     counts = scan(texts.select("text"), kernel, "term long, docs long")
-    # Checkpoints put a shuffle on both sides of each join, which lets Spark split its hot keys.
-    term_docs = checkpoint(counts.groupBy("term").agg(F.sum("docs").alias("term_docs")))
-    entity_docs = checkpoint(_count_documents(places, ["entity"], "entity_docs"))
+    term_docs = counts.groupBy("term").agg(F.sum("docs").alias("term_docs"))
+    entity_docs = _count_documents(places, ["entity"], "entity_docs")
+    counted = checkpoint(join_salted(pairs, entity_docs, ["entity"], ["term"]))
+    counted = join_salted(counted, term_docs, ["term"], ["entity"])
+
     evidence = F.least("together", "wordings")
     echoes = F.col("together") - evidence
     prior = (F.col("entity_docs") - echoes) / (texts.count() - echoes)
     posterior = evidence / (F.col("term_docs") - echoes)
     disclosure = F.try_divide(F.log(posterior / prior), -F.log(prior))
-    counted = pairs.join(entity_docs, "entity").join(term_docs, "term")
     return counted.where(disclosure > policy.max_disclosure).select("term").distinct()
 
 
@@ -109,9 +110,10 @@ def _count_documents(places: DataFrame, keys: list[str], name: str) -> DataFrame
 def _term_spans(texts: DataFrame, risky: DataFrame) -> DataFrame:
     """A span for every occurrence of a risky word."""
     kernel = partial(locate_terms, bloom=bloom_filter(risky, "term"))
-    located = scan(texts, kernel, f"{_PLACE_FIELDS}, term long, stem_term long, stem string")
+    fields, place = f"{_PLACE_FIELDS}, term long, stem_term long, stem string", ["doc_key", "start"]
+    located = join_salted(checkpoint(scan(texts, kernel, fields)), risky, ["term"], place)
     risky_stems = risky.select(F.col("term").alias("stem_term"), F.lit(True).alias("must_go"))
-    found = located.join(risky, "term", "semi").join(risky_stems, "stem_term", "left")
+    found = join_salted(checkpoint(located), risky_stems, ["stem_term"], place, "left")
     rank = F.when(F.col("must_go"), SPAN_KINDS.index("removed"))
     replacement = F.when(F.col("must_go"), _label("rank")).otherwise(F.concat("stem", F.lit("*")))
     ranked = found.withColumn("rank", rank.otherwise(SPAN_KINDS.index("generalised")))
