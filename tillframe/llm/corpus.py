@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillframe.llm.kernels.arrays import Kernel, run_in_slices
+from tillframe.llm.sieve import MAX_SIEVE_BITS, sift
 from tillframe.sources.schemas import as_schema
 from tillframe.workspace import checkpoint
 
@@ -62,34 +63,42 @@ def with_computed(
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of a table with one row per ``doc_key`` to the documents."""
-    findings = _for_lookup(findings)
+    """Add the columns of a table with one row per ``doc_key`` to the documents.
+
+    The table is computed and measured first. If it is small it is broadcast, and no text moves.
+    Otherwise a sieve of its keys spares the other documents the shuffle, unless it would be full.
+    """
+    findings = checkpoint(findings)
     names = [name for name in findings.columns if name != "doc_key"]
     docs = docs.drop(*names)
-    joined = docs.join(findings, doc_key(docs) == findings["doc_key"], how)
-    return joined.select(docs["*"], *(findings[name] for name in names))
+
+    def joined(rows: DataFrame, strategy: str) -> DataFrame:
+        matched = rows.join(findings.hint(strategy), doc_key(rows) == findings["doc_key"], how)
+        return matched.select(rows["*"], *(findings[name] for name in names))
+
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    count, size = findings.agg(F.count("*"), F.sum(row_bytes)).first()
+    if not count or size <= MAX_BROADCAST_BYTES:
+        return joined(docs, "broadcast")
+    if count > MAX_SIEVE_BITS:
+        return joined(docs, "merge")
+    candidates, others = sift(docs, doc_key(docs), findings.select("doc_key"), count)
+    if how in ("inner", "semi"):
+        return joined(candidates, "merge")
+    return joined(candidates, "merge").union(others.withColumns(dict.fromkeys(names, F.lit(None))))
 
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``doc_key`` is listed."""
-    keys = _for_lookup(keys.select("doc_key").distinct())
-    return docs.join(keys, doc_key(docs) == keys["doc_key"], "semi")
+    return with_findings(docs, keys.select("doc_key").distinct(), "semi")
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``doc_key`` is not listed."""
-    keys = _for_lookup(keys.select("doc_key").distinct())
-    return docs.join(keys, doc_key(docs) == keys["doc_key"], "anti")
+    return with_findings(docs, keys.select("doc_key").distinct(), "anti")
 
 
 def _bound_arrow_batches(spark: SparkSession) -> None:
     """Unless the session has chosen a size. It stays set, as Spark reads it when a plan runs."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-
-
-def _for_lookup(findings: DataFrame) -> DataFrame:
-    """Compute and measure a table. If it is small it is broadcast, and the texts need not move."""
-    findings = checkpoint(findings)
-    size = findings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return findings.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
