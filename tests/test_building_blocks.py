@@ -153,6 +153,22 @@ def test_a_lookup_too_large_to_broadcast_is_joined_salted(spark, many_partitions
         assert largest_task_share(salted) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_is_copied_only_for_rows_that_need_it(spark, how):
+    def most_shuffled(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = [most_shuffled(children.apply(n)) for n in range(children.size())]
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    rows = spark.range(1000).withColumn("key", F.nullif(F.col("id") % 700, F.lit(3)))
+    lookup = spark.range(0, 2000, 2).select(F.col("id").alias("key"), F.lit("x").alias("name"))
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, plain):
+        salted = attach(rows, lookup, "key", ["id"], how, max_broadcast_bytes=0)
+        assert_same_rows(rows.join(lookup, "key", how), salted.collect())
+        assert 0 < most_shuffled(salted._jdf.queryExecution().executedPlan()) <= 1000
+
+
 @pytest.mark.parametrize("max_edges_per_task", [0, 60, 10_000])
 def test_components_of_chains_stars_and_loops(spark, max_edges_per_task):
     rng = random.Random(1)

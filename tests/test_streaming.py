@@ -157,6 +157,21 @@ def test_a_redelivered_file_adds_no_hop(spark, tmp_path):
     assert job.report() == {"alerts": 2, "out_of_order": 2}
 
 
+def test_only_users_ahead_of_a_batch_are_joined_to_it(spark, tmp_path, monkeypatch):
+    joined, attach = [], users.attach
+
+    def recording(rows, lookup, *options):
+        joined.append(rows_of(lookup.select("user_id")))
+        return attach(rows, lookup, *options)
+
+    monkeypatch.setattr(users, "attach", recording)
+    feed = Feed(spark, tmp_path, users.RegionHops)
+    feed.land([sale(1, 0, "a", region="North"), sale(2, 1, "b")]).run()
+    job = feed.land([sale(2, 1, "b"), sale(3, 2, "a", region="South")]).run()
+    assert joined == [[], [("b",)]]
+    assert job.report() == {"alerts": 1, "out_of_order": 1}
+
+
 def test_counters_keep_amounts_of_any_size(spark, tmp_path):
     amounts = {"early": [1, 1, 1e26, 1], "late": [0.01, 0.02, 0.03, 0.04, 1e307]}
     rows = [sale(n, n, u, float(a)) for u, paid in amounts.items() for n, a in enumerate(paid)]

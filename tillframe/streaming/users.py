@@ -5,7 +5,7 @@ Python task. One user may send a third of the rows, so their state lives in keye
 batch is condensed before it is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.numbers import add_present, cents, from_cents
@@ -121,8 +121,7 @@ class RegionHops(StreamJob):
         users = batch.select("user_id")
         stored = self.last_purchases.lookup(users, batch_id, among_keys_of(users, "user_id"))
         place = F.struct("arrival", "txn_id")
-        with cached(stored) as carried:
-            reached = carried.select("user_id", place.alias("reached"))
+        with cached(stored) as carried, cached(self._reached(carried, batch, place)) as reached:
             marked = attach(batch, reached, "user_id", ["txn_id"], "left")
             is_new = F.coalesce(place > F.col("reached"), F.lit(True))
             purchases = marked.where(is_new).drop("reached").unionByName(carried)
@@ -140,3 +139,9 @@ class RegionHops(StreamJob):
 
     def report(self) -> dict[str, int]:
         return {"alerts": self.result().count(), "out_of_order": self.out_of_order.read().count()}
+
+    @staticmethod
+    def _reached(stored: DataFrame, batch: DataFrame, place: Column) -> DataFrame:
+        """The stored places that a purchase of the batch may not pass; none if it came in order."""
+        ahead = stored.where(place >= batch.agg(F.min(place)).scalar())
+        return ahead.select("user_id", place.alias("reached"))
