@@ -15,6 +15,7 @@ from tests.awkward import at, sale
 from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
 from tillframe.operators.sales.uploads import sales_in_messages
 from tillframe.plans import sales_sql, streams, streams_sql
+from tillframe.session import SHUFFLE_PARTITIONS, temporary_settings
 from tillframe.sources.schemas import TABLES
 from tillframe.sources.streams import file_stream
 from tillframe.sources.tables import load_table, write_table
@@ -239,6 +240,25 @@ def test_closed_windows_are_published_once_and_late_sales_counted(spark, tmp_pat
     assert report == {"published_sales": 5, "dropped_as_late": 3}
 
 
+def test_closed_windows_need_few_tasks_in_a_session_of_many_partitions(
+    spark, tmp_path, monkeypatch
+):
+    partitions, cached = [], windows.cached
+
+    def measuring(frame):
+        partitions.append(frame.persist().select("*").rdd.getNumPartitions())
+        return cached(frame)
+
+    monkeypatch.setattr(windows, "cached", measuring)
+    feed = Feed(spark, tmp_path, windows.ClosedWindows).land([sale(n, n) for n in range(100)])
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: "40"}):
+        job = feed.run()
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "40"
+    assert job.report() == {"published_sales": 90, "dropped_as_late": 0}
+    assert len(list(tmp_path.glob("output/checkpoint/state/0/[0-9]*"))) == 12
+    assert max(partitions) == 1
+
+
 @pytest.mark.parametrize("job", [windows.TumblingSales, windows.FraudBursts])
 def test_a_delay_makes_a_job_forget_old_windows(spark, tmp_path, job):
     feed = Feed(spark, tmp_path, job)

@@ -13,7 +13,7 @@ from tillframe.functions.clock import MINUTE, floor_to, seconds
 from tillframe.operators.ranking import descending, top_per_group, updated_leaders
 from tillframe.operators.sales import arrivals, windows
 from tillframe.operators.sales.summaries import AMOUNT_RANGE, BASICS, TOTALS, summarise
-from tillframe.session import concurrently
+from tillframe.session import SHUFFLE_PARTITIONS, concurrently
 from tillframe.sources.sinks import in_period_of
 from tillframe.streaming.job import AggregateTable, StreamJob, combine_streams, stream_part
 from tillframe.workspace import cached
@@ -138,6 +138,8 @@ class ClosedWindows(StreamJob):
 
     output_mode = "append"
     RECEIPT_SCHEMA = "window_start timestamp_ntz, txn_count bigint, last_ts timestamp_ntz"
+    # A cluster may still be starting its executors when the number of state stores is fixed.
+    MIN_ASSUMED_CORES = 12
 
     def __init__(
         self, sales: DataFrame, output: str, size_seconds: int = 10, delay_seconds: int = 5
@@ -178,6 +180,16 @@ class ClosedWindows(StreamJob):
         published = self.result().agg(F.sum("txn_count")).first()[0] or 0
         return {"published_sales": published, "dropped_as_late": due - published}
 
+    def _query_settings(self) -> dict[str, str]:
+        """At most a state store per core: they get a row per window and region, not per sale.
+
+        Every task sends the driver a metric for every store, so their cost grows with their square.
+        """
+        settings = super()._query_settings()
+        wanted = int(settings.get(SHUFFLE_PARTITIONS) or self.spark.conf.get(SHUFFLE_PARTITIONS))
+        cores = max(self.spark.sparkContext.defaultParallelism, self.MIN_ASSUMED_CORES)
+        return settings | {SHUFFLE_PARTITIONS: str(min(wanted, cores))}
+
 
 class LiveDashboard(StreamJob):
     """Keeps each minute's number of sales, mean amount and most sold products current."""
