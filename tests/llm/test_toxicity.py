@@ -5,6 +5,7 @@ The insults here are made up for the tests.
 
 import math
 import random
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
@@ -14,7 +15,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import edited, prose, stored_rows, with_clashing_columns, words
-from tillframe.llm import toxicity
+from tillframe.llm import tagger_fitting, toxicity
 from tillframe.llm.kernels.tagger import Tokens, forward_backward
 from tillframe.llm.queries import toxicity_scores, training_labels
 from tillframe.llm.toxicity import score_toxicity, train_toxicity_tagger
@@ -125,3 +126,33 @@ def test_held_out_accuracy(spark, sample_dir):
     assert np.mean([row.predicted for row in toxic]) > 0.6
     assert np.mean([row.predicted for row in clean]) < 0.05
     assert all(math.isfinite(row.score) for row in scored.values())
+
+
+def sample_of(count, length):
+    """Every fourth text is toxic, and every eighth has its first word annotated."""
+    texts = [prose(i, length) if i % 4 else insulting(i, length) for i in range(count)]
+    spans = [None if i % 8 else [{"start": 0, "end": 1}] for i in range(count)]
+    is_toxic = [i % 4 == 0 for i in range(count)]
+    return pa.record_batch({"text": texts, "is_toxic": is_toxic, "toxic_spans": spans})
+
+
+def test_the_fit_needs_a_small_multiple_of_its_sample_in_memory():
+    draw, vocabulary = random.Random(0), words("common", 1000)
+    texts = [" ".join(draw.choices(vocabulary, k=2000)) for _ in range(250)]
+    sample = sample_of(len(texts), 5).set_column(0, "text", pa.array(texts))
+    tagger_fitting.fit_tagger(sample[:1])
+    tracemalloc.start()
+    try:
+        tagger_fitting.fit_tagger(sample)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 7 * sample.nbytes
+
+
+def test_the_fit_does_not_depend_on_how_its_sample_is_sliced(monkeypatch):
+    sample = sample_of(120, 40).take([*range(120), 0, 4, 5])
+    whole = tagger_fitting.fit_tagger(sample)
+    monkeypatch.setattr(tagger_fitting, "_SLICE_BYTES", 1000)
+    assert len(whole.features) > 0
+    np.testing.assert_equal(vars(tagger_fitting.fit_tagger(sample)), vars(whole))

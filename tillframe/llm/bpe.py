@@ -9,8 +9,10 @@ merges only to words it does not know. The ids are those of the tokenizers libra
 import json
 import sys
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, normalizers
 
 from tillframe.llm.corpus import scan, with_computed
-from tillframe.llm.kernels.arrays import lists
+from tillframe.llm.kernels.arrays import lists, release_memory, releasing_memory
 from tillframe.llm.kernels.byte_pairs import (
     LETTER,
     NUMBER,
@@ -55,6 +57,7 @@ class Lexicon:
     n_arcs: int
 
 
+@releasing_memory()
 def compile_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = MAX_WORDS) -> Lexicon:
     """Compile the most frequent words of all of ``docs`` for the tokenizer in a ``.json`` file.
 
@@ -62,11 +65,11 @@ def compile_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = MAX_W
     A tokenizer that is not plain byte-level BPE raises ``ValueError``.
     """
     tables, special = _read_tokenizer(tokenizer_path)
+    release_memory()
     frequent = _frequent_words(docs, tables, max_words)
     merged = scan(frequent, partial(merge_batch, tables=tables), "word binary, ids array<int>")
-    words, ids = merged.toArrow().to_pydict().values()
-    entries = {b"": (), **dict(zip(words, map(tuple, ids))), **special}
-    arcs = compile_arcs(entries)
+    words = merged.toArrow()
+    arcs = compile_arcs(dict(chain([(b"", ())], _entries(words), special.items())))
     return Lexicon(_ship(docs.sparkSession, tables | arcs), len(words), len(arcs["arc_keys"]))
 
 
@@ -112,6 +115,12 @@ def _frequent_words(docs: DataFrame, tables: Tables, max_words: int) -> DataFram
     return ranked.where(F.col("place") <= max_words // shards).select("word")
 
 
+def _entries(words: pa.Table) -> Iterator[tuple[bytes, tuple[int, ...]]]:
+    """Each word with its ids. Only a few rows at a time are turned into Python lists."""
+    for batch in words.to_batches(_WORDS_PER_SHARD):
+        yield from zip(batch["word"].to_pylist(), map(tuple, batch["ids"].to_pylist()))
+
+
 def _read_tokenizer(path: str) -> tuple[dict[str, pa.Array], dict[bytes, tuple[int]]]:
     """The tables that the kernels work from, and the ids of the special tokens."""
     definition = json.loads(Tokenizer.from_file(path).to_str())

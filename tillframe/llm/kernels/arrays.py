@@ -1,6 +1,7 @@
 """Flat arrays that hold many rows' values end to end, and batches cut to a size in bytes."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain, pairwise
 
 import numpy as np
@@ -10,6 +11,9 @@ import pyarrow.compute as pc
 Columns = dict[str, np.ndarray | pa.Array]
 Kernel = Callable[[pa.RecordBatch], Columns]
 
+# NumPy's public switch is read only on import. This one returns the former setting.
+_use_huge_pages = getattr(np._core.multiarray, "_set_madvise_hugepage", lambda enabled: enabled)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, and then where the last one ends."""
@@ -62,18 +66,44 @@ def balanced_slices(sizes: np.ndarray, target: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(cuts)]
 
 
+def sliced(batch: pa.RecordBatch, size: int) -> list[pa.RecordBatch]:
+    """Consecutive slices whose first column has about ``size`` bytes or elements."""
+    bulk = batch.column(0)
+    measure = pc.list_value_length if pa.types.is_list(bulk.type) else pc.binary_length
+    return [batch[rows] for rows in balanced_slices(measure(bulk).fill_null(0).to_numpy(), size)]
+
+
+def release_memory() -> None:
+    """Give freed memory back, as a process otherwise sits idle on the most it ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Give back what a block frees.
+
+    Arrow's own allocator and NumPy's huge pages would both keep much of it, so neither is used.
+    """
+    pool, huge_pages = pa.default_memory_pool(), _use_huge_pages(False)
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(pool)
+        _use_huge_pages(huge_pages)
+        release_memory()
+
+
 def run_in_slices(
     batches: Iterable[pa.RecordBatch], kernel: Kernel, schema: pa.Schema, slice_size: int
 ) -> Iterator[pa.RecordBatch]:
     """Apply ``kernel`` to slices whose first column has about ``slice_size`` bytes or elements."""
 
     def results(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        bulk = batch.column(0)
-        measure = pc.list_value_length if pa.types.is_list(bulk.type) else pc.binary_length
-        for rows in balanced_slices(measure(bulk).fill_null(0).to_numpy(), slice_size):
-            yield pa.record_batch(kernel(batch[rows])).select(schema.names).cast(schema)
+        for part in sliced(batch, slice_size):
+            yield pa.record_batch(kernel(part)).select(schema.names).cast(schema)
 
     yield from chain.from_iterable(map(results, batches))
-    # The worker outlives its task, and would otherwise sit idle on the most memory it ever used.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    # The worker outlives its task.
+    release_memory()

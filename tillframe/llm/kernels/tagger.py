@@ -4,6 +4,7 @@ A toxic tag scores the weights of the word's hashed features, plus ``stickiness`
 is toxic too. A clean tag scores 0.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,7 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillframe.llm.kernels.arrays import Columns, balanced_slices, changes, records_by_row
+from tillframe.llm.kernels.arrays import (
+    Columns,
+    balanced_slices,
+    changes,
+    offsets_of,
+    records_by_row,
+)
 from tillframe.llm.kernels.hashing import chain, leading_bytes, mix
 from tillframe.llm.kernels.words import ALPHANUMERIC, Words
 
@@ -41,6 +48,29 @@ class Tokens(Words):
         self.features = np.column_stack([self.hashes[example], *prefixes, lengths.clip(max=20)])
 
 
+class JoinedTokens:
+    """The :class:`Tokens` of consecutive slices of texts as one, without their bytes or offsets."""
+
+    def __init__(self, parts: Iterable[Tokens]) -> None:
+        self.features = np.empty((0, len(PREFIX_BYTES) + 2), np.int64)
+        kinds, counts = [np.empty(0, np.int32)], [np.empty(0, np.intp)]
+        for part in parts:
+            known = pc.index_in(self.features[:, 0], pa.array(part.features[:, 0]))
+            numbers = np.full(len(part.features), -1, np.int32)
+            numbers[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+            is_new = numbers < 0
+            numbers[is_new] = len(self.features) + np.arange(is_new.sum())
+            self.features = np.concatenate([self.features, part.features[is_new]])
+            kinds.append(numbers[part.kinds])
+            counts.append(part.counts)
+        self.kinds, self.counts = np.concatenate(kinds), np.concatenate(counts)
+        self.bounds = offsets_of(self.counts)
+        self.rows = np.arange(len(self.counts), dtype=np.int32).repeat(self.counts)
+
+
+AnyTokens = Tokens | JoinedTokens
+
+
 @dataclass(frozen=True, eq=False)
 class Tagger:
     """The field's parameters, and the toxic mass at which a document scores one half."""
@@ -51,7 +81,7 @@ class Tagger:
     stickiness: float
     half_score_mass: float = 0.5
 
-    def marginals(self, tokens: Tokens) -> np.ndarray:
+    def marginals(self, tokens: AnyTokens) -> np.ndarray:
         """For each word, the probability that it is toxic."""
         known = pc.index_in(tokens.features.ravel(), pa.array(self.features))
         weights = np.append(self.weights, 0.0)[known.fill_null(-1).to_numpy()]
@@ -75,7 +105,7 @@ class Tagger:
 
 
 def forward_backward(
-    tokens: Tokens, scores: np.ndarray, stickiness: float
+    tokens: AnyTokens, scores: np.ndarray, stickiness: float
 ) -> tuple[np.ndarray, float]:
     """Each word's chance of being toxic, and the expected number of toxic pairs of neighbours."""
     odds = np.exp(scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
@@ -118,7 +148,7 @@ def _messages(odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
     return messages
 
 
-def peak_mass(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
+def peak_mass(tokens: AnyTokens, marginals: np.ndarray) -> np.ndarray:
     """Per text, the greatest expected number of toxic words in ``STRETCH_WORDS``."""
     peaks = np.zeros(len(tokens.counts))
     for row, (start, stop) in enumerate(pairwise(tokens.bounds.tolist())):

@@ -39,6 +39,8 @@ def compile_arcs(lexicon: Mapping[bytes, Ids]) -> dict[str, pa.Array]:
         return sorted(arcs)
 
     start = arcs_from(sorted(lexicon), 0)
+    # It refers to itself, and so would hold the lexicon and all states until garbage is collected.
+    arcs_from = None
     arcs = [(number, *arc) for number, state in enumerate([*states, start]) for arc in state]
     return {
         "arc_keys": pa.array([state * _LABELS + label for state, label, _, _ in arcs], pa.int64()),

@@ -1,5 +1,6 @@
 """Fit the toxicity tagger to a bounded sample of labelled texts."""
 
+from collections import defaultdict
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -7,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillframe.llm.kernels.arrays import changes, ranges
+from tillframe.llm.kernels.arrays import changes, ranges, release_memory, sliced
 from tillframe.llm.kernels.hashing import chain, gram_hashes
-from tillframe.llm.kernels.tagger import Tagger, Tokens, forward_backward, peak_mass
+from tillframe.llm.kernels.tagger import JoinedTokens, Tagger, Tokens, forward_backward, peak_mass
 
 ITERATIONS = 40
 L2_PENALTY = 0.1
@@ -21,47 +22,78 @@ MIN_TOXIC_TEXTS = 2
 # A word is tagged if its evidence is at least this share of the strongest in its text.
 MIN_SHARE_OF_STRONGEST = 0.3
 
+# Splitting texts into words takes some twenty times their bytes, so few are split at a time.
+_SLICE_BYTES = 2**18
+_GRAM_SHARDS = 16
+
 
 def fit_tagger(sample: pa.RecordBatch) -> Tagger:
     """Fit to rows of ``text``, ``is_toxic`` and ``toxic_spans``, which may be null."""
-    sample = sample.filter(_originals(Tokens(sample["text"])))
-    tokens, is_toxic = Tokens(sample["text"]), sample["is_toxic"].to_numpy(zero_copy_only=False)
-    numbered = pc.dictionary_encode(tokens.features.ravel())
-    columns = numbered.indices.to_numpy().astype(np.intp).reshape(tokens.features.shape)
-
+    sample = sample.select(["text", "is_toxic", "toxic_spans"])
+    sample = sample.filter(_originals(sample))
+    tokens = JoinedTokens(Tokens(part["text"]) for part in sliced(sample, _SLICE_BYTES))
+    is_toxic = sample["is_toxic"].to_numpy(zero_copy_only=False)
     annotated = sample["toxic_spans"].is_valid().to_numpy(zero_copy_only=False)
-    tags = _inferred_tags(tokens, columns, is_toxic) & ~annotated[tokens.rows]
-    tags[_words_under(tokens, sample["toxic_spans"])] = True
+    marked = _annotated_tags(sample.filter(annotated))
+    del sample
+    release_memory()
+
+    features, columns = _numbered(tokens.features)
+    release_memory()
+    tags = _inferred_tags(tokens, columns, is_toxic)
+    tags[annotated[tokens.rows]] = marked
 
     # Features that no toxic word has could only be pushed below a bias that is low already.
     used = np.unique(columns[tokens.kinds[tags]])
-    renumbered = np.full(len(numbered.dictionary), len(used))
+    renumbered = np.full(len(features), len(used))
     renumbered[used] = np.arange(len(used))
-    weights = _maximise_likelihood(tokens, renumbered[columns], tags, len(used))
-    tagger = Tagger(numbered.dictionary.to_numpy()[used], weights[: len(used)], *weights[-2:])
+    features, columns = features[used], renumbered[columns]
+    release_memory()
+    weights = _maximise_likelihood(tokens, columns, tags, len(used))
+    tagger = Tagger(features, weights[: len(used)], *weights[-2:])
     masses = peak_mass(tokens, tagger.marginals(tokens))
     return replace(tagger, half_score_mass=_best_threshold(masses, is_toxic))
 
 
-def _originals(tokens: Tokens) -> np.ndarray:
-    """False for texts that mostly repeat earlier ones, whose rare words would pass for cues."""
-    starts = tokens.window_starts(3)
-    grams = gram_hashes(tokens.hashes, 3)[starts]
-    in_order = np.argsort(grams, kind="stable")
-    is_first, rows = changes(grams[in_order]), tokens.rows[starts[in_order]]
-    repeated = rows[rows[is_first][np.cumsum(is_first) - 1] < rows]
-    return np.bincount(repeated, minlength=len(tokens.counts)) <= 0.7 * tokens.counts
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, and each value's place among them."""
+    numbered = pc.dictionary_encode(values.ravel())
+    return numbered.dictionary.to_numpy(), numbered.indices.to_numpy().reshape(values.shape)
 
 
-def _inferred_tags(tokens: Tokens, columns: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+def _originals(sample: pa.RecordBatch) -> np.ndarray:
+    """False for texts that mostly repeat earlier ones, whose rare words would pass for cues."""
+    shards, counts = defaultdict(list), np.empty(0, np.intp)
+    for part in sliced(sample, _SLICE_BYTES):
+        tokens = Tokens(part["text"])
+        starts = tokens.window_starts(3)
+        found = np.stack([gram_hashes(tokens.hashes, 3)[starts], tokens.rows[starts] + len(counts)])
+        shard_of = found[0] % _GRAM_SHARDS
+        for shard in range(_GRAM_SHARDS):
+            shards[shard].append(found[:, shard_of == shard])
+        counts = np.concatenate([counts, tokens.counts])
+
+    repeats = np.zeros_like(counts)
+    for grams, rows in map(np.hstack, shards.values()):
+        in_order = np.argsort(grams, kind="stable")
+        is_first, rows = changes(grams[in_order]), rows[in_order]
+        repeated = rows[rows[is_first][np.cumsum(is_first) - 1] < rows]
+        repeats += np.bincount(repeated, minlength=len(counts))
+    return repeats <= 0.7 * counts
+
+
+def _inferred_tags(tokens: JoinedTokens, columns: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Tag the words that best explain why their text is labelled toxic."""
     by_kind = _cue_evidence(tokens, columns, is_toxic)[columns].max(axis=1)
-    strength, strongest = by_kind[tokens.kinds] * is_toxic[tokens.rows], np.zeros(len(is_toxic))
-    np.maximum.at(strongest, tokens.rows, strength)
-    return strength > MIN_SHARE_OF_STRONGEST * strongest[tokens.rows]
+    tags = np.zeros(len(tokens.kinds), bool)
+    for row in np.flatnonzero(is_toxic):
+        words = slice(tokens.bounds[row], tokens.bounds[row + 1])
+        strength = by_kind[tokens.kinds[words]]
+        tags[words] = strength > MIN_SHARE_OF_STRONGEST * strength.max(initial=0.0)
+    return tags
 
 
-def _cue_evidence(tokens: Tokens, columns: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+def _cue_evidence(tokens: JoinedTokens, columns: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Each feature's log-likelihood ratio of marking toxic texts, or 0 if it is no cue.
 
     A text counts once for each of its different words with the feature. So a stem that a few toxic
@@ -70,7 +102,8 @@ def _cue_evidence(tokens: Tokens, columns: np.ndarray, is_toxic: np.ndarray) ->
     n_texts, n_features = len(is_toxic), columns.max(initial=0) + 1
 
     def once_per_text(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.sort(values * n_texts + rows)
+        pairs = values * np.int64(n_texts) + rows
+        pairs.sort()
         return np.divmod(pairs[changes(pairs)], n_texts)
 
     kinds, rows = once_per_text(tokens.kinds, tokens.rows)
@@ -90,6 +123,16 @@ def _cue_evidence(tokens: Tokens, columns: np.ndarray, is_toxic: np.ndarray) ->
     return evidence * (is_cue & (toxic_texts >= MIN_TOXIC_TEXTS))
 
 
+def _annotated_tags(sample: pa.RecordBatch) -> np.ndarray:
+    """For every word of the texts, whether one of their ``toxic_spans`` touches it."""
+    tags = [np.zeros(0, bool)]
+    for part in sliced(sample, _SLICE_BYTES):
+        tokens = Tokens(part["text"])
+        tags.append(np.zeros(len(tokens.kinds), bool))
+        tags[-1][_words_under(tokens, part["toxic_spans"])] = True
+    return np.concatenate(tags)
+
+
 def _words_under(tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
     """The words that overlap their text's spans of characters."""
     flat, owners = spans.flatten(), pc.list_parent_indices(spans).to_numpy() << 32
@@ -103,7 +146,7 @@ def _words_under(tokens: Tokens, spans: pa.ListArray) -> np.ndarray:
 
 
 def _maximise_likelihood(
-    tokens: Tokens, columns: np.ndarray, tags: np.ndarray, n_features: int
+    tokens: JoinedTokens, columns: np.ndarray, tags: np.ndarray, n_features: int
 ) -> np.ndarray:
     """The feature weights, a zero for unused features, the bias and the stickiness, by Rprop."""
     # Most words have the same few features, and need only be scored once.
@@ -117,7 +160,7 @@ def _maximise_likelihood(
     for _ in range(ITERATIONS if tags.any() else 0):
         scores = weights[-2] + weights[columns].sum(axis=1)
         marginals, expected_pairs = forward_backward(tokens, scores[alike], weights[-1])
-        errors = np.bincount(group_of_word, tags - marginals)
+        errors = np.bincount(group_of_word, np.subtract(tags, marginals, out=marginals))
         gradient = np.bincount(columns.ravel(), errors.repeat(columns.shape[1]), len(weights))
         gradient[-1] = tagged_pairs - expected_pairs
         gradient -= L2_PENALTY * weights

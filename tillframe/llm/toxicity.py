@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.llm.corpus import doc_key, with_computed, with_findings
+from tillframe.llm.kernels.arrays import releasing_memory
 from tillframe.llm.kernels.tagger import Tagger
 from tillframe.llm.tagger_fitting import fit_tagger
 
@@ -22,6 +23,7 @@ SAMPLE_BYTES = 4 * 2**20
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
+@releasing_memory()
 def train_toxicity_tagger(
     docs: DataFrame,
     labels: DataFrame,
@@ -60,9 +62,14 @@ def train_toxicity_tagger(
     chosen = first[0].union(first[1]).withColumn("n", so_far).where(F.col("n") <= sample_bytes)
 
     texts = with_findings(docs.select("doc_id", "text"), chosen, "inner")
-    sample = texts.dropDuplicates(["text_hash"]).toArrow().sort_by("text_hash")
+    return fit_tagger(_collected(texts.dropDuplicates(["text_hash"])))
+
+
+def _collected(sample: DataFrame) -> pa.RecordBatch:
+    """The sample as one batch, in an order that does not depend on its partitions."""
+    table = sample.toArrow().sort_by("text_hash")
     columns = ("text", "is_toxic", "toxic_spans")
-    return fit_tagger(pa.record_batch({name: sample[name].combine_chunks() for name in columns}))
+    return pa.record_batch({name: table[name].combine_chunks() for name in columns})
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
