@@ -273,6 +273,21 @@ def test_every_tree_of_a_large_table_resamples_all_its_rows(spark):
     assert list(roots.row_count) == pytest.approx([130_000] * SMALL.trees, rel=0.02)
 
 
+def test_a_large_table_grows_the_same_trees_in_small_passes(spark, monkeypatch):
+    features = [F.rand(seed).alias(name) for seed, name in enumerate(FEATURES)]
+    plots = spark.range(100_000).select(F.col("id").alias("plot_id"), *features)
+    plots = plots.withColumn("tch", plots.rain_mm + plots.fertilizer)
+    # The last level of eight trees takes more than one small pass.
+    settings = ForestSettings(trees=8)
+    in_small_passes = forest_fit(plots, settings=settings)
+    assert in_small_passes.regressor.getMaxMemoryInMB() == 4
+
+    monkeypatch.setattr("tillframe.operators.yields.forest.MIN_ROWS_FOR_SMALL_PASSES", 100_001)
+    by_levels = forest_fit(plots, settings=settings)
+    assert by_levels.regressor.getMaxMemoryInMB() == 96
+    assert_same_rows(in_small_passes.nodes(spark), rows_of(by_levels.nodes(spark)))
+
+
 def test_row_order_and_test_labels_do_not_change_the_forest(small_forest, awkward_plots):
     split = train_test_split(awkward_plots.orderBy(F.rand(1)).repartition(5))
     spoilt = split.withColumn("tch", F.when(F.col("is_test"), 0.0).otherwise(F.col("tch")))

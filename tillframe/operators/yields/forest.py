@@ -24,6 +24,10 @@ MAX_ROWS_PER_TRAINING_TASK = 1_000_000
 # A task's histograms of the open tree nodes cannot spill. This many let the default forest grow a
 # whole level in one pass; larger forests take more passes.
 HISTOGRAM_MEGABYTES = 96
+# Every row updates the histograms at scattered places. From this many rows on, it pays to take more
+# passes with histograms that stay in the processor's cache. The trees come out the same.
+MIN_ROWS_FOR_SMALL_PASSES = 100_000
+SMALL_PASS_MEGABYTES = 4
 
 
 @dataclass(frozen=True)
@@ -142,7 +146,7 @@ def forest_fit(
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="all",
-        maxMemoryInMB=HISTOGRAM_MEGABYTES,
+        maxMemoryInMB=_histogram_megabytes(row_count),
     )
     # MLlib draws its bootstrap samples by position. The rows are therefore laid out by their keys
     # and their number alone, so that the same data gives the same forest however it is stored, and
@@ -162,6 +166,11 @@ def _training_tasks(row_count: int) -> int:
     return max(balanced, math.ceil(row_count / MAX_ROWS_PER_TRAINING_TASK))
 
 
+def _histogram_megabytes(row_count: int) -> int:
+    """How much of the open nodes' histograms a task fills in one pass over its rows."""
+    return SMALL_PASS_MEGABYTES if row_count >= MIN_ROWS_FOR_SMALL_PASSES else HISTOGRAM_MEGABYTES
+
+
 def feature_importance(
     spark: SparkSession, model: ForestModel | NoModel, k: int | None = None
 ) -> DataFrame:
