@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.awkward import at, sale
-from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.comparing import assert_same_rows, assert_same_table, rows_of, rows_read, run_sql
+from tillframe.operators.sales.activity import located_purchases
 from tillframe.operators.sales.uploads import sales_in_messages
 from tillframe.plans import sales_sql, streams, streams_sql
 from tillframe.session import SHUFFLE_PARTITIONS, temporary_settings
@@ -173,6 +174,40 @@ def test_only_users_ahead_of_a_batch_are_joined_to_it(spark, tmp_path, monkeypat
     assert job.report() == {"alerts": 1, "out_of_order": 1}
 
 
+@pytest.mark.parametrize(("redelivered", "most_scans"), [(0, 4), (10, 5)])
+def test_hops_scan_a_batch_only_a_few_times(spark, tmp_path, redelivered, most_scans):
+    def batch(name, numbers):
+        rows = [sale(n, n, "ab"[n % 2], region=str(n % 3)) for n in numbers]
+        file = awkward.write_rows(tmp_path / name, SALES, rows)
+        return located_purchases(spark.read.parquet(file))
+
+    job = Feed(spark, tmp_path, users.RegionHops).job()
+    job.store(batch("first", range(100)), 0)
+    second = batch("second", range(100 - redelivered, 5100))
+    assert 5000 <= rows_read(spark, lambda: job.store(second, 1)) < (most_scans + 0.5) * 5000
+    assert job.report() == {"alerts": 5098, "out_of_order": redelivered}
+
+
+def test_batches_without_a_new_purchase_leave_the_last_ones_as_they_were(spark, tmp_path):
+    first = [sale(1, 0, region="North"), sale(2, 5, region="South"), sale(3, 6, "", region="")]
+    unusable = [sale(4, 7, None), sale(5, 8, region=None), sale(6, None, arrived=9)]
+    last = [sale(7, 10, region="West"), sale(8, 11, "", region=" ")]
+    feed = Feed(spark, tmp_path, users.RegionHops)
+    for rows in (first * 2, [], unusable, first[:1] * 2, last * 2):
+        job = feed.land(rows).run()
+    assert_same_rows(job.result().select("txn_id", "previous_txn_id"), [(2, 1), (7, 2), (8, 3)])
+    assert_same_rows(job.out_of_order.read().select("txn_id"), [(1,), (1,)])
+    assert_same_rows(job.last_purchases.read().select("user_id", "txn_id"), [("u", 7), ("", 8)])
+
+
+def test_purchases_that_arrive_together_are_ordered_by_id_across_batches(spark, tmp_path):
+    feed = Feed(spark, tmp_path, users.RegionHops)
+    feed.land([sale(5, 0, region="North")]).run()
+    job = feed.land([sale(txn_id, 0, region="South") for txn_id in (None, 4, 6)]).run()
+    assert_same_rows(job.result().select("txn_id", "previous_txn_id"), [(6, 5)])
+    assert_same_rows(job.out_of_order.read().select("txn_id"), [(None,), (4,)])
+
+
 def test_counters_keep_amounts_of_any_size(spark, tmp_path):
     amounts = {"early": [1, 1, 1e26, 1], "late": [0.01, 0.02, 0.03, 0.04, 1e307]}
     rows = [sale(n, n, u, float(a)) for u, paid in amounts.items() for n, a in enumerate(paid)]

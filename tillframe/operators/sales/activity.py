Scan each micro-batch fewer times in stream_region_hops

Symptom: stream_region_hops read 24.8 million rows for a table of 2.4 million sales.
Evidence: Each micro-batch was scanned up to nine times. Its users (twice), earliest arrival, row count and newest purchases each took a scan, as did a search for out-of-order purchases when there could be none.
Fix: One pass keeps each user's newest purchase and observes the batch's size and start. The state lookup and update reuse it, and a batch that came in order skips the join and the search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1148 -> 985 s, shuffle 1.98 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 3.77 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3472 -> 2497 s, shuffle 11.60 -> 10.45 GB, spill 0.36 -> 0.18 GB, read 34.14 -> 22.87 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 772 -> 906 MB; with hot keys, at 1 GB of input CPU 1434 -> 1169 s, shuffle 1.79 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.69 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -139,13 +139,22 @@ def located_purchases(sales: DataFrame) -> DataFrame:
     return located.select("user_id", arrival, "txn_id", "region", "ts")
 
 
-def region_hops(purchases: DataFrame, within_seconds: int = HOP_SECONDS) -> DataFrame:
+def region_hops(
+    purchases: DataFrame, within_seconds: int = HOP_SECONDS, row_count: int | None = None
+) -> DataFrame:
     """Purchases made close in time to the user's previous one, but in another region.
 
     Takes :func:`located_purchases` and follows the order of arrival. Repeats count once.
+    A rough ``row_count`` of the purchases saves a scan.
     """
-    before = {"before": previous(F.struct("txn_id", "region", "ts"))}
-    pairs = running(purchases, ["user_id"], ["arrival", "txn_id"], before, distinct=True).select(
+    pairs = running(
+        purchases,
+        by=["user_id"],
+        order=["arrival", "txn_id"],
+        measures={"before": previous(F.struct("txn_id", "region", "ts"))},
+        distinct=True,
+        row_count=row_count,
+    ).select(
         "txn_id",
         "user_id",
         "region",

@@ -5,7 +5,7 @@ Python task. One user may send a third of the rows, so their state lives in keye
 batch is condensed before it is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillframe.functions.numbers import add_present, cents, from_cents
@@ -118,21 +118,31 @@ class RegionHops(StreamJob):
         self.out_of_order = self.append_table("out_of_order", self.stream.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        users = batch.select("user_id")
-        stored = self.last_purchases.lookup(users, batch_id, among_keys_of(users, "user_id"))
         place = F.struct("arrival", "txn_id")
-        with cached(stored) as carried, cached(self._reached(carried, batch, place)) as reached:
-            marked = attach(batch, reached, "user_id", ["txn_id"], "left")
-            is_new = F.coalesce(place > F.col("reached"), F.lit(True))
-            purchases = marked.where(is_new).drop("reached").unionByName(carried)
-            hops = activity.region_hops(purchases, self.within_seconds)
-            latest = top_per_group(purchases, ["user_id"], [place.desc()], 1).orderBy("user_id")
-            concurrently(
-                self.spark,
-                alerts=lambda: self.alerts.append(hops, batch_id),
-                last_purchases=lambda: self.last_purchases.upsert(latest, batch_id),
-                out_of_order=lambda: self.out_of_order.append(marked.where(~is_new), batch_id),
-            )
+        # One pass gives the batch's users, their newest purchases, its size and where it starts.
+        extent = Observation()
+        observed = batch.observe(extent, F.count("*").alias("rows"), F.min(place).alias("start"))
+        with cached(top_per_group(observed, ["user_id"], [place.desc()], 1)) as newest:
+            users = newest.select("user_id")
+            stored = self.last_purchases.lookup(users, batch_id, among_keys_of(users, "user_id"))
+            # Spark reports no observation for a batch without rows.
+            row_count, start = (0, (0, 0)) if newest.isEmpty() else extent.get.values()
+            with cached(stored) as carried:
+                reached = self._reached(carried, start, place)
+                is_new = F.coalesce(place > F.col("reached"), F.lit(True))
+                if reached.isEmpty():
+                    # The batch came in order: there is nothing to join, and nothing to set aside.
+                    reached, is_new = reached.limit(0), F.lit(True)
+                marked = attach(batch, reached, "user_id", ["txn_id"], "left")
+                purchases = marked.where(is_new).drop("reached").unionByName(carried)
+                hops = activity.region_hops(purchases, self.within_seconds, row_count)
+                latest = newest.join(reached, "user_id", "left").where(is_new).orderBy("user_id")
+                concurrently(
+                    self.spark,
+                    alerts=lambda: self.alerts.append(hops, batch_id),
+                    last_purchases=lambda: self.last_purchases.upsert(latest, batch_id),
+                    out_of_order=lambda: self.out_of_order.append(marked.where(~is_new), batch_id),
+                )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -141,7 +151,8 @@ class RegionHops(StreamJob):
         return {"alerts": self.result().count(), "out_of_order": self.out_of_order.read().count()}
 
     @staticmethod
-    def _reached(stored: DataFrame, batch: DataFrame, place: Column) -> DataFrame:
+    def _reached(stored: DataFrame, start: tuple[int, int], place: Column) -> DataFrame:
         """The stored places that a purchase of the batch may not pass; none if it came in order."""
-        ahead = stored.where(place >= batch.agg(F.min(place)).scalar())
+        arrival, txn_id = map(F.lit, start)
+        ahead = stored.where(place >= F.struct(arrival.alias("arrival"), txn_id.alias("txn_id")))
         return ahead.select("user_id", place.alias("reached"))
