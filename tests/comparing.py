@@ -41,6 +41,16 @@ def largest_task_share(frame: DataFrame) -> float:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the scans of an action take from their files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(frame: DataFrame) -> int:
+    """How many bytes the shuffles write that compute a result."""
+    compute = frame.write.format("noop").mode("overwrite").save
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(frame.sparkSession, compute))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     action()
@@ -49,7 +59,8 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Once its history is full, Spark forgets skipped stages first. They did no work.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:

@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether a query still works on far more data."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.comparing import largest_task_share
+from tests.comparing import bytes_shuffled, largest_task_share
 from tillframe.operators.sales import activity, bursts
 from tillframe.plans import imagery, sales, yields
 from tillframe.session import temporary_settings
@@ -22,6 +23,7 @@ SHUFFLES = {
     sales.watermark_loss: 1,
     sales.user_sessions: 2,
     sales.approx_active_users: 2,
+    sales.user_risk_profile: 3,
     yields.linear_predict: 0,
     yields.linear_fit_by_farm: 1,
     yields.best_scenario: 2,
@@ -43,6 +45,17 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def scattered_sales(table):
+    """An hour in which each of many users buys now and then, so that little can be condensed."""
+    rng = random.Random(0)
+    rows = [
+        awkward.sale(n, n / 6 + rng.random(), f"u{rng.randrange(2000)}", rng.randrange(9999) / 100)
+        for n in range(20_000)
+    ]
+    return table("shop_transactions", rows)
+
+
 @pytest.mark.parametrize("query", SHUFFLES, ids=[query.__name__ for query in SHUFFLES])
 def test_few_shuffles_no_cross_join_and_no_python(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
@@ -80,3 +93,8 @@ def test_one_user_buying_everything_in_one_instant_is_shared_out(table, operator
         result = operator(flood)
         assert result.count() == 30_000
         assert largest_task_share(result) < 0.4
+
+
+def test_the_risk_profile_shuffles_few_bytes_per_sale(scattered_sales):
+    profile = activity.user_risk_profile(scattered_sales)
+    assert 0 < bytes_shuffled(profile) / scattered_sales.count() < 50

@@ -1,7 +1,10 @@
 """Boundaries of the sales operators, the estimates' error bounds, and the batch jobs' steps."""
 
 import math
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -89,6 +92,43 @@ def test_a_gap_of_exactly_five_minutes_continues_a_session(sales):
     )
 
 
+def test_a_risk_profile_counts_repeats_and_sales_with_parts_missing(sales):
+    history = sales(
+        *[sale(1, 29.999999, amount=400.01)] * 4,
+        sale(2, 30, amount=400.0, region="north"),
+        sale(3, 330, amount=math.inf, region=None),
+        sale(4, 630.000001, region=""),
+        *[sale(5, None, arrived=0)] * 5,
+        sale(6, None, "untimed", math.nan, None, arrived=0),
+        sale(7, 0, "", None),
+        sale(8, 0, None),
+    )
+    assert_same_rows(
+        activity.user_risk_profile(history),
+        [
+            ("u", 12, 2006.04, 4, 3, 1, 4, 2),
+            ("untimed", 1, None, 0, 0, 0, 0, 0),
+            ("", 1, None, 0, 1, 0, 1, 1),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("burst", "gap"), [(30, 300), (30, 30), (7, 20), (13, 45)])
+def test_bursts_and_sessions_of_any_length_match_a_loop(spark, burst, gap):
+    rng, epoch = random.Random(0), datetime(1970, 1, 1)
+    visits = [rng.randrange(-9000, 9000) for _ in range(60)]
+    times = sorted(visit + rng.randrange(120) for visit in visits for _ in range(12))
+    rows = [("u", epoch + timedelta(seconds=time), 1.0, "North") for time in times]
+    schema = "user_id string, ts timestamp_ntz, amount double, region string"
+    profile = activity.user_risk_profile(
+        small_table(spark, rows, schema), burst_seconds=burst, more_than=2, gap_seconds=gap
+    ).first()
+    counts = Counter(time // burst for time in times).values()
+    assert profile.burst_windows == sum(count > 2 for count in counts)
+    assert profile.peak_window_count == max(counts)
+    assert profile.session_count == 1 + sum(b - a > gap for a, b in pairwise(times))
+
+
 def test_a_rolling_span_holds_ties_but_not_its_start(sales, either_method):
     history = sales(*(sale(n, time) for n, time in enumerate([15, 15.000001, 44, 45, 45])))
     assert_same_rows(

Shuffle fewer and narrower rows in user_risk_profile

Symptom: user_risk_profile wrote and read 140 MB of shuffle for 46 MB of sales.
Evidence: Grouping by user and 30-second window left 1.88 million of 2.41 million rows. They carried all totals and three timestamps through two shuffles, of 59 and 66 MB, before a join with the region counts.
Fix: Totals are summed along with the regions. Bursts and sessions use cells of four windows that carry no amounts, and both kinds of row meet in one shuffle by user instead of a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 369 -> 303 s, shuffle 1.46 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 445 -> 319 MB; at 6 GB of input CPU 1052 -> 1109 s, shuffle 8.77 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 273 -> 304 s, shuffle 1.25 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 377 -> 252 MB.

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tillframe.functions.clock import MINUTE, epoch_micros, floor_to, seconds, seconds_between
 from tillframe.functions.numbers import cents, from_cents, money_sum
+from tillframe.operators.joins import union_all
 from tillframe.operators.running import max_before, previous, running, sum_so_far
 from tillframe.operators.sales.summaries import OUTLIER, TIME_RANGE, TOTALS, amount_above, summarise
 from tillframe.operators.sales.windows import BURST_LIMIT, BURST_SECONDS
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 HOP_SECONDS = 30
+# More burst windows to a cell mean fewer rows to shuffle, but wider ones to hold in memory.
+MAX_WINDOWS_PER_CELL = 4
 
 
 def timed_user_sales(sales: DataFrame) -> DataFrame:
@@ -94,41 +97,65 @@ def user_risk_profile(
     more_than: int = BURST_LIMIT,
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
-    """One review record per known user: volume, large amounts, regions, bursts and sessions."""
+    """One review record per known user: volume, large amounts, regions, bursts and sessions.
+
+    Totals need no times, and bursts and sessions need no amounts. So the first are condensed per
+    region and the second per cell of time, and both kinds of row meet in one shuffle by user.
+    """
     if burst_seconds > gap_seconds:
         raise ValueError("A burst window cannot be longer than the session gap")
-    known = sales.where(F.col("user_id").isNotNull())
-    windows = known.groupBy("user_id", floor_to("ts", burst_seconds).alias("window_start")).agg(
-        F.count("*").alias("sales"),
-        F.count("ts").alias("timed_sales"),
-        F.sum(cents("amount")).alias("cents"),
-        F.count_if(amount_above(outlier_amount)).alias("outliers"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    regions = (
+        sales.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "region")
+        .agg(
+            F.col("region").isNotNull().alias("has_region"),
+            F.count("*").alias("sales"),
+            F.sum(cents("amount")).alias("cents"),
+            F.count_if(amount_above(outlier_amount)).alias("outliers"),
+        )
+        .drop("region")
     )
-    last_seen = F.lag("last_ts").over(Window.partitionBy("user_id").orderBy("window_start"))
+    cells = _burst_cells(sales, burst_seconds, more_than, gap_seconds)
+    in_order = Window.partitionBy("user_id").orderBy("first_ts")
+    last_seen = F.lag("first_ts").over(in_order) + F.lag("length").over(in_order)
     after_gap = F.col("first_ts") > last_seen + seconds(gap_seconds)
-    activity = (
-        windows.withColumn("opens_session", F.coalesce(after_gap, F.col("first_ts").isNotNull()))
+    return (
+        union_all([cells, regions])
+        .withColumn("opens_session", F.coalesce(after_gap, F.col("first_ts").isNotNull()))
         .groupBy("user_id")
         .agg(
             F.sum("sales").alias("txn_count"),
             from_cents(F.sum("cents")).alias("total_amount"),
             F.sum("outliers").alias("outlier_count"),
-            F.count_if(F.col("timed_sales") > more_than).alias("burst_windows"),
-            F.max("timed_sales").alias("peak_window_count"),
+            F.count_if("has_region").alias("region_count"),
+            F.coalesce(F.sum("bursts"), F.lit(0)).alias("burst_windows"),
+            F.coalesce(F.max("peak"), F.lit(0)).alias("peak_window_count"),
             F.count_if("opens_session").alias("session_count"),
         )
     )
-    regions = known.groupBy("user_id").agg(F.count_distinct("region").alias("region_count"))
-    return activity.join(regions, "user_id").select(
-        "user_id",
-        *TOTALS,
-        "outlier_count",
-        "region_count",
-        "burst_windows",
-        "peak_window_count",
-        "session_count",
+
+
+def _burst_cells(
+    sales: DataFrame, burst_seconds: int, more_than: int, gap_seconds: int
+) -> DataFrame:
+    """Per user and cell of time: its bursts, its busiest window's count and when its sales fell.
+
+    A cell is a few whole burst windows. It is no longer than the gap, so its sales share a session.
+    """
+    windows = min(gap_seconds // burst_seconds, MAX_WINDOWS_PER_CELL)
+    counts = [F.count_if(F.col("window_no") == number) for number in range(windows)]
+    return (
+        timed_user_sales(sales)
+        .withColumn("cell", floor_to("ts", windows * burst_seconds))
+        .withColumn("window_no", F.floor(seconds_between("cell", "ts") / burst_seconds))
+        .groupBy("user_id", "cell")
+        .agg(
+            sum((count > more_than).cast("int") for count in counts).alias("bursts"),
+            F.greatest(F.lit(0), *counts).alias("peak"),
+            (F.max("ts") - F.min("ts")).alias("length"),
+            F.min("ts").alias("first_ts"),
+        )
+        .drop("cell")
     )
 
 
