@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.comparing import bytes_shuffled, largest_task_share
+from tests.comparing import bytes_shuffled, largest_task_share, rows_of
 from tillframe.operators.sales import activity, bursts
 from tillframe.plans import imagery, sales, yields
 from tillframe.session import temporary_settings
@@ -98,3 +98,11 @@ def test_one_user_buying_everything_in_one_instant_is_shared_out(table, operator
 def test_the_risk_profile_shuffles_few_bytes_per_sale(scattered_sales):
     profile = activity.user_risk_profile(scattered_sales)
     assert 0 < bytes_shuffled(profile) / scattered_sales.count() < 50
+
+
+def test_sessions_shuffle_less_than_their_plain_pieces_in_tasks_no_larger(scattered_sales):
+    sessions = activity.user_sessions(scattered_sales)
+    plain = activity.merge_sessions(activity.session_pieces(scattered_sales))
+    assert sorted(rows_of(sessions)) == sorted(rows_of(plain))
+    assert bytes_shuffled(sessions) < 0.95 * bytes_shuffled(plain)
+    assert largest_task_share(sessions) <= largest_task_share(plain)

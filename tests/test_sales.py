@@ -92,6 +92,27 @@ def test_a_gap_of_exactly_five_minutes_continues_a_session(sales):
     )
 
 
+def test_sessions_count_repeats_and_keep_odd_amounts_to_themselves(sales):
+    history = sales(
+        *[sale(1, 0, amount=0.07)] * 2,
+        sale(2, 299.999999, amount=math.nan),
+        sale(3, 301, amount=-0.29),
+        sale(4, 1000, amount=1e307),
+        sale(5, 2000, amount=math.inf),
+        sale(6, 3000, amount=999999999999.99),
+        sale(7, 0, "", None),
+        sale(8, 0, None),
+        sale(9, None, arrived=0),
+    )
+    assert sorted(rows_of(activity.user_sessions(history))) == [
+        ("", at(0), at(300), 1, None),
+        ("u", at(0), at(601), 4, -0.15),
+        ("u", at(1000), at(1300), 1, pytest.approx(1e307)),
+        ("u", at(2000), at(2300), 1, None),
+        ("u", at(3000), at(3300), 1, 999999999999.99),
+    ]
+
+
 def test_a_risk_profile_counts_repeats_and_sales_with_parts_missing(sales):
     history = sales(
         *[sale(1, 29.999999, amount=400.01)] * 4,

@@ -13,6 +13,7 @@ from tillframe.operators.joins import union_all
 from tillframe.operators.running import max_before, previous, running, sum_so_far
 from tillframe.operators.sales.summaries import OUTLIER, TIME_RANGE, TOTALS, amount_above, summarise
 from tillframe.operators.sales.windows import BURST_LIMIT, BURST_SECONDS
+from tillframe.session import SHUFFLE_PARTITIONS
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 HOP_SECONDS = 30
@@ -27,7 +28,7 @@ def timed_user_sales(sales: DataFrame) -> DataFrame:
 
 def user_sessions(sales: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Cut each user's sales into sessions wherever more than the gap passes without one."""
-    return merge_sessions(session_pieces(sales, gap_seconds))
+    return merge_sessions(_shuffled_by_user(session_pieces(sales, gap_seconds)))
 
 
 def session_pieces(sales: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -46,6 +47,27 @@ def session_pieces(sales: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
+def _shuffled_by_user(pieces: DataFrame) -> DataFrame:
+    """The same pieces with each user's in one partition, so that merging needs no further shuffle.
+
+    They travel with a length and whole cents, which compress better than a second time and a
+    fraction. Adaptive execution sizes tasks by compressed bytes and would answer by sorting more
+    pieces in each, so the configured number of partitions is kept.
+    """
+    partitions = int(pieces.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    length = (F.col("session_end") - F.col("session_start")).alias("length")
+    compact = pieces.select(
+        "user_id", length, "txn_count", cents("total_amount").alias("cents"), "session_start"
+    )
+    return compact.repartition(partitions, "user_id").select(
+        "user_id",
+        "session_start",
+        (F.col("session_start") + F.col("length")).alias("session_end"),
+        "txn_count",
+        from_cents("cents").alias("total_amount"),
+    )
+
+
 def merge_sessions(pieces: DataFrame) -> DataFrame:
     """Join each user's sessions that touch or overlap."""
     in_order = Window.partitionBy("user_id").orderBy("session_start")
